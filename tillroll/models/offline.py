@@ -1,0 +1,96 @@
+"""Two free, deterministic backends for trying out the model jobs before a real model is connected.
+
+They answer in the form that a language model is asked for, but understand nothing: one applies a specification's
+patterns and the other counts shared words. Their names mark every result they give.
+"""
+
+import json
+import re
+from collections.abc import Callable
+from contextlib import suppress
+from dataclasses import dataclass
+from datetime import datetime
+from typing import Any
+
+from tillroll.operators.specification import OTHER, SCANNED_RECEIPT, Field, Specification
+from tillroll.rules import DEFAULT_RULES
+
+# Below the default threshold, so that nothing from a trial run becomes ready for review.
+TRIAL_CONFIDENCE = 0.5
+
+
+def _words(*texts: str | None) -> set[str]:
+    return set(re.findall(r"[^\W\d_]{4,}", " ".join(filter(None, texts)).lower()))
+
+
+def _convert(field: Field, text: str) -> str | None:
+    if field.type == "number":
+        return re.sub(r"[^\d.-]", "", text)
+    if field.type == "enum":
+        return field.spellings.get(text.upper(), OTHER if OTHER in field.labels else None)
+    if field.type == "date":
+        for layout in field.formats:
+            with suppress(ValueError):
+                directives = layout.replace("yyyy", "%Y").replace("MM", "%m").replace("dd", "%d")
+                return datetime.strptime(text, directives).date().isoformat()
+        return None
+    return text
+
+
+@dataclass(frozen=True)
+class OfflineExtractionModel:
+    """Answers extraction requests by the patterns of a specification."""
+
+    specification: Specification = SCANNED_RECEIPT
+    name: str = "offline-patterns"
+
+    def connect(self) -> Callable[[str, str], str]:
+        return self._complete
+
+    def _complete(self, instructions: str, data: str) -> str:
+        lines = [(element.get("id"), element.get("content", "").strip()) for element in json.loads(data)]
+        cuts = [index for index, (_, text) in enumerate(lines) if re.search(self.specification.divider, text)]
+        first, second, *_ = [*cuts, len(lines), len(lines)]
+        sections = {"document": lines, "body": lines[first + 1 : second], "footer": lines[second + 1 :]}
+        return json.dumps({field.name: self._read(field, sections[field.section]) for field in self.specification.fields})
+
+    def _read(self, field: Field, lines: list[tuple[int, str]], inherited: str | None = None) -> Any:
+        if field.type == "object":
+            return {part.name: self._read(part, lines, inherited) for part in field.properties}
+        pattern = field.pattern or inherited or field.line_pattern
+        fits = [(line, found) for line in lines if (found := re.search(pattern, line[1]))]
+        if field.type == "array":
+            return [self._read(field.items, [line], pattern) for line, _ in fits]
+        for (element_id, _), found in fits[:1]:
+            if printed := found[field.group] or field.default:
+                value = _convert(field, printed)
+                return {"value": value, "confidence_score": TRIAL_CONFIDENCE, "citation_ids": [element_id]}
+        return {"value": None, "confidence_score": None, "citation_ids": []}
+
+
+@dataclass(frozen=True)
+class OfflineRecommendationModel:
+    """Answers with the listed expense account whose name and description share the most words with the receipt."""
+
+    expense_root: str = DEFAULT_RULES.expense_root
+    name: str = "offline-word-overlap"
+
+    def connect(self) -> Callable[[str, str], str]:
+        return self._complete
+
+    def _complete(self, instructions: str, data: str) -> str:
+        receipt, _, accounts = map(json.loads, data.split("\n")[1::2])
+        bought = _words(receipt["merchant"], *(item.get("description") for item in receipt["line_items"]))
+        shared = {
+            account["account_name"]: bought & _words(account["account_name"], account.get("description"))
+            for account in accounts
+            if account["account_name"].startswith(f"{self.expense_root}:")
+        }
+        best = max(filter(shared.get, shared), key=lambda name: (len(shared[name]), name.count(":")), default=None)
+        values = {
+            "decision": "existing_account" if best else "uncertain",
+            "existing_account": best,
+            "suggested_new_account": None,
+            "rationale": f"Shared words: {', '.join(sorted(shared[best]))}." if best else "No account shares a word.",
+        }
+        return json.dumps({name: {"value": value, "confidence_score": TRIAL_CONFIDENCE} for name, value in values.items()})

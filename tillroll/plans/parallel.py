@@ -1,0 +1,14 @@
+"""Submitting independent Spark jobs side by side, so that the cluster is not idle between small ones."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def side_by_side[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run the steps at the same time under the caller's job group, and return their results once all have ended."""
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
