@@ -3,3 +3,21 @@
 A job that stores tables also takes an ``output_dir``. Without one it uses a new folder under ``spark.checkpoint.dir``.
 The files in ``sql`` state what the jobs return a second time, in plain DuckDB SQL, and the tests hold them to it.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+
+def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """All jobs by name: the public functions of this package that start with ``spark`` and ``data_dir``."""
+    modules = (import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
