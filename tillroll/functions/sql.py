@@ -19,6 +19,8 @@ def literal(value: str | int | float | None) -> str:
 
 def identifier(name: str) -> str:
     """A column, field or table name, quoted."""
+    if "${" in name:
+        raise ValueError(f"the name {name!r} cannot be used, because Spark would replace ${{...}} by a setting")
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -93,7 +93,7 @@ def validate_receipts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Type every extraction reply, check both receipt equations and store the receipts, ready or blocked."""
-    validated = project(Inputs(spark, data_dir, rules).receipts(), *receipts.RECEIPT_COLUMNS)
+    validated = project(Inputs(spark, data_dir, rules).receipts(items=True), *receipts.RECEIPT_COLUMNS)
     return project(
         store(validated, output_dir, "receipts"),
         "source_path",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.books import Books
 from tillroll.operators.merge import BOOK_TABLES
 from tillroll.operators.proposals import build_proposals, current_recommendations, receipt_outcomes
-from tillroll.operators.receipts import validate_receipts
+from tillroll.operators.receipts import ITEM_AMOUNT, ITEM_FIELDS, validate_receipts
 from tillroll.rules import DEFAULT_RULES, Rules
 from tillroll.sources.schemas import INPUT_TABLES
 from tillroll.sources.scratch import new_folder
@@ -56,17 +56,18 @@ class Inputs:
         """The feeds of changes to these three."""
         return Books(*(self.table(layout.feed) for layout in BOOK_TABLES))
 
-    def receipts(self) -> DataFrame:
-        """The extraction replies, typed and validated."""
-        return validate_receipts(self.table("extraction_replies"), self.rules)
+    def receipts(self, *, items: bool = False) -> DataFrame:
+        """The extraction replies, typed and validated. Without ``items``, a line item is only its amount."""
+        return validate_receipts(self.table("extraction_replies"), self.rules, ITEM_FIELDS if items else ITEM_AMOUNT)
 
     def recommendations(self, *, rationale: bool = False) -> DataFrame:
         """The latest recommendation for each receipt and book."""
         return current_recommendations(self.table("recommendation_replies"), rationale=rationale)
 
-    def proposals(self, *, rationale: bool = False) -> DataFrame:
+    def proposals(self, *, items: bool = False, rationale: bool = False) -> DataFrame:
         """The proposal of each ready file."""
-        return build_proposals(self.receipts(), self.books(), self.recommendations(rationale=rationale), self.rules)
+        current = self.recommendations(rationale=rationale)
+        return build_proposals(self.receipts(items=items), self.books(), current, self.rules)
 
     def outcomes(self) -> DataFrame:
         """Every file, with its proposal if it is ready."""

@@ -63,5 +63,5 @@ def derive_category_keywords(spark: SparkSession, data_dir: str, output_dir: str
 
 def group_uncategorized_receipts(spark: SparkSession, data_dir: str, groups: int = 20) -> DataFrame:
     """Cluster the receipts that need a person's choice by what was bought, so that similar ones are done together."""
-    undecided = Inputs(spark, data_dir).proposals().where("proposal_status = 'needs_manual_categorization'")
+    undecided = Inputs(spark, data_dir).proposals(items=True).where("proposal_status = 'needs_manual_categorization'")
     return clusters.group_similar_purchases(undecided, "source_path", "receipt_id", "book_id", groups=groups)

@@ -79,7 +79,7 @@ def recommend_with_language_model(
     """Ask a language model about the ready receipts without a reply in their book, and store and check its answers."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     books = inputs.books()
-    receipts = unanswered_receipts(inputs.receipts(), books, inputs.scan("recommendation_replies"))
+    receipts = unanswered_receipts(inputs.receipts(items=True), books, inputs.scan("recommendation_replies"))
     recommender = LanguageModelRecommender(model, CallPolicy(f"{folder}/recommendation_calls", retry_failed))
     stored = store(recommend_accounts(receipts, books, [recommender]), folder, "model_recommendations")
     return project(

@@ -24,7 +24,7 @@ def render_recommendation_context(spark: SparkSession, data_dir: str) -> DataFra
     """Write out for each ready file the exact text that a categorizing model is given."""
     inputs = Inputs(spark, data_dir)
     ledger = inputs.books()
-    context = books.attach_book_context(reviewable_receipts(inputs.receipts()), ledger)
+    context = books.attach_book_context(reviewable_receipts(inputs.receipts(items=True)), ledger)
     rendered = books.render_context(books.attach_account_catalog(context, books.account_catalogs(ledger.accounts)))
     return project(rendered, "source_path", "receipt_id", "book_id", "context_error", "recommendation_context")
 
@@ -35,7 +35,7 @@ def recommend_accounts(
     """Store a recommendation for each ready file with all it was made from; by keywords unless told otherwise."""
     inputs = Inputs(spark, data_dir)
     recommenders = recommenders or [recommend.KeywordRecommender(inputs.table("category_keywords"))]
-    recommended = recommend.recommend_accounts(inputs.receipts(), inputs.books(), recommenders)
+    recommended = recommend.recommend_accounts(inputs.receipts(items=True), inputs.books(), recommenders)
     stored = store(recommended, output_dir, "account_recommendations")
     return project(
         proposals.recommendation_confidence(proposals.unpack_recommendations(stored)),
@@ -68,7 +68,7 @@ def build_ledger_proposals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Store a two-posting proposal in cents and a review status for each ready file."""
-    built = project(Inputs(spark, data_dir, rules).proposals(rationale=True), *proposals.PROPOSAL_COLUMNS)
+    built = project(Inputs(spark, data_dir, rules).proposals(items=True, rationale=True), *proposals.PROPOSAL_COLUMNS)
     return project(
         store(built, output_dir, "proposals"),
         *("source_path", "receipt_id", "book_id", "decision"),

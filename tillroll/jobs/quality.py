@@ -16,7 +16,7 @@ def _compared_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diagnose_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where and by how much a receipt's sums are off, including items that are not quantity times price."""
-    return quality.diagnose_arithmetic(Inputs(spark, data_dir).receipts())
+    return quality.diagnose_arithmetic(Inputs(spark, data_dir).receipts(items=True))
 
 
 def citation_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,7 @@ def stream_ledger_proposals(spark: SparkSession, data_dir: str, output_dir: str
     inputs = Inputs(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/current_proposals"
     return project(
-        receipts.keep_proposals_current(inputs.stream("recommendation_replies"), inputs.receipts(), inputs.books(), path),
+        receipts.keep_proposals_current(inputs.stream("recommendation_replies"), inputs.receipts(items=True), inputs.books(), path),
         *("source_path", "receipt_id", "book_id", "reply_id"),
         *("categorization_account", "account_action", "amount_cents", "proposal_status"),
     )

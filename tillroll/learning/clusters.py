@@ -28,6 +28,6 @@ def group_similar_purchases(receipts: DataFrame, *kept: str, groups: int = 20, s
         return project(files, *kept, group_id="0")
     # The seeded start of k-means depends on where each row lies, so that is made a function of the data alone.
     laid_out = word_sets.repartition(math.ceil(count / WORD_SETS_PER_TASK), "words").sortWithinPartitions("words")
-    clustering = KMeans(k=groups, seed=seed, maxIter=10, weightCol="weight", predictionCol="group_id")
+    clustering = KMeans(k=groups, seed=seed, maxIter=10, solver="row", weightCol="weight", predictionCol="group_id")
     model = clustering.fit(_unit_vectors(extend(laid_out, weight="double(files)")))
     return model.transform(_unit_vectors(files)).select(*kept, "group_id")

@@ -5,26 +5,31 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import iso_date
 from tillroll.functions.sql import matches, one_of
 from tillroll.functions.text import is_blank
 from tillroll.operators.frames import extend, project
 from tillroll.operators.quality import compare_with_records
-from tillroll.operators.receipts import DATE, HEADERS
+from tillroll.operators.receipts import AMOUNTS, DATE, HEADERS
 from tillroll.operators.specification import OTHER
 from tillroll.rules import CURRENCIES, READY
 
 _DIGIT_IN_WORD = r"\p{L}\d|\d\p{L}{2}"
 
-_SIGNS = (
-    *(f"1 - nvl({header.confidence}, 0)" for header in HEADERS),
-    *(f"nvl({header.confidence}, 0) < {level}" for header in HEADERS for level in (0.8, 0.9)),
-    f"{iso_date(f'{DATE.decoded}.value')} IS NULL",
+_DOUBTS = {header: f"1 - nvl({header.confidence}, 1)" for header in HEADERS}
+# Arithmetic has vouched for the amounts, so the worst doubt about any other header is a sign of its own.
+_WORST_DOUBT = f"greatest({', '.join(doubt for header, doubt in _DOUBTS.items() if header not in AMOUNTS)})"
+_ODD_VALUES = (
+    f"length(trim({DATE.decoded}.value)) < length('2000-1-1')",
     f"NOT {one_of('upper(currency)', (*CURRENCIES, OTHER))}",
     is_blank("merchant"),
     matches("merchant", _DIGIT_IN_WORD),
-    matches("payment_method", _DIGIT_IN_WORD),
-    "extraction_schema_version <=> '2.0'",
+)
+_SIGNS = (
+    *_DOUBTS.values(),
+    _WORST_DOUBT,
+    *(f"{_WORST_DOUBT} > {level}" for level in (0.15, 0.25)),
+    " OR ".join(f"{header.confidence} IS NULL" for header in HEADERS),
+    " OR ".join(_ODD_VALUES),
 )
 
 # The order in which tasks add up gradients moves a risk by far less than this last place.

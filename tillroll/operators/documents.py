@@ -37,7 +37,7 @@ def document(pages: str, error: str = NO_TEXT) -> str:
 
 def decode_elements(parsed: DataFrame, text: str = "parsed_document") -> DataFrame:
     """Add ``elements``, which is null unless the document is valid JSON with an array of that name."""
-    fields = "elements: ARRAY<STRUCT<id: INT, type: STRING, content: STRING>>"
+    fields = "elements: ARRAY<STRUCT<id: INT, page: INT, type: STRING, content: STRING>>"
     return extend(decode_json(parsed, "elements", text, fields), elements="elements.elements")
 
 

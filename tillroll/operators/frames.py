@@ -13,16 +13,17 @@ _STRICT_JSON = (
 )
 
 
-def extend(frame: DataFrame, /, **columns: str) -> DataFrame:
-    """Add or replace columns, given as SQL expressions."""
-    return frame.withColumns({name: F.expr(expression) for name, expression in columns.items()})
-
-
 def project(frame: DataFrame, /, *kept: str, **computed: str) -> DataFrame:
     """Select the ``kept`` columns or expressions, then the named ``computed`` ones."""
     return frame.selectExpr(*kept, *(f"{expression} AS {identifier(name)}" for name, expression in computed.items()))
 
 
+def extend(frame: DataFrame, /, **columns: str) -> DataFrame:
+    """Add columns at the end, given as SQL expressions. Existing columns of the same names are dropped."""
+    replaced = ", ".join(identifier(name) for name in frame.columns if name in columns)
+    return project(frame, f"* EXCEPT ({replaced})" if replaced else "*", **columns)
+
+
 def summarize(frame: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """Group by ``keys`` and compute named aggregates, given as SQL expressions."""
     columns = (F.expr(f"{expression} AS {identifier(name)}") for name, expression in aggregates.items())
@@ -35,7 +36,7 @@ def compute_once(frame: DataFrame, name: str, expression: str) -> DataFrame:
     Catalyst moves a filter below a projection by pasting in the projected expression at every use. It cannot move one
     below the generator that yields the column, so the value is passed through a generator of exactly one row.
     """
-    return frame.withColumn(name, F.expr(f"explode(array({expression}))"))
+    return extend(frame, **{name: f"explode(array({expression}))"})
 
 
 def decode_json(frame: DataFrame, name: str, text: str, fields: str) -> DataFrame:
@@ -47,10 +48,10 @@ def decode_json(frame: DataFrame, name: str, text: str, fields: str) -> DataFram
     """
     wrapped = f"concat({literal('{"body":')}, CAST({text} AS STRING), {literal(',"complete":true}')})"
     schema = literal(f"STRUCT<body: STRUCT<{fields}>, complete: BOOLEAN, complaint: STRING>")
-    quick = extend(frame, _json=f"from_json({wrapped}, {schema}, {_STRICT_JSON})")
-    careful = f"try_variant_get(try_parse_json(_json.complaint), '$', {schema})"
-    parsed = extend(quick, _json=f"IF(_json.complaint IS NULL, _json, {careful})")
-    return compute_once(parsed, name, "IF(_json.complete, _json.body, NULL)").drop("_json")
+    careful = f"try_variant_get(try_parse_json(_quick.complaint), '$', {schema})"
+    quick = project(frame, "*", _quick=f"from_json({wrapped}, {schema}, {_STRICT_JSON})")
+    parsed = project(quick, "*", _json=f"IF(_quick.complaint IS NULL, _quick, {careful})")
+    return compute_once(parsed, name, "IF(_json.complete, _json.body, NULL)").drop("_quick", "_json")
 
 
 def lookup(

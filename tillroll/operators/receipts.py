@@ -44,6 +44,9 @@ HEADERS = (MERCHANT, DATE, CURRENCY, SUBTOTAL, TAX, TOTAL, PAYMENT_METHOD)
 AMOUNTS = (SUBTOTAL, TAX, TOTAL)
 
 _ITEM_NUMBERS = {"quantity": QUANTITY, "unit_price": MONEY, "line_total": MONEY}
+ITEM_FIELDS = ("description", *_ITEM_NUMBERS)
+# All that validation needs to know about an item.
+ITEM_AMOUNT = ("line_total",)
 
 RECEIPT_COLUMNS = (
     *LINEAGE,
@@ -66,7 +69,11 @@ PURCHASE_WORDS = words("merchant", "line_items.description")
 
 
 def decode_extraction(
-    extracted: DataFrame, headers: Sequence[Header] = HEADERS, *, items: bool = True, citations: bool = False
+    extracted: DataFrame,
+    headers: Sequence[Header] = HEADERS,
+    item_fields: Sequence[str] = ITEM_FIELDS,
+    *,
+    citations: bool = False,
 ) -> DataFrame:
     """Parse ``extracted_receipt``, JSON text or a variant, into the struct ``extraction`` unless that is done already.
 
@@ -77,9 +84,9 @@ def decode_extraction(
     cited = ", citation_ids: ARRAY<INT>"
     scored = f"STRUCT<value: STRING, confidence_score: DOUBLE{cited if citations else ''}>"
     response = [f"{header.field}: {scored}" for header in headers]
-    if items:
-        numbers = ", ".join(f"{name}: STRUCT<value: STRING>" for name in _ITEM_NUMBERS)
-        response.append(f"line_items: ARRAY<STRUCT<description: STRUCT<value: STRING{cited}>, {numbers}>>")
+    if item_fields:
+        parts = (f"{name}: STRUCT<value: STRING{cited if name == 'description' else ''}>" for name in item_fields)
+        response.append(f"line_items: ARRAY<STRUCT<{', '.join(parts)}>>")
     fields = f"error_message: STRING, metadata: VARIANT, response: STRUCT<{', '.join(response)}>"
     return decode_json(extracted, "extraction", "extracted_receipt", fields)
 
@@ -110,18 +117,18 @@ def normalize_headers(extracted: DataFrame, headers: Sequence[Header] = HEADERS)
 
 def read_headers(extracted: DataFrame, headers: Sequence[Header] = HEADERS, *, citations: bool = False) -> DataFrame:
     """Add the metadata and the given headers without paying for the line items."""
-    decoded = decode_extraction(extracted, headers, items=False, citations=citations)
+    decoded = decode_extraction(extracted, headers, item_fields=(), citations=citations)
     return normalize_headers(unpack_extraction_metadata(decoded), headers)
 
 
-def normalize_line_items(extracted: DataFrame) -> DataFrame:
+def normalize_line_items(extracted: DataFrame, item_fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
     """Add ``line_items``: typed, in printed order, each with the citations of its description."""
-    item = struct(
-        description="line.description.value",
-        **{name: _decimal(f"line.{name}.value", decimal_type) for name, decimal_type in _ITEM_NUMBERS.items()},
-        citation_ids="line.description.citation_ids",
-    )
-    return extend(decode_extraction(extracted), line_items=f"transform(extraction.response.line_items, line -> {item})")
+    item = {name: f"line.{name}.value" for name in item_fields}
+    item |= {name: _decimal(item[name], _ITEM_NUMBERS[name]) for name in item.keys() & _ITEM_NUMBERS}
+    if "description" in item:
+        item["citation_ids"] = "line.description.citation_ids"
+    decoded = decode_extraction(extracted, item_fields=item_fields)
+    return extend(decoded, line_items=f"transform(extraction.response.line_items, line -> {struct(item)})")
 
 
 def sum_line_items(receipts: DataFrame) -> DataFrame:
@@ -173,13 +180,15 @@ def first_copies(files: DataFrame) -> DataFrame:
     return first_per_key(files, ["receipt_id"], ["source_path"])
 
 
-def validate_receipts(extracted: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def validate_receipts(
+    extracted: DataFrame, rules: Rules = DEFAULT_RULES, item_fields: Sequence[str] = ITEM_FIELDS
+) -> DataFrame:
     """Add all of ``RECEIPT_COLUMNS`` to extraction rows. Blocked receipts stay; only strict rules drop copies."""
     return (
-        (first_copies(extracted) if rules.strict else extracted)
+        decode_extraction(first_copies(extracted) if rules.strict else extracted, item_fields=item_fields)
         .transform(unpack_extraction_metadata)
         .transform(normalize_headers)
-        .transform(normalize_line_items)
+        .transform(normalize_line_items, item_fields)
         .transform(sum_line_items)
         .transform(header_confidence)
         .transform(reconcile_totals)
