@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import regex
 
-from tests.support import extraction_row, read_table, receipt_id_of, scored
+from tests.support import by_key, extraction_row, read_table, receipt_id_of, scored, sql_rows
 
 
 def accepted_files(data_dir):
@@ -109,6 +109,14 @@ def all_extractions(data_dir):
     ]
 
 
+def outcomes(data_dir, columns, **replaced):
+    """The given columns of every receipt and its proposal, by SQL over tables of which some are replaced."""
+    proposals = by_key(sql_rows(data_dir, "build_ledger_proposals", **replaced), "source_path")
+    receipts = sql_rows(data_dir, "validate_receipts", **replaced)
+    joined = (receipt | proposals.get(receipt["source_path"], {}) for receipt in receipts)
+    return [{column: row.get(column) for column in columns} for row in joined]
+
+
 def match_key(text):
     return " ".join(filter(None, regex.split(r"\p{White_Space}+", (text or "").lower())))
 

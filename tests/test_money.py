@@ -125,10 +125,10 @@ def test_recommendations_get_the_ledgers_verdict(spark):
 
 def test_the_export_holds_ledger_payloads_and_a_rerun_replaces_it(spark, tmp_path):
     rows = [record(0, merchant=" Grocer ", payment_account=None), record(1, total="1"), record(2, merchant=" ")]
-    records = frame(spark, "receipt_records", rows)
+    prepared = ledger.record_payloads(frame(spark, "receipt_records", rows))
 
-    export_payloads(records, str(tmp_path))
-    exported = export_payloads(records, str(tmp_path))
+    export_payloads(prepared, "record_id", str(tmp_path))
+    exported = export_payloads(prepared, "record_id", str(tmp_path))
 
     (line,) = spark.read.text(exported.inputFiles()).collect()
     assert json.loads(line.value)["payload"] == {
@@ -136,5 +136,5 @@ def test_the_export_holds_ledger_payloads_and_a_rerun_replaces_it(spark, tmp_pat
         "description": "Grocer",
         "postings": [{"account": "Expenses:Food", "amount": 2176}, {"account": None, "amount": -2176}],
     }
-    refused = StoredTable(spark, f"{tmp_path}/refused_records").read()
+    refused = StoredTable(spark, f"{tmp_path}/refused").read()
     assert by_key(refused, "record_id", "error") == {1: "arithmetic_mismatch", 2: "blank_merchant"}

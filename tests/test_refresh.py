@@ -47,15 +47,9 @@ BOOKS = {
 KEYWORDS = [{"keyword": "rice", "category": "Expenses:Food:Grain"}, {"keyword": "editor", "category": "Expenses:Software"}]
 
 
-def outcomes_in_sql(data_dir, columns, **replaced):
-    proposals = by_key(sql_rows(data_dir, "build_ledger_proposals", **replaced), "source_path")
-    joined = (row | proposals.get(row["source_path"], {}) for row in sql_rows(data_dir, "validate_receipts", **replaced))
-    return [{column: row.get(column) for column in columns} for row in joined]
-
-
 def test_a_refresh_equals_brute_force_and_a_rerun_adds_nothing(spark, data_dir, tmp_path):
     result = jobs.refresh_receipt_tables(spark, data_dir, str(tmp_path))
-    expected = outcomes_in_sql(data_dir, result.columns, extraction_replies=brute_force.all_extractions(data_dir))
+    expected = brute_force.outcomes(data_dir, result.columns, extraction_replies=brute_force.all_extractions(data_dir))
     assert_same_rows(result, expected)
 
     counts = [row["record_count"] for row in rows_of(jobs.layer_counts(spark, data_dir, str(tmp_path)))]
@@ -75,7 +69,7 @@ def test_text_pdfs_reach_proposals_without_any_model(spark, data_dir):
 
     result = jobs.propose_from_text_pdfs(spark, data_dir)
 
-    expected = outcomes_in_sql(data_dir, result.columns, extraction_replies=extractions, recommendation_replies=replies)
+    expected = brute_force.outcomes(data_dir, result.columns, extraction_replies=extractions, recommendation_replies=replies)
     assert_same_rows(result, expected)
 
 

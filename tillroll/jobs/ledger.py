@@ -7,7 +7,10 @@ from tillroll.jobs.inputs import Inputs, output_folder
 from tillroll.operators import ledger
 from tillroll.operators.frames import extend, project
 from tillroll.operators.proposals import build_proposals
+from tillroll.operators.review import approvable_proposals
 from tillroll.plans.handover import export_payloads
+from tillroll.rules import DEFAULT_RULES, Rules
+from tillroll.sources.scratch import materialize
 
 
 def amounts_to_cents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +43,18 @@ def propose_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_ledger_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the sound records as JSON for the ledger to import, set the others aside, and list what was written."""
-    exported = export_payloads(Inputs(spark, data_dir).table("receipt_records"), output_folder(spark, output_dir))
+    prepared = ledger.record_payloads(Inputs(spark, data_dir).table("receipt_records"))
+    exported = export_payloads(prepared, "record_id", f"{output_folder(spark, output_dir)}/record_export")
+    return extend(exported, payload=to_json("payload", keep_nulls=True))
+
+
+def export_ready_proposals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Write each ready proposal once as a draft in the ledger's format, and set aside those that it would refuse."""
+    approvable = materialize(approvable_proposals(Inputs(spark, data_dir, rules).proposals()), "approvable")
+    prepared = ledger.proposal_payloads(approvable, rules)
+    exported = export_payloads(prepared, "receipt_id", f"{output_folder(spark, output_dir)}/proposal_export")
     return extend(exported, payload=to_json("payload", keep_nulls=True))
 
 

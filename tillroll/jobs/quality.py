@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.sql import NO_TEXT
 from tillroll.jobs.documents import text_pdf_extractions
 from tillroll.jobs.inputs import Inputs
 from tillroll.operators import duplicates, quality
+from tillroll.operators.extraction import PatternExtractor, extract_receipts
+from tillroll.operators.frames import extend
 from tillroll.operators.proposals import resolve_accounts
-from tillroll.operators.receipts import read_headers, validate_receipts
+from tillroll.operators.receipts import ITEM_AMOUNT, read_headers, validate_receipts
+from tillroll.operators.specification import SCANNED_RECEIPT
 
 
 def _compared_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +29,17 @@ def citation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_citations(inputs.table("extraction_replies"), inputs.table("parser_replies"))
 
 
+def cross_check_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read each parsed document again by the receipt patterns, and list the headers the model missed or read otherwise.
+
+    Unlike a comparison with typed records, this covers every document and costs nobody any work.
+    """
+    inputs = Inputs(spark, data_dir)
+    parsed = extend(inputs.table("parser_replies"), parse_error=NO_TEXT)
+    by_patterns = extract_receipts(parsed, [PatternExtractor(SCANNED_RECEIPT, where="true")])
+    return quality.cross_check(inputs.table("extraction_replies"), by_patterns)
+
+
 def extraction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per schema version and header how often the model read what a person typed from the same receipt."""
     return quality.extraction_accuracy(_compared_headers(spark, data_dir))
@@ -56,4 +71,5 @@ def duplicate_purchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the different files, such as a PDF and a photo, that show one purchase and must be booked once."""
     inputs = Inputs(spark, data_dir)
     extracted = inputs.table("extraction_replies").unionByName(text_pdf_extractions(inputs).drop("extractor"))
-    return duplicates.duplicate_purchase_groups(validate_receipts(extracted), inputs.table("receipt_assignments"))
+    receipts = validate_receipts(extracted, item_fields=ITEM_AMOUNT)
+    return duplicates.duplicate_purchase_groups(receipts, inputs.table("receipt_assignments"))

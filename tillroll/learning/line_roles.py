@@ -81,9 +81,11 @@ def _with_features(lines: DataFrame) -> DataFrame:
 def train(lines: DataFrame) -> NaiveBayesModel:
     """Count the clues of each role in one pass over labelled lines."""
     # One line without clues for each role, so that the model has all its classes even if the lines lack some.
-    every_role = lines.sparkSession.sql(f"SELECT explode({_ROLE_NAMES}) AS label, CAST(array() AS ARRAY<STRING>) AS clues")
+    every_role = project(lines.sparkSession.range(1), label=f"explode({_ROLE_NAMES})", clues="array()")
     examples = extend(lines.select("label", "clues").union(every_role), role=f"array_position({_ROLE_NAMES}, label) - 1D")
-    return NaiveBayes(labelCol="role", smoothing=0.01).fit(_with_features(examples))
+    # Told the classes, the learner need not read the lines a second time to find them.
+    described = examples.withMetadata("role", {"ml_attr": {"type": "nominal", "vals": list(ROLES)}})
+    return NaiveBayes(labelCol="role", smoothing=0.01).fit(_with_features(described))
 
 
 def predict(model: NaiveBayesModel, lines: DataFrame) -> DataFrame:

@@ -33,9 +33,8 @@ def unanswered_receipts(receipts: DataFrame, books: Books, recommendation_replie
     return materialize(project(backlog, *RECEIPT_COLUMNS), "unanswered")
 
 
-def _owed(receipts: DataFrame, stage: str, **more_reasons: str) -> DataFrame:
-    reason = first_label({"missing": "answered IS NULL", "failed": "NOT answered", **more_reasons})
-    return project(receipts, "receipt_id", stage=literal(stage), reason=reason).where("reason IS NOT NULL")
+def _reason(good: str, **further: str) -> str:
+    return first_label({"missing": f"{good} IS NULL", "failed": f"NOT {good}", **further})
 
 
 def pending_calls(
@@ -45,27 +44,27 @@ def pending_calls(
 
     ``receipts`` are the freshly validated extraction replies. A reply is good if it is a JSON object without an error.
     """
-    pictures = without_text_layer(bronze).select("receipt_id").distinct()
-    parses = summarize(
-        surface_parse_errors(parser_replies), ["receipt_id"], answered="bool_or(readable AND parse_error IS NULL)"
+    pictures = project(without_text_layer(bronze), "receipt_id", is_picture="true")
+    parses = project(surface_parse_errors(parser_replies), "receipt_id", parsed="readable AND parse_error IS NULL")
+    extractions = project(
+        receipts, "receipt_id", extracted="extraction IS NOT NULL AND extraction_error IS NULL", ready=IS_READY
     )
-    # One struct keeps the two uses below identical up to the shuffle, so Spark decodes the replies only once.
-    extractions = summarize(
-        receipts,
-        ["receipt_id"],
-        best=f"max(struct(extraction IS NOT NULL AND extraction_error IS NULL AS answered, {IS_READY} AS ready))",
-    ).selectExpr("receipt_id", "best.*")
+    facts = pictures.unionByName(parses, allowMissingColumns=True).unionByName(extractions, allowMissingColumns=True)
+    progress = summarize(facts, ["receipt_id"], **{fact: f"bool_or({fact})" for fact in facts.columns[1:]})
+
+    edits = books.settings.select("book_id", "updated_at").union(books.accounts.select("book_id", "updated_at"))
+    dated_settings = books.settings.join(summarize(edits, ["book_id"], changed_at="max(updated_at)"), "book_id")
+    context = attach_book_context(progress, books._replace(settings=dated_settings))
 
     decoded = decode_json(recommendation_replies, "reply", "account_recommendation", "error_message: STRING")
     judged = project(decoded, *REPLY_KEY, *REPLY_ORDER, answered="reply IS NOT NULL AND reply.error_message IS NULL")
-    edits = books.settings.select("book_id", "updated_at").union(books.accounts.select("book_id", "updated_at"))
-    askable = attach_book_context(extractions.where("ready").select("receipt_id"), books).where(HAS_CONTEXT)
-    dated = lookup(askable, summarize(edits, ["book_id"], changed_at="max(updated_at)"), ["book_id"])
-    asked = dated.join(last_per_key(judged, REPLY_KEY, REPLY_ORDER), list(REPLY_KEY), "left")
-
-    parsed = parses.where("answered").select("receipt_id")
-    return (
-        _owed(pictures.join(parses, "receipt_id", "left"), "parse")
-        .union(_owed(parsed.join(extractions, "receipt_id", "left"), "extract"))
-        .union(_owed(asked, "recommend", stale="changed_at > replied_at"))
-    )
+    known = context.join(last_per_key(judged, REPLY_KEY, REPLY_ORDER), list(REPLY_KEY), "left")
+
+    stages = {
+        "parse": ("is_picture", _reason("parsed")),
+        "extract": ("parsed", _reason("extracted")),
+        "recommend": (f"ready AND {HAS_CONTEXT}", _reason("answered", stale="changed_at > replied_at")),
+    }
+    calls = ", ".join(f"{literal(stage)}, IF({due}, {reason}, NULL)" for stage, (due, reason) in stages.items())
+    owed = project(known, "receipt_id", f"stack({len(stages)}, {calls}) AS (stage, reason)")
+    return owed.where("reason IS NOT NULL")

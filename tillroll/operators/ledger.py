@@ -106,10 +106,20 @@ def export_proposals(proposals: DataFrame, date: str = "purchase_date") -> DataF
     return extend(proposals, payload=struct(date=date, description="description", postings="postings"))
 
 
-def prepare_payloads(records: DataFrame) -> DataFrame:
-    """Add each record's ``payload``, and an ``error`` that is null only if the record may be exported."""
-    validated = extend(validate_amounts(records), _problem="coalesce(error, IF(valid, NULL, 'arithmetic_mismatch'))")
-    return extend(export_proposals(propose_expenses(validated)), error="coalesce(_problem, error)").drop("_problem")
+def record_payloads(records: DataFrame) -> DataFrame:
+    """Add each typed record's ``payload``, and an ``error`` that is null only if the record may be exported."""
+    validated = extend(validate_amounts(records), problem="coalesce(error, IF(valid, NULL, 'arithmetic_mismatch'))")
+    exported = export_proposals(propose_expenses(validated))
+    return project(exported, *records.columns, "payload", error="coalesce(problem, error)")
+
+
+def proposal_payloads(approvable: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add each approvable proposal's ``payload``, and the ``error`` for which the ledger would refuse it, if any."""
+    total = "string(amount_cents * 0.01)"
+    proposed = propose_expenses(approvable, total=total, expense_account="categorization_account")
+    misfiled = first_label({NOT_AN_EXPENSE: f"NOT {is_expense('categorization_account', rules.expense_root)}"})
+    exported = export_proposals(proposed, date="string(receipt_date)")
+    return project(exported, *approvable.columns, "payload", error=f"coalesce(error, {misfiled})")
 
 
 def find_receipt_conflicts(receipts: DataFrame) -> DataFrame:

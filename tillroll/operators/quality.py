@@ -88,6 +88,24 @@ def audit_citations(extracted: DataFrame, parsed: DataFrame) -> DataFrame:
     return project(cited, "source_path", "field", "receipt_id", verdict=first_label(verdicts, otherwise="unsupported"))
 
 
+def cross_check(extracted: DataFrame, second_opinions: DataFrame) -> DataFrame:
+    """One row per file and header for which a second extraction found a value that the first lacks or contradicts."""
+
+    def values(extractions: DataFrame, name: str) -> DataFrame:
+        written = struct({header.field: f"string({header.column})" for header in HEADERS})
+        return project(read_headers(extractions), "source_path", "receipt_id", **{name: written})
+
+    both = values(extracted, "first").join(values(second_opinions, "second").drop("receipt_id"), "source_path")
+    pairs = ", ".join(f"{literal(header.field)}, first.{header.field}, second.{header.field}" for header in HEADERS)
+    fields = project(both, "source_path", "receipt_id", f"stack({len(HEADERS)}, {pairs}) AS (field, value, second_value)")
+    findings = {
+        "missed": "value IS NULL",
+        "differs": f"{match_key('value')} <> {match_key('second_value')}",
+    }
+    compared = compute_once(fields.where("second_value IS NOT NULL"), "finding", first_label(findings))
+    return compared.where("finding IS NOT NULL")
+
+
 def _as_extracted(header: Header) -> str:
     """An extracted header in the text form in which it is compared."""
     forms = {"text": match_key(header.column), "date": header.column, "money": to_cents(header.column)}

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.sql import literal
 from tillroll.operators.frames import extend
-from tillroll.operators.ledger import prepare_payloads
 from tillroll.plans.parallel import side_by_side
 from tillroll.sources.stored import StoredTable
 
@@ -15,16 +14,15 @@ _QUEUE_SCHEMA = (
 )
 
 
-def export_payloads(records: DataFrame, folder: str) -> DataFrame:
-    """Replace the JSON export of sound records and the table of refused ones. Returns the export as written."""
-    spark = records.sparkSession
-    prepared = prepare_payloads(records)
-    sound = prepared.where("error IS NULL").select("record_id", "book_id", "payload")
-    refused = prepared.where("error IS NOT NULL").select(*records.columns, "error")
+def export_payloads(prepared: DataFrame, key: str, folder: str) -> DataFrame:
+    """Replace the JSON export by the rows without an ``error``, and set the others aside. Returns the export as written."""
+    spark = prepared.sparkSession
+    sound = prepared.where("error IS NULL").select(key, "book_id", "payload")
+    refused = prepared.where("error IS NOT NULL").drop("payload")
     exported, _ = side_by_side(
         spark,
-        lambda: StoredTable(spark, f"{folder}/ledger_payloads", file_format="json").replace(sound),
-        lambda: StoredTable(spark, f"{folder}/refused_records").replace(refused),
+        lambda: StoredTable(spark, f"{folder}/payloads", file_format="json").replace(sound),
+        lambda: StoredTable(spark, f"{folder}/refused").replace(refused),
     )
     return exported
 

@@ -11,15 +11,24 @@ _OBJECT = re.compile(rb"(?<!\d)(\d++)\s++\d++\s++obj\b(.*?)(\bstream\r?\n|\bendo
 _LENGTH = re.compile(rb"/Length\s++(\d++)(?!\s++\d++\s++R)")
 _STREAM_END = re.compile(rb"\s*endstream")
 _POINTER = re.compile(rb"(\d++)\s++\d++\s++R")
-_TOKEN = re.compile(rb"\(|<<|<(?P<hex>[0-9A-Fa-f\s]*)>|%[^\r\n]*|/[^\s/<>\[\]()%]*|(?P<operator>[A-Za-z'\"][A-Za-z*]*)")
+_POINTER_ENTRY = re.compile(rb"/(Pages|Kids|Contents)\s*(\[[^\]]*\]|\d+\s+\d+\s+R)")
+_PAGE = re.compile(rb"/Type\s*/Page\b")
+_TOKEN = re.compile(
+    rb"""
+    \( (?P<plain_line> [^()\\]*+ ) \) \s* Tj (?: \s* T\* )?   # by far the most common way to show a line
+    | (?P<string> \( )
+    | << | % [^\r\n]* | / [^\s/<>\[\]()%]*                    # dictionaries, comments and names are passed over
+    | < (?P<hex> [0-9A-Fa-f\s]* ) >
+    | (?P<operator> [A-Za-z'"] [A-Za-z*]* )
+    """,
+    re.VERBOSE,
+)
 _STRING_MARK = re.compile(rb"\\.|[()]", re.DOTALL)
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(\r\n|.))", re.DOTALL)
 
 # The escapes of PDF strings; a backslash before a line break continues the line.
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
 _SHOW_OPERATORS = {b"Tj", b"TJ", b"'", b'"'}
-# Windows-1252 differs from Latin-1 only in this range, where its five unassigned bytes stay as they are.
-_WINDOWS_1252 = {code: bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(0x80, 0xA0)}
 
 Objects = dict[int, tuple[bytes, bytes]]
 
@@ -30,7 +39,8 @@ def read_pages(pdf: bytes) -> list[list[str]] | None:
         return None
     try:
         objects = _read_objects(pdf)
-        pages = [list(_shown_strings(_page_content(objects, page))) for page in _pages(objects)]
+        shown = (_shown_strings(_page_content(objects, page)) for page in _pages(objects))
+        pages = [[line.decode("cp1252", "replace") for line in lines] for lines in shown]
     except (KeyError, ValueError, OverflowError, zlib.error):
         return None
     return pages if any(pages) else None
@@ -50,27 +60,27 @@ def _read_objects(pdf: bytes) -> Objects:
 
 
 def _pointers(head: bytes, key: bytes) -> list[int]:
-    entry = re.search(key + rb"\b\s*(\[[^\]]*\]|\d+\s+\d+\s+R)", head)
-    return [int(number) for number in _POINTER.findall(entry[1])] if entry else []
+    entry = dict(_POINTER_ENTRY.findall(head)).get(key, b"")
+    return [int(number) for number in _POINTER.findall(entry)]
 
 
 def _pages(objects: Objects) -> Iterator[bytes]:
     """Page dictionaries in the order of the page tree, or in file order if there is no tree."""
-    roots = [root for head, _ in objects.values() if b"/Catalog" in head for root in _pointers(head, b"/Pages")]
+    roots = [root for head, _ in objects.values() if b"/Catalog" in head for root in _pointers(head, b"Pages")]
     waiting, seen = roots[-1:] or list(reversed(objects)), set()
     while waiting:
         number = waiting.pop()
         if number not in seen:
             seen.add(number)
             head, _ = objects[number]
-            waiting.extend(reversed(_pointers(head, b"/Kids")))
-            if re.search(rb"/Type\s*/Page\b", head):
+            waiting.extend(reversed(_pointers(head, b"Kids")))
+            if _PAGE.search(head):
                 yield head
 
 
 def _page_content(objects: Objects, page: bytes) -> bytes:
     parts = []
-    for number in _pointers(page, b"/Contents"):
+    for number in _pointers(page, b"Contents"):
         head, data = objects[number]
         if b"/FlateDecode" in head:
             data = zlib.decompressobj().decompress(data, MAX_PAGE_BYTES + 1)
@@ -80,21 +90,24 @@ def _page_content(objects: Objects, page: bytes) -> bytes:
     return b"\n".join(parts)
 
 
-def _shown_strings(content: bytes) -> Iterator[str]:
+def _shown_strings(content: bytes) -> Iterator[bytes]:
     operands, position = [], 0
     while token := _TOKEN.search(content, position):
         position = token.end()
-        if token[0] == b"(":
-            end = _string_end(content, position)
-            operands.append(_ESCAPE.sub(_unescape, content[position:end]))
-            position = end + 1
-        elif token["hex"] is not None:
-            digits = b"".join(token["hex"].split()).decode()
-            operands.append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
-        elif token["operator"]:
-            if operands and token[0] in _SHOW_OPERATORS:
-                yield b"".join(operands).decode("latin-1").translate(_WINDOWS_1252)
-            operands = []
+        match token.lastgroup:
+            case "plain_line":
+                yield token["plain_line"]
+            case "string":
+                end = _string_end(content, position)
+                operands.append(_ESCAPE.sub(_unescape, content[position:end]))
+                position = end + 1
+            case "hex":
+                digits = b"".join(token["hex"].split()).decode()
+                operands.append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
+            case "operator":
+                if operands and token["operator"] in _SHOW_OPERATORS:
+                    yield b"".join(operands)
+                operands = []
 
 
 def _string_end(content: bytes, start: int) -> int:
