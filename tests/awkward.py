@@ -22,41 +22,42 @@ from tests.support import (
     settings_row,
 )
 
+FILE_NAMES = ["a.png", "B.JPG", "c d.jpeg", "領収書%20#.pdf", ".pdf"] * 5 + ["e.pdf ", "f.pdf\n", "png", "g."]
 BOOKS = ["hot"] * 8 + ["narrow", "narrow", "Hot", "no-settings", "all-closed", "bad-payment", "unknown"]
 ACCOUNTS = [
-    *("Expenses:Food", "Expenses:Food:Fruit", "Expenses:Sundries", "Expenses:Café", "Expenses:food ", "Expenses:Closed"),
-    *("Expenses::Old", "Expenses", "Assets:Bank", 'Expenses:"Odd" \\ One'),
+    "Expenses:Food", "Expenses:Food:Fruit", "Expenses:Sundries", "Expenses:Café", "Expenses:food ", "Expenses:Closed",
+    "Expenses::Old", "Expenses", "Assets:Bank", 'Expenses:"Odd" \\ One',
 ]
 NEW_ACCOUNTS = ["Expenses:Food:Fruit:Dried", "Expenses:FOOD", "Expenses: ", "Expenses:Pets\n", "Expenses:", "", None]
 MERCHANTS = ["Corner Grocer"] * 12 + [
-    *("CORNER  grocer ", "Corner Grocr", "Corner Gr0cr", "Cornet Gr0cr", "Café Olé", "Cafe Olé", "Café Ol🙂"),
-    *("Inn", "Ann", "", "　", '\tBob\'s "Bar" \\'),
+    "CORNER  grocer ", "Corner Grocr", "Corner Gr0cr", "Cornet Gr0cr", "Café Olé", "Cafe Olé", "Café Ol🙂",
+    "Inn", "Ann", "", "　", '\tBob\'s "Bar" \\',
 ]
 AMOUNT_TEXTS = [
-    *(" 11.00 ", "11.000", "11.005", "$11", "11,00", "1100e-2", "1_1", "-0.00", "-11", "+11.", ".5", ".", ""),
-    *("NaN", "-inf", "1e400", "1e-400", "0e999", "92233720368547758.07", "92233720368547758.08", "١١", None),
+    " 11.00 ", "11.000", "11.005", "$11", "11,00", "1100e-2", "1_1", "-0.00", "-11", "+11.", ".5", ".", "",
+    "NaN", "-inf", "1e400", "1e-400", "0e999", "92233720368547758.07", "92233720368547758.08", "١١", None,
 ]
-BROKEN_JSON = [None, "", "null", "[]", "7", "{}", '{"error_message":null,"respo', '{"response":[1]}', "{} and more", "{'a':1}"]
+BROKEN_JSON = [None, "", "null", "[]", "7", "{}", '{"metadata":{"vers', '{"response":[1]}', "{} and more", "{'a':1}"]
 ODD_HEADERS = {
     "merchant": [None, 12, scored("Corner Grocer", None), scored("Corner Grocer", "0.9"), scored("x", "high")],
-    "transaction_date": ["2026", "2026-9", " 2026-9-2 ", "2026-09-02T10:00", "2026-02-30", "09/02/2026", "2026-9 x", 2026],
+    "transaction_date": ["2026", "2026-9", " 2026-9-2 ", "2026-9-2T10:00", "2026-02-30", "9/2/2026", "2026-9 x", 2026],
     "currency": ["EUR", "usd", "OTHER", None, scored("USD", 0.8), scored("USD", 0.79), scored("USD", 0.57)],
     "subtotal": ["10.00", 10.004, 9.995, "$10", "1,0", 10**17, None, True, scored(10, 1, [])],
     "tax": [None, 1.01, scored(1, 0.9, [99]), scored(1, 0.9, [6, 7]), {"value": 1, "citation_ids": "6"}],
     "total": [None, "11", 11.005, "11e0", 11.01, scored(11, 0.3, [7])],
     "payment_method": ["", None, ["Cash"], scored("Debit", 0.9, [8])],
     "line_items": [
-        *([], None, {}, "none", [None], [{}, item(10)], [7, item(10)], [item("n/a"), item(4, None)]),
-        *([item(12, "Olé éclair", 3, 4.01), item(-2, "COUPON")], [item(9 * 10**15), item(9 * 10**15)]),
+        [], None, {}, "none", [None], [{}, item(10)], [7, item(10)], [item("n/a"), item(4, None)],
+        [item(12, "Olé éclair", 3, 4.01), item(-2, "COUPON")], [item(9 * 10**15), item(9 * 10**15)],
         [item(10, "TONER, gloves & rice", 0.333, 30.015)],
     ],
 }
 ODD_LINES = [
-    *("Receipt #a12", "Receipt #B7 ", "service: pickup", "Service: drive-in", "Service: ", "Card ****1234"),
-    *("CARD ****9876", "Card ****12345", "gst 8.255% 1", "TAX 1234%", None),
+    "Receipt #a12", "Receipt #B7 ", "service: pickup", "Service: drive-in", "Service: ", "Card ****1234",
+    "CARD ****9876", "Card ****12345", "gst 8.255% 1", "TAX 1234%", None,
 ]
 ODD_PRINTS = [
-    ["", "  Café Olé  ", "DATE: 02.09.2026", RULE, "0.5 x (A\\B) @ 2,000  1,000", "TOTAL CARE KIT", RULE, "Total  -€5.00"],
+    ["", "  Café Olé  ", "DATE: 02.09.2026", RULE, "0.5 x (A\\B) @ 2,000  1,000", "TOTAL KIT", RULE, "Total  -€5.00"],
     ["Inn", "Date: 02/30/2026", "Date: 02/03/2026", RULE, RULE, "TAXI  3.00", "VAT 7%", "TOTAL  $1", "Paid by:"],
     ["No rules", "SUBTOTAL  1.00", "TOTAL  CHF 1.00", "Paid by:  Gift card "],
     [*printed_receipt()[:-2], "TOTAL  CHF 11.00", "Total saved today  1.00", "paid by: Cash"],
@@ -65,7 +66,8 @@ ODD_PRINTS = [
 
 
 def _moment(rng):
-    return at(days=rng.choice([-1, 0, 0, 0, 3, 30, 31]), minutes=10 * rng.randrange(14), microseconds=rng.choice([0, 0, 1]))
+    days = rng.choice([-1, 0, 0, 0, 3, 30, 31])
+    return at(days=days, minutes=10 * rng.randrange(14), microseconds=rng.choice([0, 0, 1]))
 
 
 def _files(rng):
@@ -77,7 +79,7 @@ def _files(rng):
             content = pdf(lines, deflate=rng.random() < 0.5)[: rng.choice([None] * 7 + [-9])]
         else:
             content = rng.choices([b"the same picture", b"picture %d" % rng.randrange(500), b""], [35, 64, 1])[0]
-        name = rng.choice(["a.png", "B.JPG", "c d.jpeg", "領収書%20#.pdf", ".pdf"] * 5 + ["e.pdf ", "f.pdf\n", "png", "g."])
+        name = rng.choice(FILE_NAMES)
         files.append(file_row(f"/in.png/{number}/{name}", content, _moment(rng), rng.choice([*BOOKS, None])))
     return [*files, file_row("no-folder.png"), file_row("empty.txt", b"", at(days=3))]
 
@@ -119,7 +121,8 @@ def _record(rng, record_id, receipt_id, book_id):
     def typed(usual):
         return rng.choice(AMOUNT_TEXTS) if rng.random() < 0.15 else usual
 
-    items = [{"description": rng.choice(["Rice", "éclair 2go", None]), "line_total": typed(cost)} for cost in ("4", "6.0")]
+    goods = ["Rice", "éclair 2go", None]
+    items = [{"description": rng.choice(goods), "line_total": typed(cost)} for cost in ("4", "6.0")]
     return {
         "record_id": record_id,
         "receipt_id": rng.choice([receipt_id] * 4 + [None]),
@@ -155,7 +158,8 @@ def awkward_tables(seed):
         for row in files
         if not row["content"].endswith(b"%%EOF\n")
     ]
-    book_of = {receipt_id_of(row["content"]): rng.choice(BOOKS) for row in files} | {receipt_id_of(b"the same picture"): "hot"}
+    book_of = {receipt_id_of(row["content"]): rng.choice(BOOKS) for row in files}
+    book_of[receipt_id_of(b"the same picture")] = "hot"
     uploaded = [receipt_id_of(row["content"]) for row in files]
     replies = [
         reply_row(number, receipt, _recommendation(rng), rng.choice([book_of[receipt]] * 9 + ["narrow"]), _moment(rng))
@@ -163,14 +167,16 @@ def awkward_tables(seed):
     ]
     accounts = [account_row("hot", name, "Closed" not in name, rng.choice([None, "", "a\nb"])) for name in ACCOUNTS]
     accounts += [account_row(book, "Assets:Bank", book != "all-closed") for book in ("narrow", "Hot", "all-closed")]
-    accounts += [account_row(book, "Expenses:Food") | {"account_type": "Cost"} for book in ("no-settings", "bad-payment")]
+    for book in ("no-settings", "bad-payment"):
+        accounts.append(account_row(book, "Expenses:Food") | {"account_type": "Cost"})
     return {
         "receipt_files": files,
         "parser_replies": [_parser_row(rng, **picture) for picture in pictures if rng.random() < 0.9],
         "extraction_replies": [extraction_row(reply=_extraction(rng), **row) for row in pictures if rng.random() < 0.9],
         "recommendation_replies": replies + rng.sample(replies, 40),
         "receipt_records": [
-            _record(rng, number, receipt, book_of[receipt]) for number, receipt in enumerate(rng.choices(uploaded, k=400))
+            _record(rng, number, receipt, book_of[receipt])
+            for number, receipt in enumerate(rng.choices(uploaded, k=400))
         ],
         "book_settings": [settings_row(book) for book in ("hot", "narrow", "all-closed", "bad-payment")]
         + [settings_row("Hot", policy="Strict")],
@@ -187,13 +193,14 @@ def awkward_tables(seed):
             ],
         ),
         "assignment_changes": _feed(
-            rng, [assignment_row(rng.choice([*uploaded, *"abcdefgh"]), rng.choice(BOOKS), _moment(rng)) for _ in range(120)]
+            rng,
+            [assignment_row(rng.choice([*uploaded, *"abcdefgh"]), rng.choice(BOOKS), _moment(rng)) for _ in range(120)],
         ),
         "category_keywords": [
             {"keyword": keyword, "category": f"Expenses:{category}"}
             for keyword, category in [
-                *(("rice", "Food:Grain"), ("Rice", "Food:Grain"), ("pears", "Food:Fruit"), ("pears", "Food:Fruit")),
-                *(("olé", "Café"), ("éclair", "Café"), ("toner", "Foodless"), ("gloves", "Foodless"), ("inn", "Closed")),
+                ("rice", "Food:Grain"), ("Rice", "Food:Grain"), ("pears", "Food:Fruit"), ("pears", "Food:Fruit"),
+                ("olé", "Café"), ("éclair", "Café"), ("toner", "Foodless"), ("gloves", "Foodless"), ("inn", "Closed"),
             ]
         ],
     }

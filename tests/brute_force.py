@@ -92,7 +92,7 @@ def text_pdf_extractions(data_dir):
     rows = []
     for fields in text_pdf_fields(data_dir):
         response = {name.replace("receipt_date", "transaction_date"): scored(value) for name, value in fields.items()}
-        response["line_items"] = [{name: scored(value) for name, value in item.items()} for item in fields["line_items"]]
+        response["line_items"] = [dict(zip(item, map(scored, item.values()))) for item in fields["line_items"]]
         reply = json.dumps({"response": response}, default=str)
         rows.append(extraction_row(fields["source_path"], reply, fields["receipt_id"]))
     return rows

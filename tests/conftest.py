@@ -1,18 +1,30 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import rows_of, write_tables
+from tillroll.jobs import find_jobs
 from tillroll.session import build_session
 
 
+class Run(NamedTuple):
+    job: str
+    data_dir: str
+    output_dir: str
+    rows: list[dict]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -31,9 +43,10 @@ def data_root():
 
 @pytest.fixture(scope="session")
 def datasets(data_root, tmp_path_factory):
-    """Folders of input tables: a realistic one, and one in which odd rows, ties and hot keys are the rule."""
+    """Folders of input tables: two realistic ones, and one in which odd rows, ties and hot keys are the rule."""
     return {
         "realistic": str(data_root / "sf0.01"),
+        "large": str(data_root / "sf0.1"),
         "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)),
     }
 
@@ -43,6 +56,28 @@ def data_dir(request, datasets):
     return datasets[request.param]
 
 
+@pytest.fixture(scope="session")
+def started_runs(request, spark, datasets, tmp_path_factory):
+    """Start the jobs that the selected tests are ``running``, four at a time since each keeps about one core busy."""
+    jobs, outputs = find_jobs(), tmp_path_factory.mktemp("outputs")
+
+    def run_job(name, dataset):
+        output_dir = f"{outputs}/{name}-{dataset}"
+        options = {"output_dir": output_dir} if "output_dir" in inspect.signature(jobs[name]).parameters else {}
+        result = jobs[name](spark.newSession(), datasets[dataset], **options)
+        return Run(name, datasets[dataset], output_dir, rows_of(result))
+
+    wanted = dict.fromkeys(test.callspec.params["run"] for test in request.session.items if "run" in test.fixturenames)
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run_job, *case) for case in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request, started_runs):
+    return started_runs[request.param].result()
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

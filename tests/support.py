@@ -1,5 +1,6 @@
 """Builders for test input, all of it made up, and helpers to compare results."""
 
+import functools
 import hashlib
 import json
 import zlib
@@ -10,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tillroll.jobs.statements import duckdb_sql
 from tillroll.operators.books import Books
@@ -19,6 +21,11 @@ START = datetime(2026, 9, 1, tzinfo=UTC)
 RULE = "-" * 24
 
 
+def running(*jobs, on=("realistic", "awkward")):
+    """Repeat a test for each job and dataset, giving it the finished job as the fixture ``run``."""
+    return pytest.mark.parametrize("run", [(job, data) for job in jobs for data in on], indirect=True, ids="-".join)
+
+
 def at(**offset):
     return START + timedelta(**offset)
 
@@ -57,13 +64,13 @@ def extraction(error=None, version="2.1", **changes):
 
 def recommendation(decision="existing_account", account="Expenses:Food", score=0.95, account_score=0.95, error=None):
     field = "suggested_new_account" if decision == "new_account" else "existing_account"
-    response = {"decision": scored(decision, score), field: scored(account, account_score), "rationale": scored("Fits.")}
+    response = {"decision": scored(decision, score), field: scored(account, account_score), "rationale": scored("So.")}
     return json.dumps({"error_message": error, "metadata": {"version": "2.1"}, "response": response})
 
 
 def extraction_row(path, reply, receipt_id=None, ingested_at=START):
-    lineage = {"receipt_id": receipt_id or path, "source_path": path, "source_size_bytes": 1, "ingested_at": ingested_at}
-    return lineage | {"extracted_receipt": reply}
+    file = {"receipt_id": receipt_id or path, "source_path": path, "source_size_bytes": 1}
+    return file | {"ingested_at": ingested_at, "extracted_receipt": reply}
 
 
 def parser_row(path, lines, error=None, **lineage):
@@ -105,7 +112,8 @@ def printed_receipt(merchant="Corner Grocer", items=("RICE  4.00", "2 x PEARS @
 def pdf_of_streams(*streams, deflate=False):
     """A PDF with one page per content stream. The pages stand in the file in reverse, as their order is the tree's."""
     pages = [3 + 2 * index for index in range(len(streams))]
-    objects = {1: b"<</Type/Catalog/Pages 2 0 R>>", 2: b"<</Type/Pages/Kids[%s]>>" % b" ".join(b"%d 0 R" % n for n in pages)}
+    kids = b" ".join(b"%d 0 R" % page for page in pages)
+    objects = {1: b"<</Type/Catalog/Pages 2 0 R>>", 2: b"<</Type/Pages/Kids[%s]>>" % kids}
     for page, stream in reversed(list(zip(pages, streams))):
         data, encoding = (zlib.compress(stream), b"/Filter/FlateDecode") if deflate else (stream, b"")
         objects[page] = b"<</Type/Page/Parent 2 0 R/Contents %d 0 R>>" % (page + 1)
@@ -115,17 +123,22 @@ def pdf_of_streams(*streams, deflate=False):
 
 
 def pdf(lines, lines_per_page=6, deflate=False):
-    escaped = [b"".join(b"\\%03o" % byte for byte in line.encode("cp1252")) for line in lines]
-    pages = [escaped[start : start + lines_per_page] for start in range(0, len(lines), lines_per_page)]
-    return pdf_of_streams(*(b"BT %s ET" % b"".join(b"(%s) Tj T*\n" % line for line in page) for page in pages), deflate=deflate)
+    shown = [b"(%s) Tj T*\n" % b"".join(b"\\%03o" % byte for byte in line.encode("cp1252")) for line in lines]
+    pages = (shown[start : start + lines_per_page] for start in range(0, len(lines), lines_per_page))
+    return pdf_of_streams(*(b"BT %s ET" % b"".join(page) for page in pages), deflate=deflate)
 
 
-def arrow_table(name, rows):
+@functools.cache
+def _arrow_schema(name):
     definition = INPUT_TABLES[name].replace("ARRAY<STRUCT<", "STRUCT(").replace(">>", ")[]").replace(":", "")
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         connection.execute(f"CREATE TABLE layout ({definition.replace('TIMESTAMP', 'TIMESTAMPTZ')})")
-        return pa.Table.from_pylist(list(rows), connection.table("layout").to_arrow_table().schema)
+        return connection.table("layout").to_arrow_table().schema
+
+
+def arrow_table(name, rows):
+    return pa.Table.from_pylist(list(rows), _arrow_schema(name))
 
 
 def frame(spark, name, rows):
@@ -155,8 +168,9 @@ def run_sql(data_dir, statement, **replaced):
     """Run SQL in DuckDB over a folder of input tables, some of which may be replaced by lists of rows."""
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
-            rows = arrow_table(name, replaced[name]) if name in replaced else pq.read_table(f"{data_dir}/{name}.parquet")
-            connection.register(name, rows)
+            connection.register(name, pq.read_table(f"{data_dir}/{name}.parquet"))
+        for name, rows in replaced.items():
+            connection.register(name, arrow_table(name, rows))
         connection.execute("SET TimeZone = 'UTC'")
         return connection.sql(statement).to_arrow_table().to_pylist()
 

@@ -22,7 +22,10 @@ def test_a_second_bootstrap_writes_only_what_differs(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("assignments", "fault"),
-    [([assignment_row("a", None)], "null_book_id"), ([assignment_row("a"), assignment_row("a", "b")], "conflicting_rows")],
+    [
+        ([assignment_row("a", None)], "null_book_id"),
+        ([assignment_row("a"), assignment_row("a", "b")], "conflicting_rows"),
+    ],
 )
 def test_one_bad_seed_leaves_all_tables_unchanged(spark, tmp_path, assignments, fault):
     store = BookStore(spark, str(tmp_path))

@@ -5,16 +5,12 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests import brute_force
-from tests.support import by_key, read_table, receipt_id_of, rows_of, sql_rows
-from tillroll.jobs import estimates as jobs
+from tests.support import by_key, read_table, receipt_id_of, running, sql_rows
 from tillroll.operators import sketches
 from tillroll.operators.receipts import HEADERS
 from tillroll.sources.stored import StoredTable
 
-
-@pytest.fixture(params=["large", "awkward"])
-def data_dir(request, datasets, data_root):
-    return datasets.get(request.param, str(data_root / "sf0.1"))
+DATASETS = ("large", "awkward")
 
 
 def assert_quantile(estimate, values, quantile, error):
@@ -23,15 +19,16 @@ def assert_quantile(estimate, values, quantile, error):
     assert sum(value <= estimate for value in values) >= (quantile - error) * len(values) - 1
 
 
-def test_reach_per_month_overall_and_for_any_range_of_stored_months(spark, data_dir, tmp_path):
-    books = by_key(read_table(data_dir, "receipt_assignments"), "receipt_id", "book_id")
+@running("approx_monthly_reach", on=DATASETS)
+def test_reach_per_month_overall_and_for_any_range_of_stored_months(spark, run):
+    books = by_key(read_table(run.data_dir, "receipt_assignments"), "receipt_id", "book_id")
     periods = defaultdict(list)
-    for row in sql_rows(data_dir, "typed_headers"):
+    for row in sql_rows(run.data_dir, "typed_headers"):
         for period in (f"{row['ingested_at']:%Y-%m}", f"Q{(row['ingested_at'].month + 2) // 3}", "all"):
             periods[period].append((row["receipt_id"], books.get(row["receipt_id"]), row["merchant_key"]))
 
-    estimates = by_key(jobs.approx_monthly_reach(spark, data_dir, str(tmp_path)), "period")
-    stored = StoredTable(spark, f"{tmp_path}/monthly_reach_sketches").read()
+    estimates = by_key(run.rows, "period")
+    stored = StoredTable(spark, f"{run.output_dir}/monthly_reach_sketches").read()
     estimates |= by_key(sketches.estimate_reach(stored, "concat('Q', quarter(month))"), "period")
 
     assert estimates.keys() == periods.keys()
@@ -41,17 +38,19 @@ def test_reach_per_month_overall_and_for_any_range_of_stored_months(spark, data_
             assert estimates[period][column] == pytest.approx(len(set(filter(None, values))), rel=0.05, abs=2)
 
 
-def test_confidence_quantiles(spark, data_dir):
+@running("approx_confidence_quantiles", on=DATASETS)
+def test_confidence_quantiles(run):
     scores = defaultdict(list)
-    for row in sql_rows(data_dir, "normalize_receipt_headers"):
+    for row in sql_rows(run.data_dir, "normalize_receipt_headers"):
         for header in HEADERS:
             if row[header.confidence] is not None:
                 scores[row["extraction_schema_version"] or "unknown", header.field].append(row[header.confidence])
 
-    estimates = {(row["schema_version"], row["field"]): row for row in rows_of(jobs.approx_confidence_quantiles(spark, data_dir))}
+    estimates = {(row["schema_version"], row["field"]): row for row in run.rows}
 
-    assert {key: row["score_count"] for key, row in estimates.items()} == {key: len(found) for key, found in scores.items()}
+    assert estimates.keys() == scores.keys()
     for key, row in estimates.items():
+        assert row["score_count"] == len(scores[key])
         for column, quantile in {"p05": 0.05, "p50": 0.5, "p95": 0.95}.items():
             assert_quantile(row[column], scores[key], quantile, 0.01)
 
@@ -64,32 +63,35 @@ def assert_frequent_items(result, counts):
         assert row["estimated_count"] == pytest.approx(counts[key], abs=0.001 * total)
 
 
-def test_frequent_items(spark, data_dir):
-    counts = Counter(brute_force.match_key(row["description"]) for row in sql_rows(data_dir, "normalize_line_items"))
+@running("approx_frequent_items", on=DATASETS)
+def test_frequent_items(run):
+    items = sql_rows(run.data_dir, "normalize_line_items")
+    counts = Counter(brute_force.match_key(row["description"]) for row in items)
     del counts[""]
 
-    assert_frequent_items(jobs.approx_frequent_items(spark, data_dir), counts)
+    assert_frequent_items(run.rows, counts)
 
 
 def test_frequent_items_among_far_more_descriptions_than_are_tracked(spark):
-    description = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 220 = 1 THEN 'in' WHEN id % 340 = 2 THEN 'out' ELSE string(id) END"
-    items = spark.range(1_500_000).selectExpr(f"{description} AS description")
+    repeated = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 220 = 1 THEN 'in' WHEN id % 340 = 2 THEN 'out' END"
+    items = spark.range(1_500_000).selectExpr(f"nvl({repeated}, string(id)) AS description")
 
     assert_frequent_items(sketches.frequent_items(items), Counter(items.toArrow()["description"].to_pylist()))
 
 
-def test_turnaround_times(spark, data_dir):
+@running("approx_turnaround_times", on=DATASETS)
+def test_turnaround_times(run):
     uploads, replies = defaultdict(list), defaultdict(list)
-    for row in brute_force.accepted_files(data_dir):
+    for row in brute_force.accepted_files(run.data_dir):
         uploads[receipt_id_of(row["content"])].append(row["modified_at"])
-    for row in read_table(data_dir, "recommendation_replies"):
+    for row in read_table(run.data_dir, "recommendation_replies"):
         replies[row["receipt_id"]].append(row["replied_at"])
     months = defaultdict(list)
     for receipt, moments in uploads.items():
         wait = (min(replies[receipt]) - min(moments)).total_seconds() if replies[receipt] else None
         months[min(moments).date().replace(day=1)].append(wait)
 
-    estimates = by_key(jobs.approx_turnaround_times(spark, data_dir), "start_month")
+    estimates = by_key(run.rows, "start_month")
 
     assert estimates.keys() == months.keys()
     for month, row in estimates.items():

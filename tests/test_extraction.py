@@ -5,19 +5,34 @@ from decimal import Decimal
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, read_table, receipt_id_of, rows_of, sql_rows
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    extraction,
+    extraction_row,
+    parser_row,
+    printed_receipt,
+    read_table,
+    receipt_id_of,
+    rows_of,
+    running,
+    sql_rows,
+    write_tables,
+)
 from tillroll.jobs import documents as jobs
+from tillroll.jobs.quality import cross_check_extractions
 from tillroll.operators.extraction import extract_fields, flat_columns
 from tillroll.operators.frames import extend, project
 from tillroll.operators.specification import Specification
 from tillroll.sources.stored import StoredTable
 
 
-def test_every_accepted_file_is_parsed_from_its_text_layer_or_its_reply(spark, data_dir):
-    replies = by_key(read_table(data_dir, "parser_replies"), "source_path", "parsed_document")
-    surfaced = by_key(sql_rows(data_dir, "surface_parse_errors"), "source_path")
+@running("parse_receipt_documents")
+def test_every_accepted_file_is_parsed_from_its_text_layer_or_its_reply(run):
+    replies = by_key(read_table(run.data_dir, "parser_replies"), "source_path", "parsed_document")
+    surfaced = by_key(sql_rows(run.data_dir, "surface_parse_errors"), "source_path")
     expected = []
-    for file in brute_force.accepted_files(data_dir):
+    for file in brute_force.accepted_files(run.data_dir):
         path, lines = file["file_path"], brute_force.printed_lines(file["content"])
         origin, failed = ("text_layer", False) if lines else ("none", True)
         if not lines and path in surfaced and surfaced[path]["readable"]:
@@ -27,10 +42,8 @@ def test_every_accepted_file_is_parsed_from_its_text_layer_or_its_reply(spark, d
         outcome = {"origin": origin, "lines": lines, "failed": failed}
         expected.append({"source_path": path, "receipt_id": receipt_id_of(file["content"]), **outcome})
 
-    parsed = rows_of(jobs.parse_receipt_documents(spark, data_dir))
-
-    assert_same_rows(parsed, expected, ignoring=["parse_error"])
-    assert all((row["parse_error"] is not None) == row["failed"] for row in parsed)
+    assert_same_rows(run.rows, expected, ignoring=["parse_error"])
+    assert all((row["parse_error"] is not None) == row["failed"] for row in run.rows)
 
 
 def test_a_further_parser_gets_only_what_the_others_left(spark, datasets):
@@ -48,30 +61,52 @@ def test_a_further_parser_gets_only_what_the_others_left(spark, datasets):
     assert extended == {path: origin.replace("none", "catch-all") for path, origin in usual.items()} != usual
 
 
-def test_text_pdfs_give_their_printed_fields_and_cite_them(spark, data_dir, tmp_path):
-    assert_same_rows(jobs.extract_receipt_fields(spark, data_dir, str(tmp_path)), brute_force.text_pdf_fields(data_dir))
+@running("extract_receipt_fields")
+def test_text_pdfs_give_their_printed_fields_and_cite_them(spark, run):
+    assert_same_rows(run.rows, brute_force.text_pdf_fields(run.data_dir))
 
-    contents = by_key(read_table(data_dir, "receipt_files"), "file_path", "content")
-    for row in rows_of(StoredTable(spark, f"{tmp_path}/extracted_receipts").read()):
+    contents = by_key(read_table(run.data_dir, "receipt_files"), "file_path", "content")
+    for row in rows_of(StoredTable(spark, f"{run.output_dir}/extracted_receipts").read()):
         reply, lines = json.loads(row["extracted_receipt"]), brute_force.printed_lines(contents[row["source_path"]])
         assert reply["metadata"] == {"version": "2.1"} and reply["error_message"] is None
         response = reply["response"]
-        for text in [response["merchant"], response["payment_method"], *(item["description"] for item in response["line_items"])]:
+        descriptions = [item["description"] for item in response["line_items"]]
+        for text in [response["merchant"], response["payment_method"], *descriptions]:
             if text["value"] is None:
                 assert text == {"value": None, "confidence_score": None, "citation_ids": []}
             else:
                 assert text["confidence_score"] >= 0.8 and text["value"] in lines[text["citation_ids"][0]]
 
 
+def test_the_cross_check_lists_what_the_model_missed_or_read_otherwise(spark, tmp_path):
+    replies = {
+        "agrees": extraction(merchant=" CORNER  grocer"),
+        "misread": extraction(merchant="Corner Gr0cer", total=71, transaction_date=None),
+        "torn": extraction(),
+    }
+    documents = [parser_row(path, printed_receipt()[: 2 if path == "torn" else None]) for path in replies]
+    extractions = [extraction_row(*entry) for entry in replies.items()]
+    data = write_tables(tmp_path, parser_replies=documents, extraction_replies=extractions)
+
+    findings = cross_check_extractions(spark, data).drop("receipt_id").collect()
+
+    assert sorted(findings) == [
+        ("misread", "merchant", "Corner Gr0cer", "Corner Grocer", "differs"),
+        ("misread", "total", "71.00", "11.00", "differs"),
+        ("misread", "transaction_date", None, "2026-09-01", "missed"),
+    ]
+
+
 def test_a_new_specification_needs_no_code(spark):
-    part = {"name": {"type": "string"}, "count": {"type": "number", "group": 2, "scale": 0, "default": "1"}}
+    count = {"type": "number", "group": 2, "scale": 0, "default": "1"}
+    part = {"type": "object", "properties": {"name": {"type": "string"}, "count": count}}
     specification = Specification.from_mapping(
         {
             "order_number": {"type": "string"},
             "due": {"type": "date", "formats": ["d MMM yyyy"]},
             "speed": {"type": "enum", "labels": ["Normal", "Express"], "aliases": {"asap": "Express"}},
             "sender's `note`": {"type": "object", "properties": {"fee": {"type": "number"}, "tip": {"type": "number"}}},
-            "parts": {"type": "array", "pattern": r"^\* (\w+)(?: x(\d+))?", "items": {"type": "object", "properties": part}},
+            "parts": {"type": "array", "pattern": r"^\* (\w+)(?: x(\d+))?", "items": part},
         }
     )
     text = "Order number: A-17\r\n  Due: 3 Feb 2026\nSpeed: ASAP\nFee £1,200.50\n* bolt x12\n* nut\nOrder number: B-2"

@@ -7,7 +7,7 @@ import statistics
 
 import pytest
 
-from tests.support import assert_same_rows, by_key, rows_of, sql_rows
+from tests.support import assert_same_rows, by_key, sql_rows
 from tillroll.jobs import find_jobs
 from tillroll.operators.frames import last_per_key, lookup, summarize, top_per_key
 from tillroll.operators.ordered import OrderedGroups, exact_medians
@@ -46,10 +46,11 @@ def test_picking_rows_per_key_thins_them_before_the_shuffle(lopsided):
 def test_ordered_groups_spread_a_hot_key_and_still_count_through_it(lopsided, many_slices):
     groups = OrderedGroups.of(lopsided, ["book_id"], ["id"])
 
-    folded = groups.with_before("ahead", "sum", "1").with_before("previous", "max", "id").with_after("next", "min", "id")
+    counted = groups.with_before("ahead", "sum", "1")
+    folded = counted.with_before("previous", "max", "id").with_after("next", "min", "id")
 
     assert max(row["count"] for row in groups.sliced.groupBy("_slice").count().collect()) < 15_000
-    hot = [(row["ahead"], row["previous"], row["next"]) for row in rows_of(folded.rows.where("book_id = 'hot'").sort("id"))]
+    hot = folded.rows.where("book_id = 'hot'").sort("id").select("ahead", "previous", "next").collect()
     numbers = list(range(0, 60_000, 2))
     assert hot == list(zip(itertools.count(), [None, *numbers], [*numbers[1:], None]))
     assert folded.rows.where("book_id <> 'hot' AND (ahead <> 0 OR coalesce(previous, next) IS NOT NULL)").isEmpty()

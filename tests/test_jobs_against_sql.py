@@ -1,14 +1,11 @@
 """Every job that has a statement in SQL returns what that statement returns."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
-import pytest
-
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, running, sql_rows
 from tillroll.jobs import find_jobs
 
-JOBS = {name: job for name, job in find_jobs().items() if (files("tillroll.jobs") / "sql" / f"{name}.sql").is_file()}
+STATED_JOBS = [name for name in find_jobs() if (files("tillroll.jobs") / "sql" / f"{name}.sql").is_file()]
 
 # Columns that SQL cannot state: clocks, free choices and free wording. Other tests cover them.
 OPEN_COLUMNS = {
@@ -26,26 +23,12 @@ SORTED_BY = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, datasets):
-    """The rows of every selected case. A small job keeps about one core busy, so several run at a time."""
-    cases = [test.callspec.params for test in request.session.items if test.originalname == "test_job_equals_its_sql"]
-
-    def run(name, dataset):
-        return rows_of(JOBS[name](spark.newSession(), datasets[dataset]))
-
-    pool = ThreadPoolExecutor(4)
-    yield {(case["name"], case["dataset"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("dataset", ["realistic", "awkward"])
-@pytest.mark.parametrize("name", JOBS)
-def test_job_equals_its_sql(results, datasets, name, dataset):
-    actual, expected = results[name, dataset].result(), sql_rows(datasets[dataset], name)
+@running(*STATED_JOBS)
+def test_job_equals_its_sql(run):
+    expected = sql_rows(run.data_dir, run.job)
 
     assert expected, "the dataset must give this job something to return"
-    assert_same_rows(actual, expected, ignoring=OPEN_COLUMNS.get(name, ()))
-    if name in SORTED_BY:
-        keys = [row[SORTED_BY[name]] for row in actual]
+    assert_same_rows(run.rows, expected, ignoring=OPEN_COLUMNS.get(run.job, ()))
+    if run.job in SORTED_BY:
+        keys = [row[SORTED_BY[run.job]] for row in run.rows]
         assert keys == sorted(keys)

@@ -8,7 +8,18 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel
 
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, frame, parser_row, printed_receipt, read_table, rows_of, sql_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    frame,
+    parser_row,
+    printed_receipt,
+    read_table,
+    rows_of,
+    running,
+    sql_rows,
+    write_tables,
+)
 from tillroll.jobs import learning as jobs
 from tillroll.jobs.inputs import Inputs
 from tillroll.jobs.proposals import recommend_accounts
@@ -18,11 +29,6 @@ from tillroll.operators.recommend import KeywordRecommender
 from tillroll.sources.stored import StoredTable
 
 
-@pytest.fixture
-def large(data_root):
-    return str(data_root / "sf0.1")
-
-
 def expense_charts(data_dir):
     charts = defaultdict(set)
     for row in read_table(data_dir, "book_accounts"):
@@ -35,18 +41,20 @@ def later_records(data_dir):
     return [row for row in read_table(data_dir, "receipt_records") if row["keyed_at"] >= jobs.DEFAULT_CUTOFF]
 
 
-def test_accounts_are_predicted_well(spark, large):
-    predicted, charts = by_key(jobs.learn_expense_accounts(spark, large), "record_id", "predicted_account"), expense_charts(large)
+@running("learn_expense_accounts", on=["large"])
+def test_accounts_are_predicted_well(run):
+    predicted, charts = by_key(run.rows, "record_id", "predicted_account"), expense_charts(run.data_dir)
 
-    judged = [row for row in later_records(large) if row["expense_account"] in charts[row["book_id"]]]
+    judged = [row for row in later_records(run.data_dir) if row["expense_account"] in charts[row["book_id"]]]
 
     assert mean(predicted[row["record_id"]] == row["expense_account"] for row in judged) >= 0.8
 
 
-def test_predictions_stay_in_the_own_chart_and_ignore_later_labels(spark, data_dir, tmp_path):
-    predicted, charts = by_key(jobs.learn_expense_accounts(spark, data_dir), "record_id"), expense_charts(data_dir)
+@running("learn_expense_accounts")
+def test_predictions_stay_in_the_own_chart_and_ignore_later_labels(spark, run, tmp_path):
+    predicted, charts = by_key(run.rows, "record_id"), expense_charts(run.data_dir)
 
-    assert predicted.keys() == {row["record_id"] for row in later_records(data_dir)}
+    assert predicted.keys() == {row["record_id"] for row in later_records(run.data_dir)}
     for row in predicted.values():
         if chart := charts[row["book_id"]]:
             assert row["predicted_account"] in chart and 0 < row["confidence"] <= 1
@@ -55,74 +63,76 @@ def test_predictions_stay_in_the_own_chart_and_ignore_later_labels(spark, data_d
 
     relabelled = [
         row | {"expense_account": "Expenses:Sundries"} if row["record_id"] in predicted else row
-        for row in reversed(read_table(data_dir, "receipt_records"))
+        for row in reversed(read_table(run.data_dir, "receipt_records"))
     ]
-    other = write_tables(tmp_path, receipt_records=relabelled, book_accounts=read_table(data_dir, "book_accounts"))
+    other = write_tables(tmp_path, receipt_records=relabelled, book_accounts=read_table(run.data_dir, "book_accounts"))
     jobs.learn_expense_accounts(spark, other, other)
     stored = accounts.AccountModel.load(spark, f"{other}/account_model")
     later = frame(spark, "receipt_records", later_records(other))
-    assert by_key(accounts.predict(stored, later, Inputs(spark, other).table("book_accounts")), "record_id") == predicted
-
+    assert_same_rows(accounts.predict(stored, later, Inputs(spark, other).table("book_accounts")), run.rows)
 
-def test_line_roles_are_predicted_well_and_the_stored_model_reads_new_documents(spark, large, tmp_path):
-    lines = rows_of(jobs.learn_line_roles(spark, large, str(tmp_path)))
 
+@running("learn_line_roles", on=["large"])
+def test_line_roles_are_predicted_well_and_the_stored_model_reads_new_documents(spark, run):
     for role in line_roles.ROLES:
-        assert mean(row["predicted_role"] == role for row in lines if row["label"] == role) >= 0.95
-    model = load_model(spark, NaiveBayesModel, f"{tmp_path}/line_role_model")
+        assert mean(row["predicted_role"] == role for row in run.rows if row["label"] == role) >= 0.95
+    model = load_model(spark, NaiveBayesModel, f"{run.output_dir}/line_role_model")
     document = frame(spark, "parser_replies", [parser_row("a", printed_receipt(items=["TOTAL CARE KIT 10.00"]))])
     roles = by_key(line_roles.predict(model, line_roles.document_lines(document)), "element_number", "predicted_role")
-    assert [roles[number] for number in (1, 4, 6, 7, 8, 9)] == ["merchant", "item", "subtotal", "tax", "total", "payment_method"]
+    expected = {1: "merchant", 4: "item", 6: "subtotal", 7: "tax", 8: "total", 9: "payment_method"}
+    assert expected.items() <= roles.items()
 
 
-def test_misread_risks_rank_and_are_calibrated(spark, large, tmp_path):
-    risks = by_key(jobs.learn_misread_risk(spark, large, str(tmp_path)), "source_path")
+@running("learn_misread_risk", on=["large"])
+def test_misread_risks_rank_and_are_calibrated(spark, run):
+    risks = by_key(run.rows, "source_path")
 
     labels = defaultdict(lambda: None)
-    for row in sql_rows(large, "header_comparisons"):
+    for row in sql_rows(run.data_dir, "header_comparisons"):
         labels[row["source_path"]] = labels[row["source_path"]] or not row["correct"]
     assert all(row["misread"] == labels[path] and 0 <= row["risk"] <= 1 for path, row in risks.items())
     wrong, right = ([row["risk"] for row in risks.values() if row["misread"] is label] for label in (True, False))
     assert mean((high > low) + (high == low) / 2 for high in wrong for low in right) >= 0.7
     assert mean(wrong + right) == pytest.approx(len(wrong) / len(wrong + right), abs=0.05)
 
-    model = load_model(spark, LogisticRegressionModel, f"{tmp_path}/misread_model")
-    without_records = misreads.predict(model, misreads.plausible_receipts(Inputs(spark, large).receipts()))
+    model = load_model(spark, LogisticRegressionModel, f"{run.output_dir}/misread_model")
+    without_records = misreads.predict(model, misreads.plausible_receipts(Inputs(spark, run.data_dir).receipts()))
     again = by_key(without_records.select("source_path", "risk"), "source_path", "risk")
     assert all(again[path] == row["risk"] for path, row in risks.items())
 
 
-def test_clusters_hold_similar_purchases(spark, large):
-    groups = by_key(jobs.group_uncategorized_receipts(spark, large), "source_path", "group_id")
+@running("group_uncategorized_receipts", on=["large"])
+def test_clusters_hold_similar_purchases(run):
+    groups = by_key(run.rows, "source_path", "group_id")
 
-    statuses = by_key(sql_rows(large, "build_ledger_proposals"), "source_path", "proposal_status")
+    statuses = by_key(sql_rows(run.data_dir, "build_ledger_proposals"), "source_path", "proposal_status")
     assert groups.keys() == {path for path, status in statuses.items() if status == "needs_manual_categorization"}
     assert set(groups.values()) <= set(range(20)) and max(Counter(groups.values()).values()) <= len(groups) / 2
     words = defaultdict(set)
-    for row in sql_rows(large, "validate_receipts") + sql_rows(large, "normalize_line_items"):
+    for row in sql_rows(run.data_dir, "validate_receipts") + sql_rows(run.data_dir, "normalize_line_items"):
         words[row["source_path"]] |= brute_force.words(row.get("merchant"), row.get("description"))
     pairs = [
         (len(words[left] & words[right]) / (len(words[left] | words[right]) or 1), groups[left] == groups[right])
         for left, right in itertools.combinations(groups, 2)
     ]
     assert all(together for similarity, together in pairs if similarity == 1)
-    assert mean(similarity for similarity, together in pairs if together) >= 2 * mean(similarity for similarity, _ in pairs)
+    within_groups = mean(similarity for similarity, together in pairs if together)
+    assert within_groups >= 2 * mean(similarity for similarity, _ in pairs)
 
 
-@pytest.mark.parametrize("job", [jobs.learn_line_roles, jobs.learn_misread_risk, jobs.group_uncategorized_receipts])
-def test_odd_rows_give_the_same_result_under_another_partitioning(spark, datasets, configure, job):
-    first = rows_of(job(spark, datasets["awkward"]))
+@running("learn_line_roles", "learn_misread_risk", "group_uncategorized_receipts", on=["awkward"])
+def test_odd_rows_give_the_same_result_under_another_partitioning(spark, run, configure):
     configure({"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"})
 
-    assert first
-    assert_same_rows(job(spark, datasets["awkward"]), first)
+    assert run.rows
+    assert_same_rows(getattr(jobs, run.job)(spark, run.data_dir), run.rows)
 
 
-def test_derived_keywords_can_drive_the_recommender(spark, datasets, tmp_path):
-    jobs.derive_category_keywords(spark, datasets["realistic"], str(tmp_path))
-    keywords = StoredTable(spark, f"{tmp_path}/category_keywords").read()
+@running("derive_category_keywords", on=["realistic"])
+def test_derived_keywords_can_drive_the_recommender(spark, run):
+    keywords = StoredTable(spark, f"{run.output_dir}/category_keywords").read()
 
-    recommended = recommend_accounts(spark, datasets["realistic"], recommenders=[KeywordRecommender(keywords)])
+    recommended = recommend_accounts(spark, run.data_dir, recommenders=[KeywordRecommender(keywords)])
 
     assert keywords.columns == ["keyword", "category"]
     assert Counter(row["decision"] for row in rows_of(recommended)).most_common(1)[0][0] == "existing_account"

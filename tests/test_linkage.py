@@ -5,9 +5,7 @@ from collections import Counter
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, read_table, sql_rows
-from tillroll.jobs.merchants import merchant_name_groups
-from tillroll.jobs.quality import duplicate_purchase_groups
+from tests.support import assert_same_rows, by_key, read_table, running, sql_rows
 from tillroll.operators.linkage import connected_components, link_near_spellings
 
 
@@ -15,8 +13,9 @@ from tillroll.operators.linkage import connected_components, link_near_spellings
 @pytest.mark.parametrize("edits", [1, 2])
 def test_links_connect_what_comparing_all_pairs_connects(spark, edits, direct_limit):
     rng = random.Random(edits)
-    nodes = {str(n): (rng.choice("xy"), "".join(rng.choices("ab1:é🙂", k=rng.randrange(3 + 3 * edits)))) for n in range(160)}
-    rows = spark.createDataFrame([(node, *facts) for node, facts in nodes.items()], "node STRING, book STRING, spelling STRING")
+    spellings = ("".join(rng.choices("ab1:é🙂", k=rng.randrange(3 + 3 * edits))) for _ in range(160))
+    nodes = {str(number): (rng.choice("xy"), spelling) for number, spelling in enumerate(spellings)}
+    rows = spark.createDataFrame([(node, *facts) for node, facts in nodes.items()], ["node", "book", "spelling"])
 
     edges = {frozenset(edge) for edge in link_near_spellings(rows, ["book"], edits, direct_limit).collect()}
 
@@ -29,7 +28,7 @@ def test_links_connect_what_comparing_all_pairs_connects(spark, edits, direct_li
 
 
 def test_a_crowd_of_mutually_near_spellings_gives_no_more_edges_than_nodes(spark):
-    crowd = spark.createDataFrame([(f"{n:04}", f"shop {chr(0x4E00 + n)}") for n in range(2000)], "node STRING, spelling STRING")
+    crowd = spark.createDataFrame([(f"{n:04}", f"shop {chr(0x4E00 + n)}") for n in range(2000)], ["node", "spelling"])
 
     assert link_near_spellings(crowd, [], 1).count() == 1999
 
@@ -43,8 +42,10 @@ def test_a_long_chain_in_random_order_becomes_one_component(spark):
     assert roots == dict.fromkeys(set(chain) - {"000"}, "000") | {"y": "x"}
 
 
-def test_merchant_groups_equal_brute_force(spark, data_dir):
-    counts = Counter(brute_force.match_key(row["merchant"]) for row in sql_rows(data_dir, "normalize_receipt_headers"))
+@running("merchant_name_groups")
+def test_merchant_groups_equal_brute_force(run):
+    headers = sql_rows(run.data_dir, "normalize_receipt_headers")
+    counts = Counter(brute_force.match_key(row["merchant"]) for row in headers)
     del counts[""]
     groups = brute_force.groups_by_all_pairs(
         counts, lambda left, right: min(len(left), len(right)) >= 5 and brute_force.within_edits(left, right, 1)
@@ -56,16 +57,17 @@ def test_merchant_groups_equal_brute_force(spark, data_dir):
     ]
 
     assert max(map(len, groups.values())) > 2
-    assert_same_rows(merchant_name_groups(spark, data_dir), expected)
+    assert_same_rows(run.rows, expected)
 
 
-def test_purchase_groups_equal_brute_force(spark, data_dir):
-    extractions = read_table(data_dir, "extraction_replies") + brute_force.text_pdf_extractions(data_dir)
-    files = sorted(sql_rows(data_dir, "validate_receipts", extraction_replies=extractions), key=lambda row: row["source_path"])
-    books = by_key(read_table(data_dir, "receipt_assignments"), "receipt_id", "book_id")
+@running("duplicate_purchase_groups")
+def test_purchase_groups_equal_brute_force(run):
+    extractions = read_table(run.data_dir, "extraction_replies") + brute_force.text_pdf_extractions(run.data_dir)
+    files = sql_rows(run.data_dir, "validate_receipts", extraction_replies=extractions)
+    books = by_key(read_table(run.data_dir, "receipt_assignments"), "receipt_id", "book_id")
     receipts = {
         row["receipt_id"]: row | {"book_id": books[row["receipt_id"]]}
-        for row in reversed(files)
+        for row in sorted(files, key=lambda row: row["source_path"], reverse=True)
         if row["validation_status"] == "ready_for_review" and row["receipt_id"] in books
     }
 
@@ -84,4 +86,4 @@ def test_purchase_groups_equal_brute_force(spark, data_dir):
     ]
 
     assert expected
-    assert_same_rows(duplicate_purchase_groups(spark, data_dir), expected)
+    assert_same_rows(run.rows, expected)

@@ -66,7 +66,7 @@ def test_amounts_become_exact_cents_or_the_first_error(spark):
     assert convert(spark, AMOUNTS) == AMOUNTS
 
 
-NUMBER_LIKE = st.from_regex(r"\A ?[+-]?[0019_]{0,20}\.?[0005]{0,6}([eE][+-]?[0-9]{0,2})? ?\Z", alphabet=" +-_.eE0123456789")
+NUMBER_LIKE = st.from_regex(r" ?[+-]?[019_]{0,20}\.?[05]{0,6}([eE][+-]?[0-9]{0,2})? ?", fullmatch=True)
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
@@ -90,7 +90,7 @@ def test_both_equations_allow_no_tolerance(spark):
 
     for row, expected in cases:
         result = checked[row["record_id"]]
-        assert (result["totals_reconcile"], result["line_items_reconcile"], result["valid"], result["error"]) == expected
+        assert tuple(map(result.get, ("totals_reconcile", "line_items_reconcile", "valid", "error"))) == expected
 
 
 @pytest.mark.parametrize("merchant", [None, "", " 　\x1f\t"])
@@ -110,11 +110,12 @@ def test_recommendations_get_the_ledgers_verdict(spark):
         ("existing_account", "Assets:Bank"): ledger.NOT_AN_EXPENSE,
         ("new_account", "Expenses:Pets:Vet"): "create",
         ("new_account", "Expenses:Food"): ledger.ACCOUNT_EXISTS,
-        **{("new_account", name): ledger.MALFORMED_ACCOUNT for name in ("Assets:Bank", "Expenses", "Expenses::Vet", "")},
+        **{("new_account", name): ledger.MALFORMED_ACCOUNT for name in ("Assets:Bank", "Expenses", "Expenses::A", "")},
         ("uncertain", "Expenses:Food"): ledger.NO_DECISION,
     }
     replies = [reply_row(number, str(case), recommendation(*case)) for number, case in enumerate(cases)]
-    chart = [account_row("home", "Expenses:Food"), account_row("home", "Assets:Bank"), account_row("b", "Expenses:Elsewhere")]
+    chart = [account_row("home", "Expenses:Food"), account_row("home", "Assets:Bank")]
+    chart.append(account_row("other", "Expenses:Elsewhere"))
 
     current = current_recommendations(frame(spark, "recommendation_replies", replies))
     judged = rows_of(ledger.validate_recommendations(current, frame(spark, "book_accounts", chart)))

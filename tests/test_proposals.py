@@ -18,11 +18,11 @@ from tests.support import (
     recommendation,
     reply_row,
     rows_of,
+    running,
     settings_row,
     sql_rows,
 )
 from tillroll import Rules
-from tillroll.jobs import proposals as jobs
 from tillroll.jobs.inputs import Inputs
 from tillroll.jobs.review import review_queue
 from tillroll.operators.proposals import (
@@ -104,7 +104,8 @@ def test_copies_take_the_latest_reply_for_their_book_and_never_multiply(spark, s
 
     proposals = propose(spark, extractions, [winner, winner, *losers], [assignment_row("same")], Rules(strict=strict))
 
-    assert {path: row["categorization_account"] for path, row in proposals.items()} == dict.fromkeys(paths, "Expenses:Latest")
+    assert sorted(proposals) == paths
+    assert {row["categorization_account"] for row in proposals.values()} == {"Expenses:Latest"}
 
 
 def test_proposals_check_the_current_chart_and_not_the_one_shown(spark):
@@ -141,17 +142,16 @@ def test_receipt_text_cannot_break_out_of_its_line_of_the_context(spark):
     assert [account["account_name"] for account in accounts] == ["Assets:Bank", "Expenses:Food"]
 
 
-def test_keyword_recommendations_are_stored_with_what_they_were_made_from(spark, datasets, tmp_path):
-    results = rows_of(jobs.recommend_accounts(spark, datasets["awkward"], str(tmp_path)))
-
-    for row in results:
+@running("recommend_accounts")
+def test_keyword_recommendations_are_stored_with_what_they_were_made_from(spark, run):
+    for row in run.rows:
         if row["context_error"]:
             assert row["confidence"] is None and row["rationale"] is None
         else:
             assert 0.8 <= row["confidence"] <= 1 or row["decision"] == "uncertain"
             assert row["rationale"].endswith(".")
-    stored = StoredTable(spark, f"{tmp_path}/account_recommendations").read()
-    rendered = sql_rows(datasets["awkward"], "render_recommendation_context")
+    stored = StoredTable(spark, f"{run.output_dir}/account_recommendations").read()
+    rendered = sql_rows(run.data_dir, "render_recommendation_context")
     assert_same_rows(stored.select(*rendered[0]), rendered)
     answered = stored.where("context_error IS NULL").first()
     assert json.loads(answered.account_recommendation)["metadata"] == {"version": "2.1"}

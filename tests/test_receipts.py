@@ -50,10 +50,9 @@ def test_an_item_without_an_amount_blocks_only_under_strict_rules(spark, strict,
 
 def test_an_overflowing_item_sum_is_a_mismatch_and_not_a_failure(spark):
     huge = 9 * 10**15
-    overflowing, cancelling = validate(
-        spark,
-        [extraction(line_items=[item(amount) for amount in amounts]) for amounts in ([huge] * 2, [huge, huge, -huge, -huge, 10])],
-    )
+    lists = ([huge, huge], [huge, huge, -huge, -huge, 10])
+
+    overflowing, cancelling = validate(spark, [extraction(line_items=list(map(item, amounts))) for amounts in lists])
 
     assert (overflowing["line_items_total"], overflowing["validation_status"]) == (None, "arithmetic_mismatch")
     assert (cancelling["line_items_total"], cancelling["validation_status"]) == (10, "ready_for_review")
@@ -61,6 +60,7 @@ def test_an_overflowing_item_sum_is_a_mismatch_and_not_a_failure(spark):
 
 def test_amounts_are_json_numbers_or_plain_decimal_strings(spark):
     readable = {"1.005": "1.01", "-1.005": "-1.01", '"7.1"': "7.10", "1.5e2": "150", "9" * 16: "9" * 16}
+    readable |= {"1234567890123456.78": "1234567890123456.78", "1.00499999999999999999": "1.00"}
     unreadable = ['"1.5e2"', '"7,10"', '"$7"', "true", "[7]", "1" + "0" * 16, "1e999999999"]
     replies = [extraction(total="?").replace('"?"', written) for written in [*readable, *unreadable]]
 
@@ -89,7 +89,8 @@ def test_a_value_of_the_wrong_shape_nulls_only_itself(spark):
     (receipt,) = validate(spark, [reply])
 
     assert (receipt["merchant"], receipt["total"]) == ('{"name":"Inn"}', 11)
-    assert [(line["quantity"], line["line_total"]) for line in receipt["line_items"]] == [(None, None), (None, 4), (1, 6)]
+    lines = [(line["quantity"], line["line_total"]) for line in receipt["line_items"]]
+    assert lines == [(None, None), (None, 4), (1, 6)]
 
 
 def test_a_non_string_read_as_text_is_compact_json(spark):

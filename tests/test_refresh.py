@@ -19,6 +19,7 @@ from tests.support import (
     recommendation,
     reply_row,
     rows_of,
+    running,
     settings_row,
     sql_rows,
     write_tables,
@@ -38,39 +39,43 @@ WRONG_SUM = pdf(printed_receipt("Paper Mill", ["NOTEBOOK  12.00"], (12, 1, 14)))
 
 BOOKS = {
     "book_settings": [settings_row("home"), settings_row("narrow")],
-    "book_accounts": [account_row(book, name) for book in ("home", "narrow") for name in ("Assets:Bank", "Expenses:Food")],
+    "book_accounts": [
+        account_row(book, name) for book in ("home", "narrow") for name in ("Assets:Bank", "Expenses:Food")
+    ],
     "receipt_assignments": [
         assignment_row(receipt_id_of(content), book)
         for content, book in [(GROCERIES, "home"), (SOFTWARE, "narrow"), (WRONG_SUM, "home")]
     ],
 }
-KEYWORDS = [{"keyword": "rice", "category": "Expenses:Food:Grain"}, {"keyword": "editor", "category": "Expenses:Software"}]
+KEYWORDS = [
+    {"keyword": "rice", "category": "Expenses:Food:Grain"},
+    {"keyword": "editor", "category": "Expenses:Software"},
+]
 
 
-def test_a_refresh_equals_brute_force_and_a_rerun_adds_nothing(spark, data_dir, tmp_path):
-    result = jobs.refresh_receipt_tables(spark, data_dir, str(tmp_path))
-    expected = brute_force.outcomes(data_dir, result.columns, extraction_replies=brute_force.all_extractions(data_dir))
-    assert_same_rows(result, expected)
+@running("refresh_receipt_tables")
+def test_a_refresh_equals_brute_force_and_a_rerun_adds_nothing(spark, run):
+    columns, extractions = list(run.rows[0]), brute_force.all_extractions(run.data_dir)
+    expected = brute_force.outcomes(run.data_dir, columns, extraction_replies=extractions)
+    assert_same_rows(run.rows, expected)
 
-    counts = [row["record_count"] for row in rows_of(jobs.layer_counts(spark, data_dir, str(tmp_path)))]
+    counts = [row["record_count"] for row in rows_of(jobs.layer_counts(spark, run.data_dir, run.output_dir))]
 
     assert counts == [len(expected)] * 4 + [sum(row["proposal_status"] is not None for row in expected)] * 2
-    assert_same_rows(StageTables(spark, str(tmp_path)).outcomes().select(*result.columns), expected)
+    assert_same_rows(StageTables(spark, run.output_dir).outcomes().select(columns), expected)
 
 
-def test_text_pdfs_reach_proposals_without_any_model(spark, data_dir):
-    extractions = brute_force.text_pdf_extractions(data_dir)
-    replies = [
+@running("propose_from_text_pdfs")
+def test_text_pdfs_reach_proposals_without_any_model(run):
+    tables = {"extraction_replies": brute_force.text_pdf_extractions(run.data_dir)}
+    tables["recommendation_replies"] = [
         reply_row(0, row["receipt_id"], recommendation(row["decision"], account), row["book_id"])
-        for row in sql_rows(data_dir, "recommend_accounts", extraction_replies=extractions)
+        for row in sql_rows(run.data_dir, "recommend_accounts", **tables)
         for account in [row["existing_account"] or row["suggested_new_account"]]
         if row["decision"]
     ]
 
-    result = jobs.propose_from_text_pdfs(spark, data_dir)
-
-    expected = brute_force.outcomes(data_dir, result.columns, extraction_replies=extractions, recommendation_replies=replies)
-    assert_same_rows(result, expected)
+    assert_same_rows(run.rows, brute_force.outcomes(run.data_dir, list(run.rows[0]), **tables))
 
 
 @dataclass(frozen=True)
@@ -88,7 +93,8 @@ def test_an_update_survives_a_stop_at_any_stage_and_never_reads_a_file_twice(spa
     landing.mkdir()
     (landing / "old.pdf").write_bytes(SOFTWARE)
     recommenders = [KeywordRecommender(frame(spark, "category_keywords", KEYWORDS))]
-    first = RefreshConfig(LandingFolder(str(landing)), books_of(spark, *BOOKS.values()), f"{tmp_path}/store", recommenders)
+    books = books_of(spark, *BOOKS.values())
+    first = RefreshConfig(LandingFolder(str(landing)), books, f"{tmp_path}/store", recommenders)
     (before,) = rows_of(refresh_tables(spark, first).read("proposals"))
 
     (landing / "new.pdf").write_bytes(GROCERIES)
@@ -118,7 +124,8 @@ def test_three_receipts_from_the_command_line(spark, tmp_path, capsys, configure
     configure({"spark.sql.session.timeZone": "UTC"})
     data, store = write_tables(tmp_path / "data", **BOOKS, category_keywords=KEYWORDS), tmp_path / "store"
     main(["bootstrap", "--data", data, "--store", str(store)])
-    for name, content in {"1.pdf": GROCERIES, "2 %.PDF": SOFTWARE, "3.pdf": WRONG_SUM, "4.png": b"?", "5.txt": b"?"}.items():
+    uploads = {"1.pdf": GROCERIES, "2 %.PDF": SOFTWARE, "3.pdf": WRONG_SUM, "4.png": b"?", "5.txt": b"?"}
+    for name, content in uploads.items():
         (store / "landing" / name).write_bytes(content)
 
     main(["refresh", "--store", str(store), "--keywords", f"{data}/category_keywords.parquet", "--fail-on-empty"])

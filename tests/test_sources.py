@@ -48,14 +48,15 @@ def test_a_folder_scan_misses_no_file_and_repeats_none(spark, tmp_path):
 
 def test_json_receipts_keep_their_text_as_typed(spark, tmp_path):
     one = {"merchant": " Café ", "date": "2026-09-14", "total": "007.10", "line_items": [], "remark": "unknown field"}
-    several = [{"merchant": "", "purchase_date": "soon"}, {"merchant": "Inn", "line_items": [None, {"line_total": "1"}]}]
-    texts = {"one.json": json.dumps(one, indent=2).encode(), "more/several.json": json.dumps(several, indent=2).encode()}
+    several = [{"merchant": "", "purchase_date": "soon"}, {"merchant": "Inn", "line_items": [None, {"quantity": "1"}]}]
+    contents = {"one.json": one, "more/several.json": several}
+    folder = lay_out(tmp_path, {name: json.dumps(content, indent=2).encode() for name, content in contents.items()})
 
-    records = by_key(scan_receipt_json(spark, lay_out(tmp_path, texts)), "merchant")
+    records = by_key(scan_receipt_json(spark, folder), "merchant")
 
-    assert [records[" Café "][name] for name in ("purchase_date", "total", "line_items")] == ["2026-09-14", "007.10", []]
+    assert [*map(records[" Café "].get, ("purchase_date", "total", "line_items"))] == ["2026-09-14", "007.10", []]
     assert (records[""]["purchase_date"], records[""]["line_items"]) == ("soon", None)
-    assert [item and item["line_total"] for item in records["Inn"]["line_items"]] == [None, "1"]
+    assert [item and item["quantity"] for item in records["Inn"]["line_items"]] == [None, "1"]
 
 
 def test_ingest_counts_what_it_drops_and_takes_each_file_once(spark, tmp_path):

@@ -94,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     shown.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
     shown.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet folder instead")
     stored.add_argument("--store", required=True, help="the folder of the book tables and stage tables")
-    ruled.add_argument("--threshold", type=float, default=DEFAULT_RULES.confidence_threshold, help="lowest passing score")
+    ruled.add_argument("--threshold", type=float, default=DEFAULT_RULES.confidence_threshold, help="the pass mark")
     ruled.add_argument("--strict", action="store_true", help="drop copies and block doubtful receipts")
     seeded.add_argument("--data", required=True, help="the folder of input tables")
 

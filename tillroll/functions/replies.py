@@ -8,17 +8,16 @@ from tillroll.functions.sql import NO_TEXT, literal, matches, struct, to_json
 
 ENVELOPE_VERSION = "2.1"
 
-_PLAIN_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
-_WITH_EXPONENT = r"\A-?\d++(?:\.\d++)?[eE][+-]?\d{1,3}\z"
+_PLAIN = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
 
 
-def read_decimal(text: str, decimal_type: str, reply: str) -> str:
+def read_decimal(variant: str, decimal_type: str) -> str:
     """A JSON number or plain decimal string, rounded half away from zero; null if unreadable or too large.
 
-    Only a JSON number may have an exponent, so such text counts unless it stands in quotes in the ``reply``.
+    The value must have been decoded as a variant. Decoded as a string, a number passes through a double on the way.
     """
-    is_number = f"{matches(text, _WITH_EXPONENT)} AND NOT contains({reply}, concat('\"', {text}, '\"'))"
-    return f"IF({matches(text, _PLAIN_DECIMAL)} OR ({is_number}), try_cast({text} AS {decimal_type}), NULL)"
+    readable = f"schema_of_variant({variant}) NOT IN ('STRING', 'BOOLEAN') OR {matches(f'string({variant})', _PLAIN)}"
+    return f"IF({readable}, try_cast({variant} AS {decimal_type}), NULL)"
 
 
 def read_confidence(field: str) -> str:

@@ -52,6 +52,11 @@ def all_labels(conditions: Mapping[str, str]) -> str:
     return f"array_compact(array({', '.join(labels)}))"
 
 
+def positions(array: str, name: str, condition: str) -> str:
+    """The positions, from 1, of the elements that meet a condition in which ``name`` stands for the element."""
+    return f"array_compact(transform({array}, ({name}, index) -> IF({condition}, index + 1, NULL)))"
+
+
 def let(name: str, value: str, body: str) -> str:
     """``body``, in which ``name`` stands for ``value`` computed once."""
     return f"transform(array({value}), {name} -> {body})[0]"

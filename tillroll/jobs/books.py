@@ -16,13 +16,14 @@ def bootstrap_reference_tables(
 ) -> DataFrame:
     """Set up the namespace, landing folder and three book tables from their seeds, and list the books they hold.
 
-    The set-up runs twice. The second pass compares the stored tables with the seeds and finds nothing to write.
+    The set-up is verified by running it a second time, which must find the stored tables equal to the seeds.
     """
     folder = output_folder(spark, output_dir)
     book_store = BookStore(spark, folder, namespace or f"receipts_{hashlib.sha256(folder.encode()).hexdigest()[:12]}")
     seeds = Inputs(spark, data_dir).books()
     book_store.bootstrap(seeds)
-    book_store.bootstrap(seeds)
+    if unsettled := book_store.bootstrap(seeds):
+        raise RuntimeError(f"the seeds of {', '.join(unsettled)} changed while they were being loaded")
     return books.book_overview(book_store.read())
 
 

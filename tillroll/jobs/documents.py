@@ -42,7 +42,9 @@ def parse_receipt_documents(
     parsed = store(documents.parse_documents(_bronze(inputs), parsers), output_dir, "parsed_documents")
     return project(
         documents.decode_elements(parsed),
-        *("source_path", "receipt_id", "origin"),
+        "source_path",
+        "receipt_id",
+        "origin",
         lines="nvl(elements.content, array())",
         failed="parse_error IS NOT NULL",
         parse_error="parse_error",
@@ -78,7 +80,10 @@ def normalize_receipt_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each extraction reply into its error, its version and the seven typed headers with their scores."""
     return project(
         receipts.read_headers(Inputs(spark, data_dir).table("extraction_replies")),
-        *("source_path", "receipt_id", "extraction_error", "extraction_schema_version"),
+        "source_path",
+        "receipt_id",
+        "extraction_error",
+        "extraction_schema_version",
         *(column for header in receipts.HEADERS for column in (header.column, header.confidence)),
     )
 
@@ -99,6 +104,9 @@ def validate_receipts(
         "source_path",
         "receipt_id",
         *(header.column for header in receipts.HEADERS),
-        *("line_items_total", "totals_reconcile", "line_items_reconcile", "minimum_header_confidence"),
+        "line_items_total",
+        "totals_reconcile",
+        "line_items_reconcile",
+        "minimum_header_confidence",
         "validation_status",
     )

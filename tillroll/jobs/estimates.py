@@ -10,7 +10,7 @@ from tillroll.operators.receipts import MERCHANT, decode_extraction, read_header
 
 
 def approx_monthly_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store monthly sketches, and estimate from them the distinct receipts, books and merchants per month and in all."""
+    """Store monthly sketches, and estimate the distinct receipts, books and merchants per month and in all."""
     inputs = Inputs(spark, data_dir)
     headers = read_headers(inputs.table("extraction_replies"), [MERCHANT])
     monthly = sketches.monthly_reach_sketches(headers, inputs.table("receipt_assignments"))
@@ -33,4 +33,5 @@ def approx_frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_turnaround_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per month how long receipts wait from their first upload to their first recommendation."""
     inputs = Inputs(spark, data_dir)
-    return sketches.turnaround_times(accepted_files(inputs.scan("receipt_files")), inputs.scan("recommendation_replies"))
+    accepted = accepted_files(inputs.scan("receipt_files"))
+    return sketches.turnaround_times(accepted, inputs.scan("recommendation_replies"))

@@ -24,7 +24,7 @@ _COSTLY_TABLES = {
 
 @dataclass(frozen=True)
 class Inputs:
-    """The tables in ``data_dir``, each a Parquet file or folder called ``<name>.parquet``, and what follows from them."""
+    """The tables in ``data_dir``, each a Parquet file or folder ``<name>.parquet``, and what follows from them."""
 
     spark: SparkSession
     data_dir: str

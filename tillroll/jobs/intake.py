@@ -6,8 +6,8 @@ from tillroll.functions.dates import utc_day
 from tillroll.jobs.inputs import Inputs, output_folder, store
 from tillroll.operators import books, duplicates, ingest, reports
 from tillroll.operators.frames import extend, project, summarize
-from tillroll.plans.parallel import side_by_side
-from tillroll.plans.refresh import STAGE_TABLES, StageTables
+from tillroll.parallel import side_by_side
+from tillroll.plans.refresh import StageTables
 from tillroll.sources.landing import LandingTable
 from tillroll.streaming.uploads import ingest_incremental
 
@@ -34,11 +34,15 @@ def empty_file_gate(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store each day's files all or not at all, failing the days with an empty file, and report every day's outcome."""
     files = Inputs(spark, data_dir).table("receipt_files")
     checked = ingest.require_non_empty_files(ingest.bronze_rows(ingest.files_of_sound_updates(files)))
-    bronze = extend(store(checked, output_dir, f"gated_{STAGE_TABLES['files']}"), update_day=utc_day("source_modified_at"))
-    stored = summarize(bronze, ["update_day"], stored="count(*)")
+    bronze = store(checked, output_dir, "gated_bronze_files")
+    stored = summarize(extend(bronze, update_day=utc_day("source_modified_at")), ["update_day"], stored="count(*)")
     return project(
         ingest.judge_daily_updates(files).join(stored, "update_day", "left"),
-        *("update_day", "file_count", "empty_count", "dropped_count", "outcome"),
+        "update_day",
+        "file_count",
+        "empty_count",
+        "dropped_count",
+        "outcome",
         stored_count="nvl(stored, 0)",
         first_empty_path="first_empty_path",
     )

@@ -22,8 +22,8 @@ def learn_expense_accounts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Learn from people's choices, store the model, and pick an account from its own book for each later record."""
-    inputs = Inputs(spark, data_dir)
-    records, charts, is_past = inputs.table("receipt_records"), inputs.table("book_accounts"), _before("keyed_at", cutoff)
+    inputs, is_past = Inputs(spark, data_dir), _before("keyed_at", cutoff)
+    records, charts = inputs.table("receipt_records"), inputs.table("book_accounts")
     model = accounts.train(records.where(is_past), charts).save(f"{output_folder(spark, output_dir)}/account_model")
     return accounts.predict(model, records.where(~is_past).drop("expense_account"), charts)
 
@@ -55,8 +55,8 @@ def learn_misread_risk(
 
 def derive_category_keywords(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Derive keywords from the accounts that people chose, and store them as a list the recommender can use."""
-    folder = output_folder(spark, output_dir)
-    derived = store(keywords.derive_keywords(Inputs(spark, data_dir).table("receipt_records")), folder, "keyword_evidence")
+    records, folder = Inputs(spark, data_dir).table("receipt_records"), output_folder(spark, output_dir)
+    derived = store(keywords.derive_keywords(records), folder, "keyword_evidence")
     store(derived.select("keyword", "category"), folder, "category_keywords")
     return derived
 

@@ -23,8 +23,15 @@ def validate_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check in exact cents that each record's items make its subtotal, and its subtotal and tax its total."""
     return project(
         ledger.validate_amounts(Inputs(spark, data_dir).table("receipt_records")),
-        *("record_id", "subtotal_cents", "tax_cents", "total_cents", "line_items_total_cents"),
-        *("totals_reconcile", "line_items_reconcile", "valid", "error"),
+        "record_id",
+        "subtotal_cents",
+        "tax_cents",
+        "total_cents",
+        "line_items_total_cents",
+        "totals_reconcile",
+        "line_items_reconcile",
+        "valid",
+        "error",
     )
 
 

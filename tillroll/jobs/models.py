@@ -63,9 +63,15 @@ def extract_with_language_model(
     extractor = LanguageModelExtractor(model, specification, CallPolicy(f"{folder}/extraction_calls", retry_failed))
     return project(
         validate_receipts(store(extract_receipts(documents, [extractor]), folder, "model_extractions")),
-        *("source_path", "receipt_id", "extractor", "extraction_error"),
+        "source_path",
+        "receipt_id",
+        "extractor",
+        "extraction_error",
         *(header.column for header in HEADERS),
-        *("line_items", "minimum_header_confidence", "validation_status", "extracted_receipt"),
+        "line_items",
+        "minimum_header_confidence",
+        "validation_status",
+        "extracted_receipt",
     )
 
 
@@ -84,7 +90,16 @@ def recommend_with_language_model(
     stored = store(recommend_accounts(receipts, books, [recommender]), folder, "model_recommendations")
     return project(
         resolve_accounts(recommendation_confidence(unpack_recommendations(stored)), books.accounts),
-        *("source_path", "receipt_id", "book_id", "recommender", "recommendation_error"),
-        *("decision", "existing_account", "suggested_new_account", "rationale"),
-        *("recommendation_confidence", "categorization_account", "account_action"),
+        "source_path",
+        "receipt_id",
+        "book_id",
+        "recommender",
+        "recommendation_error",
+        "decision",
+        "existing_account",
+        "suggested_new_account",
+        "rationale",
+        "recommendation_confidence",
+        "categorization_account",
+        "account_action",
     )

@@ -39,8 +39,13 @@ def recommend_accounts(
     stored = store(recommended, output_dir, "account_recommendations")
     return project(
         proposals.recommendation_confidence(proposals.unpack_recommendations(stored)),
-        *("source_path", "receipt_id", "book_id", "context_error"),
-        *("decision", "existing_account", "suggested_new_account"),
+        "source_path",
+        "receipt_id",
+        "book_id",
+        "context_error",
+        "decision",
+        "existing_account",
+        "suggested_new_account",
         confidence="nvl2(context_error, NULL, recommendation_confidence)",
         rationale="rationale",
     )
@@ -59,8 +64,13 @@ def resolve_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(
         proposals.resolve_accounts(inputs.recommendations(), inputs.table("book_accounts")),
         *proposals.REPLY_KEY,
-        *("recommendation_error", "decision", "existing_account", "suggested_new_account"),
-        *("recommendation_confidence", "categorization_account", "account_action"),
+        "recommendation_error",
+        "decision",
+        "existing_account",
+        "suggested_new_account",
+        "recommendation_confidence",
+        "categorization_account",
+        "account_action",
     )
 
 
@@ -71,7 +81,10 @@ def build_ledger_proposals(
     built = project(Inputs(spark, data_dir, rules).proposals(items=True, rationale=True), *proposals.PROPOSAL_COLUMNS)
     return project(
         store(built, output_dir, "proposals"),
-        *("source_path", "receipt_id", "book_id", "decision"),
+        "source_path",
+        "receipt_id",
+        "book_id",
+        "decision",
         *proposals.RESOLUTION_COLUMNS,
         *proposals.POSTING_COLUMNS,
     )

@@ -10,12 +10,13 @@ from tillroll.operators.extraction import PatternExtractor, extract_receipts
 from tillroll.operators.frames import extend
 from tillroll.operators.proposals import resolve_accounts
 from tillroll.operators.receipts import ITEM_AMOUNT, read_headers, validate_receipts
+from tillroll.operators.records import compare_with_records
 from tillroll.operators.specification import SCANNED_RECEIPT
 
 
 def _compared_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    return quality.compare_with_records(read_headers(inputs.table("extraction_replies")), inputs.table("receipt_records"))
+    return compare_with_records(read_headers(inputs.table("extraction_replies")), inputs.table("receipt_records"))
 
 
 def diagnose_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,9 @@ def spend_by_account_tree(spark: SparkSession, data_dir: str, rules: Rules = DEF
     return review.spend_by_account_tree(review.approvable_proposals(Inputs(spark, data_dir, rules).proposals()))
 
 
-def top_merchants_per_book(spark: SparkSession, data_dir: str, count: int = 5, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def top_merchants_per_book(
+    spark: SparkSession, data_dir: str, count: int = 5, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Rank the merchants with the highest proposed spending in each book and currency."""
     return review.top_merchants(review.approvable_proposals(Inputs(spark, data_dir, rules).proposals()), count)
 

@@ -14,4 +14,5 @@ WITH chart AS (
     UNION SELECT book_id, 'lookalike_names' FROM chart
           GROUP BY book_id, lower(trim(account_name, ' ')) HAVING count(*) > 1
 )
-SELECT book_id, problem, assignment_count AS assigned_receipts FROM problems JOIN bootstrap_reference_tables USING (book_id)
+SELECT book_id, problem, assignment_count AS assigned_receipts
+FROM problems JOIN bootstrap_reference_tables USING (book_id)

@@ -12,5 +12,6 @@ WITH postings AS (
     FROM postings
     GROUP BY ALL
 )
-SELECT *, (sum(net_cents) OVER (PARTITION BY book_id, currency, account ORDER BY posting_month))::BIGINT AS running_cents
+SELECT *,
+       (sum(net_cents) OVER (PARTITION BY book_id, currency, account ORDER BY posting_month))::BIGINT AS running_cents
 FROM months

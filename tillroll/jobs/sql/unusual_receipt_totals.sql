@@ -5,7 +5,8 @@ WITH ready AS (
     WHERE validation_status = 'ready_for_review'
     QUALIFY row_number() OVER (PARTITION BY receipt_id ORDER BY source_path) = 1
 ), shops AS (
-    SELECT merchant_key, currency, count(*) AS group_size, list(total ORDER BY total)[(count(*) + 1) // 2] AS median_total
+    SELECT merchant_key, currency, count(*) AS group_size,
+           list(total ORDER BY total)[(count(*) + 1) // 2] AS median_total
     FROM ready
     WHERE merchant_key <> ''
     GROUP BY merchant_key, currency

@@ -29,7 +29,8 @@ def stream_status_windows(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_distinct_receipts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each uploaded content once, so that parsing is paid for once however often it is uploaded again."""
     files = Inputs(spark, data_dir).stream("receipt_files")
-    return uploads.keep_distinct_receipts(files, f"{output_folder(spark, output_dir)}/distinct_receipts").drop("content")
+    distinct = uploads.keep_distinct_receipts(files, f"{output_folder(spark, output_dir)}/distinct_receipts")
+    return distinct.drop("content")
 
 
 def stream_match_assignments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,8 +57,15 @@ def stream_ledger_proposals(spark: SparkSession, data_dir: str, output_dir: str
     """Keep the proposals current as recommendations arrive, a retry replacing the answer before it."""
     inputs = Inputs(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/current_proposals"
+    replies = inputs.stream("recommendation_replies")
     return project(
-        receipts.keep_proposals_current(inputs.stream("recommendation_replies"), inputs.receipts(items=True), inputs.books(), path),
-        *("source_path", "receipt_id", "book_id", "reply_id"),
-        *("categorization_account", "account_action", "amount_cents", "proposal_status"),
+        receipts.keep_proposals_current(replies, inputs.receipts(items=True), inputs.books(), path),
+        "source_path",
+        "receipt_id",
+        "book_id",
+        "reply_id",
+        "categorization_account",
+        "account_action",
+        "amount_cents",
+        "proposal_status",
     )

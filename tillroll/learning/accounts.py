@@ -14,7 +14,7 @@ from tillroll.functions.text import words
 from tillroll.operators.books import active_accounts
 from tillroll.operators.frames import extend, lookup, project, summarize
 from tillroll.operators.receipts import MERCHANT_KEY, PURCHASE_WORDS
-from tillroll.plans.parallel import side_by_side
+from tillroll.parallel import side_by_side
 from tillroll.rules import DEFAULT_RULES, Rules
 from tillroll.sources.scratch import materialize
 from tillroll.sources.stored import StoredTable
@@ -38,7 +38,7 @@ def _exact(number: str) -> str:
 
 
 class AccountModel(NamedTuple):
-    """``terms`` says what a term tells about an account, ``accounts`` how popular one is, ``habits`` what books chose."""
+    """What ``terms`` tell about accounts, how popular ``accounts`` are, and each book's ``habits`` of choosing."""
 
     terms: DataFrame
     accounts: DataFrame

@@ -10,7 +10,7 @@ from tillroll.operators.frames import extend, project, summarize
 from tillroll.operators.receipts import PURCHASE_WORDS
 from tillroll.sources.scratch import materialize
 
-FEATURE_SLOTS = 2**12
+FEATURE_SLOTS = 2**14
 WORD_SETS_PER_TASK = 50_000
 
 

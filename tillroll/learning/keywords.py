@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from tillroll.functions.accounts import is_expense
 from tillroll.functions.sql import literal
 from tillroll.operators.frames import extend, most_common
-from tillroll.operators.quality import latest_records
 from tillroll.operators.receipts import PURCHASE_WORDS
+from tillroll.operators.records import latest_records
 from tillroll.rules import DEFAULT_RULES, Rules
 
 
@@ -16,4 +16,5 @@ def derive_keywords(
     """The words whose records went to one expense account often enough, each with that account as its ``category``."""
     choices = latest_records(records, category="expense_account", words=PURCHASE_WORDS)
     uses = extend(choices.where(is_expense("category", rules.expense_root)), keyword="explode(words)")
-    return most_common(uses, ["keyword"], "category").where(f"support >= {min_support:d} AND share >= {literal(min_share)}")
+    candidates = most_common(uses, ["keyword"], "category")
+    return candidates.where(f"support >= {min_support:d} AND share >= {literal(min_share)}")

@@ -4,7 +4,7 @@ from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 
-from tillroll.functions.sql import first_label, literal, matches, struct
+from tillroll.functions.sql import first_label, literal, matches, positions, struct
 from tillroll.operators.documents import decode_elements
 from tillroll.operators.frames import compute_once, extend, project
 from tillroll.operators.receipts import CURRENCY, HEADERS, decode_extraction, reviewable_receipts, validate_receipts
@@ -30,18 +30,16 @@ def _shape(line: str) -> str:
 
 def document_lines(parsed: DataFrame) -> DataFrame:
     """One row per element, with its ``element_number``, ``element_id`` and the ``clues`` its own document gives."""
-    is_rule = matches("element.content", r"^\W*-{3}\W*$")
-    rules = f"array_compact(transform(elements, (element, index) -> IF({is_rule}, index, NULL)))"
-    neighbours = struct(line="line", above="get(elements, index - 1)", below="get(elements, index + 1)")
+    rules = positions("elements", "element", matches("element.content", r"^\W*-{3}\W*$"))
     documents = compute_once(decode_elements(parsed).drop("parsed_document"), "rules", rules)
-    lines = documents.selectExpr(
-        "* EXCEPT (elements)", f"posexplode(transform(elements, (line, index) -> {neighbours})) AS (position, around)"
-    )
-    section = "least(array_size(filter(rules, rule -> rule < position)), 3)"
+    neighbours = struct(line="line", above="get(elements, index - 1)", below="get(elements, index + 1)")
+    numbered = struct(element_number="index + 1", around=neighbours)
+    lines = project(documents, "* EXCEPT (elements)", f"inline(transform(elements, (line, index) -> {numbered}))")
+    rules_above = "filter(rules, rule -> rule < element_number)"
     described = extend(
         lines,
-        section=section,
-        offset="least(position - nvl(array_max(filter(rules, rule -> rule < position)), -1), 6)",
+        section=f"least(array_size({rules_above}), 3)",
+        offset=f"least(element_number - nvl(array_max({rules_above}), 0), 6)",
         word=_first_word("around.line"),
         shape=_shape("around.line"),
     )
@@ -57,15 +55,16 @@ def document_lines(parsed: DataFrame) -> DataFrame:
         "below": f"section, {_first_word('around.below')}, shape",
     }
     tagged = ", ".join(f"concat_ws('|', {literal(name)}, {facts})" for name, facts in clues.items())
-    finished = extend(described, element_number="position + 1", element_id="around.line.id", clues=f"array({tagged})")
-    return finished.drop("rules", "position", "around", "section", "offset", "word", "shape")
+    finished = extend(described, element_id="around.line.id", clues=f"array({tagged})")
+    return finished.drop("rules", "around", "section", "offset", "word", "shape")
 
 
 def role_citations(extracted: DataFrame) -> DataFrame:
     """Per file that passes validation, ``cited``: for each role, the ids of the elements that its extraction cites."""
     citations = {header.field: f"{header.decoded}.citation_ids" for header in _CITED_HEADERS}
+    citations["item"] = "flatten(array_compact(line_items.citation_ids))"
     ready = reviewable_receipts(validate_receipts(decode_extraction(extracted, citations=True)))
-    return project(ready, "source_path", cited=struct(citations, item="flatten(array_compact(line_items.citation_ids))"))
+    return project(ready, "source_path", cited=struct(citations))
 
 
 def labelled_lines(parsed: DataFrame, citations: DataFrame) -> DataFrame:
@@ -82,7 +81,8 @@ def train(lines: DataFrame) -> NaiveBayesModel:
     """Count the clues of each role in one pass over labelled lines."""
     # One line without clues for each role, so that the model has all its classes even if the lines lack some.
     every_role = project(lines.sparkSession.range(1), label=f"explode({_ROLE_NAMES})", clues="array()")
-    examples = extend(lines.select("label", "clues").union(every_role), role=f"array_position({_ROLE_NAMES}, label) - 1D")
+    role = f"array_position({_ROLE_NAMES}, label) - 1D"
+    examples = extend(lines.select("label", "clues").union(every_role), role=role)
     # Told the classes, the learner need not read the lines a second time to find them.
     described = examples.withMetadata("role", {"ml_attr": {"type": "nominal", "vals": list(ROLES)}})
     return NaiveBayes(labelCol="role", smoothing=0.01).fit(_with_features(described))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.sql import matches, one_of
 from tillroll.functions.text import is_blank
 from tillroll.operators.frames import extend, project
-from tillroll.operators.quality import compare_with_records
 from tillroll.operators.receipts import AMOUNTS, DATE, HEADERS
+from tillroll.operators.records import compare_with_records
 from tillroll.operators.specification import OTHER
 from tillroll.rules import CURRENCIES, READY
 
@@ -49,10 +49,12 @@ def label_misreads(receipts: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> LogisticRegressionModel:
-    """Fit a logistic regression to the labelled rows. One neutral row of each class keeps that possible for any data."""
-    neutral = labelled.sparkSession.sql(f"SELECT explode(array(0D, 1D)) AS label, array_repeat(0D, {len(_SIGNS)}) AS signs")
-    examples = project(labelled.where("misread IS NOT NULL"), label="double(misread)", signs="signs").union(neutral)
-    return LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(examples.withColumn("features", array_to_vector("signs")))
+    """Fit a logistic regression to the labelled rows, and one blank row of each class so that both always occur."""
+    blank = f"array_repeat(0D, {len(_SIGNS)})"
+    both_classes = project(labelled.sparkSession.range(2, numPartitions=1), label="double(id)", signs=blank)
+    examples = project(labelled.where("misread IS NOT NULL"), label="double(misread)", signs="signs")
+    regression = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4)
+    return regression.fit(examples.union(both_classes).withColumn("features", array_to_vector("signs")))
 
 
 def predict(model: LogisticRegressionModel, receipts: DataFrame) -> DataFrame:

@@ -52,7 +52,8 @@ class OfflineExtractionModel:
         cuts = [index for index, (_, text) in enumerate(lines) if re.search(self.specification.divider, text)]
         first, second, *_ = [*cuts, len(lines), len(lines)]
         sections = {"document": lines, "body": lines[first + 1 : second], "footer": lines[second + 1 :]}
-        return json.dumps({field.name: self._read(field, sections[field.section]) for field in self.specification.fields})
+        fields = self.specification.fields
+        return json.dumps({field.name: self._read(field, sections[field.section]) for field in fields})
 
     def _read(self, field: Field, lines: list[tuple[int, str]], inherited: str | None = None) -> Any:
         if field.type == "object":
@@ -93,4 +94,5 @@ class OfflineRecommendationModel:
             "suggested_new_account": None,
             "rationale": f"Shared words: {', '.join(sorted(shared[best]))}." if best else "No account shares a word.",
         }
-        return json.dumps({name: {"value": value, "confidence_score": TRIAL_CONFIDENCE} for name, value in values.items()})
+        response = {name: {"value": value, "confidence_score": TRIAL_CONFIDENCE} for name, value in values.items()}
+        return json.dumps(response)

@@ -145,4 +145,5 @@ def book_overview(books: Books) -> DataFrame:
     """Every book that any of the three tables names, with its settings and its numbers of accounts and receipts."""
     charts = summarize(books.accounts, ["book_id"], account_count="count(*)", active_account_count="count_if(active)")
     workloads = summarize(books.assignments, ["book_id"], assignment_count="count(*)")
-    return books.settings.drop("updated_at").join(charts, "book_id", "full").join(workloads, "book_id", "full").fillna(0)
+    settings = books.settings.drop("updated_at")
+    return settings.join(charts, "book_id", "full").join(workloads, "book_id", "full").fillna(0)

@@ -25,7 +25,8 @@ HAS_TEXT_LAYER = f"origin = '{TEXT_LAYER}'"
 
 def document(pages: str, error: str = NO_TEXT) -> str:
     """An expression for the JSON text of a parsed document, given an array of pages that are arrays of lines."""
-    placed = f"flatten(transform({pages}, (lines, page) -> transform(lines, line -> {struct(page='page', text='line')})))"
+    with_page = struct(page="page", text="line")
+    placed = f"flatten(transform({pages}, (lines, page) -> transform(lines, line -> {with_page})))"
     element = struct(id="id", page="line.page + 1", type="'text'", content="line.text")
     whole = struct(
         metadata=struct(version=literal(DOCUMENT_VERSION)),

@@ -37,7 +37,10 @@ def duplicate_purchase_groups(
     purchase = [*amount, "day", "spelling"]
     facts = project(
         reviewable_receipts(receipts),
-        *("receipt_id", "source_path", "currency", "total"),
+        "receipt_id",
+        "source_path",
+        "currency",
+        "total",
         day="unix_date(receipt_date)",
         spelling=MERCHANT_KEY,
     )
@@ -45,9 +48,10 @@ def duplicate_purchase_groups(
     members = materialize(project(assigned, "receipt_id", *purchase), "purchases")
     purchases = summarize(members, purchase, node="min(receipt_id)", receipts="count(*)")
 
-    contested = summarize(purchases, amount, rivals="count(*)").where("rivals > 1")
+    repeated_amounts = summarize(purchases, amount, rivals="count(*)").where("rivals > 1")
+    candidates = lookup(purchases, repeated_amounts, amount, "left_semi")
     # Two dates are close exactly if some span of max_days + 1 days holds them both.
-    spans = extend(lookup(purchases, contested, amount, "left_semi"), span=f"explode(sequence(day, day + {max_days:d}))")
+    spans = extend(candidates, span=f"explode(sequence(day, day + {max_days:d}))")
     roots = connected_components(link_near_spellings(spans, [*amount, "span"], max_edits))
 
     grouped = extend(purchases.join(roots, "node", "left"), group_id="nvl(root, node)")

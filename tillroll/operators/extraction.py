@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillroll.functions.replies import envelope
-from tillroll.functions.sql import NO_TEXT, identifier, let, literal, matches, struct
+from tillroll.functions.sql import NO_TEXT, identifier, let, literal, matches, positions, struct
 from tillroll.functions.text import strip
 from tillroll.operators.documents import HAS_TEXT_LAYER, decode_elements, document
 from tillroll.operators.frames import extend, project
@@ -62,7 +62,8 @@ def _from_document(field: Field, specification: Specification) -> str:
     pattern = field.line_pattern
     fitting = f"filter({_SECTION_LINES[field.section]}, line -> {matches('line.text', pattern)})"
     if field.type == "array":
-        return f"transform({fitting}, fit -> {_from_line(field.items, 'fit', pattern, literal(ONLY_FIT), specification)})"
+        entry = _from_line(field.items, "fit", pattern, literal(ONLY_FIT), specification)
+        return f"transform({fitting}, fit -> {entry})"
     score = f"IF(array_size(fits) > 1, {literal(FIRST_OF_SEVERAL)}, {literal(ONLY_FIT)})"
     return let("fits", fitting, _from_line(field, "get(fits, 0)", pattern, score, specification))
 
@@ -77,8 +78,7 @@ def extract_fields(
         decode_elements(documents, parsed),
         _lines=f"nvl(transform(elements, element -> {struct(id='element.id', text=text)}), array())",
     )
-    is_divider = matches("line.text", specification.divider)
-    divided = extend(lined, _cuts=f"array_compact(transform(_lines, (line, index) -> IF({is_divider}, index + 1, NULL)))")
+    divided = extend(lined, _cuts=positions("_lines", "line", matches("line.text", specification.divider)))
     sections = extend(
         divided,
         _body="IF(array_size(_cuts) < 2, array(), slice(_lines, _cuts[0] + 1, _cuts[1] - _cuts[0] - 1))",
@@ -92,7 +92,8 @@ def _bare_value(field: Field, reported: str) -> str:
     if field.type == "array":
         return f"transform({reported}, entry -> {_bare_value(field.items, 'entry')})"
     if field.type == "object":
-        return struct({part.name: _bare_value(part, f"{reported}.{identifier(part.name)}") for part in field.properties})
+        parts = {part.name: _bare_value(part, f"{reported}.{identifier(part.name)}") for part in field.properties}
+        return struct(parts)
     return f"{reported}.value"
 
 

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.sql import identifier, literal
 
+MAX_BROADCAST_BYTES = 256 * 1024**2
+_ROW_OVERHEAD_BYTES = 64
+
 _STRICT_JSON = (
     "map('columnNameOfCorruptRecord', 'complaint', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 )
@@ -73,6 +76,13 @@ def lookup(
     return rows.join(entries, F.expr(" AND ".join(conditions)), how).drop(*(f"_key_{name}" for name in keys))
 
 
+def broadcast_if_small(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a stored table of text keys, and ask for a broadcast if it is small enough and else for a shuffle."""
+    row_bytes = f"octet_length(concat_ws('', *)) + {_ROW_OVERHEAD_BYTES}"
+    measured = keys.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0]
+    return keys.hint("broadcast" if measured <= max_bytes else "merge")
+
+
 def _one_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
     columns = frame.columns
     rest = ", ".join(identifier(name) for name in columns if name not in keys)

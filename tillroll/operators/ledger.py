@@ -67,7 +67,9 @@ def validate_amounts(
     return extend(checked, valid="(totals_reconcile AND line_items_reconcile) IS TRUE").drop("_amounts", "_item_sum")
 
 
-def validate_recommendations(recommendations: DataFrame, accounts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def validate_recommendations(
+    recommendations: DataFrame, accounts: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Add the ``account`` that each unpacked recommendation names, and ``account_action``, ``valid`` and ``error``."""
     reuses, creates = f"decision = '{EXISTING}'", f"decision = '{NEW}'"
     errors = {
@@ -124,10 +126,11 @@ def proposal_payloads(approvable: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 def find_receipt_conflicts(receipts: DataFrame) -> DataFrame:
     """Add ``conflicts``: what the ledger would refuse in a freshly validated receipt, though validation may pass it."""
+    written = (f"string({amount.decoded}.value)" for amount in AMOUNTS)
     conflicts = {
         "negative_amount": "least(subtotal, tax, total, array_min(line_items.line_total)) < 0",
         "missing_line_total": LACKS_LINE_TOTAL,
-        "fraction_of_cent": " OR ".join(has_fraction_of_cent(f"{amount.decoded}.value") for amount in AMOUNTS),
+        "fraction_of_cent": " OR ".join(map(has_fraction_of_cent, written)),
         "blank_merchant": is_blank("merchant"),
     }
     return extend(receipts, conflicts=all_labels(conflicts))

@@ -57,14 +57,15 @@ def _link_by_signature(nodes: DataFrame, block: Sequence[str], max_edits: int) -
     bucket = ["signature", *block]
     signed = project(pieces, *block, "node", signature="concat(done, rest)")
     hubs = summarize(signed, bucket, other="min(node)", last="max(node)").where("other < last").drop("last")
-    return project(lookup(signed, hubs, bucket, "inner").where("node > other"), "node", "other")
+    # Spark's size estimates ignore that a spelling has many signatures, so it must not choose a broadcast here.
+    return project(lookup(signed, hubs.hint("merge"), bucket, "inner").where("node > other"), "node", "other")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every linked node but the roots, which are the smallest nodes of their components.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond"
-    (2014), so that even a long chain takes few passes. Each step is an aggregate and a join, never a list of neighbours.
+    (2014), so even a long chain takes few passes. A step is an aggregate and a join; no node lists its neighbours.
     """
     links = project(edges.where("node <> other"), child="greatest(node, other)", parent="least(node, other)")
     links = materialize(links.distinct(), "links")

@@ -7,8 +7,8 @@ from tillroll.operators.books import HAS_CONTEXT, flag_active_account
 from tillroll.operators.frames import extend, lookup, most_common, project, summarize
 from tillroll.operators.linkage import connected_components, link_near_spellings
 from tillroll.operators.ordered import OrderedGroups
-from tillroll.operators.quality import latest_records
 from tillroll.operators.receipts import MERCHANT_KEY
+from tillroll.operators.records import latest_records
 from tillroll.sources.scratch import materialize
 
 
@@ -35,18 +35,24 @@ def categorize_by_history(context: DataFrame, records: DataFrame, accounts: Data
         record_id="record_id",
         record="struct(keyed_at, record_id, receipt_id, expense_account)",
     ).where("merchant_key <> ''")
-    files = project(
-        context.where(HAS_CONTEXT), "source_path", "receipt_id", "book_id", merchant_key=MERCHANT_KEY, moment="ingested_at"
-    )
+    askable = context.where(HAS_CONTEXT)
+    files = project(askable, "source_path", "receipt_id", "book_id", merchant_key=MERCHANT_KEY, moment="ingested_at")
+    events = files.unionByName(precedents, allowMissingColumns=True)
+    displaces = "record.receipt_id IS NOT NULL AND record.receipt_id IS DISTINCT FROM latest.receipt_id"
     # A file has no record id, so it sorts before the records of the same moment and does not see them.
     timeline = (
-        OrderedGroups.of(files.unionByName(precedents, allowMissingColumns=True), group, ["moment", "record_id", "source_path"])
+        OrderedGroups.of(events, group, ["moment", "record_id", "source_path"])
         .with_before("latest", "max", "record")
-        .with_before("runner_up", "max", "IF(record.receipt_id IS NOT NULL AND record.receipt_id IS DISTINCT FROM latest.receipt_id, latest, NULL)")
+        .with_before("runner_up", "max", f"IF({displaces}, latest, NULL)")
     )
-    chosen = extend(timeline.rows.where("record IS NULL"), record="IF(latest.receipt_id = receipt_id, runner_up, latest)")
+    precedent = "IF(latest.receipt_id = receipt_id, runner_up, latest)"
     return project(
-        chosen, "source_path", "receipt_id", *group, suggested_account="record.expense_account", precedent_id="record.record_id"
+        timeline.rows.where("record IS NULL"),
+        "source_path",
+        "receipt_id",
+        *group,
+        suggested_account=f"{precedent}.expense_account",
+        precedent_id=f"{precedent}.record_id",
     )
 
 
@@ -57,7 +63,8 @@ def merchant_name_groups(headers: DataFrame, min_length: int = 5, max_edits: int
     """
     counts = summarize(project(headers, merchant_key=MERCHANT_KEY), ["merchant_key"], file_count="count(*)")
     spellings = materialize(counts.where("merchant_key <> ''"), "merchants")
-    nodes = project(spellings.where(f"length(merchant_key) >= {min_length:d}"), node="merchant_key", spelling="merchant_key")
+    linkable = spellings.where(f"length(merchant_key) >= {min_length:d}")
+    nodes = project(linkable, node="merchant_key", spelling="merchant_key")
     roots = connected_components(link_near_spellings(nodes, [], max_edits))
     grouped = extend(lookup(spellings, roots, {"node": "merchant_key"}), root="nvl(root, merchant_key)")
     most_used = f"min_by(merchant_key, {struct(rank='-file_count', name='merchant_key')})"

@@ -203,5 +203,5 @@ def receipt_outcomes(receipts: DataFrame, books: Books, current: DataFrame, rule
     Blocked files travel along with the others, so the receipts are decoded once and never joined to themselves.
     """
     proposed = apply_recommendations(attach_posting_context(receipts, books), current, books.accounts, rules)
-    only_if_ready = {name: f"IF({IS_READY}, {name}, NULL)" for name in proposed.columns if name in PROPOSAL_ONLY_COLUMNS}
-    return extend(proposed, assigned_book="book_id", **only_if_ready)
+    masked = {name: f"IF({IS_READY}, {name}, NULL)" for name in proposed.columns if name in PROPOSAL_ONLY_COLUMNS}
+    return extend(proposed, assigned_book="book_id", **masked)

@@ -3,46 +3,34 @@
 from pyspark.sql import DataFrame
 
 from tillroll.functions.accounts import is_below
-from tillroll.functions.dates import iso_date, utc_month
+from tillroll.functions.dates import utc_month
 from tillroll.functions.money import parse_cents, to_cents
 from tillroll.functions.replies import highest_step_reached
-from tillroll.functions.sql import NO_TEXT, first_label, let, literal, one_of, struct
+from tillroll.functions.sql import NO_TEXT, first_label, let, literal, positions, struct
 from tillroll.functions.text import match_key
 from tillroll.operators.documents import decode_elements
-from tillroll.operators.frames import compute_once, extend, last_per_key, lookup, project, summarize, top_per_key
+from tillroll.operators.frames import compute_once, extend, lookup, project, summarize, top_per_key
 from tillroll.operators.ordered import exact_medians
 from tillroll.operators.receipts import (
     AMOUNTS,
-    CURRENCY,
     HEADERS,
     MERCHANT,
     MERCHANT_KEY,
     PAYMENT_METHOD,
-    Header,
+    SCHEMA_VERSION,
     first_copies,
     read_headers,
     reviewable_receipts,
 )
-from tillroll.rules import CURRENCIES
+from tillroll.operators.records import latest_records
 from tillroll.sources.scratch import materialize
 
-SCHEMA_VERSION = "nvl(extraction_schema_version, 'unknown')"
-
-_RECORD_ORDER = ("keyed_at", "record_id")
 _CLOSING_NUMBER = r"(?<![0-9,.])[0-9,.]++\z"
 
 
-def latest_records(records: DataFrame, *kept: str, **computed: str) -> DataFrame:
-    """Some columns of the typed records, of which a receipt typed twice keeps the later. Paper slips all stay."""
-    slip = "IF(receipt_id IS NULL, record_id, NULL) AS _slip"
-    narrow = project(records, "receipt_id", slip, *_RECORD_ORDER, *kept, **computed)
-    return last_per_key(narrow, ["receipt_id", "_slip"], _RECORD_ORDER).drop("_slip", *_RECORD_ORDER)
-
-
 def diagnose_arithmetic(receipts: DataFrame) -> DataFrame:
     """The files whose sums are off, by how much, and which items are not quantity times unit price."""
-    is_mispriced = "round(item.quantity * item.unit_price, 2) <> item.line_total"
-    mispriced = f"array_compact(transform(line_items, (item, index) -> IF({is_mispriced}, index + 1, NULL)))"
+    mispriced = positions("line_items", "item", "round(item.quantity * item.unit_price, 2) <> item.line_total")
     gaps = project(
         compute_once(receipts, "mispriced", mispriced),
         "source_path",
@@ -68,9 +56,8 @@ def audit_citations(extracted: DataFrame, parsed: DataFrame) -> DataFrame:
         )
         for header in headers
     )
-    files = project(
-        read_headers(extracted, headers, citations=True), "source_path", "receipt_id", claims=f"array({', '.join(claims)})"
-    )
+    decoded = read_headers(extracted, headers, citations=True)
+    files = project(decoded, "source_path", "receipt_id", claims=f"array({', '.join(claims)})")
     documents = project(decode_elements(parsed), "source_path", "elements")
     fields = files.join(documents, "source_path", "left").selectExpr("*", "inline(claims)")
     cited = extend(
@@ -97,7 +84,8 @@ def cross_check(extracted: DataFrame, second_opinions: DataFrame) -> DataFrame:
 
     both = values(extracted, "first").join(values(second_opinions, "second").drop("receipt_id"), "source_path")
     pairs = ", ".join(f"{literal(header.field)}, first.{header.field}, second.{header.field}" for header in HEADERS)
-    fields = project(both, "source_path", "receipt_id", f"stack({len(HEADERS)}, {pairs}) AS (field, value, second_value)")
+    by_field = f"stack({len(HEADERS)}, {pairs}) AS (field, value, second_value)"
+    fields = project(both, "source_path", "receipt_id", by_field)
     findings = {
         "missed": "value IS NULL",
         "differs": f"{match_key('value')} <> {match_key('second_value')}",
@@ -106,40 +94,6 @@ def cross_check(extracted: DataFrame, second_opinions: DataFrame) -> DataFrame:
     return compared.where("finding IS NOT NULL")
 
 
-def _as_extracted(header: Header) -> str:
-    """An extracted header in the text form in which it is compared."""
-    forms = {"text": match_key(header.column), "date": header.column, "money": to_cents(header.column)}
-    return f"string({forms[header.kind]})"
-
-
-def _as_typed(header: Header) -> str:
-    """The same header of a typed record in that form; null if what was typed is unusable."""
-    if header.kind == "date":
-        return f"string({iso_date('purchase_date')})"
-    if header.kind == "money":
-        return f"string({parse_cents(header.column)}.cents)"
-    key = f"nullif({match_key(header.column)}, '')"
-    return f"IF(NOT {one_of(key, map(str.lower, CURRENCIES))}, 'other', {key})" if header == CURRENCY else key
-
-
-def compare_with_records(headers: DataFrame, records: DataFrame) -> DataFrame:
-    """Add ``comparisons``: field, confidence, missing and correct for each header that a person also typed usably."""
-    typed = latest_records(records, typed=struct({header.field: _as_typed(header) for header in HEADERS}))
-    comparisons = (
-        f"nvl2(typed.{header.field}, "
-        + struct(
-            field=literal(header.field),
-            confidence=f"nvl({header.confidence}, 0D)",
-            missing=f"{header.column} IS NULL",
-            correct=f"{_as_extracted(header)} <=> typed.{header.field}",
-        )
-        + ", NULL)"
-        for header in HEADERS
-    )
-    paired = lookup(headers, typed, ["receipt_id"])
-    return compute_once(paired, "comparisons", f"array_compact(array({', '.join(comparisons)}))").drop("typed")
-
-
 def extraction_accuracy(compared: DataFrame) -> DataFrame:
     """Per schema version and header field, how often the extractor agrees with the typed record."""
     counts = summarize(
@@ -169,11 +123,11 @@ def confidence_calibration(compared: DataFrame) -> DataFrame:
 def recommendation_agreement(resolved: DataFrame, records: DataFrame) -> DataFrame:
     """Per book, how often the resolved account is the one a person chose, or lies above or below it."""
     choices = latest_records(records, "book_id", "expense_account").where("expense_account IS NOT NULL")
-    same_branch = [is_below("categorization_account", "expense_account"), is_below("expense_account", "categorization_account")]
+    recommended, chosen = "categorization_account", "expense_account"
     kinds = {
-        "unresolved": "categorization_account IS NULL",
-        "same": "categorization_account = expense_account",
-        "related": " OR ".join(same_branch),
+        "unresolved": f"{recommended} IS NULL",
+        "same": f"{recommended} = {chosen}",
+        "related": f"{is_below(recommended, chosen)} OR {is_below(chosen, recommended)}",
         "different": "true",
     }
     pairs = extend(resolved.join(choices, ["receipt_id", "book_id"]), kind=first_label(kinds))
@@ -188,7 +142,7 @@ def audit_sample(receipts: DataFrame, per_stratum: int) -> DataFrame:
     Receipt ids are hashes, so the smallest ones are a fair draw that every run repeats.
     """
     strata = ["ingest_month", "validation_status"]
-    dated = project(receipts, "receipt_id", "source_path", f"{utc_month('ingested_at')} AS ingest_month", strata[1])
+    dated = project(extend(receipts, ingest_month=utc_month("ingested_at")), "receipt_id", "source_path", *strata)
     population = first_copies(dated)
     drawn = top_per_key(population, strata, ["receipt_id"], per_stratum, "draw").drop("draw")
     sized = drawn.join(summarize(population, strata, stratum_size="count(*)"), strata, "left")

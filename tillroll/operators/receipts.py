@@ -64,6 +64,7 @@ RECEIPT_COLUMNS = (
 
 IS_READY = f"validation_status = '{READY}'"
 LACKS_LINE_TOTAL = "exists(line_items.line_total, amount -> amount IS NULL)"
+SCHEMA_VERSION = "nvl(extraction_schema_version, 'unknown')"
 MERCHANT_KEY = match_key("merchant")
 PURCHASE_WORDS = words("merchant", "line_items.description")
 
@@ -82,19 +83,18 @@ def decode_extraction(
     if "extraction" in extracted.columns:
         return extracted
     cited = ", citation_ids: ARRAY<INT>"
-    scored = f"STRUCT<value: STRING, confidence_score: DOUBLE{cited if citations else ''}>"
-    response = [f"{header.field}: {scored}" for header in headers]
+    evidence = f", confidence_score: DOUBLE{cited if citations else ''}"
+    response = [
+        f"{header.field}: STRUCT<value: {'VARIANT' if header in AMOUNTS else 'STRING'}{evidence}>" for header in headers
+    ]
     if item_fields:
-        parts = (f"{name}: STRUCT<value: STRING{cited if name == 'description' else ''}>" for name in item_fields)
-        response.append(f"line_items: ARRAY<STRUCT<{', '.join(parts)}>>")
+        types = {name: "VARIANT" if name in _ITEM_NUMBERS else f"STRING{cited}" for name in item_fields}
+        item = ", ".join(f"{name}: STRUCT<value: {value_type}>" for name, value_type in types.items())
+        response.append(f"line_items: ARRAY<STRUCT<{item}>>")
     fields = f"error_message: STRING, metadata: VARIANT, response: STRUCT<{', '.join(response)}>"
     return decode_json(extracted, "extraction", "extracted_receipt", fields)
 
 
-def _decimal(text: str, decimal_type: str) -> str:
-    return read_decimal(text, decimal_type, reply="CAST(extracted_receipt AS STRING)")
-
-
 def unpack_extraction_metadata(extracted: DataFrame) -> DataFrame:
     """Add the extractor's error, its schema version and its whole metadata as JSON text."""
     return extend(
@@ -109,8 +109,9 @@ def normalize_headers(extracted: DataFrame, headers: Sequence[Header] = HEADERS)
     """Add each header's typed value and its confidence. Whatever is absent or unreadable is null."""
     columns = {}
     for header in headers:
-        text = f"{header.decoded}.value"
-        columns[header.column] = {"text": text, "date": loose_date(text), "money": _decimal(text, MONEY)}[header.kind]
+        value = f"{header.decoded}.value"
+        typed = {"text": value, "date": loose_date(value), "money": read_decimal(value, MONEY)}
+        columns[header.column] = typed[header.kind]
         columns[header.confidence] = read_confidence(header.decoded)
     return extend(decode_extraction(extracted), **columns)
 
@@ -124,7 +125,7 @@ def read_headers(extracted: DataFrame, headers: Sequence[Header] = HEADERS, *, c
 def normalize_line_items(extracted: DataFrame, item_fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
     """Add ``line_items``: typed, in printed order, each with the citations of its description."""
     item = {name: f"line.{name}.value" for name in item_fields}
-    item |= {name: _decimal(item[name], _ITEM_NUMBERS[name]) for name in item.keys() & _ITEM_NUMBERS}
+    item |= {name: read_decimal(item[name], _ITEM_NUMBERS[name]) for name in item.keys() & _ITEM_NUMBERS}
     if "description" in item:
         item["citation_ids"] = "line.description.citation_ids"
     decoded = decode_extraction(extracted, item_fields=item_fields)

@@ -41,31 +41,29 @@ class KeywordRecommender:
         votes = "array_size(filter(_matches, other -> other = name))"
         winner = f"array_min(transform(array_distinct(_matches), name -> {struct(rank=f'-{votes}', category='name')}))"
         ranked = compute_once(self._with_matches(context, pending), "_winner", winner)
-        placed = lookup(ranked, self._closest_accounts(accounts), {"book_id": "book_id", "category": "_winner.category"})
+        choice = {"book_id": "book_id", "category": "_winner.category"}
+        placed = extend(lookup(ranked, self._closest_accounts(accounts), choice), _votes="-_winner.rank")
 
-        decision = first_label({UNCERTAIN: "_winner IS NULL", NEW: "_account IS NULL"}, otherwise=EXISTING)
-        reason = "format_string('%d of %d keyword matches point to %s.', -_winner.rank, size(_matches), _winner.category)"
+        reason = "format_string('%d of %d keyword matches point to %s.', _votes, size(_matches), _winner.category)"
         values = {
-            "decision": decision,
+            "decision": first_label({UNCERTAIN: "_winner IS NULL", NEW: "_account IS NULL"}, otherwise=EXISTING),
             "existing_account": "_account",
             "suggested_new_account": "IF(_account IS NULL, _winner.category, NULL)",
             "rationale": f"IF(_winner IS NULL, 'No keyword appears in the merchant or the items.', {reason})",
         }
-        score = "0.8D + 0.2D * nvl(try_divide(-_winner.rank, size(_matches)), 0)"
+        score = "0.8D + 0.2D * nvl(try_divide(_votes, size(_matches)), 0)"
         response = {
-            name: struct(value=value, confidence_score=f"nvl2({value}, {score}, NULL)") for name, value in values.items()
+            name: struct(value=value, confidence_score=f"IF({value} IS NULL, NULL, {score})")
+            for name, value in values.items()
         }
-        return extend(placed, answer=envelope(struct(response))).drop("_matches", "_winner", "_account")
+        return extend(placed, answer=envelope(struct(response))).drop("_matches", "_winner", "_votes", "_account")
 
     def _with_matches(self, context: DataFrame, pending: str) -> DataFrame:
         """Add the category of every keyword match. Each row travels with its first word, so it is read only once."""
-        vocabulary = project(self.keywords, keyword="lower(keyword)", category="category").distinct()
-        terms = project(
-            context, "source_path", f"posexplode_outer(IF({pending}, {PURCHASE_WORDS}, NULL)) AS (position, keyword)",
-            row="struct(*)",
-        )
-        carried = extend(terms, row="IF(position > 0, NULL, row)")
-        matched = lookup(carried, vocabulary, ["keyword"])
+        vocabulary = project(self.keywords, "category", keyword="lower(keyword)").distinct()
+        each_word = f"posexplode_outer(IF({pending}, {PURCHASE_WORDS}, NULL)) AS (position, keyword)"
+        terms = extend(project(context, "source_path", each_word, row="struct(*)"), row="IF(position > 0, NULL, row)")
+        matched = lookup(terms, vocabulary, ["keyword"]).where("row IS NOT NULL OR category IS NOT NULL")
         regrouped = summarize(matched, ["source_path"], row="any_value(row, true)", _matches="collect_list(category)")
         return regrouped.selectExpr("row.*", "_matches")
 

@@ -126,7 +126,8 @@ def threshold_sweep(proposals: DataFrame, lowest_percent: int) -> DataFrame:
     """
     receipt_passes = highest_step_reached("minimum_header_confidence", 100)
     both_pass = highest_step_reached("least(minimum_header_confidence, recommendation_confidence)", 100)
-    limits = project(proposals, receipt_limit=receipt_passes, proposal_limit=f"IF({IS_READY_PROPOSAL}, {both_pass}, -1)")
+    proposal_passes = f"IF({IS_READY_PROPOSAL}, {both_pass}, -1)"
+    limits = project(proposals, receipt_limit=receipt_passes, proposal_limit=proposal_passes)
     histogram = summarize(limits, limits.columns, files="count(*)")
     no_files = project(proposals.sparkSession.range(1), receipt_limit="-1", proposal_limit="-1", files="0L")
     return summarize(

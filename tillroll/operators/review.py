@@ -29,9 +29,8 @@ def review_queue(approvable: DataFrame) -> DataFrame:
 def trial_balance(approvable: DataFrame) -> DataFrame:
     """Debits, credits and the running balance per book, currency, account and month. Currencies are never mixed."""
     entry = double_entry("categorization_account", "payment_account", "amount_cents")
-    postings = project(approvable, "book_id", "currency", f"inline({entry})", posting_month="trunc(receipt_date, 'MONTH')")
     months = summarize(
-        postings,
+        project(approvable, "book_id", "currency", f"inline({entry})", posting_month="trunc(receipt_date, 'MONTH')"),
         ["book_id", "currency", "account", "posting_month"],
         posting_count="count(*)",
         debit_cents=sum_cents("greatest(amount, 0)"),
@@ -46,7 +45,10 @@ def trial_balance(approvable: DataFrame) -> DataFrame:
 def spend_by_account_tree(approvable: DataFrame) -> DataFrame:
     """Spending per book and currency on every account and on each of its ancestors."""
     leaves = summarize(
-        approvable, ["book_id", "currency", "categorization_account"], receipts="count(*)", cents="sum(amount_cents::DECIMAL(19,0))"
+        approvable,
+        ["book_id", "currency", "categorization_account"],
+        receipts="count(*)",
+        cents="sum(CAST(amount_cents AS DECIMAL(19,0)))",
     )
     nodes = summarize(
         extend(leaves, account=f"explode({lineage('categorization_account')})"),

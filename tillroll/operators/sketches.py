@@ -7,8 +7,7 @@ from tillroll.functions.sql import literal
 from tillroll.functions.text import match_key
 from tillroll.operators.books import attach_book
 from tillroll.operators.frames import compute_once, extend, project, summarize
-from tillroll.operators.quality import SCHEMA_VERSION
-from tillroll.operators.receipts import HEADERS, MERCHANT_KEY
+from tillroll.operators.receipts import HEADERS, MERCHANT_KEY, SCHEMA_VERSION
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 HLL_LOG_SIZE = 14

@@ -1,14 +1,15 @@
 """The stored settings, accounts and assignments: setting them up, and merging the ledger's feeds into them."""
 
+import itertools
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.sql import identifier, literal
 from tillroll.operators.books import Books
-from tillroll.operators.frames import extend, project, summarize
+from tillroll.operators.frames import project, summarize
 from tillroll.operators.merge import BOOK_TABLES, KeyedTable, apply_changes, rejected_changes, upsert
-from tillroll.plans.parallel import side_by_side
+from tillroll.parallel import side_by_side
 from tillroll.sources.storage import Storage
 from tillroll.sources.stored import StoredTable
 
@@ -36,21 +37,19 @@ class BookStore:
         """All three tables as they are now."""
         return Books(*(self.table(layout).read() for layout in BOOK_TABLES))
 
-    def bootstrap(self, seeds: Books) -> None:
-        """Create whatever is absent and merge the seed rows in by key. With nothing new, nothing is written.
+    def bootstrap(self, seeds: Books) -> list[str]:
+        """Create whatever is absent and merge the seed rows in by key. Returns the names of the tables that changed.
 
         Raises:
             ValueError: If a seed has a null in a required column or two different rows for one key. No table has
                 been changed then.
         """
         self._create()
-        is_new = side_by_side(self.spark, *map(partial, [self._check_seed] * len(seeds), BOOK_TABLES, seeds))
-        merges = [
-            partial(self._publish, layout, upsert(self.table(layout).read(), seed.distinct(), layout))
-            for layout, seed, new in zip(BOOK_TABLES, seeds, is_new)
-            if new
-        ]
-        side_by_side(self.spark, *merges)
+        tables = list(zip(BOOK_TABLES, seeds))
+        has_news = side_by_side(self.spark, *(partial(self._check_seed, *table) for table in tables))
+        changing = list(itertools.compress(tables, has_news))
+        side_by_side(self.spark, *(partial(self._merge_seed, *table) for table in changing))
+        return [layout.name for layout, _ in changing]
 
     def merge_feed(self, layout: KeyedTable, changes: DataFrame, original: DataFrame | None = None) -> DataFrame:
         """Merge a feed into its table, which starts from ``original`` if it has not been stored yet. Returns the table.
@@ -72,35 +71,41 @@ class BookStore:
         feeds = zip(BOOK_TABLES, changes, originals or [None] * len(changes))
         return Books(*side_by_side(self.spark, *(partial(self.merge_feed, *feed) for feed in feeds)))
 
-    def _sql_name(self, layout: KeyedTable) -> str:
-        return f"{identifier(self.namespace)}.{identifier(layout.name)}"
-
     def _create(self) -> None:
         self.storage.make_folder(self.landing_folder)
+        for layout in BOOK_TABLES:
+            self._register(layout)
+
+    def _register(self, layout: KeyedTable) -> None:
+        """Make the catalog show a table's current version, creating the schema and the table if they are absent."""
         if self.namespace is None:
             return
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(self.namespace)} LOCATION {literal(self.folder)}")
-        for layout in BOOK_TABLES:
-            table = self.table(layout)
-            location = next((write.path for write in table.current_writes()), f"{table.path}/empty")
-            self.storage.make_folder(location)
-            definition = f"({layout.schema}) USING parquet LOCATION {literal(location)}"
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._sql_name(layout)} {definition}")
+        table, schema = self.table(layout), identifier(self.namespace)
+        folder = next((write.path for write in table.current_writes()), f"{table.path}/empty")
+        self.storage.make_folder(folder)
+        name, location = f"{schema}.{layout.name}", f"LOCATION {literal(folder)}"
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(self.folder)}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({layout.schema}) USING parquet {location}")
+        self.spark.sql(f"ALTER TABLE {name} SET {location}")
 
     def _check_seed(self, layout: KeyedTable, seed: DataFrame) -> bool:
         """Refuse a bad seed, and tell whether a good one has a row that the table lacks."""
-        row = f"struct({', '.join(layout.columns)})"
-        per_key = summarize(seed, layout.keys, least=f"min({row})", most=f"max({row})", fault=f"min({layout.rejection})")
-        compared = per_key.join(project(self.table(layout).read(), *layout.keys, stored=row), list(layout.keys), "left")
-        judged = extend(compared, fault="nvl(fault, IF(least <> most, 'conflicting_rows', NULL))")
-        fault, is_new = summarize(judged, [], fault="min(fault)", is_new="bool_or(least IS DISTINCT FROM stored)").first()
-        if fault:
-            raise ValueError(f"the seed of {layout.name} is refused: {fault}")
-        return bool(is_new)
+        row, keys = f"struct({', '.join(layout.columns)})", list(layout.keys)
+        per_key = summarize(seed, keys, lowest=f"min({row})", highest=f"max({row})", gap=f"min({layout.rejection})")
+        verdict = summarize(
+            per_key.join(project(self.table(layout).read(), *keys, stored=row), keys, "left"),
+            [],
+            fault="min(nvl(gap, IF(lowest <> highest, 'conflicting_rows', NULL)))",
+            new_rows="count_if(lowest IS DISTINCT FROM stored)",
+        ).first()
+        if verdict.fault:
+            raise ValueError(f"the seed of {layout.name} is refused: {verdict.fault}")
+        return verdict.new_rows > 0
+
+    def _merge_seed(self, layout: KeyedTable, seed: DataFrame) -> None:
+        self._publish(layout, upsert(self.table(layout).read(), seed.distinct(), layout))
 
     def _publish(self, layout: KeyedTable, rows: DataFrame) -> DataFrame:
-        table = self.table(layout)
-        stored = table.replace(rows)
-        if self.namespace is not None:
-            self.spark.sql(f"ALTER TABLE {self._sql_name(layout)} SET LOCATION {literal(table.current_writes()[0].path)}")
+        stored = self.table(layout).replace(rows)
+        self._register(layout)
         return stored

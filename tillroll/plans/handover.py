@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.sql import literal
 from tillroll.operators.frames import extend
-from tillroll.plans.parallel import side_by_side
+from tillroll.parallel import side_by_side
 from tillroll.sources.stored import StoredTable
 
 _QUEUE_SCHEMA = (
@@ -15,7 +15,7 @@ _QUEUE_SCHEMA = (
 
 
 def export_payloads(prepared: DataFrame, key: str, folder: str) -> DataFrame:
-    """Replace the JSON export by the rows without an ``error``, and set the others aside. Returns the export as written."""
+    """Replace the JSON export by the rows without an ``error``, set the others aside, and return the export."""
     spark = prepared.sparkSession
     sound = prepared.where("error IS NULL").select(key, "book_id", "payload")
     refused = prepared.where("error IS NOT NULL").drop("payload")

@@ -86,8 +86,8 @@ class StageTables:
 
     def stream(self, stage: str) -> DataFrame:
         """The rows of one of the first three tables as they are added."""
-        rows = self.spark.readStream.schema(_STREAMED_SCHEMAS[stage]).options(**STREAM_OPTIONS).parquet(self.paths[stage])
-        return use_all_cores(rows, "source_path", scan=self.read(stage))
+        reader = self.spark.readStream.schema(_STREAMED_SCHEMAS[stage]).options(**STREAM_OPTIONS)
+        return use_all_cores(reader.parquet(self.paths[stage]), "source_path", scan=self.read(stage))
 
     def outcomes(self) -> DataFrame:
         """Every receipt with its proposal, or with nulls in its place if it is blocked."""

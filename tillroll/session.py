@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The rows of one key compress well, so a hot partition looks smaller than the work in it.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Charts shrink tenfold and more in Parquet; without this Spark would broadcast some that only look small.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # A row can hold a picture of several megabytes, so batches are kept far below Spark's defaults.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",

@@ -12,8 +12,6 @@ STREAM_OPTIONS = {
     "maxBytesPerTrigger": str(512 * 1024**3),
 }
 
-_SMALLEST_SPLIT_BYTES = 4 * 1024**2
-
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Stream a folder of Parquet files, or a single file, which Spark accepts only in the form of a pattern."""
@@ -23,10 +21,10 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str)
 
 
 def use_all_cores(frame: DataFrame, unique_key: str, scan: DataFrame | None = None) -> DataFrame:
-    """Spread rows that are costly to decode if their files are too small to give every core a split.
+    """Spread rows that are costly to decode if their scan has fewer splits than there are cores.
 
     A large table has splits to spare and is not shuffled. For a stream, pass a batch ``scan`` of the same files.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    stored_bytes = (frame if scan is None else scan)._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return frame.repartition(cores, F.xxhash64(unique_key)) if stored_bytes < cores * _SMALLEST_SPLIT_BYTES else frame
+    splits = (frame if scan is None else scan).rdd.getNumPartitions()
+    return frame.repartition(cores, F.xxhash64(unique_key)) if splits < cores else frame

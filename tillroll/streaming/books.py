@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillroll.operators.frames import extend, last_per_key
+from tillroll.operators.frames import extend
 from tillroll.operators.merge import KeyedTable, accepted_changes, rejected_changes
 from tillroll.sources.stored import StoredTable
 from tillroll.streaming.merged import MergedTable
@@ -17,7 +17,7 @@ def sync_table(changes: DataFrame, original: DataFrame, layout: KeyedTable, fold
     spark = changes.sparkSession
     precedence = ["change_id IS NOT NULL", layout.changed_at, "change_id"]
     stored = StoredTable(spark, f"{folder}/{layout.name}", f"{layout.schema}, change_id BIGINT")
-    table = MergedTable(stored, layout.keys, lambda rows: last_per_key(rows, layout.keys, precedence))
+    table = MergedTable.keeping_last(stored, layout.keys, precedence)
     rejected = StoredTable(spark, f"{folder}/{layout.feed}_rejected")
     if not stored.version():
         stored.replace(extend(original, change_id="bigint(NULL)"))

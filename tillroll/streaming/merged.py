@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
-from tillroll.operators.frames import lookup
+from tillroll.operators.frames import last_per_key, lookup
 from tillroll.sources.stored import StoredTable
 
 # A table below this size is rewritten with every batch.
@@ -25,6 +26,11 @@ class MergedTable:
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
 
+    @classmethod
+    def keeping_last(cls, stored: StoredTable, keys: Sequence[str], order: Sequence[str]) -> Self:
+        """A table with one row per key: the one that sorts last."""
+        return cls(stored, keys, lambda rows: last_per_key(rows, keys, order))
+
     def read(self) -> DataFrame:
         """The table with every stored batch merged in. Rows that no recent batch touched are passed through."""
         writes = self.stored.current_writes()

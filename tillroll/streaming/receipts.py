@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.books import Books
-from tillroll.operators.frames import last_per_key, project
+from tillroll.operators.frames import project
 from tillroll.operators.proposals import (
     CONTEXT_COLUMNS,
     PROPOSAL_COLUMNS,
@@ -13,11 +13,11 @@ from tillroll.operators.proposals import (
     build_proposals,
     current_recommendations,
 )
-from tillroll.operators.receipts import IS_READY, RECEIPT_COLUMNS, validate_receipts
+from tillroll.operators.receipts import IS_READY, ITEM_AMOUNT, RECEIPT_COLUMNS, validate_receipts
 from tillroll.rules import DEFAULT_RULES, Rules
 from tillroll.sources.stored import StoredTable
 from tillroll.streaming.merged import MergedTable
-from tillroll.streaming.runner import for_each_batch, for_each_update
+from tillroll.streaming.runner import cached, for_each_batch, for_each_update
 
 _COUNT_SCHEMA = "window_start TIMESTAMP, validation_status STRING, file_count BIGINT, lowest_confidence DOUBLE"
 
@@ -32,12 +32,9 @@ def route_receipts(extracted: DataFrame, folder: str, rules: Rules = DEFAULT_RUL
     tables = {route: StoredTable(extracted.sparkSession, f"{folder}/{route}", receipts.schema) for route in routes}
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             for route, condition in routes.items():
                 tables[route].append(batch.where(condition), batch_id)
-        finally:
-            batch.unpersist()
 
     for_each_batch(receipts, folder, store)
     return {route: table.read() for route, table in tables.items()}
@@ -47,10 +44,9 @@ def count_statuses(extracted: DataFrame, path: str, period: str = "1 hour", rule
     """Keep a table of the number of files and their lowest confidence per period and status. Returns the table."""
     keys = ["window_start", "validation_status"]
     # A count only grows, so of two rows for one key the greater is the later, and a replayed row is harmless.
-    stored = StoredTable(extracted.sparkSession, path, _COUNT_SCHEMA)
-    table = MergedTable(stored, keys, lambda rows: last_per_key(rows, keys, ["file_count"]))
+    table = MergedTable.keeping_last(StoredTable(extracted.sparkSession, path, _COUNT_SCHEMA), keys, ["file_count"])
     counts = (
-        validate_receipts(extracted, rules)
+        validate_receipts(extracted, rules, ITEM_AMOUNT)
         .groupBy(F.window("ingested_at", period), "validation_status")
         .agg(F.count("*").alias("file_count"), F.min("minimum_header_confidence").alias("lowest_confidence"))
         .selectExpr("window.start AS window_start", "validation_status", "file_count", "lowest_confidence")
@@ -70,7 +66,7 @@ def keep_proposals_current(
     context = (*RECEIPT_COLUMNS, *CONTEXT_COLUMNS, "payment_account_known")
     columns = (*PROPOSAL_COLUMNS, "payment_account_known", *REPLY_ORDER)
     stored = StoredTable(spark, path)
-    proposals = MergedTable(stored, ["source_path"], lambda rows: last_per_key(rows, ["source_path"], REPLY_ORDER))
+    proposals = MergedTable.keeping_last(stored, ["source_path"], REPLY_ORDER)
     if not stored.version():
         no_replies = current_recommendations(spark.createDataFrame([], replies.schema).limit(0))
         stored.replace(project(build_proposals(receipts, books, no_replies, rules), *columns))

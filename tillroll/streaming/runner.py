@@ -1,6 +1,7 @@
 """Running a stream until it has caught up with its source."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -49,3 +50,13 @@ def for_each_update(
     finally:
         settings.set(_PARTITIONS, usual)
     _finish(query)
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Keep a batch at hand while it is used more than once. What a lost executor held is read again from the source."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()

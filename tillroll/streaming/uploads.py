@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import time_slot
-from tillroll.operators.frames import extend, last_per_key, lookup, project, summarize
+from tillroll.operators.frames import broadcast_if_small, extend, lookup, project, summarize
 from tillroll.operators.ingest import (
     EMPTY_FILE,
     UNSUPPORTED_TYPE,
@@ -22,7 +22,7 @@ from tillroll.sources.landing import Landing
 from tillroll.sources.scratch import materialize
 from tillroll.sources.stored import StoredTable
 from tillroll.streaming.merged import MergedTable
-from tillroll.streaming.runner import append_to_files, for_each_batch
+from tillroll.streaming.runner import append_to_files, cached, for_each_batch
 
 log = logging.getLogger(__name__)
 
@@ -60,8 +60,9 @@ def ingest_incremental(
     """
     if fail_on_empty and (path := landing.unstreamed_empty_file(spark)):
         raise ValueError(f"empty receipt file: {path}")
-    reasons = {"accepted": "NULL", "unsupported": f"'{UNSUPPORTED_TYPE}'", "empty": f"'{EMPTY_FILE}'"}
-    tallies = (F.expr(f"count_if({rejection_reason(rules)} <=> {reason}) AS {name}") for name, reason in reasons.items())
+    reasons = {"accepted": None, "unsupported": UNSUPPORTED_TYPE, "empty": EMPTY_FILE}
+    verdict = F.expr(rejection_reason(rules))
+    tallies = (F.count_if(verdict.eqNullSafe(reason)).alias(name) for name, reason in reasons.items())
     files = landing.stream(spark).observe("ingest", *tallies)
     checked = require_non_empty_files(identify_receipts(files if fail_on_empty else files.where("size_bytes > 0")))
     bronze = extend(filter_supported_files(checked, rules), update_number=f"{update_number:d}")
@@ -83,9 +84,9 @@ def keep_distinct_receipts(files: DataFrame, path: str, rules: Rules = DEFAULT_R
     def store(batch: DataFrame, batch_id: int) -> None:
         firsts = summarize(accepted_files(batch, rules), ["receipt_id"], file_path="min(file_path)")
         unseen = materialize(firsts.join(table.read().select("receipt_id"), "receipt_id", "left_anti"), "unseen")
-        kept = batch.join(unseen, "file_path")
-        size = "bigint(length(content))"
-        table.append(project(kept, "receipt_id", content_bytes=size, source_path="file_path", content="content"), batch_id)
+        kept = batch.join(broadcast_if_small(unseen), "file_path").withColumnRenamed("file_path", "source_path")
+        sized = extend(kept, content_bytes="bigint(length(content))")
+        table.append(project(sized, "receipt_id", "content_bytes", "source_path", "content"), batch_id)
 
     for_each_batch(files, path, store)
     return table.read()
@@ -139,20 +140,18 @@ def match_assignments(
     upload = ("file_path", "receipt_id", "modified_at")
     known = StoredTable(spark, f"{folder}/assignments", assignments.schema)
     stored = StoredTable(spark, f"{folder}/uploads", _MATCH_SCHEMA)
-    uploads = MergedTable(stored, ["file_path"], lambda rows: last_per_key(rows, ["file_path"], ["assigned_at", "book_id"]))
+    uploads = MergedTable.keeping_last(stored, ["file_path"], ["assigned_at", "book_id"])
     timely = f"abs(unix_micros(assigned_at) - unix_micros(modified_at)) <= {within_seconds:d} * 1000000L"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            arrived = batch.where("file_path IS NULL").select(*assignments.columns)
-            known.append(arrived, batch_id)
-            fresh = lookup(batch.where("file_path IS NOT NULL").select(*upload), known.read(), ["receipt_id"], where=timely)
+        with cached(batch):
+            new_assignments = batch.where("file_path IS NULL").select(*assignments.columns)
+            new_uploads = batch.where("file_path IS NOT NULL").select(*upload)
             waiting = uploads.read().where("NOT matched").select(*upload)
-            judged = fresh.unionByName(lookup(waiting, arrived, ["receipt_id"], "inner", where=timely))
-            uploads.merge(extend(judged, matched="assigned_at IS NOT NULL"), batch_id)
-        finally:
-            batch.unpersist()
+            known.append(new_assignments, batch_id)
+            fresh = lookup(new_uploads, known.read(), ["receipt_id"], where=timely)
+            corrected = lookup(waiting, new_assignments, ["receipt_id"], "inner", where=timely)
+            uploads.merge(extend(fresh.unionByName(corrected), matched="assigned_at IS NOT NULL"), batch_id)
 
     both = accepted_files(files, rules).select(*upload).unionByName(assignments, allowMissingColumns=True)
     for_each_batch(both, folder, store)
