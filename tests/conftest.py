@@ -1,6 +1,7 @@
 import inspect
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from pathlib import Path
 from typing import NamedTuple
 
@@ -9,7 +10,7 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.support import rows_of, write_tables
 from tillroll.jobs import find_jobs
-from tillroll.session import build_session
+from tillroll.session import build_session, overridden
 
 
 class Run(NamedTuple):
@@ -81,19 +82,8 @@ def run(request, started_runs):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(overridden(spark, settings))
 
 
 @pytest.fixture

@@ -1,7 +1,9 @@
+from datetime import UTC, datetime
+
 import pytest
 
 from tests.support import account_row, assert_same_rows, assignment_row, books_of, by_key, frame, rows_of, settings_row
-from tillroll.operators.merge import ACCOUNTS, BOOK_TABLES, SETTINGS
+from tillroll.operators.merge import ACCOUNTS, BOOK_TABLES, SETTINGS, upsert
 from tillroll.plans.book_store import BookStore
 
 SEEDS = ([settings_row("home")], [account_row("home", "Assets:Bank")] * 2, [assignment_row("a")])
@@ -36,6 +38,17 @@ def test_one_bad_seed_leaves_all_tables_unchanged(spark, tmp_path, assignments,
     assert [store.table(layout).version() for layout in BOOK_TABLES] == [0, 0, 0]
 
 
+def test_rows_without_a_time_are_stamped(spark):
+    stored = frame(spark, SETTINGS.name, [settings_row("home"), settings_row("other")])
+    edited = frame(spark, SETTINGS.name, [settings_row("home", policy="off")]).drop("updated_at")
+    before = datetime.now(UTC)
+
+    merged = by_key(upsert(stored, edited, SETTINGS), "book_id")
+
+    assert merged["other"] == settings_row("other")
+    assert merged["home"]["account_policy"] == "off" and merged["home"]["updated_at"] >= before
+
+
 def test_a_feed_merged_twice_changes_nothing_more(spark, tmp_path):
     store = BookStore(spark, str(tmp_path))
     original = [account_row("home", name, description="old") for name in ("Expenses:Food", "expenses:food")]

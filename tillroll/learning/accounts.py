@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.accounts import is_expense
 from tillroll.functions.text import words
 from tillroll.operators.books import active_accounts
-from tillroll.operators.frames import extend, lookup, project, summarize
+from tillroll.operators.frames import extend, first_per_key, lookup, project, summarize
 from tillroll.operators.receipts import MERCHANT_KEY, PURCHASE_WORDS
 from tillroll.parallel import side_by_side
 from tillroll.rules import DEFAULT_RULES, Rules
@@ -88,34 +88,48 @@ def train(records: DataFrame, accounts: DataFrame, rules: Rules = DEFAULT_RULES)
     )
 
 
-def predict(model: AccountModel, records: DataFrame, accounts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Per record, the likeliest active expense account of its book and a confidence; both null if the book has none."""
-    terms = project(records, "record_id", "book_id", term=f"explode({_TERMS})")
-    known = lookup(terms, model.terms.select("term").distinct(), ["term"], "left_semi")
-
+def _profiles(model: AccountModel, accounts: DataFrame, rules: Rules) -> DataFrame:
+    """Each book's candidates, with their ``prior`` and the ``dilution`` that every term of a purchase costs them."""
     candidates = project(_candidates(accounts, rules), "book_id", "account_name")
-    prior = f"log(nvl(chosen, 0) + {HABIT_SMOOTHING} * nvl(popularity, 1 / {UNTRIED_ODDS}))"
-    profiles = project(
-        lookup(candidates, model.accounts, ["account_name"]).join(model.habits, ["book_id", "account_name"], "left"),
+    return project(
+        lookup(candidates, model.accounts, ["account_name"]).join(model.habits, candidates.columns, "left"),
         *candidates.columns,
-        prior=prior,
+        prior=f"log(nvl(chosen, 0) + {HABIT_SMOOTHING} * nvl(popularity, 1 / {UNTRIED_ODDS}))",
         dilution="nvl(dilution, 0)",
     )
 
-    # Weights are narrowed to each book's chart once per book and term, not once per record.
-    book_terms = lookup(known.select("book_id", "term").distinct(), candidates, ["book_id"], "inner")
-    book_weights = lookup(book_terms, model.terms, ["term", "account_name"], "inner")
-    weighed = lookup(known, book_weights, ["book_id", "term"], "inner")
-    evidence = summarize(weighed, ["record_id", "account_name"], evidence="sum(weight)")
-
-    purchases = records.select("record_id", "book_id")
-    lengths = purchases.join(summarize(known, ["record_id"], known_terms="count(*)"), "record_id", "left")
-    options = lookup(lengths, profiles, ["book_id"]).join(evidence, ["record_id", "account_name"], "left")
-    scored = extend(options, score="prior + nvl(known_terms, 0) * dilution + nvl(evidence, 0)")
-    relative = extend(scored, odds=f"exp((score - max(score) OVER (PARTITION BY record_id)) / {TEMPERATURE})")
+
+def predict(model: AccountModel, records: DataFrame, accounts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per record, the likeliest active expense account of its book and a confidence; both null if the book has none.
+
+    A record is not paired with its whole chart. Terms only ever speak for an account, so the winner is either one that
+    a term of the record speaks for or the book's favourite before any term is heard.
+    """
+    purchase = ["record_id", "book_id", "term_count"]
+    unheard = "prior + term_count * dilution"
+    profiles = _profiles(model, accounts, rules)
+
+    terms = project(records, "record_id", "book_id", term=f"explode({_TERMS})")
+    vocabulary = project(model.terms, "term", known="true").distinct()
+    counted = extend(lookup(terms, vocabulary, ["term"]), term_count="count(known) OVER (PARTITION BY record_id)")
+    heard = materialize(counted, "terms")
+
+    # Both of these are worked out per book and not per record.
+    book_lengths = lookup(heard.select("book_id", "term_count").distinct(), profiles, ["book_id"], "inner")
+    favourites = first_per_key(book_lengths, ["book_id", "term_count"], [f"-({unheard})", "account_name"])
+    book_terms = lookup(heard.where("known").select("book_id", "term").distinct(), profiles, ["book_id"], "inner")
+    weights = lookup(book_terms, model.terms, ["term", "account_name"], "inner")
+
+    spoken_for = lookup(heard, weights, ["book_id", "term"], "inner")
+    fallbacks = lookup(heard.select(*purchase).distinct(), favourites, ["book_id", "term_count"])
+    scored = summarize(
+        spoken_for.unionByName(fallbacks, allowMissingColumns=True),
+        [*purchase, "account_name"],
+        score=f"max({unheard}) + nvl(sum(weight), 0)",
+    )
     return summarize(
-        relative,
-        purchases.columns,
+        extend(scored, odds=f"exp((score - max(score) OVER (PARTITION BY record_id)) / {TEMPERATURE})"),
+        ["record_id", "book_id"],
         predicted_account="min_by(account_name, struct(-score, account_name))",
         confidence=f"1D / sum({_exact('odds')})",
     )

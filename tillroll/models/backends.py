@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 import subprocess
 import urllib.error
 import urllib.request
@@ -55,6 +56,8 @@ class CommandRecognizer:
             command = self.pdf_command
         else:
             raise ValueError("the content is neither a PNG, a JPEG nor a complete PDF")
+        if shutil.which(command[0]) is None:
+            raise RuntimeError(f"the text recognizer {command[0]} is not installed on this executor")
         done = subprocess.run(command, input=content, capture_output=True, check=True, timeout=self.timeout_seconds)
         return done.stdout.decode("utf-8", "replace")
 

@@ -1,10 +1,12 @@
 """From landed files to the bronze table: identity by content, and the two rules a file must meet."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import utc_day
-from tillroll.functions.sql import first_label, literal, one_of, struct
+from tillroll.functions.sql import first_label, literal, matches, struct
 from tillroll.functions.text import file_extension
 from tillroll.operators.frames import extend, project, summarize
 from tillroll.rules import DEFAULT_RULES, Rules
@@ -19,7 +21,7 @@ LINEAGE = ("receipt_id", "source_path", "source_size_bytes", "ingested_at")
 
 
 def _is_supported(path: str, rules: Rules) -> str:
-    return f"({one_of(file_extension(path), rules.extensions)} IS TRUE)"
+    return matches(path, rf"(?i)\.(?:{'|'.join(map(re.escape, rules.extensions))})\z")
 
 
 def _broken_rules(rules: Rules) -> dict[str, str]:

@@ -69,7 +69,12 @@ def winning_changes(changes: DataFrame, table: KeyedTable) -> DataFrame:
 
 
 def upsert(stored: DataFrame, rows: DataFrame, table: KeyedTable) -> DataFrame:
-    """``stored`` with each of ``rows``, which have distinct keys, inserted or replacing the row of its key whole."""
+    """``stored`` with each of ``rows``, which have distinct keys, inserted or replacing the row of its key whole.
+
+    Rows that come without the table's time column are stamped with the current time.
+    """
+    if table.changed_at not in rows.columns:
+        rows = extend(rows, **{table.changed_at: "current_timestamp()"})
     untouched = stored.join(rows, list(table.keys), "left_anti")
     return project(untouched, *table.columns).union(project(rows, *table.columns))
 

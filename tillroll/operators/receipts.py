@@ -184,9 +184,13 @@ def first_copies(files: DataFrame) -> DataFrame:
 def validate_receipts(
     extracted: DataFrame, rules: Rules = DEFAULT_RULES, item_fields: Sequence[str] = ITEM_FIELDS
 ) -> DataFrame:
-    """Add all of ``RECEIPT_COLUMNS`` to extraction rows. Blocked receipts stay; only strict rules drop copies."""
+    """Add all of ``RECEIPT_COLUMNS`` to extraction rows. Blocked receipts stay.
+
+    Strict rules also drop copies, except in a stream, where the first of them may be yet to come.
+    """
+    files = first_copies(extracted) if rules.strict and not extracted.isStreaming else extracted
     return (
-        decode_extraction(first_copies(extracted) if rules.strict else extracted, item_fields=item_fields)
+        decode_extraction(files, item_fields=item_fields)
         .transform(unpack_extraction_metadata)
         .transform(normalize_headers)
         .transform(normalize_line_items, item_fields)

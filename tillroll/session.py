@@ -1,6 +1,7 @@
 """Spark sessions set up for receipt work."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +24,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("tillroll").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

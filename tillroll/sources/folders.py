@@ -9,6 +9,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import overridden
 from tillroll.sources.schemas import LANDED_FILES, TYPED_RECEIPT
 from tillroll.sources.scratch import materialize
 from tillroll.sources.storage import Storage
@@ -36,9 +37,18 @@ def open_storage(qualified_path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", qualified_path), safe="/:@"))
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, int]:
+    """Settings for very many small files. By default Spark starts a task to list each one, and another for every 32."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 64 * 1024,
+    }
+
+
 def scan_receipt_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under a folder as ``file_path``, ``modified_at``, ``size_bytes`` and ``content``; none is left out."""
-    ordinary = spark.read.load(folder, format="binaryFile", schema=_BINARY_FILES, recursiveFileLookup=True)
+    with overridden(spark, small_file_settings(spark)):
+        ordinary = spark.read.load(folder, format="binaryFile", schema=_BINARY_FILES, recursiveFileLookup=True)
     return ordinary.selectExpr(*_AS_LANDED_FILES).union(overlooked_files(spark, folder))
 
 

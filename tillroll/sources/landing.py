@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.folders import overlooked_files, stream_receipt_files
+from tillroll.sources.folders import overlooked_files, small_file_settings, stream_receipt_files
 from tillroll.sources.schemas import LANDED_FILES
 from tillroll.sources.tables import stream_parquet
 
@@ -21,6 +21,10 @@ class LandingFolder:
         """The files as they arrive."""
         return stream_receipt_files(spark, self.path, **self.options)
 
+    def settings(self, spark: SparkSession) -> dict[str, int]:
+        """The session settings under which the stream should run."""
+        return small_file_settings(spark)
+
     def unstreamed_empty_file(self, spark: SparkSession) -> str | None:
         """The path of an empty file that the stream will not show, if there is one."""
         return overlooked_files(spark, self.path).where("size_bytes = 0").selectExpr("min(file_path)").first()[0]
@@ -37,6 +41,10 @@ class LandingTable:
         """The files as they arrive."""
         return stream_parquet(spark, self.path, LANDED_FILES, **self.options)
 
+    def settings(self, spark: SparkSession) -> dict[str, int]:
+        """Spark's defaults suit a table."""
+        return {}
+
     def unstreamed_empty_file(self, spark: SparkSession) -> None:
         """There is none: an empty file is a row like any other."""
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from tillroll.session import overridden
+
 _POLL_SECONDS = 5
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def _start(writer: DataStreamWriter, output_path: str) -> StreamingQuery:
@@ -42,13 +43,8 @@ def for_each_update(
     aggregate: DataFrame, output_path: str, store: Callable[[DataFrame, int], None], state_partitions: int
 ) -> None:
     """Like ``for_each_batch`` for the changed rows of an aggregate, whose state is kept in so many partitions."""
-    settings = aggregate.sparkSession.conf
-    usual = settings.get(_PARTITIONS)
-    settings.set(_PARTITIONS, state_partitions)
-    try:
+    with overridden(aggregate.sparkSession, {"spark.sql.shuffle.partitions": state_partitions}):
         query = _start(aggregate.writeStream.outputMode("update").foreachBatch(store), output_path)
-    finally:
-        settings.set(_PARTITIONS, usual)
     _finish(query)
 
 

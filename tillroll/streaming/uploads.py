@@ -18,6 +18,7 @@ from tillroll.operators.ingest import (
     require_non_empty_files,
 )
 from tillroll.rules import DEFAULT_RULES, Rules
+from tillroll.session import overridden
 from tillroll.sources.landing import Landing
 from tillroll.sources.scratch import materialize
 from tillroll.sources.stored import StoredTable
@@ -67,7 +68,8 @@ def ingest_incremental(
     checked = require_non_empty_files(identify_receipts(files if fail_on_empty else files.where("size_bytes > 0")))
     bronze = extend(filter_supported_files(checked, rules), update_number=f"{update_number:d}")
 
-    batches = [report.observedMetrics["ingest"] for report in append_to_files(bronze, bronze_path)]
+    with overridden(spark, landing.settings(spark)):
+        batches = [report.observedMetrics["ingest"] for report in append_to_files(bronze, bronze_path)]
     counts = IngestCounts(**{name: sum(batch[name] for batch in batches) for name in reasons})
     log.info("ingest into %s: %s", bronze_path, counts)
     return counts
