@@ -20,7 +20,7 @@ from tillroll.sources.scratch import materialize
 from tillroll.sources.stored import StoredTable
 
 # An account's own words count for as much as the words of all accounts once it has this many.
-TERM_SMOOTHING = 50
+TERM_SMOOTHING = 100
 # A book's own habits count for as much as those of all books once it has this many records.
 HABIT_SMOOTHING = 10
 # An account that nobody was ever offered is taken to be chosen once in this many times.

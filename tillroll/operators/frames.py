@@ -83,6 +83,11 @@ def broadcast_if_small(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return keys.hint("broadcast" if measured <= max_bytes else "merge")
 
 
+def before_fan_out(frame: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows that are about to multiply. Spark sizes tasks by what goes in and not by what comes out."""
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _one_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
     columns = frame.columns
     rest = ", ".join(identifier(name) for name in columns if name not in keys)

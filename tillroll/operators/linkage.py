@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillroll.functions.sql import struct
-from tillroll.operators.frames import extend, lookup, project, summarize
+from tillroll.operators.frames import before_fan_out, extend, lookup, project, summarize
 from tillroll.sources.scratch import materialize
 
 # Up to this many spellings of similar length are compared directly; more are matched by signature.
@@ -27,8 +27,8 @@ def link_near_spellings(
     crowds = summarize(banded, band, crowd="count(*)").where("crowd > 1")
     candidates = materialize(lookup(banded, crowds, band, "inner"), "spellings")
     few = _link_directly(candidates.where(f"crowd <= {direct_limit:d}"), band, max_edits)
-    crowded = candidates.where(f"crowd > {direct_limit:d}").select(*block, "node", "spelling").distinct()
-    return few.union(_link_by_signature(crowded, block, max_edits))
+    crowded = candidates.where(f"crowd > {direct_limit:d}").select(*block, "node", "spelling")
+    return few.union(_link_by_signature(before_fan_out(crowded, "node").distinct(), block, max_edits))
 
 
 def _link_directly(nodes: DataFrame, band: Sequence[str], max_edits: int) -> DataFrame:
