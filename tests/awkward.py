@@ -30,11 +30,11 @@ ACCOUNTS = [
 ]
 NEW_ACCOUNTS = ["Expenses:Food:Fruit:Dried", "Expenses:FOOD", "Expenses: ", "Expenses:Pets\n", "Expenses:", "", None]
 MERCHANTS = ["Corner Grocer"] * 12 + [
-    "CORNER  grocer ", "Corner Grocr", "Corner Gr0cr", "Cornet Gr0cr", "Café Olé", "Cafe Olé", "Café Ol🙂",
-    "Inn", "Ann", "", "　", '\tBob\'s "Bar" \\',
+    "CORNER\u00a0 grocer ", "Corner Grocr", "Corner Gr0cr", "Cornet Gr0cr", "Café Olé", "Cafe Olé", "Café Ol🙂",
+    "Inn", "Ann", "", "\u3000", '\tBob\'s "Bar" \\',
 ]
 AMOUNT_TEXTS = [
-    " 11.00 ", "11.000", "11.005", "$11", "11,00", "1100e-2", "1_1", "-0.00", "-11", "+11.", ".5", ".", "",
+    " 11.00\u2003", "11.000", "11.005", "$11", "11,00", "1100e-2", "1_1", "-0.00", "-11", "+11.", ".5", ".", "",
     "NaN", "-inf", "1e400", "1e-400", "0e999", "92233720368547758.07", "92233720368547758.08", "١١", None,
 ]
 BROKEN_JSON = [None, "", "null", "[]", "7", "{}", '{"metadata":{"vers', '{"response":[1]}', "{} and more", "{'a':1}"]

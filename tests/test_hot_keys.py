@@ -7,10 +7,11 @@ import statistics
 
 import pytest
 
-from tests.support import assert_same_rows, by_key, sql_rows
+from tests.support import account_row, assert_same_rows, books_of, by_key, frame, reply_row, settings_row, sql_rows
 from tillroll.jobs import find_jobs
-from tillroll.operators.frames import last_per_key, lookup, summarize, top_per_key
+from tillroll.operators.frames import broadcast_if_small, extend, last_per_key, lookup, project, summarize, top_per_key
 from tillroll.operators.ordered import OrderedGroups, exact_medians
+from tillroll.operators.proposals import build_proposals, current_recommendations
 
 
 def final_plan(result):
@@ -23,7 +24,9 @@ def lopsided(spark):
     return spark.range(60_000, numPartitions=8).selectExpr("id", "IF(id % 2 = 0, 'hot', string(id)) AS book_id")
 
 
-def test_a_lookup_splits_its_hot_key_even_between_aggregates_on_that_key(lopsided, configure):
+@pytest.fixture
+def as_if_large(configure):
+    """Make Spark treat kilobytes as it would treat gigabytes."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -31,6 +34,28 @@ def test_a_lookup_splits_its_hot_key_even_between_aggregates_on_that_key(lopside
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
+
+
+def test_every_join_on_the_way_to_proposals_splits_a_hot_receipt_and_its_book(spark, lopsided, as_if_large):
+    files = project(lopsided, receipt_id="book_id", source_path="sha2(string(id), 512)")
+    receipts = extend(files, total="11.00", validation_status="'ready_for_review'")
+    assignments = project(files, "receipt_id", book_id="receipt_id").distinct()
+    books = books_of(spark, [settings_row("hot")], [account_row("hot", "Assets:Bank")])
+    current = current_recommendations(frame(spark, "recommendation_replies", [reply_row(0, "hot", None, "hot")]))
+
+    proposals = build_proposals(receipts, books._replace(assignments=assignments), current)
+
+    assert final_plan(proposals.select("source_path", "proposal_status")).count("Join(skew=true)") == 3
+
+
+@pytest.mark.parametrize(("max_bytes", "join"), [(10**7, "BroadcastHashJoin"), (10**5, "SortMergeJoin")])
+def test_keys_are_broadcast_only_below_their_measured_size(lopsided, max_bytes, join):
+    keys = broadcast_if_small(lopsided.select("book_id").distinct(), max_bytes)
+
+    assert join in final_plan(lopsided.join(keys, "book_id"))
+
+
+def test_a_lookup_splits_its_hot_key_even_between_aggregates_on_that_key(lopsided, as_if_large):
     rows = lopsided.selectExpr("*", "sha2(string(id), 512) AS payload")
     sized = lookup(rows, summarize(lopsided, ["book_id"], size="count(*)"), ["book_id"])
 

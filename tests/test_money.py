@@ -18,7 +18,7 @@ AMOUNTS = {
     "100": 10000,
     "1.2300": 123,
     "-0.00": 0,
-    "　 7.10\n": 710,
+    "\u3000 7.10\n": 710,
     "710e-2": 710,
     "1_250.00": 125000,
     "0e99999999999999999999": 0,
@@ -93,7 +93,7 @@ def test_both_equations_allow_no_tolerance(spark):
         assert tuple(map(result.get, ("totals_reconcile", "line_items_reconcile", "valid", "error"))) == expected
 
 
-@pytest.mark.parametrize("merchant", [None, "", " 　\x1f\t"])
+@pytest.mark.parametrize("merchant", [None, "", "\u00a0\u3000\x1f\t"])
 def test_a_blank_merchant_is_refused_after_a_bad_total(spark, merchant):
     records = frame(spark, "receipt_records", [record(0, merchant=merchant), record(1, total="-1", merchant=merchant)])
 
@@ -125,7 +125,7 @@ def test_recommendations_get_the_ledgers_verdict(spark):
 
 
 def test_the_export_holds_ledger_payloads_and_a_rerun_replaces_it(spark, tmp_path):
-    rows = [record(0, merchant=" Grocer ", payment_account=None), record(1, total="1"), record(2, merchant=" ")]
+    rows = [record(0, merchant=" Grocer\u00a0", payment_account=None), record(1, total="1"), record(2, merchant=" ")]
     prepared = ledger.record_payloads(frame(spark, "receipt_records", rows))
 
     export_payloads(prepared, "record_id", str(tmp_path))

@@ -74,6 +74,17 @@ def test_ingest_counts_what_it_drops_and_takes_each_file_once(spark, tmp_path):
     assert stored == {"a.png": b"x", "copy.JPEG": b"x", "e.pdf": b"later"}
 
 
+def test_a_folder_ingest_also_takes_the_names_that_spark_passes_over(spark, tmp_path):
+    landing = LandingFolder(lay_out(tmp_path / "landing", {"a.png": b"a", "_MG_1.JPG": b"b", "empty.png": b""}))
+    bronze = f"{tmp_path}/bronze"
+
+    assert ingest_incremental(spark, landing, bronze) == (2, 0, 1)
+    lay_out(tmp_path / "landing", {"_MG_2.JPG": b"c", ".DS_Store": b"d"})
+    assert ingest_incremental(spark, landing, bronze) == (1, 1, 0)
+
+    assert sorted(by_key(spark.read.parquet(bronze), "content")) == [b"a", b"b", b"c"]
+
+
 @pytest.mark.parametrize("kind", ["table", "folder"])
 def test_an_empty_file_of_any_type_can_fail_the_update(spark, tmp_path, kind):
     contents = {"a.png": b"x", "nothing.txt": b""}
@@ -93,10 +104,11 @@ def test_an_empty_file_of_any_type_can_fail_the_update(spark, tmp_path, kind):
 def test_every_file_is_either_ingested_or_quarantined_with_its_bytes(spark, tmp_path):
     data = write_tables(tmp_path, receipt_files=[file_row("a.png"), file_row("b.txt", b"text"), file_row("c.txt", b"")])
 
-    ingested = by_key(jobs.ingest_receipt_files(spark, data), "source_path", "ingested_at")
+    ingested = by_key(jobs.ingest_receipt_files(spark, data, data), "source_path", "ingested_at")
     jobs.quarantine_receipt_files(spark, data, data)
 
     assert list(ingested) == ["a.png"] and all(ingested.values())
+    assert StoredTable(spark, f"{data}/ingest_runs").read().drop("finished_at").collect() == [(1, 1, 1)]
     quarantined = StoredTable(spark, f"{data}/quarantined_files").read()
     assert by_key(quarantined, "file_path", "content") == {"b.txt": b"text", "c.txt": b""}
     assert rows_of(StoredTable(spark, f"{data}/quarantine_rule_counts").read()) == [

@@ -53,7 +53,7 @@ def parse_receipt_documents(
 
 def surface_parse_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each parser reply whether it is readable, its version, its error and its number of elements."""
-    surfaced = documents.surface_parse_errors(Inputs(spark, data_dir).table("parser_replies"))
+    surfaced = documents.surface_parse_errors(Inputs(spark, data_dir).table("parser_replies"), count_elements=True)
     return project(surfaced, "source_path", "receipt_id", "readable", "parser_version", "parse_error", "element_count")
 
 

@@ -9,13 +9,21 @@ from tillroll.operators.frames import extend, project, summarize
 from tillroll.parallel import side_by_side
 from tillroll.plans.refresh import StageTables
 from tillroll.sources.landing import LandingTable
+from tillroll.sources.stored import StoredTable
 from tillroll.streaming.uploads import ingest_incremental
 
 
 def ingest_receipt_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stream new landed files into the bronze table with their bytes and content hash, and list what it holds."""
-    tables = StageTables(spark, output_folder(spark, output_dir))
-    ingest_incremental(spark, LandingTable(Inputs(spark, data_dir).path("receipt_files")), tables.paths["files"])
+    """Stream new landed files into the bronze table with their bytes and content hash, and list what it holds.
+
+    The numbers of accepted, unsupported and empty files of each run are added to the table ``ingest_runs``.
+    """
+    folder = output_folder(spark, output_dir)
+    tables, landing = StageTables(spark, folder), LandingTable(Inputs(spark, data_dir).path("receipt_files"))
+    counts = ingest_incremental(spark, landing, tables.paths["files"], update_number=tables.next_update_number())
+    tallies = {f"{name}_count": f"{count:d}L" for name, count in counts._asdict().items()}
+    run = project(spark.range(1, numPartitions=1), finished_at="current_timestamp()", **tallies)
+    StoredTable(spark, f"{folder}/ingest_runs").append(run)
     return tables.read("files").drop("content", "update_number")
 
 

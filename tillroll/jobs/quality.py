@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.functions.sql import NO_TEXT
 from tillroll.jobs.documents import text_pdf_extractions
 from tillroll.jobs.inputs import Inputs
 from tillroll.operators import duplicates, quality
+from tillroll.operators.documents import surface_parse_errors
 from tillroll.operators.extraction import PatternExtractor, extract_receipts
-from tillroll.operators.frames import extend
 from tillroll.operators.proposals import resolve_accounts
 from tillroll.operators.receipts import ITEM_AMOUNT, read_headers, validate_receipts
 from tillroll.operators.records import compare_with_records
@@ -36,7 +35,7 @@ def cross_check_extractions(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike a comparison with typed records, this covers every document and costs nobody any work.
     """
     inputs = Inputs(spark, data_dir)
-    parsed = extend(inputs.table("parser_replies"), parse_error=NO_TEXT)
+    parsed = surface_parse_errors(inputs.table("parser_replies"))
     by_patterns = extract_receipts(parsed, [PatternExtractor(SCANNED_RECEIPT, where="true")])
     return quality.cross_check(inputs.table("extraction_replies"), by_patterns)
 

@@ -81,16 +81,18 @@ class StoredParses:
         return files.join(project(readable, "source_path", answer="string(parsed_document)"), "source_path", "left")
 
 
-def surface_parse_errors(parsed: DataFrame) -> DataFrame:
-    """Add ``readable``, ``parser_version``, ``element_count`` and ``parse_error``, the error status as text."""
-    fields = "metadata: STRUCT<version: STRING>, error_status: VARIANT, elements: ARRAY<STRUCT<id: INT>>"
-    return extend(
-        decode_json(parsed, "_document", "parsed_document", fields),
-        readable="_document IS NOT NULL",
-        parser_version="_document.metadata.version",
-        parse_error="try_variant_get(_document.error_status, '$', 'STRING')",
-        element_count="array_size(_document.elements)",
-    ).drop("_document")
+def surface_parse_errors(parsed: DataFrame, *, count_elements: bool = False) -> DataFrame:
+    """Add ``readable``, ``parser_version`` and ``parse_error`` as text, and on request ``element_count``."""
+    fields = "metadata: STRUCT<version: STRING>, error_status: VARIANT"
+    columns = {
+        "readable": "_document IS NOT NULL",
+        "parser_version": "_document.metadata.version",
+        "parse_error": "try_variant_get(_document.error_status, '$', 'STRING')",
+    }
+    if count_elements:
+        fields += ", elements: ARRAY<STRUCT<id: INT>>"
+        columns["element_count"] = "array_size(_document.elements)"
+    return extend(decode_json(parsed, "_document", "parsed_document", fields), **columns).drop("_document")
 
 
 def parse_documents(bronze: DataFrame, parsers: Sequence[Reader] = (TextLayerParser(),)) -> DataFrame:

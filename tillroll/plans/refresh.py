@@ -89,6 +89,10 @@ class StageTables:
         reader = self.spark.readStream.schema(_STREAMED_SCHEMAS[stage]).options(**STREAM_OPTIONS)
         return use_all_cores(reader.parquet(self.paths[stage]), "source_path", scan=self.read(stage))
 
+    def next_update_number(self) -> int:
+        """An update is complete once its proposals are stored, so one that is resumed keeps its number."""
+        return self.rebuilt["proposals"].version() + 1
+
     def outcomes(self) -> DataFrame:
         """Every receipt with its proposal, or with nulls in its place if it is blocked."""
         proposals = project(self.read("proposals"), "source_path", *PROPOSAL_ONLY_COLUMNS)
@@ -96,10 +100,14 @@ class StageTables:
 
 
 def _ingest(tables: StageTables, config: RefreshConfig) -> None:
-    # An update is complete once its proposals are stored, so one that is resumed keeps its number.
-    number = tables.rebuilt["proposals"].version() + 1
-    options = {"fail_on_empty": config.fail_on_empty, "update_number": number}
-    ingest_incremental(tables.spark, config.landing, tables.paths["files"], config.rules, **options)
+    ingest_incremental(
+        tables.spark,
+        config.landing,
+        tables.paths["files"],
+        config.rules,
+        fail_on_empty=config.fail_on_empty,
+        update_number=tables.next_update_number(),
+    )
 
 
 def _parse(tables: StageTables, config: RefreshConfig) -> None:

@@ -2,51 +2,63 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.folders import overlooked_files, small_file_settings, stream_receipt_files
 from tillroll.sources.schemas import LANDED_FILES
+from tillroll.sources.storage import Storage
 from tillroll.sources.tables import stream_parquet
 
 
+class Landing(Protocol):
+    """A source of landed files."""
+
+    def stream(self, spark: SparkSession, own_folder: str, fail_on_empty: bool) -> DataFrame:
+        """Every file once, as it arrives. A source may keep notes in ``own_folder`` and fail early on empty files."""
+
+    def settings(self, spark: SparkSession) -> Mapping[str, int]:
+        """The session settings under which the stream should run."""
+
+
 @dataclass(frozen=True)
 class LandingFolder:
-    """A folder, with any subfolders, into which the files themselves are uploaded."""
+    """A folder, with any subfolders, into which the files themselves are uploaded.
+
+    The files that Spark's own source passes over are copied to a small table first, and streamed from there.
+    """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The files as they arrive."""
-        return stream_receipt_files(spark, self.path, **self.options)
-
-    def settings(self, spark: SparkSession) -> dict[str, int]:
-        """The session settings under which the stream should run."""
+    def stream(self, spark: SparkSession, own_folder: str, fail_on_empty: bool) -> DataFrame:
+        overlooked = overlooked_files(spark, self.path)
+        # Failing before the file is noted anywhere lets the next update go through once it has been replaced.
+        if fail_on_empty and (empty := overlooked.where("size_bytes = 0").selectExpr("min(file_path)").first()[0]):
+            raise ValueError(f"empty receipt file: {empty}")
+        Storage(spark, own_folder).make_folder(own_folder)
+        copied = spark.read.schema(LANDED_FILES).parquet(own_folder)
+        overlooked.join(copied, "file_path", "left_anti").hint("rebalance").write.parquet(own_folder, mode="append")
+        ordinary = stream_receipt_files(spark, self.path, **self.options)
+        return ordinary.union(stream_parquet(spark, own_folder, LANDED_FILES))
+
+    def settings(self, spark: SparkSession) -> Mapping[str, int]:
         return small_file_settings(spark)
 
-    def unstreamed_empty_file(self, spark: SparkSession) -> str | None:
-        """The path of an empty file that the stream will not show, if there is one."""
-        return overlooked_files(spark, self.path).where("size_bytes = 0").selectExpr("min(file_path)").first()[0]
-
 
 @dataclass(frozen=True)
 class LandingTable:
-    """A Parquet table with one row per file, which spares the storage millions of small objects."""
+    """A Parquet table with one row per file, which spares the storage millions of small objects.
+
+    It may only grow by new Parquet files, and no path may be delivered twice.
+    """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The files as they arrive."""
+    def stream(self, spark: SparkSession, own_folder: str, fail_on_empty: bool) -> DataFrame:
         return stream_parquet(spark, self.path, LANDED_FILES, **self.options)
 
-    def settings(self, spark: SparkSession) -> dict[str, int]:
-        """Spark's defaults suit a table."""
+    def settings(self, spark: SparkSession) -> Mapping[str, int]:
         return {}
-
-    def unstreamed_empty_file(self, spark: SparkSession) -> None:
-        """There is none: an empty file is a row like any other."""
-
-
-Landing = LandingFolder | LandingTable

@@ -3,7 +3,6 @@
 import functools
 import tempfile
 import uuid
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return Path(_local_folder().name).as_uri()
+    return f"file:{_local_folder().name}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

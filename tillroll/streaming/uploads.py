@@ -59,12 +59,10 @@ def ingest_incremental(
 
     Empty files are counted and left out, or with ``fail_on_empty`` fail their batch, of which nothing is then stored.
     """
-    if fail_on_empty and (path := landing.unstreamed_empty_file(spark)):
-        raise ValueError(f"empty receipt file: {path}")
     reasons = {"accepted": None, "unsupported": UNSUPPORTED_TYPE, "empty": EMPTY_FILE}
     verdict = F.expr(rejection_reason(rules))
     tallies = (F.count_if(verdict.eqNullSafe(reason)).alias(name) for name, reason in reasons.items())
-    files = landing.stream(spark).observe("ingest", *tallies)
+    files = landing.stream(spark, f"{bronze_path}_overlooked", fail_on_empty).observe("ingest", *tallies)
     checked = require_non_empty_files(identify_receipts(files if fail_on_empty else files.where("size_bytes > 0")))
     bronze = extend(filter_supported_files(checked, rules), update_number=f"{update_number:d}")
 
