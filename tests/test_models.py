@@ -6,6 +6,7 @@ import sys
 import urllib.error
 import urllib.request
 import uuid
+from functools import partial
 
 import pytest
 
@@ -188,6 +189,28 @@ def test_only_passing_failures_are_tried_again(spark):
     }
 
 
+def test_a_stop_wastes_no_call_of_an_earlier_instalment(spark, tmp_path):
+    model = recording_model(tmp_path / "calls", str.upper)
+    rows = spark.range(30).selectExpr("concat('receipt ', id) AS request")
+    policy = CallPolicy(f"{tmp_path}/log", requests_per_write=10, tasks=1)
+
+    def connect():
+        return partial(model.connect(), "")
+
+    def connect_only_once():
+        if any((tmp_path / "calls").iterdir()):
+            raise RuntimeError("the cluster is gone")
+        return connect()
+
+    with pytest.raises(Exception, match="the cluster is gone"):
+        call_backend(rows, "request", connect_only_once, "1", policy)
+    assert 0 < len(recorded_calls(tmp_path / "calls")) < 30
+    calls = by_key(call_backend(rows, "request", connect, "1", policy), "request", "call")
+
+    assert len(recorded_calls(tmp_path / "calls")) == len(calls) == 30
+    assert all(call["reply"] == request.upper() for request, call in calls.items())
+
+
 def test_a_refresh_takes_a_picture_through_all_three_models(spark, tmp_path):
     picture = PNG + "\n".join(printed_receipt()).encode()
     data = write_tables(

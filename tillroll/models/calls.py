@@ -1,6 +1,7 @@
 """Calling a slow, paid and fallible backend for many rows: in parallel, with retries, and only once per request."""
 
 import itertools
+import math
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.sql import literal
 from tillroll.operators.frames import extend, last_per_key, lookup, project, summarize
+from tillroll.sources.scratch import materialize
 from tillroll.sources.stored import StoredTable
 
 Connect = Callable[[], Callable[[Any], str]]
@@ -29,6 +31,8 @@ class CallPolicy:
         log: A folder in which every outcome is kept under the hash of its request. With it, equal requests are paid
             for once, across files and runs. Streams need none, since they hand over each file only once.
         retry_failed: Whether requests that the log shows as failed are sent again.
+        requests_per_write: About how many outcomes are logged at a time, which is the most that a stop can waste.
+        tasks: How many tasks make logged calls at once; by default one per core. Lower it to respect a rate limit.
         concurrency: The number of calls that one task keeps in flight.
         attempts: How often a call is tried if it raises ``ConnectionError`` or ``TimeoutError``.
         backoff_seconds: The wait after the first failed attempt; it doubles after each further one.
@@ -36,6 +40,8 @@ class CallPolicy:
 
     log: str | None = None
     retry_failed: bool = False
+    requests_per_write: int = 1_000_000
+    tasks: int | None = None
     concurrency: int = 4
     attempts: int = 3
     backoff_seconds: float = 1.0
@@ -67,6 +73,19 @@ def _call_column(request: str, connect: Connect, policy: CallPolicy) -> Column:
     return F.arrow_udf(call_all, _CALL).asNondeterministic()(F.expr(request))
 
 
+def _call_and_log(requests: DataFrame, log: StoredTable, connect: Connect, policy: CallPolicy) -> None:
+    """Send each distinct request that the log has not settled, in instalments that together cover them all."""
+    settled = log.read().where("call.error IS NULL" if policy.retry_failed else "true")
+    distinct = summarize(requests, ["request_key"], request="any_value(request)")
+    owed = materialize(distinct.join(settled, "request_key", "left_anti"), "requests")
+    instalments = math.ceil(owed.count() / policy.requests_per_write)
+    tasks = policy.tasks or requests.sparkSession.sparkContext.defaultParallelism
+    for instalment in range(instalments):
+        due = owed.where(f"pmod(xxhash64(request_key), {instalments}) = {instalment}").repartition(tasks, "request_key")
+        outcome = _call_column("request", connect, policy).alias("call")
+        log.append(due.select("request_key", F.current_timestamp().alias("called_at"), outcome))
+
+
 def call_backend(rows: DataFrame, request: str, connect: Connect, version: str, policy: CallPolicy) -> DataFrame:
     """Add ``call``, a struct of the backend's ``reply`` to the expression ``request`` or the ``error`` it raised.
 
@@ -78,15 +97,8 @@ def call_backend(rows: DataFrame, request: str, connect: Connect, version: str,
     if rows.isStreaming:
         raise ValueError("a call log cannot be used in a stream; its checkpoint already prevents repeated calls")
 
-    spark = rows.sparkSession
-    log = StoredTable(spark, policy.log, _LOG_SCHEMA)
+    log = StoredTable(rows.sparkSession, policy.log, _LOG_SCHEMA)
     keyed = extend(rows, request_key=f"sha2(concat(sha2({request}, 256), {literal(version)}), 256)")
-    settled = log.read().where("call.error IS NULL" if policy.retry_failed else "true")
-    asked = project(keyed, "request_key", request=request).where("request IS NOT NULL")
-    distinct = summarize(asked, ["request_key"], request="any_value(request)")
-    new = distinct.join(settled, "request_key", "left_anti").repartition(spark.sparkContext.defaultParallelism)
-    outcome = _call_column("request", connect, policy).alias("call")
-    log.append(new.select("request_key", F.current_timestamp().alias("called_at"), outcome))
-
+    _call_and_log(project(keyed, "request_key", request=request).where("request IS NOT NULL"), log, connect, policy)
     latest = last_per_key(log.read(), ["request_key"], ["called_at"]).drop("called_at")
     return lookup(keyed, latest, ["request_key"]).drop("request_key")

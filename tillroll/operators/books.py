@@ -53,6 +53,7 @@ def attach_account_catalog(receipts: DataFrame, catalogs: DataFrame) -> DataFram
 
 def classify_context(context: DataFrame) -> DataFrame:
     """Add ``context_error``: the first thing missing without which no account can be recommended."""
+    # The context errors, in order of precedence.
     gaps = {
         "missing_receipt_assignment": "book_id IS NULL",
         "missing_book_settings": "account_policy IS NULL OR default_payment_account IS NULL",

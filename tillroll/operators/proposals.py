@@ -15,6 +15,7 @@ from tillroll.operators.frames import decode_json, extend, last_per_key, lookup,
 from tillroll.operators.receipts import IS_READY, RECEIPT_COLUMNS, reviewable_receipts
 from tillroll.rules import DEFAULT_RULES, READY, Rules
 
+# The three decisions that a recommender may take.
 EXISTING, NEW, UNCERTAIN = "existing_account", "new_account", "uncertain"
 
 # For each decision that names an account: the response field that holds it, and what approval would do with it.
