@@ -1,8 +1,8 @@
 """One update of the six stage tables, from landed files to ledger proposals.
 
 The first three stages handle bytes and model calls. Each streams from the table before it, so a file passes through
-each of them exactly once, ever. The last three are cheap and depend on rules and books that change, so every update
-rebuilds them from what is stored. An update that stops at any point is completed by running it again.
+each of them exactly once, ever. The last three depend on rules and books that change, so every update rebuilds them
+from what is stored. An update that stops at any point is completed by running it again.
 """
 
 from collections.abc import Sequence
