@@ -29,9 +29,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, **write_options: str) -> DataFrame:
     """Compute the rows once and read them back from shared storage, which cuts their lineage."""
     spark = frame.sparkSession
     path = new_folder(spark, purpose)
-    frame.write.parquet(path)
+    frame.write.options(**write_options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
