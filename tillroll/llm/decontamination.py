@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillroll.llm.batches import offsets_of, per_text, split_words, with_fields
+from tillroll.llm.batches import find_sorted, offsets_of, per_text, split_words, with_fields
 from tillroll.llm.hamming_index import HammingIndex, SlidingSimHash
 from tillroll.operators.frames import lookup, project, summarize
 from tillroll.sources.scratch import materialize
@@ -99,16 +99,16 @@ class BenchmarkBlock:
                 known = best[row][item][-1] if item in best[row] else 0
                 if known == 1:
                     continue
-                similarity = self._similarity(words[offsets[row] : offsets[row + 1]], start, item)
+                similarity, begins = self._verify(words[offsets[row] : offsets[row + 1]], start, item)
                 if similarity > known and similarity >= self.rules.min_similarity:
-                    best[row][item] = (self.items["item_id"][item].as_py(), max(start, 0), similarity)
+                    best[row][item] = (self.items["item_id"][item].as_py(), begins, similarity)
         return [list(leaks.values()) for leaks in best]
 
     def _candidates(self, words: np.ndarray, offsets: np.ndarray, first: int) -> set[tuple[int, int, int]]:
         """``(row, start, item)`` for the near windows in one run of positions; the item would begin at ``start``."""
         widest = max(self.indexes)
-        sliding = SlidingSimHash(hash_shingles(words[first : first + _WINDOWS_AT_ONCE + widest], _FEATURE_WORDS), widest)
-        found = set()
+        features = hash_shingles(words[first : first + _WINDOWS_AT_ONCE + widest], _FEATURE_WORDS)
+        sliding, found = SlidingSimHash(features, widest), set()
         for size, (index, origins) in self.indexes.items():
             for position, entry in index.search(sliding.fingerprints(size - _FEATURE_WORDS + 1)[:_WINDOWS_AT_ONCE]):
                 row = int(offsets.searchsorted(first + position, "right")) - 1
@@ -117,13 +117,17 @@ class BenchmarkBlock:
                     found.add((row, first + position - int(offsets[row]) - offset, item))
         return found
 
-    def _similarity(self, words: np.ndarray, start: int, item: int) -> float:
-        """The weighted share of an item's shingles in the passage at ``start``, widened for inserted words."""
+    def _verify(self, words: np.ndarray, start: int, item: int) -> tuple[float, int]:
+        """The weighted share of an item's shingles in the passage at ``start``, and the word where the first stands.
+
+        The passage is widened by a quarter on both sides, to allow for inserted words.
+        """
         length = len(self._values("words", item))
-        passage = words[max(start - length // 4, 0) : start + length + length // 4]
-        shingles, weights = self._values("shingles", item).view(np.uint64), self._values("weights", item)
-        held = set(hash_shingles(passage, self.rules.shingle_words).tolist())
-        return round(weights[[shingle in held for shingle in shingles.tolist()]].sum() / weights.sum(), 9)
+        first = max(start - length // 4, 0)
+        passage = hash_shingles(words[first : start + length + length // 4], self.rules.shingle_words)
+        places = find_sorted(self._values("shingles", item), passage.view(np.int64))
+        weights, held = self._values("weights", item), places >= 0
+        return round(weights[np.unique(places[held])].sum() / weights.sum(), 9), first + int(held.argmax())
 
     def _values(self, column: str, item: int) -> np.ndarray:
         return self.items[column][item].values.to_numpy()

@@ -123,11 +123,11 @@ class Lattice:
         self.sign = np.minimum(codes, len(self.readings) - 1)
         leet = (self.readings[:, 0] > 0)[self.sign]
 
-        repeated = (codes == np.roll(codes, 1)) & (self.letter | leet)
-        self.drop_cost = np.full(len(codes), np.inf, np.float32)
-        self.drop_cost[repeated] = DOUBLED_COST
-        self.drop_cost[repeated & (np.roll(repeated, 1) | np.roll(repeated, -1))] = STRETCHED_COST
-        self.drop_cost[np.isin(codes, list(map(ord, SPACERS)))] = SPACER_COST
+        self.drop_cost = np.where(np.isin(codes, list(map(ord, SPACERS))), np.float32(SPACER_COST), np.inf)
+        solid = np.flatnonzero(np.isinf(self.drop_cost))
+        repeated = (np.diff(codes[solid], prepend=0) == 0) & (self.letter | leet)[solid]
+        self.drop_cost[solid[repeated]] = DOUBLED_COST
+        self.drop_cost[solid[repeated & (np.roll(repeated, 1) | np.roll(repeated, -1))]] = STRETCHED_COST
         self.forks = leet | np.isfinite(self.drop_cost)
 
     def arcs(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,8 +148,8 @@ def decode(stretches: pa.Array, model: CharacterModel) -> pa.Array:
     codes = code_points(stretches, after="\n")
     lattice = Lattice(codes)
     offsets = offsets_of(pc.utf8_length(stretches).to_numpy() + 1)
-    doubtful = np.logical_or.reduceat(lattice.forks, offsets[:-1]) & np.logical_or.reduceat(lattice.letter, offsets[:-1])
-    first, end = offsets[:-1][doubtful], offsets[1:][doubtful]
+    forked, lettered = (np.logical_or.reduceat(marks, offsets[:-1]) for marks in (lattice.forks, lattice.letter))
+    first, end = offsets[:-1][forked & lettered], offsets[1:][forked & lettered]
     stretch, part = ranges(np.zeros_like(first), -((first - end) // _SEGMENT_CHARS))
     starts = first[stretch] + part * _SEGMENT_CHARS
     lengths = np.minimum(end[stretch] - starts, _SEGMENT_CHARS)

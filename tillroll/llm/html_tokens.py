@@ -1,4 +1,4 @@
-"""A page as a flat run of tags and texts, each described by where it stands. Broken markup is read as far as it goes."""
+"""A page as a flat run of tags and texts, each described by where it stands. Broken markup is tolerated."""
 
 import re
 from collections import Counter
@@ -113,7 +113,8 @@ def _enter(outer: _Element, tag: str, attributes: str) -> _Element:
         elif hints and not (outer.in_article and set(hints) == {"header"}):
             furniture = hints[0]
     name = "-".join(words[:3]) or ("" if tag in CONTENT_TAGS else outer.name)
-    return _Element(tag, tag if tag in BLOCK_TAGS else outer.block, furniture, name, outer.in_article or tag == "article")
+    block = tag if tag in BLOCK_TAGS else outer.block
+    return _Element(tag, block, furniture, name, outer.in_article or tag == "article")
 
 
 def _decode(text: str) -> str:

@@ -98,7 +98,8 @@ class LanguageModel:
         totals = np.array([np.bincount(words.row, scores[words.index], len(texts)) for scores in by_language])
         tempered = (totals - totals.max(axis=0)) / np.sqrt(np.maximum(np.bincount(words.row, minlength=len(texts)), 1))
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        names = [self.languages[best] if known else UNDETERMINED for best, known in zip(totals.argmax(axis=0), lettered)]
+        winners = zip(totals.argmax(axis=0), lettered)
+        names = [self.languages[best] if has_letter else UNDETERMINED for best, has_letter in winners]
         return names, lettered / np.exp(tempered).sum(axis=0)
 
 

@@ -56,7 +56,7 @@ class ContentModel:
                     probabilities[feature] = self.probability(feature)
                 chance = probabilities[feature]
                 scores.append(chance * _word_count(text) if feature.kind in (TEXT, LINK) else math.log(chance))
-            region = tokens[best_run(scores)]
+            region = tokens[_to_whole_blocks(best_run(scores), tokens)]
             yield _render(token for token in region if not (token.text and token.feature.furniture))
 
 
@@ -133,6 +133,20 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pylist(listed, _COUNTS)
 
 
+def _to_whole_blocks(run: slice, tokens: list[Token]) -> slice:
+    """Widen a run that begins or ends within a block, such as just before a closing link."""
+
+    def is_inline(at: int) -> bool:
+        return 0 <= at < len(tokens) and (bool(tokens[at].text) or tokens[at].feature.element not in BLOCK_TAGS)
+
+    start, stop = run.start, run.stop
+    while start < stop and is_inline(start - 1):
+        start -= 1
+    while start < stop and is_inline(stop):
+        stop += 1
+    return slice(start, stop)
+
+
 def _render(tokens: Iterable[Token]) -> str:
     blocks = [[]]
     for _, feature, text in tokens:

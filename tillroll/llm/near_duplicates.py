@@ -45,7 +45,10 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def link_fingerprints(
-    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, max_shard_rows: int = 8_000_000, max_sample: int = 500_000
+    fingerprints: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    max_shard_rows: int = 8_000_000,
+    max_sample: int = 500_000,
 ) -> DataFrame:
     """Edges ``(node, other)`` that connect exactly the distinct ``fingerprint`` values that chains of near pairs do.
 

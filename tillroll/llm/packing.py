@@ -67,14 +67,15 @@ def pack_documents(
     # The plan has a few slots per length of the window, however large the corpus is.
     fields = ", ".join(f"{name} BIGINT" for name in Slot._fields)
     plan = F.broadcast(docs.sparkSession.createDataFrame(plan_packing(histogram, max_gap), fields))
-    slotted = _number_by_length(remainders, histogram).join(plan, "length").where("rank - first BETWEEN 0 AND count - 1")
+    ranked = _number_by_length(remainders, histogram)
+    slotted = ranked.join(plan, "length").where("rank - first BETWEEN 0 AND count - 1")
     laid = extend(slotted, position="position + (rank - first) DIV run * stride + (rank - first) % run * length")
     whole = extend(pieces.where(f"length = {window:d}"), sequence_id=f"piece + {histogram.sum()}", offset="0L")
     return whole.select(*_COLUMNS).union(_cut_at_sequence_ends(laid, window).select(*_COLUMNS))
 
 
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = END_ID) -> DataFrame:
-    """One row per sequence: ``sequence_id``, ``n_tokens`` and ``ids``, padded to the window unless at a power of two."""
+    """Per sequence, its ``sequence_id``, ``n_tokens`` and ``ids``, padded to the window unless at a power of two."""
     in_order = "sort_array(collect_list(struct(offset, ids))).ids"
     joined = f"aggregate({in_order}, X'', (done, ids) -> concat(done, ids))"
     sequences = summarize(pieces, ["sequence_id"], n_tokens="sum(length)", ids=joined)

@@ -40,7 +40,8 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, with no special tokens added."""
         if not self._is_wordwise:
-            return pa.array([self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.tolist()], _IDS)
+            whole = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+            return pa.array([encoded.ids for encoded in whole], _IDS)
         data, offsets = utf8(texts)
         cuts = np.zeros(len(data) + 1, bool)
         cuts[:-2] = (data[:-1] == ord(" ")) & _BEGINS_WORD.take(data[1:])

@@ -48,7 +48,9 @@ class ToxicityModel:
         return sigmoid(self.bias + self.size_weight * sizes + evidence)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 1000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 1000
+) -> ToxicityModel:
     """Fit the character model on all ``docs``, and the lexicon on at most ``max_examples`` labelled ones.
 
     ``labels`` has ``doc_id`` and ``label``, 1 for toxic. Spark ranks all terms of the restored examples, and only the
