@@ -124,11 +124,24 @@ class Specification:
         return cls(tuple(Field.from_mapping(*entry) for entry in fields.items()), **options)
 
 
-_AMOUNT = r"-?[$€£¥]?-?(?:\d{1,3}(?:,\d{3}){1,9}|\d+)(?:\.\d+)?"
+_AMOUNT = r"-?[$€£¥]?-?(?:(?:\d{1,3}(?:,\d{3}){1,9}|\d+)(?:\.\d+)?|\.\d+)"
+# An amount begins after a gap, a run of leaders or a currency code, or with its symbol; never within a misread number.
+_BEFORE_AMOUNT = r"(?:[\s:=*_]|\.{2,}+|-{2,}+|\b[A-Z]{3}|(?=-?[$€£¥]))"
+
+# Three-letter words that tills print after TOTAL and that are no currency codes.
+_LABEL_WORDS = "AMT|DUE|EXC|GST|INC|NET|NOW|PAY|SUM|TAX|TTC|VAT"
+
+
+def _currency_pattern() -> str:
+    """On the total line, a known code beats a symbol, and a symbol other than the dollar beats any other code."""
+    ends_label = r"(?![A-Za-z])(?=\s*\S*$)"
+    known = rf"\b(?:{'|'.join(CURRENCIES)})(?![A-Za-z])"
+    other = rf"\b(?!{_LABEL_WORDS})[A-Z]{{3}}{ends_label}(?!.*[€£¥])"
+    return rf"(?s)^(?i:TOTAL)\b(?:.*?({known}|[€£¥](?!.*{known})|{other}))?"
 
 
 def _summary_amount(name: str, labels: str, description: str) -> Field:
-    pattern = rf"(?is)^(?:{labels})\b(?:.*[\s:](?:[A-Z]{{3}})?({_AMOUNT})$)?"
+    pattern = rf"(?is)^(?:{labels})\b(?:.*?{_BEFORE_AMOUNT}({_AMOUNT})$)?"
     return Field(name, "number", description, pattern, section="footer")
 
 
@@ -157,7 +170,7 @@ def receipt_specification(column_gap: int = 2) -> Specification:
             "currency",
             "enum",
             "The currency of the total. A dollar sign alone does not tell.",
-            r"(?s)^(?i:TOTAL)\b(?:.*?(\b[A-Z]{3}(?![A-Za-z])(?=\s*\S*$)|[$€£¥]))?",
+            _currency_pattern(),
             section="footer",
             labels=(*CURRENCIES, OTHER),
             aliases={"€": "EUR", "£": "GBP", "¥": "JPY", "$": None},
