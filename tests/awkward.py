@@ -8,6 +8,7 @@ from tests.support import (
     account_row,
     assignment_row,
     at,
+    decision_row,
     extraction,
     extraction_row,
     file_row,
@@ -18,6 +19,7 @@ from tests.support import (
     receipt_id_of,
     recommendation,
     reply_row,
+    reread_row,
     scored,
     settings_row,
 )
@@ -38,6 +40,9 @@ AMOUNT_TEXTS = [
     "NaN", "-inf", "1e400", "1e-400", "0e999", "92233720368547758.07", "92233720368547758.08", "١١", None,
 ]
 BROKEN_JSON = [None, "", "null", "[]", "7", "{}", '{"metadata":{"vers', '{"response":[1]}', "{} and more", "{'a':1}"]
+# What may follow a sound object to close or extend any wrapper that it is parsed in.
+JSON_TAILS = [',"note":"x"', ',"complete":true} junk', ",{}", "]} junk", '],"body":[{},{}', "]", "}"]
+BROKEN_JSON += [extraction() + tail for tail in JSON_TAILS[:2]]
 ODD_HEADERS = {
     "merchant": [None, 12, scored("Corner Grocer", None), scored("Corner Grocer", "0.9"), scored("x", "high")],
     "transaction_date": ["2026", "2026-9", " 2026-9-2 ", "2026-9-2T10:00", "2026-02-30", "9/2/2026", "2026-9 x", 2026],
@@ -150,6 +155,25 @@ def _feed(rng, rows):
     return changes
 
 
+def _decisions(rng, book_of):
+    rows = [
+        decision_row(number, receipt, verdict, rng.choice(NEW_ACCOUNTS), book, _moment(rng))
+        for number, receipt in enumerate(rng.choices([*book_of, None, "unknown"], k=350))
+        for verdict in [rng.choice(["approved", "corrected", "rejected"] * 3 + ["Approved", "rejected ", None])]
+        for book in [rng.choice([book_of.get(receipt)] * 8 + ["narrow", None])]
+    ]
+    return rows + rng.sample(rows, 30)
+
+
+def _rereads(rng, receipts):
+    rows = []
+    for number, receipt in enumerate(rng.choices(receipts, k=500)):
+        row = reread_row(number, receipt, rng.choice(["2.1", "2.1", "2.10", "10.0", "2.0", "v2", None]), _moment(rng))
+        damaged = {rng.choice(["parsed_document", "extracted_receipt"]): rng.choice(BROKEN_JSON)}
+        rows.append(row | rng.choice([{}, {}, damaged, {"extracted_receipt": _extraction(rng)}]))
+    return rows + rng.sample(rows, 30)
+
+
 def awkward_tables(seed):
     rng = random.Random(seed)
     files = _files(rng)
@@ -169,7 +193,7 @@ def awkward_tables(seed):
     accounts += [account_row(book, "Assets:Bank", book != "all-closed") for book in ("narrow", "Hot", "all-closed")]
     for book in ("no-settings", "bad-payment"):
         accounts.append(account_row(book, "Expenses:Food") | {"account_type": "Cost"})
-    return {
+    tables = {
         "receipt_files": files,
         "parser_replies": [_parser_row(rng, **picture) for picture in pictures if rng.random() < 0.9],
         "extraction_replies": [extraction_row(reply=_extraction(rng), **row) for row in pictures if rng.random() < 0.9],
@@ -204,3 +228,4 @@ def awkward_tables(seed):
             ]
         ],
     }
+    return tables | {"review_decisions": _decisions(rng, book_of), "reread_replies": _rereads(rng, uploaded)}

@@ -117,6 +117,28 @@ def outcomes(data_dir, columns, **replaced):
     return [{column: row.get(column) for column in columns} for row in joined]
 
 
+def json_value(text):
+    """Exactly one JSON value without repeated names, NaN or Infinity; anything else raises ``ValueError``."""
+
+    def members(pairs):
+        if len(dict(pairs)) < len(pairs):
+            raise ValueError("a name is repeated")
+        return dict(pairs)
+
+    return json.loads(text or "", object_pairs_hook=members, parse_constant=int)
+
+
+def json_object(text, otherwise=None):
+    with suppress(ValueError):
+        if isinstance(value := json_value(text), dict):
+            return value
+    return otherwise
+
+
+def is_good(reply, error_field):
+    return json_object(reply, {error_field: "unreadable"}).get(error_field) is None
+
+
 def match_key(text):
     return " ".join(filter(None, regex.split(r"\p{White_Space}+", (text or "").lower())))
 

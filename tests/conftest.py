@@ -6,6 +6,7 @@ from pathlib import Path
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward import awkward_tables
 from tests.support import rows_of, write_tables
@@ -90,3 +91,16 @@ def configure(spark):
 def many_slices(configure):
     """Keep even a few rows spread over all shuffle partitions, as large data would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that is written during the test, so that the plans of a job's inner steps can be inspected."""
+    frames, initialize = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        frames.append(rows)
+        initialize(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return frames

@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.jobs.statements import duckdb_sql
 from tillroll.operators.books import Books
@@ -103,6 +104,16 @@ def assignment_row(receipt_id, book_id="home", assigned_at=START):
     return {"receipt_id": receipt_id, "book_id": book_id, "assigned_at": assigned_at}
 
 
+def decision_row(decision_id, receipt_id, verdict, account=None, book_id="home", decided_at=START):
+    key = {"decision_id": decision_id, "receipt_id": receipt_id, "book_id": book_id}
+    return key | {"decided_at": decided_at, "verdict": verdict, "corrected_account": account}
+
+
+def reread_row(reread_id, receipt_id, version="2.1", replied_at=START, **changes):
+    results = parser_row("", printed_receipt()) | {"extracted_receipt": extraction(version=version, **changes)}
+    return results | {"reread_id": reread_id, "receipt_id": receipt_id, "replied_at": replied_at}
+
+
 def printed_receipt(merchant="Corner Grocer", items=("RICE  4.00", "2 x PEARS @ 3.00  6.00"), sums=(10, 1, 11), day=1):
     subtotal, tax, total = sums
     footer = [f"SUBTOTAL  {subtotal:,.2f}", f"TAX 10%  {tax:,.2f}", f"TOTAL  USD {total:,.2f}", "Paid by: Debit"]
@@ -180,7 +191,23 @@ def sql_rows(data_dir, name, **replaced):
 
 
 def rows_of(result):
-    return result.toArrow().to_pylist()
+    """The rows as dictionaries, with variants as JSON text."""
+    as_json = {name: F.to_json(name) for name, kind in result.dtypes if kind == "variant"}
+    return result.withColumns(as_json).toArrow().to_pylist()
+
+
+def shuffled_columns(result):
+    """For each shuffle in the plan of a DataFrame, the names of the columns that it carries."""
+
+    def walk(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.initialPlan()
+        if node.nodeName() == "Exchange":
+            yield set(node.schema().fieldNames())
+        for position in range(node.children().size()):
+            yield from walk(node.children().apply(position))
+
+    return list(walk(result._jdf.queryExecution().executedPlan()))
 
 
 def by_key(result, key, value=None):

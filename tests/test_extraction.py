@@ -5,12 +5,17 @@ from decimal import Decimal
 import pytest
 
 from tests import brute_force
+from tests.awkward import JSON_TAILS
 from tests.support import (
+    RULE,
     assert_same_rows,
     by_key,
     extraction,
     extraction_row,
+    file_row,
+    frame,
     parser_row,
+    pdf,
     printed_receipt,
     read_table,
     receipt_id_of,
@@ -21,8 +26,11 @@ from tests.support import (
 )
 from tillroll.jobs import documents as jobs
 from tillroll.jobs.quality import cross_check_extractions
-from tillroll.operators.extraction import extract_fields, flat_columns
-from tillroll.operators.frames import extend, project
+from tillroll.operators.documents import parse_documents, surface_parse_errors
+from tillroll.operators.extraction import extract_fields, extract_receipts, flat_columns
+from tillroll.operators.frames import extend, parse_variant, project
+from tillroll.operators.ingest import bronze_rows
+from tillroll.operators.receipts import IS_READY, validate_receipts
 from tillroll.operators.specification import Specification
 from tillroll.sources.stored import StoredTable
 
@@ -50,7 +58,7 @@ def test_a_further_parser_gets_only_what_the_others_left(spark, datasets):
     class CatchAll:
         name = "catch-all"
 
-        def answer(self, files, pending):
+        def answer(self, files, pending, *tables):
             return extend(files, answer="""'{"elements":[{"content":"seen"}]}'""")
 
     usual, extended = (
@@ -78,6 +86,43 @@ def test_text_pdfs_give_their_printed_fields_and_cite_them(spark, run):
                 assert text["confidence_score"] >= 0.8 and text["value"] in lines[text["citation_ids"][0]]
 
 
+def test_ways_of_printing_a_total(spark):
+    expected = {
+        "TOTAL DUE  €11.00": ("EUR", "11.00"),
+        "TOTAL DUE  $11.00": (None, "11.00"),
+        "TOTAL DUE  11.00": (None, "11.00"),
+        "TOTAL€11.00": ("EUR", "11.00"),
+        "TOTAL USD......11.00": ("USD", "11.00"),
+        "TOTAL CAD $1,100.00": ("CAD", "1100.00"),
+        "TOTAL NZD $11.00": ("OTHER", "11.00"),
+        "Total: -£.50": ("GBP", "-0.50"),
+        "TOTAL-----11": (None, "11.00"),
+        "TOTAL  1O.00": (None, "None"),
+        "TOTAL  7,10": (None, "None"),
+    }
+    files = [file_row(f"{line}.pdf", pdf(["Inn", RULE, "GUM  .50", RULE, line])) for line in expected]
+
+    extracted = extract_receipts(parse_documents(bronze_rows(frame(spark, "receipt_files", files))))
+
+    receipts = validate_receipts(extracted).select("source_path", "currency", "total", "line_items").collect()
+    assert {row.source_path[:-4]: (row.currency, str(row.total)) for row in receipts} == expected
+    assert [(item.description, item.line_total) for item in receipts[0].line_items] == [("GUM", Decimal("0.50"))]
+
+
+def test_no_tail_makes_invalid_json_valid(spark):
+    rows = [extraction_row(tail, extraction() + tail) for tail in [*JSON_TAILS, " "]]
+    replies = frame(spark, "extraction_replies", rows)
+
+    judged = extend(validate_receipts(replies), parsed_document="extracted_receipt")
+    verdicts = project(
+        surface_parse_errors(judged),
+        "source_path",
+        valid=f"array({IS_READY}, readable, {parse_variant('extracted_receipt')} IS NOT NULL)",
+    )
+
+    assert by_key(verdicts, "source_path", "valid") == dict.fromkeys(JSON_TAILS, [False] * 3) | {" ": [True] * 3}
+
+
 def test_the_cross_check_lists_what_the_model_missed_or_read_otherwise(spark, tmp_path):
     replies = {
         "agrees": extraction(merchant=" CORNER  grocer"),

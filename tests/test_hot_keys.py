@@ -4,14 +4,30 @@ import itertools
 import random
 import re
 import statistics
+from collections import Counter
 
 import pytest
 
-from tests.support import account_row, assert_same_rows, books_of, by_key, frame, reply_row, settings_row, sql_rows
+from tests.support import (
+    account_row,
+    assert_same_rows,
+    books_of,
+    by_key,
+    frame,
+    reply_row,
+    settings_row,
+    shuffled_columns,
+    sql_rows,
+)
 from tillroll.jobs import find_jobs
-from tillroll.operators.frames import broadcast_if_small, extend, last_per_key, lookup, project, summarize, top_per_key
+from tillroll.jobs.inputs import Inputs
+from tillroll.learning.accounts import pair_with_charts
+from tillroll.operators import recommend
+from tillroll.operators.frames import KeySet, extend, last_per_key, lookup, project, summarize, top_per_key
 from tillroll.operators.ordered import OrderedGroups, exact_medians
 from tillroll.operators.proposals import build_proposals, current_recommendations
+from tillroll.operators.receipts import RECEIPT_COLUMNS
+from tillroll.sources.scratch import materialize
 
 
 def final_plan(result):
@@ -50,9 +66,10 @@ def test_every_join_on_the_way_to_proposals_splits_a_hot_receipt_and_its_book(sp
 
 @pytest.mark.parametrize(("max_bytes", "join"), [(10**7, "BroadcastHashJoin"), (10**5, "SortMergeJoin")])
 def test_keys_are_broadcast_only_below_their_measured_size(lopsided, max_bytes, join):
-    keys = broadcast_if_small(lopsided.select("book_id").distinct(), max_bytes)
+    keys = KeySet.of(lopsided.select("book_id").distinct(), max_bytes)
 
-    assert join in final_plan(lopsided.join(keys, "book_id"))
+    assert join in final_plan(keys.select(lopsided))
+    assert "SortMergeJoin" not in final_plan(keys.narrow(lopsided))
 
 
 def test_a_lookup_splits_its_hot_key_even_between_aggregates_on_that_key(lopsided, as_if_large):
@@ -62,6 +79,37 @@ def test_a_lookup_splits_its_hot_key_even_between_aggregates_on_that_key(lopside
     assert "skew=true" in final_plan(summarize(sized, ["book_id"], last="max(concat(payload, size))"))
 
 
+def test_purchases_cross_two_shuffles_on_the_way_to_recommendations(spark, datasets, as_if_large):
+    inputs = Inputs(spark, datasets["awkward"])
+    receipts = materialize(inputs.receipts(items=True).select(*RECEIPT_COLUMNS), "receipts")
+
+    recommended = recommend.recommend_accounts(
+        receipts, inputs.books(), [recommend.KeywordRecommender(inputs.table("category_keywords"))]
+    )
+
+    assert sum("line_items" in columns for columns in shuffled_columns(recommended)) == 2
+
+
+def test_the_catalogs_of_a_hot_book_are_attached_in_many_tasks(spark, datasets, monkeypatch):
+    monkeypatch.setattr(recommend, "CATALOG_ENTRIES_PER_TASK", 20)
+    inputs = Inputs(spark, datasets["awkward"])
+
+    recommended = recommend.recommend_accounts(inputs.receipts(), inputs.books(), [])
+
+    placed = extend(recommended, task="spark_partition_id()").collect()
+    tasks = Counter(row.task for row in placed if row.book_id == "hot" and row.available_accounts)
+    assert max(tasks.values()) < tasks.total() / 3
+
+
+def test_a_hot_book_is_paired_with_its_chart_in_many_tasks(spark, lopsided):
+    chart = spark.range(11).selectExpr("IF(id > 0, 'hot', 'idle') AS book_id", "id AS account")
+
+    pairs = extend(pair_with_charts(lopsided, chart, "id", pairs_per_task=3000), task="spark_partition_id()")
+
+    sizes = [row["count"] for row in pairs.groupBy("task").count().collect()]
+    assert sum(sizes) == 300_000 and max(sizes) < 75_000
+
+
 def test_picking_rows_per_key_thins_them_before_the_shuffle(lopsided):
     assert re.search(r"Exchange.*partial_max_by", final_plan(last_per_key(lopsided, ["book_id"], ["id"])), re.DOTALL)
     top_plan = final_plan(top_per_key(lopsided, ["book_id"], ["id"], 5, "rank"))

@@ -1,6 +1,7 @@
 """Learned models are accurate on data from after their training, repeatable, and usable once stored."""
 
 import itertools
+import json
 from collections import Counter, defaultdict
 from statistics import mean
 
@@ -83,6 +84,38 @@ def test_line_roles_are_predicted_well_and_the_stored_model_reads_new_documents(
     assert expected.items() <= roles.items()
 
 
+@running("learn_line_roles", on=["large"])
+def test_every_later_line_is_listed_with_the_first_field_that_cites_it(run):
+    statuses = by_key(sql_rows(run.data_dir, "validate_receipts"), "source_path", "validation_status")
+    replies = by_key(read_table(run.data_dir, "extraction_replies"), "source_path", "extracted_receipt")
+    expected = []
+    for row in read_table(run.data_dir, "parser_replies"):
+        path = row["source_path"]
+        if statuses.get(path) != "ready_for_review" or row["ingested_at"] < jobs.DEFAULT_CUTOFF:
+            continue
+        response = json.loads(replies[path])["response"]
+        headers = ("merchant", "transaction_date", "subtotal", "tax", "total", "payment_method")
+        fields = [(name, response[name]) for name in headers]
+        fields += [("item", (item or {}).get("description") or {}) for item in response["line_items"]]
+        for number, line in enumerate(brute_force.json_object(row["parsed_document"], {}).get("elements") or [], 1):
+            citing = (role for role, field in fields if line["id"] in (field.get("citation_ids") or []))
+            expected.append({"source_path": path, "element_number": number, "label": next(citing, "other")})
+
+    assert_same_rows(run.rows, expected, ignoring=["predicted_role"])
+
+
+@running("learn_misread_risk", on=["large"])
+def test_every_later_receipt_with_sound_sums_gets_a_risk(run):
+    statuses = by_key(sql_rows(run.data_dir, "validate_receipts"), "source_path", "validation_status")
+
+    assert by_key(run.rows, "source_path", "receipt_id") == {
+        row["source_path"]: row["receipt_id"]
+        for row in read_table(run.data_dir, "extraction_replies")
+        if statuses[row["source_path"]] in ("ready_for_review", "low_confidence")
+        if row["ingested_at"] >= jobs.DEFAULT_CUTOFF
+    }
+
+
 @running("learn_misread_risk", on=["large"])
 def test_misread_risks_rank_and_are_calibrated(spark, run):
     risks = by_key(run.rows, "source_path")

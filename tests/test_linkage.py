@@ -33,6 +33,27 @@ def test_a_crowd_of_mutually_near_spellings_gives_no_more_edges_than_nodes(spark
     assert link_near_spellings(crowd, [], 1).count() == 1999
 
 
+@pytest.mark.parametrize("kind", ["unrelated", "misread", "numbered"])
+def test_a_thousand_long_names_link_through_a_few_rows_each(spark, written, kind):
+    rng = random.Random(0)
+    base = rng.choices("abcdefgh", k=500)
+
+    def name(number):
+        if kind == "numbered":
+            return "".join(base[:250] + list(f"{number * 7919 % 10**6:06}") + base[256:])
+        changed = range(500) if kind == "unrelated" else rng.sample(range(500), 3)
+        return "".join(rng.choice("stuvwxyz") if at in changed else letter for at, letter in enumerate(base))
+
+    names = [spelling for number in range(500) for full in [name(number)] for spelling in (full, full[1:-1])]
+    rows = spark.createDataFrame(list(enumerate(names)), ["node", "spelling"])
+
+    edges = {frozenset(edge) for edge in link_near_spellings(rows, [], 2).collect()}
+
+    groups = brute_force.groups_by_all_pairs(range(1000), lambda *pair: frozenset(pair) in edges)
+    assert all(number + 1 in groups[number] for number in range(0, 1000, 2))
+    assert sum(step.count() for step in written) < 100 * len(names)
+
+
 def test_a_long_chain_in_random_order_becomes_one_component(spark):
     chain = [f"{number:03}" for number in random.Random(0).sample(range(200), 200)]
     edges = [*itertools.pairwise(chain), ("x", "y"), ("y", "x"), ("z", "z")]

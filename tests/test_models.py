@@ -11,6 +11,7 @@ from functools import partial
 import pytest
 
 from tests import brute_force
+from tests.brute_force import is_good
 from tests.support import (
     account_row,
     assert_same_rows,
@@ -29,18 +30,22 @@ from tests.support import (
     rows_of,
     running,
     settings_row,
+    shuffled_columns,
     sql_rows,
     write_tables,
 )
 from tillroll.jobs import models as jobs
 from tillroll.jobs.inputs import Inputs
-from tillroll.models.backends import ChatCompletionsModel, CommandRecognizer
+from tillroll.jobs.refresh import refresh_receipt_tables
+from tillroll.models.backends import BackendUnavailable, ChatCompletionsModel, CommandRecognizer
 from tillroll.models.calls import CallPolicy, call_backend
-from tillroll.models.offline import OfflineExtractionModel, OfflineRecommendationModel
 from tillroll.models.readers import LanguageModelExtractor, LanguageModelRecommender, PictureParser
+from tillroll.operators.documents import StoredParses, TextLayerParser, parse_documents
+from tillroll.operators.ingest import bronze_rows
+from tillroll.operators.specification import Specification
 from tillroll.plans.refresh import RefreshConfig, refresh_tables
-from tillroll.rules import Rules
 from tillroll.sources.landing import LandingTable
+from tillroll.sources.stored import StoredTable
 
 PNG = b"\x89PNG\r\n\x1a\n"
 ECHO = CommandRecognizer((sys.executable, "-c", "import sys; sys.stdout.buffer.write(sys.stdin.buffer.read()[8:])"))
@@ -67,13 +72,6 @@ def recorded_calls(folder):
     return [json.loads(path.read_text()) for path in folder.iterdir()]
 
 
-def is_good(reply, error_field):
-    try:
-        return json.loads(reply).get(error_field) is None
-    except (TypeError, ValueError, AttributeError):
-        return False
-
-
 @running("pending_model_calls")
 def test_pending_calls_equal_brute_force(run):
     def outcomes(table, column, error_field):
@@ -179,9 +177,9 @@ def test_only_passing_failures_are_tried_again(spark):
 
     rows = spark.createDataFrame([("flaky",), ("down",), ("wrong",), (None,)], "request STRING")
 
-    calls = by_key(call_backend(rows, "request", connect, "1", CallPolicy(backoff_seconds=0)), "request", "call")
+    called = call_backend(rows, "request", connect, "1", CallPolicy(backoff_seconds=0), row_id="request")
 
-    assert calls == {
+    assert by_key(called, "request", "call") == {
         "flaky": {"reply": "at last", "error": None},
         "down": {"reply": None, "error": "TimeoutError(3)"},
         "wrong": {"reply": None, "error": "KeyError(1)"},
@@ -203,37 +201,101 @@ def test_a_stop_wastes_no_call_of_an_earlier_instalment(spark, tmp_path):
         return connect()
 
     with pytest.raises(Exception, match="the cluster is gone"):
-        call_backend(rows, "request", connect_only_once, "1", policy)
+        call_backend(rows, "request", connect_only_once, "1", policy, row_id="request")
     assert 0 < len(recorded_calls(tmp_path / "calls")) < 30
-    calls = by_key(call_backend(rows, "request", connect, "1", policy), "request", "call")
+    calls = by_key(call_backend(rows, "request", connect, "1", policy, row_id="request"), "request", "call")
 
     assert len(recorded_calls(tmp_path / "calls")) == len(calls) == 30
     assert all(call["reply"] == request.upper() for request, call in calls.items())
 
 
-def test_a_refresh_takes_a_picture_through_all_three_models(spark, tmp_path):
+@pytest.fixture
+def five_copies(tmp_path):
     picture = PNG + "\n".join(printed_receipt()).encode()
-    data = write_tables(
+    return write_tables(
         tmp_path,
-        receipt_files=[file_row("a.png", picture)],
+        receipt_files=[file_row(f"{copy}.png", picture) for copy in range(5)],
         receipt_assignments=[assignment_row(receipt_id_of(picture))],
         book_settings=[settings_row("home")],
-        book_accounts=[account_row("home", "Assets:Bank"), account_row("home", "Expenses:Food", description="Pears")],
+        book_accounts=[account_row("home", "Assets:Bank"), account_row("home", "Expenses:Food")],
     )
+
+
+def sound_model(folder):
+    fields, choice = (json.dumps(json.loads(reply)["response"]) for reply in (extraction(), recommendation()))
+    return recording_model(folder, lambda data: choice if "Available accounts" in data else fields)
+
+
+def test_an_outage_heals_at_the_next_refresh_and_copies_cost_one_call_per_model(spark, five_copies, tmp_path):
+    model, power = sound_model(tmp_path / "calls"), tmp_path / "power"
+
+    class Recognizer:
+        name = "shaky"
+
+        def connect(self):
+            def recognize(content):
+                if not power.exists():
+                    raise ConnectionError("no power")
+                model.connect()("", "a picture")
+                return content[8:].decode()
+
+            return recognize
+
     config = RefreshConfig(
-        LandingTable(f"{data}/receipt_files.parquet"),
-        Inputs(spark, data).books(),
-        f"{data}/store",
-        parsers=[PictureParser(ECHO)],
-        extractors=[LanguageModelExtractor(OfflineExtractionModel())],
-        recommenders=[LanguageModelRecommender(OfflineRecommendationModel(), CallPolicy(f"{data}/log"))],
-        rules=Rules(confidence_threshold=0.5),
+        LandingTable(f"{five_copies}/receipt_files.parquet"),
+        Inputs(spark, five_copies).books(),
+        f"{five_copies}/store",
+        parsers=[PictureParser(Recognizer(), CallPolicy(f"{five_copies}/log", attempts=1))],
+        extractors=[LanguageModelExtractor(model)],
+        recommenders=[LanguageModelRecommender(model)],
     )
 
-    proposal = refresh_tables(spark, config).read("proposals").first()
+    assert "no power" in refresh_tables(spark, config).read("parsed").first().parse_error
+    power.touch()
+    refresh_tables(spark, config)
+    proposals = refresh_tables(spark, config).read("proposals").select("proposal_status", "proposed_postings")
+
+    assert proposals.collect() == [("ready_for_review", [("Expenses:Food", 1100), ("Assets:Bank", -1100)])] * 5
+    assert len(recorded_calls(tmp_path / "calls")) == 3
 
-    assert proposal.proposal_status == "ready_for_review"
-    assert proposal.proposed_postings == [("Expenses:Food", 1100), ("Assets:Bank", -1100)]
+
+def test_a_missing_program_settles_nothing_and_the_model_jobs_feed_the_refresh(spark, five_copies, tmp_path):
+    model, folder, missing = sound_model(tmp_path / "calls"), f"{tmp_path}/store", CommandRecognizer(("no-such-ocr",))
+
+    assert "not installed" in jobs.read_receipt_pictures(spark, five_copies, folder, missing).first().parse_error
+    jobs.read_receipt_pictures(spark, five_copies, folder, ECHO)
+    jobs.extract_with_language_model(spark, five_copies, folder, model)
+
+    statuses = by_key(refresh_receipt_tables(spark, five_copies, folder), "source_path", "validation_status")
+    assert list(statuses.values()) == ["ready_for_review"] * 5
+
+
+def test_bytes_enter_no_shuffle_with_a_recognizer_behind_the_stored_replies(spark, five_copies, configure, written):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    inputs = Inputs(spark, five_copies)
+    parsers = [TextLayerParser(), StoredParses(inputs.scan("parser_replies")), PictureParser(ECHO)]
+
+    parsed = parse_documents(bronze_rows(inputs.scan("receipt_files")), parsers)
+
+    shuffles = [columns for step in [*written, parsed] for columns in shuffled_columns(step)]
+    assert shuffles and not any(columns & {"content", "request"} for columns in shuffles)
+    assert [row.parse_error for row in parsed.collect()] == [None] * 5
+
+
+def test_without_a_model_a_custom_request_is_stored_and_stays_owed(spark, tmp_path):
+    data = write_tables(tmp_path, parser_replies=[parser_row("a", ["Service: PICKUP"])])
+    specification = Specification.from_mapping({"service": {"description": "How it was handed over."}})
+    model = recording_model(tmp_path / "calls", lambda data: '{"service": {"value": 1234567890123456.78}}')
+
+    (unanswered,) = rows_of(jobs.extract_with_language_model(spark, data, data, specification=specification))
+    (logged,) = rows_of(StoredTable(spark, f"{data}/extraction_calls").read())
+    (answered,) = rows_of(jobs.extract_with_language_model(spark, data, data, model, specification))
+
+    ((instructions, shown),) = recorded_calls(tmp_path / "calls")
+    assert "no model configured" in unanswered["extraction_error"] and not logged["call"]["settled"]
+    assert logged["request"] == shown and logged["version"].endswith(instructions)
+    assert "How it was handed over." in instructions and "merchant" not in instructions
+    assert '"service":{"value":1234567890123456.78}' in answered["extracted_receipt"]
 
 
 def test_the_chat_client_keeps_instructions_and_data_apart(monkeypatch):
@@ -254,7 +316,9 @@ def test_the_chat_client_keeps_instructions_and_data_apart(monkeypatch):
     assert messages == [{"role": "system", "content": "rules"}, {"role": "user", "content": "receipt"}]
 
 
-@pytest.mark.parametrize(("status", "raised"), [(429, ConnectionError), (503, ConnectionError), (400, ValueError)])
+@pytest.mark.parametrize(
+    ("status", "raised"), [(429, ConnectionError), (503, ConnectionError), (401, BackendUnavailable), (400, ValueError)]
+)
 def test_the_chat_client_marks_which_failures_may_pass(monkeypatch, status, raised):
     def refuse(request, timeout):
         raise urllib.error.HTTPError(request.full_url, status, "refused", {}, None)

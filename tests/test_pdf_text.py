@@ -1,10 +1,14 @@
 """The text layer reader, on made-up PDFs that are partly damaged on purpose."""
 
+import tracemalloc
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import pdf, pdf_of_streams, printed_receipt
+from tests.support import by_key, file_row, frame, pdf, pdf_of_streams, printed_receipt
+from tillroll.operators.documents import parse_documents
+from tillroll.operators.ingest import bronze_rows
 from tillroll.sources import pdf_text
 from tillroll.sources.pdf_text import read_pages
 
@@ -27,8 +31,11 @@ def test_any_lines_come_back_in_page_order(lines, deflate):
         (b"(endstream endobj 9 0 obj) Tj () Tj", ["endstream endobj 9 0 obj", ""]),
     ],
 )
-def test_ways_of_showing_a_string(stream, lines):
+def test_ways_of_showing_a_string_in_chunks_of_any_size(monkeypatch, stream, lines):
     assert read_pages(pdf_of_streams(stream)) == [lines]
+    for size in range(1, 12):
+        monkeypatch.setattr(pdf_text, "CHUNK_BYTES", size)
+        assert read_pages(pdf_of_streams(stream, deflate=True)) == [lines]
 
 
 @pytest.mark.parametrize(
@@ -48,10 +55,40 @@ def test_files_without_a_readable_text_layer(content):
     assert read_pages(content) is None
 
 
-def test_a_compression_bomb_is_unreadable_and_not_cut_short(monkeypatch):
-    monkeypatch.setattr(pdf_text, "MAX_PAGE_BYTES", 1000)
+def test_a_huge_page_is_read_whole_in_little_memory():
+    huge = pdf_of_streams(b"(first) Tj" + b" " * (30 * pdf_text.CHUNK_BYTES) + b"(last) Tj", deflate=True)
+    tracemalloc.start()
+
+    pages, (_, peak) = read_pages(huge), tracemalloc.get_traced_memory()
+
+    tracemalloc.stop()
+    assert pages == [["first", "last"]] and peak < 6 * pdf_text.CHUNK_BYTES
+
+
+def test_a_damaged_page_costs_only_what_follows_the_damage():
+    assert read_pages(pdf_of_streams(b"(sound) Tj", b"(half) Tj (never closed")) == [["sound"], ["half"]]
+    assert read_pages(pdf_of_streams(b"(a) Tj", b"(b) Tj", deflate=True).replace(b"x\x9c", b"xx", 1)) == [["a"], []]
+
+
+def test_contents_may_point_to_an_array_of_streams():
+    listed = b"9 0 obj [4 0 R 8 0 R] endobj 8 0 obj <<>> stream\n(two) Tj endstream endobj trailer"
+
+    content = pdf_of_streams(b"(one) Tj").replace(b"/Contents 4", b"/Contents 9").replace(b"trailer", listed)
+
+    assert read_pages(content) == [["one", "two"]]
+
+
+def test_what_the_reader_does_not_follow_is_named_in_the_parse_error(spark):
+    contents = {
+        "a.pdf": RECEIPT.replace(b"/Filter/FlateDecode", b"/Filter[/ASCII85Decode/FlateDecode]"),
+        "b.pdf": pdf_of_streams(b"/Fm1 Do").replace(b"trailer", b"9 0 obj <</Subtype/Form>> endobj trailer"),
+    }
+    bronze = bronze_rows(frame(spark, "receipt_files", [file_row(*entry) for entry in contents.items()]))
 
-    assert read_pages(pdf_of_streams(b"(a) Tj " * 200, deflate=True)) is None
+    assert by_key(parse_documents(bronze), "source_path", "parse_error") == {
+        "a.pdf": "no parser could read this file: pages encoded by ASCII85Decode are not read",
+        "b.pdf": "no parser could read this file: text in form XObjects is not read",
+    }
 
 
 @settings(database=None)

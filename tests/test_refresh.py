@@ -12,7 +12,11 @@ from tests.support import (
     assignment_row,
     books_of,
     by_key,
+    extraction,
+    extraction_row,
+    file_row,
     frame,
+    parser_row,
     pdf,
     printed_receipt,
     receipt_id_of,
@@ -26,14 +30,18 @@ from tests.support import (
 )
 from tillroll.cli import REPORTS, main
 from tillroll.jobs import refresh as jobs
+from tillroll.jobs.inputs import Inputs
 from tillroll.operators.documents import TextLayerParser
 from tillroll.operators.extraction import PatternExtractor
 from tillroll.operators.frames import extend
 from tillroll.operators.recommend import KeywordRecommender
-from tillroll.plans.refresh import STAGE_TABLES, RefreshConfig, StageTables, refresh_tables
+from tillroll.plans.refresh import RefreshConfig, refresh_tables
+from tillroll.plans.stages import STAGE_TABLES, StageTables
+from tillroll.rules import Rules
 from tillroll.sources.landing import LandingFolder
 
 GROCERIES = pdf(printed_receipt())
+GROCERY_ID = receipt_id_of(GROCERIES)
 SOFTWARE = pdf(printed_receipt("Byte Works", ["EDITOR LICENCE  1,190.00"], (1190, 95.2, 1285.2)), deflate=True)
 WRONG_SUM = pdf(printed_receipt("Paper Mill", ["NOTEBOOK  12.00"], (12, 1, 14)))
 
@@ -54,7 +62,7 @@ KEYWORDS = [
 
 
 @running("refresh_receipt_tables")
-def test_a_refresh_equals_brute_force_and_a_rerun_adds_nothing(spark, run):
+def test_a_refresh_equals_brute_force_and_a_rerun_rewrites_nothing(spark, run):
     columns, extractions = list(run.rows[0]), brute_force.all_extractions(run.data_dir)
     expected = brute_force.outcomes(run.data_dir, columns, extraction_replies=extractions)
     assert_same_rows(run.rows, expected)
@@ -62,7 +70,11 @@ def test_a_refresh_equals_brute_force_and_a_rerun_adds_nothing(spark, run):
     counts = [row["record_count"] for row in rows_of(jobs.layer_counts(spark, run.data_dir, run.output_dir))]
 
     assert counts == [len(expected)] * 4 + [sum(row["proposal_status"] is not None for row in expected)] * 2
-    assert_same_rows(StageTables(spark, run.output_dir).outcomes().select(columns), expected)
+    tables = StageTables(spark, run.output_dir)
+    assert_same_rows(tables.outcomes().select(columns), expected)
+    assert [table.version() for table in tables.stored.values()] == [1] * 6
+    variants = [name for stage in STAGE_TABLES for name, kind in tables.read(stage).dtypes if kind == "variant"]
+    assert set(variants) == {"parsed_document", "extracted_receipt", "extraction_metadata", "account_recommendation"}
 
 
 @running("propose_from_text_pdfs")
@@ -120,6 +132,78 @@ def test_an_update_survives_a_stop_at_any_stage_and_never_reads_a_file_twice(spa
     assert before["ingested_at"] == after[old]["ingested_at"] < after[new]["ingested_at"]
 
 
+def last_patched(tables, stage):
+    patch = tables.spark.read.parquet(tables.stored[stage].current_writes()[-1].path)
+    return sorted(row.source_path for row in patch.select("source_path").collect())
+
+
+def assert_equals_a_fresh_refresh(tables, config, folder):
+    fresh = rows_of(refresh_tables(tables.spark, replace(config, folder=folder)).outcomes())
+    assert_same_rows(tables.outcomes(), fresh, ignoring=["ingested_at"])
+
+
+def test_late_replies_and_new_rules_give_what_a_fresh_refresh_gives(spark, tmp_path):
+    files = [file_row("a.png"), file_row("copy.png"), file_row("never.png", b"?"), file_row("text.pdf", GROCERIES)]
+    data, picture = write_tables(tmp_path, receipt_files=files, **BOOKS), receipt_id_of(b"x")
+    refresh_tables(spark, jobs.with_stored_replies(Inputs(spark, data), f"{data}/store"))
+
+    write_tables(
+        data,
+        parser_replies=[parser_row("a.png", ["Inn"])],
+        extraction_replies=[extraction_row(path, extraction()) for path in ("a.png", "copy.png")],
+        recommendation_replies=[reply_row(*entry, recommendation()) for entry in enumerate([picture, GROCERY_ID])],
+        receipt_assignments=[assignment_row(picture)],
+    )
+    config = jobs.with_stored_replies(Inputs(spark, data), f"{data}/store")
+    tables = refresh_tables(spark, config)
+
+    ready = dict.fromkeys(["a.png", "copy.png", "text.pdf"], "ready_for_review")
+    assert by_key(tables.outcomes(), "source_path", "proposal_status") == ready | {"never.png": None}
+    assert (last_patched(tables, "parsed"), last_patched(tables, "receipts")) == (["a.png"], ["a.png", "copy.png"])
+    strict = replace(config, rules=Rules(strict=True))
+    assert_equals_a_fresh_refresh(refresh_tables(spark, strict), strict, f"{data}/fresh")
+    assert tables.read("proposals").count() == 2
+
+
+FLAGSHIP_SQL = """
+SELECT source_path, receipt.validation_status, account_action, categorization_account, proposal_balanced
+FROM demo.gold_receipts AS receipt
+LEFT JOIN demo.silver_account_recommendations USING (source_path)
+LEFT JOIN demo.gold_transaction_proposals USING (source_path)
+ORDER BY source_path
+"""
+
+
+def test_one_changed_book_rebuilds_only_its_files_and_shows_under_the_same_names(spark, tmp_path):
+    files = [file_row(f"{number}.pdf", content) for number, content in enumerate([GROCERIES, SOFTWARE, WRONG_SUM])]
+    rejects = [file_row("a.txt"), file_row("b.txt", b""), file_row("c.png", b"")]
+    data = write_tables(tmp_path, receipt_files=files + rejects, category_keywords=KEYWORDS, **BOOKS)
+
+    def refresh():
+        return refresh_tables(spark, replace(jobs.without_models(Inputs(spark, data), data), namespace="demo"))
+
+    refresh()
+    before = spark.sql(FLAGSHIP_SQL).collect()
+    write_tables(data, book_accounts=[account_row("narrow", "Expenses:Software")])
+    tables = refresh()
+
+    assert before == [
+        ("0.pdf", "ready_for_review", "reuse", "Expenses:Food", True),
+        ("1.pdf", "ready_for_review", "create", "Expenses:Software", True),
+        ("2.pdf", "arithmetic_mismatch", None, None, None),
+    ]
+    assert [row.account_action for row in spark.sql(FLAGSHIP_SQL).collect()] == ["reuse", "reuse", None]
+    assert [table.version() for table in tables.stored.values()] == [1, 1, 1, 1, 2, 2]
+    assert last_patched(tables, "recommendations") == last_patched(tables, "proposals") == ["1.pdf"]
+    assert sorted(tables.rule_report().collect()) == [
+        (1, "non_empty_file", 4, 2, 2, 3, 2),
+        (1, "supported_receipt_type", 4, 2, 1, 3, 2),
+        (2, "non_empty_file", 0, 0, 0, 0, 0),
+        (2, "supported_receipt_type", 0, 0, 0, 0, 0),
+    ]
+    assert by_key(tables.intake.quarantine.read(), "file_path", "content") == by_key(rejects, "file_path", "content")
+
+
 def test_three_receipts_from_the_command_line(spark, tmp_path, capsys, configure):
     configure({"spark.sql.session.timeZone": "UTC"})
     data, store = write_tables(tmp_path / "data", **BOOKS, category_keywords=KEYWORDS), tmp_path / "store"
@@ -141,4 +225,4 @@ def test_three_receipts_from_the_command_line(spark, tmp_path, capsys, configure
     ]
     assert "|Gold: transaction proposals    |2" in capsys.readouterr().out
     tables = StageTables(spark, str(store))
-    assert [len(report(tables).collect()) for report in REPORTS.values()] == [len(STAGE_TABLES), 4, 4, 4, 2, 4]
+    assert [len(report(tables).collect()) for report in REPORTS.values()] == [len(STAGE_TABLES), 4, 4, 4, 2, 4, 2]

@@ -3,15 +3,15 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
 
 from tests.support import by_key, file_row, rows_of, write_tables
 from tillroll.jobs import intake as jobs
+from tillroll.plans.intake import Intake
+from tillroll.sources import stored
 from tillroll.sources.folders import scan_receipt_files, scan_receipt_json
 from tillroll.sources.landing import LandingFolder, LandingTable
 from tillroll.sources.scratch import materialize, shared_folder
 from tillroll.sources.stored import StoredTable
-from tillroll.streaming.uploads import BRONZE_SCHEMA, ingest_incremental
 
 
 def lay_out(folder, contents):
@@ -49,7 +49,7 @@ def test_a_folder_scan_misses_no_file_and_repeats_none(spark, tmp_path):
 def test_json_receipts_keep_their_text_as_typed(spark, tmp_path):
     one = {"merchant": " Café ", "date": "2026-09-14", "total": "007.10", "line_items": [], "remark": "unknown field"}
     several = [{"merchant": "", "purchase_date": "soon"}, {"merchant": "Inn", "line_items": [None, {"quantity": "1"}]}]
-    contents = {"one.json": one, "more/several.json": several}
+    contents = {"one.json": one, "more/_several.json": several}
     folder = lay_out(tmp_path, {name: json.dumps(content, indent=2).encode() for name, content in contents.items()})
 
     records = by_key(scan_receipt_json(spark, folder), "merchant")
@@ -59,46 +59,53 @@ def test_json_receipts_keep_their_text_as_typed(spark, tmp_path):
     assert [item and item["quantity"] for item in records["Inn"]["line_items"]] == [None, "1"]
 
 
+def ingest(intake, landing, update_number):
+    intake.ingest_incremental(landing, update_number)
+    return intake.counts(update_number)
+
+
 def test_ingest_counts_what_it_drops_and_takes_each_file_once(spark, tmp_path):
     landing = LandingTable(f"{tmp_path}/receipt_files.parquet", {"maxBytesPerTrigger": "1"})
-    bronze = f"{tmp_path}/bronze"
+    intake = Intake(spark, f"{tmp_path}/store")
     write_tables(tmp_path, receipt_files=[file_row("a.png"), file_row("b.txt"), file_row("c.txt", b"")])
     write_tables(tmp_path, receipt_files=[file_row("copy.JPEG"), file_row("d.pdf.part")])
 
-    assert ingest_incremental(spark, landing, bronze) == (2, 2, 1)
-    assert ingest_incremental(spark, landing, bronze) == (0, 0, 0)
+    assert ingest(intake, landing, 1) == (2, 2, 1)
+    assert ingest(intake, landing, 2) == (0, 0, 0)
     write_tables(tmp_path, receipt_files=[file_row("e.pdf", b"later")])
-    assert ingest_incremental(spark, landing, bronze) == (1, 0, 0)
+    assert ingest(intake, landing, 3) == (1, 0, 0)
 
-    stored = by_key(spark.read.parquet(bronze), "source_path", "content")
-    assert stored == {"a.png": b"x", "copy.JPEG": b"x", "e.pdf": b"later"}
+    kept = by_key(intake.bronze.read(), "source_path", "content")
+    assert kept == {"a.png": b"x", "copy.JPEG": b"x", "e.pdf": b"later"}
 
 
-def test_a_folder_ingest_also_takes_the_names_that_spark_passes_over(spark, tmp_path):
-    landing = LandingFolder(lay_out(tmp_path / "landing", {"a.png": b"a", "_MG_1.JPG": b"b", "empty.png": b""}))
-    bronze = f"{tmp_path}/bronze"
+def test_a_folder_ingest_lists_once_and_also_takes_the_names_that_spark_passes_over(spark, tmp_path, written):
+    landing = LandingFolder(lay_out(tmp_path / "landing", {"a.png": b"a", "_MG_1.JPG": b"b", "empty.png": b""}), 3)
+    intake = Intake(spark, f"{tmp_path}/store")
 
-    assert ingest_incremental(spark, landing, bronze) == (2, 0, 1)
+    assert ingest(intake, landing, 1) == (2, 0, 1)
+    assert sum("is_file" in step.columns for step in written) == 1
     lay_out(tmp_path / "landing", {"_MG_2.JPG": b"c", ".DS_Store": b"d"})
-    assert ingest_incremental(spark, landing, bronze) == (1, 1, 0)
+    assert ingest(intake, landing, 2) == (1, 1, 0)
 
-    assert sorted(by_key(spark.read.parquet(bronze), "content")) == [b"a", b"b", b"c"]
+    assert sorted(by_key(intake.bronze.read(), "content")) == [b"a", b"b", b"c"]
 
 
 @pytest.mark.parametrize("kind", ["table", "folder"])
-def test_an_empty_file_of_any_type_can_fail_the_update(spark, tmp_path, kind):
-    contents = {"a.png": b"x", "nothing.txt": b""}
-    write_tables(tmp_path, receipt_files=[file_row(*entry) for entry in contents.items()])
+def test_an_empty_file_in_the_last_batch_fails_the_update_before_anything_is_stored(spark, tmp_path, kind):
+    contents = {"a.png": b"x", "b.txt": b"x", "nothing.txt": b""}
+    for entry in contents.items():
+        write_tables(tmp_path, receipt_files=[file_row(*entry)])
     landings = {
-        "table": LandingTable(f"{tmp_path}/receipt_files.parquet"),
-        "folder": LandingFolder(lay_out(tmp_path / "landing", contents)),
+        "table": LandingTable(f"{tmp_path}/receipt_files.parquet", {"maxBytesPerTrigger": "1"}),
+        "folder": LandingFolder(lay_out(tmp_path / "landing", contents), bytes_per_batch=1),
     }
-    (tmp_path / "bronze").mkdir()
+    intake = Intake(spark, f"{tmp_path}/store")
 
-    with pytest.raises((ValueError, PySparkException), match="empty receipt file: .*nothing.txt"):
-        ingest_incremental(spark, landings[kind], f"{tmp_path}/bronze", fail_on_empty=True)
+    with pytest.raises(ValueError, match="empty receipt file: .*nothing.txt"):
+        intake.ingest_incremental(landings[kind], fail_on_empty=True)
 
-    assert spark.read.schema(BRONZE_SCHEMA).parquet(f"{tmp_path}/bronze").isEmpty()
+    assert intake.seen().isEmpty()
 
 
 def test_every_file_is_either_ingested_or_quarantined_with_its_bytes(spark, tmp_path):
@@ -131,6 +138,25 @@ def test_a_stored_table_is_replaced_whole_and_nothing_is_removed(spark, tmp_path
     assert (table.version(), len(table.superseded_folders())) == (3, 2)
 
 
+def test_patches_replace_and_clear_keys_for_every_reader(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_PATCHES", 4)
+    steps = [
+        ({"a": [1], "b": [1, 2], "c": [1]}, [("a", 1), ("b", 1), ("b", 2), ("c", 1)]),
+        ({"b": [3], "d": [1, 2]}, [("a", 1), ("b", 3), ("c", 1), ("d", 1), ("d", 2)]),
+        ({"a": [], "d": []}, [("b", 3), ("c", 1)]),
+        ({"a": [4]}, [("a", 4), ("b", 3), ("c", 1)]),
+        ({"c": [5]}, [("a", 4), ("b", 3), ("c", 5)]),
+    ]
+    for news, expected in steps:
+        rows = spark.createDataFrame([(key, value) for key in news for value in news[key]], "key STRING, value INT")
+        table = StoredTable(spark, f"{tmp_path}/a table")
+        table.patch(rows, ["key"], cleared=spark.createDataFrame([(key,) for key in news], "key STRING"))
+        table.publish("patched")
+
+        assert sorted(table.read().collect()) == sorted(spark.table("patched").collect()) == expected
+    assert len(table.current_writes()) == 1
+
+
 def test_a_write_that_stopped_before_its_end_does_not_count(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.append(spark.range(2), batch_id=0)

@@ -19,7 +19,8 @@ from tillroll.operators.extraction import PatternExtractor
 from tillroll.operators.recommend import KeywordRecommender
 from tillroll.operators.specification import SCANNED_RECEIPT
 from tillroll.plans.book_store import BookStore
-from tillroll.plans.refresh import STAGE_TABLES, RefreshConfig, StageTables, refresh_tables
+from tillroll.plans.refresh import RefreshConfig, refresh_tables
+from tillroll.plans.stages import STAGE_TABLES, StageTables
 from tillroll.rules import DEFAULT_RULES, Rules
 from tillroll.session import build_session
 from tillroll.sources.landing import LandingFolder
@@ -32,6 +33,7 @@ REPORTS: dict[str, Callable[[StageTables], DataFrame]] = {
     "validation": lambda tables: reports.validation_report(tables.read("receipts")),
     "recommendations": lambda tables: reports.recommendation_report(tables.read("proposals")),
     "summary": lambda tables: reports.receipt_summary(tables.outcomes()),
+    "rules": lambda tables: tables.rule_report().orderBy("update_number", "rule"),
 }
 
 
@@ -54,10 +56,10 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     store, rules = BookStore(spark, arguments.store), _rules(arguments)
     parsers, extractors, recommenders = [TextLayerParser()], [PatternExtractor()], []
     if arguments.ocr:
-        parsers.append(PictureParser(CommandRecognizer()))
+        parsers.append(PictureParser(CommandRecognizer(), CallPolicy(f"{store.folder}/picture_calls", concurrency=1)))
     if arguments.model:
         model = ChatCompletionsModel(*arguments.model, key_variable=arguments.key_variable)
-        extractors.append(LanguageModelExtractor(model))
+        extractors.append(LanguageModelExtractor(model, policy=CallPolicy(f"{store.folder}/extraction_calls")))
         recommenders.append(LanguageModelRecommender(model, CallPolicy(f"{store.folder}/recommendation_calls"), rules))
     else:
         keywords = spark.read.schema(INPUT_TABLES["category_keywords"]).parquet(arguments.keywords)
@@ -72,6 +74,7 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         recommenders=recommenders,
         rules=rules,
         fail_on_empty=arguments.fail_on_empty,
+        namespace=arguments.namespace,
     )
     return REPORTS["layers"](refresh_tables(spark, config))
 
@@ -114,6 +117,7 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = command("refresh", _refresh, "take new files through to proposals", stored, ruled, shown)
     refresh.add_argument("--landing", help="where files arrive; by default the store's own landing folder")
+    refresh.add_argument("--namespace", help="also publish the stage tables in this schema of the SQL catalog")
     refresh.add_argument("--fail-on-empty", action="store_true", help="fail the update if a file is empty")
     refresh.add_argument("--ocr", action="store_true", help="read pictures with tesseract and ocrmypdf")
     refresh.add_argument("--key-variable", help="the executors' environment variable that holds the model's key")

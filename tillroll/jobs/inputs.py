@@ -83,3 +83,9 @@ def store(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Replace the table ``name`` in the output folder and return it as stored."""
     spark = rows.sparkSession
     return StoredTable(spark, f"{output_folder(spark, output_dir)}/{name}").replace(rows)
+
+
+def stored_if_any(spark: SparkSession, folder: str, name: str) -> list[DataFrame]:
+    """The table ``name`` that an earlier job stored in the folder, as a list of one or none."""
+    table = StoredTable(spark, f"{folder}/{name}")
+    return [table.read()] if table.version() else []

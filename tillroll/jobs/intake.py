@@ -7,10 +7,9 @@ from tillroll.jobs.inputs import Inputs, output_folder, store
 from tillroll.operators import books, duplicates, ingest, reports
 from tillroll.operators.frames import extend, project, summarize
 from tillroll.parallel import side_by_side
-from tillroll.plans.refresh import StageTables
+from tillroll.plans.intake import Intake
 from tillroll.sources.landing import LandingTable
 from tillroll.sources.stored import StoredTable
-from tillroll.streaming.uploads import ingest_incremental
 
 
 def ingest_receipt_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -19,12 +18,12 @@ def ingest_receipt_files(spark: SparkSession, data_dir: str, output_dir: str | N
     The numbers of accepted, unsupported and empty files of each run are added to the table ``ingest_runs``.
     """
     folder = output_folder(spark, output_dir)
-    tables, landing = StageTables(spark, folder), LandingTable(Inputs(spark, data_dir).path("receipt_files"))
-    counts = ingest_incremental(spark, landing, tables.paths["files"], update_number=tables.next_update_number())
-    tallies = {f"{name}_count": f"{count:d}L" for name, count in counts._asdict().items()}
-    run = project(spark.range(1, numPartitions=1), finished_at="current_timestamp()", **tallies)
-    StoredTable(spark, f"{folder}/ingest_runs").append(run)
-    return tables.read("files").drop("content", "update_number")
+    intake, runs = Intake(spark, folder), StoredTable(spark, f"{folder}/ingest_runs")
+    number = runs.version() + 1
+    intake.ingest_incremental(LandingTable(Inputs(spark, data_dir).path("receipt_files")), number)
+    tallies = {f"{name}_count": f"{count:d}L" for name, count in intake.counts(number)._asdict().items()}
+    runs.append(project(spark.range(1, numPartitions=1), finished_at="current_timestamp()", **tallies))
+    return intake.bronze.read().drop("content", "update_number")
 
 
 def quarantine_receipt_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ from tillroll.operators.proposals import build_proposals
 from tillroll.operators.review import approvable_proposals
 from tillroll.plans.handover import export_payloads
 from tillroll.rules import DEFAULT_RULES, Rules
-from tillroll.sources.scratch import materialize
 
 
 def amounts_to_cents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def export_ready_proposals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Write each ready proposal once as a draft in the ledger's format, and set aside those that it would refuse."""
-    approvable = materialize(approvable_proposals(Inputs(spark, data_dir, rules).proposals()), "approvable")
+    approvable = approvable_proposals(Inputs(spark, data_dir, rules).proposals())
     prepared = ledger.proposal_payloads(approvable, rules)
     exported = export_payloads(prepared, "receipt_id", f"{output_folder(spark, output_dir)}/proposal_export")
     return extend(exported, payload=to_json("payload", keep_nulls=True))

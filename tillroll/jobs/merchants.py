@@ -10,8 +10,8 @@ from tillroll.operators.receipts import MERCHANT, read_headers, reviewable_recei
 
 def merchant_history_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store for each book and merchant the account that people usually chose."""
-    rules = merchants.merchant_history_rules(Inputs(spark, data_dir).table("receipt_records"))
-    return store(rules, output_dir, "merchant_rules")
+    history = merchants.merchant_history(Inputs(spark, data_dir).table("receipt_records"))
+    return store(merchants.merchant_history_rules(history), output_dir, "merchant_rules")
 
 
 def categorize_by_merchant_history(spark: SparkSession, data_dir: str) -> DataFrame:

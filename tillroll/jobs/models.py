@@ -1,25 +1,31 @@
 """Jobs that find and make the model calls that are still owed.
 
-Each keeps a log of its calls under ``output_dir``, so a rerun with the same folder pays only for new requests.
+Each keeps a log of its calls under ``output_dir``, so a rerun with the same folder pays only for new requests, and
+a refresh in that folder takes their answers. Without a model, the requests are logged in full and stay owed, and every
+row has the error that no model is configured.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.jobs.inputs import Inputs, output_folder, store
-from tillroll.models.backends import CommandRecognizer, LanguageModel, Recognizer
+from tillroll.jobs.inputs import Inputs, output_folder, store, stored_if_any
+from tillroll.models.backends import CommandRecognizer, LanguageModel, NoModel, Recognizer
 from tillroll.models.calls import CallPolicy
-from tillroll.models.offline import OfflineExtractionModel, OfflineRecommendationModel
 from tillroll.models.pending import pending_calls, unanswered_receipts, unextracted_documents, unparsed_pictures
 from tillroll.models.readers import LanguageModelExtractor, LanguageModelRecommender, PictureParser
 from tillroll.operators.documents import decode_elements, parse_documents, surface_parse_errors
 from tillroll.operators.extraction import extract_receipts
-from tillroll.operators.frames import project
+from tillroll.operators.frames import extend, project
 from tillroll.operators.ingest import bronze_rows
 from tillroll.operators.proposals import recommendation_confidence, resolve_accounts, unpack_recommendations
 from tillroll.operators.receipts import HEADERS, validate_receipts
 from tillroll.operators.recommend import recommend_accounts
 from tillroll.operators.specification import RECEIPT, Specification
 
+# The tables in which the three jobs store their answers.
+RECOGNIZED_DOCUMENTS = "recognized_documents"
+MODEL_EXTRACTIONS = "model_extractions"
+MODEL_RECOMMENDATIONS = "model_recommendations"
+
 
 def pending_model_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the parse, extract and recommend calls that are missing, failed or stale, once per receipt."""
@@ -44,7 +50,7 @@ def read_receipt_pictures(
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     pictures = unparsed_pictures(bronze_rows(inputs.scan("receipt_files")), inputs.scan("parser_replies"))
     parser = PictureParser(recognizer, CallPolicy(f"{folder}/recognizer_calls", retry_failed, concurrency=1))
-    parsed = store(parse_documents(pictures, [parser]), folder, "recognized_documents")
+    parsed = store(parse_documents(pictures, [parser]), folder, RECOGNIZED_DOCUMENTS)
     described = decode_elements(surface_parse_errors(parsed))
     return project(described, "source_path", "receipt_id", "origin", "parser_version", "elements", "parse_error")
 
@@ -53,16 +59,19 @@ def extract_with_language_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model: LanguageModel = OfflineExtractionModel(),
+    model: LanguageModel = NoModel(),
     specification: Specification = RECEIPT,
     retry_failed: bool = False,
 ) -> DataFrame:
     """Have a language model read the parsed documents that have no extraction, and store and validate its answers."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
-    documents = unextracted_documents(inputs.scan("parser_replies"), inputs.scan("extraction_replies"))
+    parsed = inputs.scan("parser_replies")
+    for recognized in stored_if_any(spark, folder, RECOGNIZED_DOCUMENTS):
+        parsed = parsed.union(recognized.join(parsed, "source_path", "left_anti").select(*parsed.columns))
+    documents = unextracted_documents(parsed, inputs.scan("extraction_replies"))
     extractor = LanguageModelExtractor(model, specification, CallPolicy(f"{folder}/extraction_calls", retry_failed))
     return project(
-        validate_receipts(store(extract_receipts(documents, [extractor]), folder, "model_extractions")),
+        validate_receipts(store(extract_receipts(documents, [extractor]), folder, MODEL_EXTRACTIONS)),
         "source_path",
         "receipt_id",
         "extractor",
@@ -79,7 +88,7 @@ def recommend_with_language_model(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    model: LanguageModel = OfflineRecommendationModel(),
+    model: LanguageModel = NoModel(),
     retry_failed: bool = False,
 ) -> DataFrame:
     """Ask a language model about the ready receipts without a reply in their book, and store and check its answers."""
@@ -87,7 +96,9 @@ def recommend_with_language_model(
     books = inputs.books()
     receipts = unanswered_receipts(inputs.receipts(items=True), books, inputs.scan("recommendation_replies"))
     recommender = LanguageModelRecommender(model, CallPolicy(f"{folder}/recommendation_calls", retry_failed))
-    stored = store(recommend_accounts(receipts, books, [recommender]), folder, "model_recommendations")
+    answers = recommend_accounts(receipts, books, [recommender])
+    dated = extend(answers, replied_at="current_timestamp()", reply_id="xxhash64(source_path)")
+    stored = store(dated, folder, MODEL_RECOMMENDATIONS)
     return project(
         resolve_accounts(recommendation_confidence(unpack_recommendations(stored)), books.accounts),
         "source_path",

@@ -8,9 +8,10 @@ from tillroll.jobs.inputs import Inputs, store
 from tillroll.operators import books, proposals, recommend
 from tillroll.operators.frames import project
 from tillroll.operators.readers import Reader
-from tillroll.operators.receipts import reviewable_receipts
+from tillroll.operators.receipts import RECEIPT_COLUMNS, reviewable_receipts
 from tillroll.operators.reports import flag_changed_outcomes
 from tillroll.rules import DEFAULT_RULES, Rules
+from tillroll.sources.scratch import materialize
 
 
 def attach_book_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,8 @@ def recommend_accounts(
     """Store a recommendation for each ready file with all it was made from; by keywords unless told otherwise."""
     inputs = Inputs(spark, data_dir)
     recommenders = recommenders or [recommend.KeywordRecommender(inputs.table("category_keywords"))]
-    recommended = recommend.recommend_accounts(inputs.receipts(items=True), inputs.books(), recommenders)
+    ready = materialize(project(reviewable_receipts(inputs.receipts(items=True)), *RECEIPT_COLUMNS), "ready")
+    recommended = recommend.recommend_accounts(ready, inputs.books(), recommenders)
     stored = store(recommended, output_dir, "account_recommendations")
     return project(
         proposals.recommendation_confidence(proposals.unpack_recommendations(stored)),

@@ -1,16 +1,22 @@
 """Jobs that check the models' work and point people to the receipts worth a second look."""
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.sql import literal
 from tillroll.jobs.documents import text_pdf_extractions
-from tillroll.jobs.inputs import Inputs
+from tillroll.jobs.inputs import Inputs, output_folder, store
 from tillroll.operators import duplicates, quality
 from tillroll.operators.documents import surface_parse_errors
 from tillroll.operators.extraction import PatternExtractor, extract_receipts
+from tillroll.operators.frames import project
 from tillroll.operators.proposals import resolve_accounts
 from tillroll.operators.receipts import ITEM_AMOUNT, read_headers, validate_receipts
 from tillroll.operators.records import compare_with_records
+from tillroll.operators.results import as_variant, profile_results
 from tillroll.operators.specification import SCANNED_RECEIPT
+from tillroll.parallel import side_by_side
 
 
 def _compared_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +79,20 @@ def duplicate_purchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     extracted = inputs.table("extraction_replies").unionByName(text_pdf_extractions(inputs).drop("extractor"))
     receipts = validate_receipts(extracted, item_fields=ITEM_AMOUNT)
     return duplicates.duplicate_purchase_groups(receipts, inputs.table("receipt_assignments"))
+
+
+def profile_model_results(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every model result as a variant, and count the paths and kinds of value in them to notice format drift."""
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    stages = [
+        ("parse", inputs.table("parser_replies"), "parsed_document"),
+        ("extract", inputs.table("extraction_replies"), "extracted_receipt"),
+        ("recommend", inputs.scan("recommendation_replies").dropDuplicates(["reply_id"]), "account_recommendation"),
+    ]
+
+    def stored_results(stage: str, replies: DataFrame, column: str) -> DataFrame:
+        stored = store(as_variant(replies, column), folder, f"{stage}_results")
+        return project(stored, "invalid_text", stage=literal(stage), result=column)
+
+    results = side_by_side(spark, *(functools.partial(stored_results, *stage) for stage in stages))
+    return profile_results(functools.reduce(DataFrame.union, results))

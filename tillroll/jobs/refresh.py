@@ -1,14 +1,19 @@
 """Jobs that run every stage, from landed files to proposals, and keep all six stage tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.jobs.inputs import Inputs, output_folder
+from tillroll.jobs.inputs import Inputs, output_folder, stored_if_any
+from tillroll.jobs.models import MODEL_EXTRACTIONS, MODEL_RECOMMENDATIONS, RECOGNIZED_DOCUMENTS
 from tillroll.operators import reports
 from tillroll.operators.documents import StoredParses, TextLayerParser
 from tillroll.operators.extraction import PatternExtractor, StoredExtractions
 from tillroll.operators.frames import project
 from tillroll.operators.recommend import KeywordRecommender, StoredRecommendations
-from tillroll.plans.refresh import STAGE_TABLES, RefreshConfig, refresh_tables
+from tillroll.plans.refresh import RefreshConfig, refresh_tables
+from tillroll.plans.rereads import Rereader, StoredRereads, upgrade, upgrade_report
+from tillroll.plans.stages import STAGE_TABLES
 from tillroll.rules import DEFAULT_RULES, Rules
 from tillroll.sources.landing import LandingTable
 
@@ -16,14 +21,24 @@ _RECEIPT = ("source_path", "receipt_id", "merchant", "total", "validation_status
 
 
 def with_stored_replies(inputs: Inputs, folder: str) -> RefreshConfig:
-    """An update that reads text PDFs itself and takes the hosted models' stored replies for everything else."""
+    """An update that reads text PDFs itself and takes stored replies for everything else.
+
+    The hosted models' replies come first, and then whatever the model jobs have stored in the same folder.
+    """
+
+    def readers(reader: type, replies: DataFrame, answers: str) -> list:
+        own = (reader(table, answers) for table in stored_if_any(inputs.spark, folder, answers))
+        return [reader(replies), *own]
+
+    parses = readers(StoredParses, inputs.table("parser_replies"), RECOGNIZED_DOCUMENTS)
+    extractions = readers(StoredExtractions, inputs.scan("extraction_replies"), MODEL_EXTRACTIONS)
     return RefreshConfig(
         landing=LandingTable(inputs.path("receipt_files")),
         books=inputs.books(),
         folder=folder,
-        parsers=(TextLayerParser(), StoredParses(inputs.table("parser_replies"))),
-        extractors=(PatternExtractor(), StoredExtractions(inputs.scan("extraction_replies"))),
-        recommenders=(StoredRecommendations(inputs.scan("recommendation_replies")),),
+        parsers=[TextLayerParser(), *parses],
+        extractors=[PatternExtractor(), *extractions],
+        recommenders=readers(StoredRecommendations, inputs.scan("recommendation_replies"), MODEL_RECOMMENDATIONS),
         rules=inputs.rules,
     )
 
@@ -65,3 +80,23 @@ def layer_counts(
     config = with_stored_replies(Inputs(spark, data_dir, rules), output_folder(spark, output_dir))
     tables = refresh_tables(spark, config)
     return reports.layer_counts([tables.read(stage) for stage in STAGE_TABLES])
+
+
+def reparse_changed_documents(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    parse_version: str = "2.0",
+    extraction_version: str = "2.1",
+    rereader: Rereader | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Update the stage tables, then read again the files with a result of an older version, and list what changed.
+
+    The new results come from the table of rereads, unless a ``rereader`` such as ``ReadAgain`` is given.
+    """
+    inputs = Inputs(spark, data_dir, rules)
+    config = with_stored_replies(inputs, output_folder(spark, output_dir))
+    refresh_tables(spark, config)
+    reread = upgrade(rereader or StoredRereads(inputs.scan("reread_replies")), parse_version, extraction_version)
+    return upgrade_report(refresh_tables(spark, replace(config, rereads=[reread])))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.inputs import Inputs, output_folder
 from tillroll.operators import review
-from tillroll.plans.handover import store_review_queue
+from tillroll.plans.handover import store_decisions, store_review_queue
 from tillroll.rules import DEFAULT_RULES, Rules
 
 
@@ -16,6 +16,15 @@ def review_queue(
     return store_review_queue(queue, f"{output_folder(spark, output_dir)}/review_queue")
 
 
+def apply_review_decisions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Take decided receipts out of the review queue, and let the merchant history and its rules learn from them."""
+    inputs = Inputs(spark, data_dir, rules)
+    approvable, folder = review.approvable_proposals(inputs.proposals()), output_folder(spark, output_dir)
+    return store_decisions(approvable, inputs.table("review_decisions"), inputs.table("receipt_records"), folder, rules)
+
+
 def proposed_trial_balance(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show month by month what approving every ready proposal would do to each account."""
     return review.trial_balance(review.approvable_proposals(Inputs(spark, data_dir, rules).proposals()))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.accounts import is_expense
 from tillroll.functions.text import words
 from tillroll.operators.books import active_accounts
-from tillroll.operators.frames import extend, first_per_key, lookup, project, summarize
+from tillroll.operators.frames import Salting, extend, first_per_key, lookup, project, summarize
 from tillroll.operators.receipts import MERCHANT_KEY, PURCHASE_WORDS
 from tillroll.parallel import side_by_side
 from tillroll.rules import DEFAULT_RULES, Rules
@@ -28,6 +28,8 @@ UNTRIED_ODDS = 20
 # The words of one purchase are far from independent, so their evidence is divided by this before it becomes a chance.
 TEMPERATURE = 3
 
+FEW_ACCOUNTS, PAIRS_PER_TASK = 16, 1_000_000
+
 # Beside its words, a purchase has a term for its merchant in its book, which lets a book keep its own way with a shop.
 _TERMS = f"array_append({PURCHASE_WORDS}, concat_ws('/', '', book_id, {MERCHANT_KEY}))"
 
@@ -99,6 +101,26 @@ def _profiles(model: AccountModel, accounts: DataFrame, rules: Rules) -> DataFra
     )
 
 
+def pair_with_charts(rows: DataFrame, charts: DataFrame, spread_by: str, pairs_per_task: int) -> DataFrame:
+    """Each row with each account of its book. Both sides grow with a book, so its rows are dealt over enough tasks."""
+    chart_sizes = summarize(charts, ["book_id"], chart="count(*)")
+    sizes = summarize(rows, ["book_id"], rows="count(*)").join(chart_sizes, "book_id")
+    salting = Salting("book_id", project(sizes, "book_id", _parts=f"ceil(rows * chart / {pairs_per_task:d})"))
+    return salting.join(salting.salt(rows, spread_by), charts, "inner")
+
+
+def _weights_in_books(book_terms: DataFrame, profiles: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each term used in a book, the accounts of that book that it speaks for, with the weight and their profile.
+
+    Most terms speak for a few accounts anywhere, and start from these. Only the others are tried on the whole chart.
+    """
+    is_rare = f"reach <= {FEW_ACCOUNTS}"
+    named = lookup(book_terms.where(is_rare), terms, ["term"], "inner")
+    tried = pair_with_charts(book_terms.where(f"NOT {is_rare}"), profiles, "term", PAIRS_PER_TASK)
+    from_terms = lookup(named, profiles, ["book_id", "account_name"], "inner")
+    return from_terms.unionByName(lookup(tried, terms, ["term", "account_name"], "inner")).drop("reach")
+
+
 def predict(model: AccountModel, records: DataFrame, accounts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per record, the likeliest active expense account of its book and a confidence; both null if the book has none.
 
@@ -107,18 +129,21 @@ def predict(model: AccountModel, records: DataFrame, accounts: DataFrame, rules:
     """
     purchase = ["record_id", "book_id", "term_count"]
     unheard = "prior + term_count * dilution"
-    profiles = _profiles(model, accounts, rules)
 
     terms = project(records, "record_id", "book_id", term=f"explode({_TERMS})")
-    vocabulary = project(model.terms, "term", known="true").distinct()
-    counted = extend(lookup(terms, vocabulary, ["term"]), term_count="count(known) OVER (PARTITION BY record_id)")
-    heard = materialize(counted, "terms")
+    vocabulary = summarize(model.terms, ["term"], reach="count(*)")
+    counted = extend(lookup(terms, vocabulary, ["term"]), term_count="count(reach) OVER (PARTITION BY record_id)")
+    heard, profiles = side_by_side(
+        records.sparkSession,
+        partial(materialize, counted, "terms"),
+        partial(materialize, _profiles(model, accounts, rules), "profiles"),
+    )
 
     # Both of these are worked out per book and not per record.
-    book_lengths = lookup(heard.select("book_id", "term_count").distinct(), profiles, ["book_id"], "inner")
+    lengths = heard.select("book_id", "term_count").distinct()
+    book_lengths = pair_with_charts(lengths, profiles, "term_count", PAIRS_PER_TASK)
     favourites = first_per_key(book_lengths, ["book_id", "term_count"], [f"-({unheard})", "account_name"])
-    book_terms = lookup(heard.where("known").select("book_id", "term").distinct(), profiles, ["book_id"], "inner")
-    weights = lookup(book_terms, model.terms, ["term", "account_name"], "inner")
+    weights = _weights_in_books(heard.select("book_id", "term", "reach").distinct(), profiles, model.terms)
 
     spoken_for = lookup(heard, weights, ["book_id", "term"], "inner")
     fallbacks = lookup(heard.select(*purchase).distinct(), favourites, ["book_id", "term_count"])

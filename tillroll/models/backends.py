@@ -14,6 +14,13 @@ from typing import Protocol
 # The first bytes of PNG and JPEG files.
 _PICTURE_SIGNATURES = (b"\x89PNG\r\n\x1a\n", b"\xff\xd8\xff")
 
+# Answers that mean the key or the address is wrong, whatever was asked.
+_SET_UP_WRONGLY = (HTTPStatus.UNAUTHORIZED, HTTPStatus.PAYMENT_REQUIRED, HTTPStatus.FORBIDDEN, HTTPStatus.NOT_FOUND)
+
+
+class BackendUnavailable(Exception):
+    """The backend is missing or set up wrongly. That says nothing about the request, which stays unsettled."""
+
 
 class Recognizer(Protocol):
     """Reads the print in a picture."""
@@ -37,6 +44,19 @@ class LanguageModel(Protocol):
         """Set up once per task. The result maps instructions and untrusted data to the model's reply."""
 
 
+@dataclass(frozen=True)
+class NoModel:
+    """Stands where no language model was given. Its requests are stored and stay owed."""
+
+    name: str = "none"
+
+    def connect(self) -> Callable[[str, str], str]:
+        def refuse(instructions: str, data: str) -> str:
+            raise BackendUnavailable("no model configured")
+
+        return refuse
+
+
 @dataclass(frozen=True)
 class CommandRecognizer:
     """Pipes each file through a program installed on the executors, chosen by the file's content and not its name."""
@@ -57,9 +77,12 @@ class CommandRecognizer:
         else:
             raise ValueError("the content is neither a PNG, a JPEG nor a complete PDF")
         if shutil.which(command[0]) is None:
-            raise RuntimeError(f"the text recognizer {command[0]} is not installed on this executor")
-        done = subprocess.run(command, input=content, capture_output=True, check=True, timeout=self.timeout_seconds)
-        return done.stdout.decode("utf-8", "replace")
+            raise BackendUnavailable(f"the text recognizer {command[0]} is not installed on this executor")
+        try:
+            text = subprocess.check_output(command, input=content, stderr=subprocess.PIPE, timeout=self.timeout_seconds)
+        except subprocess.TimeoutExpired as error:
+            raise TimeoutError(str(error)) from error
+        return text.decode("utf-8", "replace")
 
 
 @dataclass(frozen=True)
@@ -91,6 +114,8 @@ class ChatCompletionsModel:
                 with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
                     return json.load(response)["choices"][0]["message"]["content"]
             except urllib.error.HTTPError as error:
+                if error.code in _SET_UP_WRONGLY:
+                    raise BackendUnavailable(f"the model answered HTTP {error.code}") from error
                 passing = error.code == HTTPStatus.TOO_MANY_REQUESTS or error.code >= HTTPStatus.INTERNAL_SERVER_ERROR
                 raise (ConnectionError if passing else ValueError)(f"the model answered HTTP {error.code}") from error
             except urllib.error.URLError as error:

@@ -11,16 +11,19 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from tillroll.functions.sql import literal
-from tillroll.operators.frames import extend, last_per_key, lookup, project, summarize
-from tillroll.sources.scratch import materialize
+from tillroll.functions.sql import NO_TEXT, literal
+from tillroll.models.backends import BackendUnavailable
+from tillroll.operators.frames import KeySet, extend, last_per_key, lookup, project, summarize
+from tillroll.sources.scratch import materialize, new_folder
 from tillroll.sources.stored import StoredTable
 
 Connect = Callable[[], Callable[[Any], str]]
 
-_CALL = "STRUCT<reply: STRING, error: STRING>"
-_LOG_SCHEMA = f"request_key STRING, called_at TIMESTAMP, call {_CALL}"
+_PASSING = ConnectionError | TimeoutError
+_OUTCOME = "STRUCT<reply: STRING, error: STRING, settled: BOOLEAN>"
+_LOG_SCHEMA = f"request_key STRING, version STRING, request STRING, called_at TIMESTAMP, call {_OUTCOME}"
 
 
 @dataclass(frozen=True)
@@ -28,11 +31,12 @@ class CallPolicy:
     """How a backend is called.
 
     Attributes:
-        log: A folder in which every outcome is kept under the hash of its request. With it, equal requests are paid
-            for once, across files and runs. Streams need none, since they hand over each file only once.
-        retry_failed: Whether requests that the log shows as failed are sent again.
+        log: A folder in which every outcome is kept under the hash of its request. Equal requests of one run are
+            always paid for once; with a log, that also holds across runs.
+        retry_failed: Whether requests that the backend refused or answered badly are sent again. Those that met an
+            outage or a missing backend are not settled, and always are.
         requests_per_write: About how many outcomes are logged at a time, which is the most that a stop can waste.
-        tasks: How many tasks make logged calls at once; by default one per core. Lower it to respect a rate limit.
+        tasks: How many tasks make calls at once; by default one per core. Lower it to respect a rate limit.
         concurrency: The number of calls that one task keeps in flight.
         attempts: How often a call is tried if it raises ``ConnectionError`` or ``TimeoutError``.
         backoff_seconds: The wait after the first failed attempt; it doubles after each further one.
@@ -47,13 +51,13 @@ class CallPolicy:
     backoff_seconds: float = 1.0
 
 
-def _call_with_retries(call: Callable[[Any], str], request: Any, policy: CallPolicy) -> dict[str, str]:
+def _call_with_retries(call: Callable[[Any], str], request: Any, policy: CallPolicy) -> dict[str, Any]:
     for attempt in itertools.count(1):
         try:
-            return {"reply": call(request).encode("utf-8", "replace").decode()}
+            return {"reply": call(request).encode("utf-8", "replace").decode(), "settled": True}
         except Exception as error:
-            if attempt >= policy.attempts or not isinstance(error, ConnectionError | TimeoutError):
-                return {"error": ascii(error)}
+            if attempt >= policy.attempts or not isinstance(error, _PASSING):
+                return {"error": ascii(error), "settled": not isinstance(error, _PASSING | BackendUnavailable)}
             time.sleep(policy.backoff_seconds * 2 ** (attempt - 1))
 
 
@@ -67,38 +71,45 @@ def _call_column(request: str, connect: Connect, policy: CallPolicy) -> Column:
                     for value in batch.to_pylist()
                 ]
                 outcomes = [started and started.result() for started in running]
-                yield pa.array(outcomes, pa.struct([("reply", pa.string()), ("error", pa.string())]))
+                yield pa.array(outcomes, pa.struct({"reply": pa.string(), "error": pa.string(), "settled": pa.bool_()}))
 
     # Catalyst feels free to evaluate a deterministic function twice, which here would mean paying twice.
-    return F.arrow_udf(call_all, _CALL).asNondeterministic()(F.expr(request))
+    return F.arrow_udf(call_all, _OUTCOME).asNondeterministic()(F.expr(request))
 
 
-def _call_and_log(requests: DataFrame, log: StoredTable, connect: Connect, policy: CallPolicy) -> None:
-    """Send each distinct request that the log has not settled, in instalments that together cover them all."""
-    settled = log.read().where("call.error IS NULL" if policy.retry_failed else "true")
-    distinct = summarize(requests, ["request_key"], request="any_value(request)")
+def _call_and_log(requests: DataFrame, log: StoredTable, connect: Connect, version: str, policy: CallPolicy) -> None:
+    """Send each distinct request that the log has not settled, in instalments that together cover them all.
+
+    One row is chosen for each request by its key alone, and only then is the request itself fetched. Text is spread
+    over the tasks and logged. Bytes are sent from the tasks that read them, so they never enter a shuffle.
+    """
+    settled = log.read().where("call.error IS NULL" if policy.retry_failed else "call.settled")
+    distinct = summarize(requests.where("request_key IS NOT NULL"), ["request_key"], row_id="min(row_id)")
     owed = materialize(distinct.join(settled, "request_key", "left_anti"), "requests")
     instalments = math.ceil(owed.count() / policy.requests_per_write)
     tasks = policy.tasks or requests.sparkSession.sparkContext.defaultParallelism
+    is_bytes = isinstance(requests.schema["request"].dataType, BinaryType)
     for instalment in range(instalments):
-        due = owed.where(f"pmod(xxhash64(request_key), {instalments}) = {instalment}").repartition(tasks, "request_key")
-        outcome = _call_column("request", connect, policy).alias("call")
-        log.append(due.select("request_key", F.current_timestamp().alias("called_at"), outcome))
+        chosen = KeySet.of(owed.where(f"pmod(xxhash64(request_key), {instalments}) = {instalment}").select("row_id"))
+        due = chosen.select(requests)
+        spread = due.coalesce(tasks) if is_bytes else due.repartition(tasks, "request_key")
+        called = spread.withColumn("call", _call_column("request", connect, policy))
+        noted = {"version": literal(version), "request": NO_TEXT if is_bytes else "request"}
+        log.append(project(called, "request_key", **noted, called_at="current_timestamp()", call="call"))
 
 
-def call_backend(rows: DataFrame, request: str, connect: Connect, version: str, policy: CallPolicy) -> DataFrame:
+def call_backend(
+    rows: DataFrame, request: str, connect: Connect, version: str, policy: CallPolicy, row_id: str = "source_path"
+) -> DataFrame:
     """Add ``call``, a struct of the backend's ``reply`` to the expression ``request`` or the ``error`` it raised.
 
-    Rows with a null request cause no call. ``connect`` runs once per task and returns the function that makes a call.
-    ``version`` names the backend and its instructions, so that a change to either makes logged outcomes stale.
+    Rows with a null request cause no call, and no two rows may share a ``row_id``. ``connect`` runs once per task and
+    returns the function that makes a call. ``version`` names the backend and its instructions, so that a change to
+    either makes logged outcomes stale. The calls are made at once; in a stream, use this for each batch.
     """
-    if policy.log is None:
-        return rows.withColumn("call", _call_column(request, connect, policy))
-    if rows.isStreaming:
-        raise ValueError("a call log cannot be used in a stream; its checkpoint already prevents repeated calls")
-
-    log = StoredTable(rows.sparkSession, policy.log, _LOG_SCHEMA)
+    log = StoredTable(rows.sparkSession, policy.log or new_folder(rows.sparkSession, "calls"), _LOG_SCHEMA)
     keyed = extend(rows, request_key=f"sha2(concat(sha2({request}, 256), {literal(version)}), 256)")
-    _call_and_log(project(keyed, "request_key", request=request).where("request IS NOT NULL"), log, connect, policy)
-    latest = last_per_key(log.read(), ["request_key"], ["called_at"]).drop("called_at")
+    _call_and_log(project(keyed, "request_key", row_id=row_id, request=request), log, connect, version, policy)
+    outcomes = project(log.read(), "request_key", "called_at", call="struct(call.reply, call.error)")
+    latest = last_per_key(outcomes, ["request_key"], ["called_at"]).drop("called_at")
     return lookup(keyed, latest, ["request_key"]).drop("request_key")

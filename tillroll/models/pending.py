@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tillroll.functions.sql import first_label, literal
 from tillroll.operators.books import HAS_CONTEXT, Books, attach_book_context
 from tillroll.operators.documents import surface_parse_errors, without_text_layer
-from tillroll.operators.frames import broadcast_if_small, decode_json, last_per_key, lookup, project, summarize
+from tillroll.operators.frames import KeySet, decode_json, last_per_key, lookup, project, summarize
 from tillroll.operators.proposals import REPLY_KEY, REPLY_ORDER
 from tillroll.operators.receipts import IS_READY, RECEIPT_COLUMNS, reviewable_receipts
 from tillroll.sources.scratch import materialize
@@ -17,8 +17,7 @@ from tillroll.sources.scratch import materialize
 def unparsed_pictures(bronze: DataFrame, parser_replies: DataFrame) -> DataFrame:
     """The bronze rows that have neither a parser reply nor a text layer. Bytes are fetched once the paths are known."""
     paths = materialize(bronze.select("source_path").join(parser_replies, "source_path", "left_anti"), "unparsed")
-    unparsed = bronze.join(broadcast_if_small(paths), "source_path", "left_semi")
-    return materialize(without_text_layer(unparsed), "pictures")
+    return materialize(without_text_layer(KeySet.of(paths).select(bronze)), "pictures")
 
 
 def unextracted_documents(parser_replies: DataFrame, extraction_replies: DataFrame) -> DataFrame:

@@ -66,16 +66,17 @@ def ask_language_model(
         complete = model.connect()
 
         def ask(text: str) -> str:
-            response = json.loads(complete(instructions, text).strip().removeprefix("```json").removesuffix("```"))
-            if not isinstance(response, dict):
+            """The reply is checked here but passed on as its own text, so that every digit of an amount survives."""
+            reply = complete(instructions, text).strip().removeprefix("```json").removesuffix("```")
+            if not isinstance(json.loads(reply), dict):
                 raise ValueError("the reply is not a JSON object")
-            return json.dumps(response, ensure_ascii=False, allow_nan=False)
+            return reply
 
         return ask
 
     called = call_backend(compute_once(rows, "_data", data), "_data", connect, f"{model.name}\n{instructions}", policy)
     answer = struct(
-        error_message="call.error",
+        error_message="nvl(call.error, nvl2(try_parse_json(call.reply), NULL, 'the reply is not strict JSON'))",
         metadata=struct(version=literal(specification.version), model=literal(model.name)),
         response="try_parse_json(call.reply)",
     )
@@ -93,7 +94,7 @@ class PictureParser:
     def name(self) -> str:
         return self.recognizer.name
 
-    def answer(self, files: DataFrame, pending: str) -> DataFrame:
+    def answer(self, files: DataFrame, pending: str, bronze: DataFrame) -> DataFrame:
         called = call_backend(files, f"IF({pending}, content, NULL)", self.recognizer.connect, self.name, self.policy)
         lines = f"filter(split(sheet, {literal(r'\R')}), printed -> NOT {is_blank('printed')})"
         pages = f"nvl(transform(split(call.reply, {literal(r'\f')}), sheet -> {lines}), {NO_PAGES})"
@@ -113,7 +114,7 @@ class LanguageModelExtractor:
     def name(self) -> str:
         return self.model.name
 
-    def answer(self, parsed: DataFrame, pending: str) -> DataFrame:
+    def answer(self, parsed: DataFrame, pending: str, documents: DataFrame) -> DataFrame:
         lines = f"transform(elements, element -> {struct(id='element.id', content='element.content')})"
         data = f"IF({pending} AND array_size(elements) > 0, {to_json(lines, keep_nulls=False)}, NULL)"
         asked = ask_language_model(decode_elements(parsed), data, self.model, self.specification, self.policy)
@@ -135,7 +136,7 @@ class LanguageModelRecommender:
     def name(self) -> str:
         return self.model.name
 
-    def answer(self, context: DataFrame, pending: str, accounts: DataFrame) -> DataFrame:
+    def answer(self, context: DataFrame, pending: str, accounts: DataFrame, receipts: DataFrame) -> DataFrame:
         rendered = render_context(attach_account_catalog(context, account_catalogs(accounts)))
         data = f"IF({pending}, recommendation_context, NULL)"
         asked = ask_language_model(rendered, data, self.model, recommendation_specification(self.rules), self.policy)

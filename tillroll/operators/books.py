@@ -1,8 +1,8 @@
 """A receipt's book, that book's settings and its chart of accounts. No join here crosses from one book to another."""
 
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.accounts import has_empty_segment, is_expense, lookalike_key
 from tillroll.functions.sql import all_labels, first_label, literal, one_of, struct, to_json
@@ -21,6 +21,11 @@ class Books(NamedTuple):
     accounts: DataFrame
     assignments: DataFrame
 
+    @classmethod
+    def named(cls, spark: SparkSession, settings: str, accounts: str, assignments: str) -> Self:
+        """The three tables by their names in the catalog, as they are now."""
+        return cls(*map(spark.table, (settings, accounts, assignments)))
+
 
 def active_accounts(accounts: DataFrame) -> DataFrame:
     """The accounts that may be shown to a recommender and posted to."""
@@ -46,9 +51,14 @@ def attach_book_settings(receipts: DataFrame, settings: DataFrame) -> DataFrame:
     return lookup(receipts, settings.drop("updated_at"), ["book_id"])
 
 
+def render_catalogs(catalogs: DataFrame) -> DataFrame:
+    """Add ``catalog_json``, so that a catalog is rendered once per book and not once per receipt."""
+    return extend(catalogs, catalog_json=to_json("available_accounts", keep_nulls=False))
+
+
 def attach_account_catalog(receipts: DataFrame, catalogs: DataFrame) -> DataFrame:
-    """Add the book's ``available_accounts``, and the same as ``catalog_json``, rendered once per book."""
-    return lookup(receipts, extend(catalogs, catalog_json=to_json("available_accounts", keep_nulls=False)), ["book_id"])
+    """Add the book's ``available_accounts``, and the same as ``catalog_json``."""
+    return lookup(receipts, render_catalogs(catalogs), ["book_id"])
 
 
 def classify_context(context: DataFrame) -> DataFrame:

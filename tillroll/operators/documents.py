@@ -3,6 +3,7 @@
 There is one element per printed line. A file that nothing can read gets a document with an error.
 """
 
+import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.sql import NO_TEXT, literal, struct, to_json
-from tillroll.operators.frames import decode_json, extend, project
+from tillroll.operators.frames import KeySet, decode_json, extend, project
 from tillroll.operators.ingest import LINEAGE
-from tillroll.operators.readers import Reader, ask_in_turn
-from tillroll.sources.pdf_text import read_pages
+from tillroll.operators.readers import Reader, ask_in_turn, replies_about
+from tillroll.sources.pdf_text import UnsupportedPdf, read_pages
+from tillroll.sources.scratch import materialize
 
 DOCUMENT_VERSION = "2.0"
 NO_PAGES = "CAST(array() AS ARRAY<ARRAY<STRING>>)"
@@ -42,31 +44,39 @@ def decode_elements(parsed: DataFrame, text: str = "parsed_document") -> DataFra
     return extend(decode_json(parsed, "elements", text, fields), elements="elements.elements")
 
 
-def _pages_of_pdfs(contents: pa.Array) -> pa.Array:
-    pages = [read_pages(content.as_py()) if content.is_valid else None for content in contents]
-    return pa.array(pages, pa.list_(pa.list_(pa.string())))
+def _text_layer(content: bytes) -> dict:
+    try:
+        return {"pages": read_pages(content)}
+    except UnsupportedPdf as reason:
+        return {"complaint": str(reason)}
+
+
+def _text_layers(contents: pa.Array) -> pa.Array:
+    layers = [_text_layer(content.as_py()) if content.is_valid else {} for content in contents]
+    return pa.array(layers, pa.struct({"pages": pa.list_(pa.list_(pa.string())), "complaint": pa.string()}))
 
 
 def _with_text_layer(files: DataFrame, wanted: str = "true") -> DataFrame:
-    """Add ``_pages``, which is null unless the file is a text PDF. The bytes of other files never leave the JVM."""
+    """Add ``_layer``, whose pages are null unless the file is a text PDF. Other files' bytes never leave the JVM."""
     pdf = F.expr(f"IF({wanted} AND startswith(content, CAST('%PDF-' AS BINARY)), content, NULL)")
-    return files.withColumn("_pages", F.arrow_udf(_pages_of_pdfs, "ARRAY<ARRAY<STRING>>")(pdf))
+    read = F.arrow_udf(_text_layers, "STRUCT<pages: ARRAY<ARRAY<STRING>>, complaint: STRING>")
+    return files.withColumn("_layer", read(pdf))
 
 
 def without_text_layer(files: DataFrame) -> DataFrame:
     """The files that only a text recognizer could read."""
-    return _with_text_layer(files).where("_pages IS NULL").drop("_pages")
+    return _with_text_layer(files).where("_layer.pages IS NULL").drop("_layer")
 
 
 @dataclass(frozen=True)
 class TextLayerParser:
-    """Reads PDFs that carry their text, whatever they are named."""
+    """Reads PDFs that carry their text, whatever they are named. Why it passed one on is noted as its ``complaint``."""
 
     name: str = TEXT_LAYER
 
-    def answer(self, files: DataFrame, pending: str) -> DataFrame:
-        read = _with_text_layer(files, pending)
-        return extend(read, answer=f"IF(_pages IS NULL, NULL, {document('_pages')})").drop("_pages")
+    def answer(self, files: DataFrame, pending: str, bronze: DataFrame) -> DataFrame:
+        answer = f"IF(_layer.pages IS NULL, NULL, {document('_layer.pages')})"
+        return extend(_with_text_layer(files, pending), answer=answer, complaint="_layer.complaint").drop("_layer")
 
 
 @dataclass(frozen=True)
@@ -75,9 +85,10 @@ class StoredParses:
 
     replies: DataFrame
     name: str = "reply"
+    reads_bytes = False
 
-    def answer(self, files: DataFrame, pending: str) -> DataFrame:
-        readable = surface_parse_errors(self.replies).where("readable")
+    def answer(self, files: DataFrame, pending: str, bronze: DataFrame) -> DataFrame:
+        readable = surface_parse_errors(replies_about(self.replies, bronze, "source_path")).where("readable")
         return files.join(project(readable, "source_path", answer="string(parsed_document)"), "source_path", "left")
 
 
@@ -95,9 +106,35 @@ def surface_parse_errors(parsed: DataFrame, *, count_elements: bool = False) ->
     return extend(decode_json(parsed, "_document", "parsed_document", fields), **columns).drop("_document")
 
 
+def _turns(parsers: Sequence[Reader]) -> list[list[Reader]]:
+    """The parsers in groups, of which only the first member reads bytes."""
+    turns = [[]]
+    for parser in parsers:
+        if turns[-1] and getattr(parser, "reads_bytes", True):
+            turns.append([])
+        turns[-1].append(parser)
+    return turns
+
+
 def parse_documents(bronze: DataFrame, parsers: Sequence[Reader] = (TextLayerParser(),)) -> DataFrame:
-    """One row per file, without its bytes: lineage, ``origin``, ``parsed_document`` and ``parse_error``."""
-    asked = ask_in_turn(bronze, parsers, into="parsed_document", source="origin")
-    unread = document(NO_PAGES, error=literal("no parser could read this file"))
-    parsed = extend(asked, parsed_document=f"nvl(parsed_document, {unread})", origin=f"nvl(origin, '{NO_ORIGIN}')")
+    """One row per file, without its bytes: lineage, ``origin``, ``parsed_document`` and ``parse_error``.
+
+    Bytes are never carried from one parser to the next. Before another parser needs them, what is answered so far is
+    stored, and the bytes of the files left are read afresh.
+    """
+
+    def ask(files: DataFrame, turn: Sequence[Reader]) -> DataFrame:
+        asked = ask_in_turn(extend(files, complaint=NO_TEXT), turn, files, into="parsed_document", source="origin")
+        return project(asked, *LINEAGE, "origin", "parsed_document", "complaint")
+
+    first, *later = _turns(parsers)
+    parts = [ask(bronze, first)]
+    for turn in later:
+        so_far = materialize(parts.pop(), "parsed")
+        left = KeySet.of(so_far.where("origin IS NULL").select("source_path"))
+        parts += [so_far.where("origin IS NOT NULL"), ask(left.select(bronze), turn)]
+
+    unread = document(NO_PAGES, error="concat_ws(': ', 'no parser could read this file', complaint)")
+    answers = functools.reduce(DataFrame.union, parts)
+    parsed = extend(answers, parsed_document=f"nvl(parsed_document, {unread})", origin=f"nvl(origin, '{NO_ORIGIN}')")
     return project(surface_parse_errors(parsed), *LINEAGE, "origin", "parsed_document", "parse_error")

@@ -15,7 +15,7 @@ from tillroll.functions.text import strip
 from tillroll.operators.documents import HAS_TEXT_LAYER, decode_elements, document
 from tillroll.operators.frames import extend, project
 from tillroll.operators.ingest import LINEAGE
-from tillroll.operators.readers import Reader, ask_in_turn
+from tillroll.operators.readers import Reader, ask_in_turn, replies_about
 from tillroll.operators.specification import OTHER, RECEIPT, Field, Specification
 
 # Scores say how a value was found; they are not calibrated chances.
@@ -116,7 +116,7 @@ class PatternExtractor:
     where: str = HAS_TEXT_LAYER
     name: str = "patterns"
 
-    def answer(self, parsed: DataFrame, pending: str) -> DataFrame:
+    def answer(self, parsed: DataFrame, pending: str, documents: DataFrame) -> DataFrame:
         wanted = f"{pending} AND ({self.where})"
         extracted = extract_fields(parsed, self.specification, f"IF({wanted}, parsed_document, NULL)")
         answer = envelope("response", version=self.specification.version)
@@ -130,13 +130,14 @@ class StoredExtractions:
     replies: DataFrame
     name: str = "reply"
 
-    def answer(self, parsed: DataFrame, pending: str) -> DataFrame:
-        answers = project(self.replies, "source_path", answer="nvl(string(extracted_receipt), 'null')")
+    def answer(self, parsed: DataFrame, pending: str, documents: DataFrame) -> DataFrame:
+        replies = replies_about(self.replies, documents, "source_path")
+        answers = project(replies, "source_path", answer="nvl(string(extracted_receipt), 'null')")
         return parsed.join(answers, "source_path", "left")
 
 
 def extract_receipts(parsed: DataFrame, extractors: Sequence[Reader] = (PatternExtractor(),)) -> DataFrame:
     """One row per document: lineage, ``extractor`` and ``extracted_receipt``, which is an error if nobody answered."""
-    asked = ask_in_turn(parsed, extractors, into="extracted_receipt", source="extractor")
+    asked = ask_in_turn(parsed, extractors, parsed, into="extracted_receipt", source="extractor")
     unanswered = envelope(NO_TEXT, error=f"concat_ws(': ', {literal('no extractor answered')}, parse_error)")
     return project(asked, *LINEAGE, "extractor", extracted_receipt=f"nvl(extracted_receipt, {unanswered})")

@@ -2,11 +2,14 @@
 
 import zlib
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
-from tillroll.functions.sql import identifier, literal
+from tillroll.functions.sql import identifier, let, literal
 
 MAX_BROADCAST_BYTES = 256 * 1024**2
 _ROW_OVERHEAD_BYTES = 64
@@ -42,19 +45,34 @@ def compute_once(frame: DataFrame, name: str, expression: str) -> DataFrame:
     return extend(frame, **{name: f"explode(array({expression}))"})
 
 
-def decode_json(frame: DataFrame, name: str, text: str, fields: str) -> DataFrame:
-    """Add the ``fields`` of a JSON object as a struct column, parsing each text once.
+def parse_variant(text: str) -> str:
+    """An expression for JSON text as a variant; null unless the text is exactly one JSON value.
 
-    The struct is null unless the text is one valid JSON object, and a value of the wrong shape nulls only itself.
+    Spark's parsers stop after the first value and ignore the rest. So the text is parsed as an element of an array
+    whose next element is a hash of the text, which no tail of the text can supply in its place.
+    """
+    sealed = f"try_parse_json(concat('[', {text}, ',\"', seal, '\"]'))"
+    whole = "IF(try_variant_get(sealed, '$[1]', 'STRING') = seal, variant_get(sealed, '$[0]'), NULL)"
+    return let("seal", f"md5({text})", let("sealed", sealed, whole))
+
+
+def decode_json(frame: DataFrame, name: str, source: str, fields: str) -> DataFrame:
+    """Add the ``fields`` of a JSON object, given as text or as a variant, as a struct column. Text is parsed once.
+
+    The struct is null unless the source is one valid JSON object, and a value of the wrong shape nulls only itself.
     ``from_json`` is fast but can lose the neighbours of such a value, so the few rows it complains about are read
-    again as variants. The marker after the text shows that nothing follows the object.
+    again as variants. As in ``parse_variant``, hashes of the text around it show that it is one value and no more.
     """
-    wrapped = f"concat({literal('{"body":')}, CAST({text} AS STRING), {literal(',"complete":true}')})"
-    schema = literal(f"STRUCT<body: STRUCT<{fields}>, complete: BOOLEAN, complaint: STRING>")
+    if isinstance(frame.selectExpr(source).schema[0].dataType, VariantType):
+        return compute_once(frame, name, f"try_variant_get({source}, '$', {literal(f'STRUCT<{fields}>')})")
+    texts = extend(project(frame, "*", _text=f"CAST({source} AS STRING)"), _seal="md5(_text)")
+    wrapped = """concat('{"body":[{"_seal":"', _seal, '"},', _text, ',{"_seal":"', _seal, '"}]}')"""
+    schema = literal(f"STRUCT<body: ARRAY<STRUCT<{fields}, _seal: STRING>>, complaint: STRING>")
     careful = f"try_variant_get(try_parse_json(_quick.complaint), '$', {schema})"
-    quick = project(frame, "*", _quick=f"from_json({wrapped}, {schema}, {_STRICT_JSON})")
-    parsed = project(quick, "*", _json=f"IF(_quick.complaint IS NULL, _quick, {careful})")
-    return compute_once(parsed, name, "IF(_json.complete, _json.body, NULL)").drop("_quick", "_json")
+    quick = project(texts, "*", _quick=f"from_json({wrapped}, {schema}, {_STRICT_JSON})")
+    parsed = project(quick, "*", _body=f"IF(_quick.complaint IS NULL, _quick, {careful}).body")
+    sealed = "get(_body, 0)._seal = _seal AND get(_body, 2)._seal = _seal"
+    return compute_once(parsed, name, f"IF({sealed}, _body[1], NULL)").drop("_text", "_seal", "_quick", "_body")
 
 
 def lookup(
@@ -76,11 +94,29 @@ def lookup(
     return rows.join(entries, F.expr(" AND ".join(conditions)), how).drop(*(f"_key_{name}" for name in keys))
 
 
-def broadcast_if_small(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Measure a stored table of text keys, and ask for a broadcast if it is small enough and else for a shuffle."""
-    row_bytes = f"octet_length(concat_ws('', *)) + {_ROW_OVERHEAD_BYTES}"
-    measured = keys.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0]
-    return keys.hint("broadcast" if measured <= max_bytes else "merge")
+@dataclass(frozen=True)
+class KeySet:
+    """The keys that a piece of work concerns, measured, so that large tables can be cut down to them at the scan."""
+
+    keys: DataFrame
+    count: int
+    is_small: bool
+
+    @classmethod
+    def of(cls, keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Self:
+        """Measure a table that has only key columns. It is read again at every use, so it should be stored."""
+        texts = ", ".join(f"string({identifier(name)})" for name in keys.columns)
+        count, size = keys.selectExpr("count(*)", f"nvl(sum(octet_length(concat_ws('', {texts}))), 0)").first()
+        return cls(keys, count, size + count * _ROW_OVERHEAD_BYTES <= max_bytes)
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys. They are shuffled only if the keys are too many to broadcast."""
+        keys = self.keys.hint("broadcast" if self.is_small else "merge")
+        return rows.join(keys, self.keys.columns, "left_semi").select(*map(identifier, rows.columns))
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Like ``select`` where that needs no shuffle, and otherwise all rows. For use before a join on the keys."""
+        return self.select(rows) if self.is_small else rows
 
 
 def before_fan_out(frame: DataFrame, *keys: str) -> DataFrame:
@@ -88,6 +124,28 @@ def before_fan_out(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+@dataclass(frozen=True)
+class Salting:
+    """For a join whose output far outgrows its input, which adaptive execution cannot foresee.
+
+    ``parts`` has the ``key`` and ``_parts``: over how many tasks the rows of that key are to be dealt.
+    """
+
+    key: str
+    parts: DataFrame
+
+    def salt(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Give each row one of its key's parts. Do this while the rows are still narrow."""
+        dealt = f"nvl(pmod(xxhash64({spread_by}), _parts), xxhash64({spread_by}))"
+        return extend(lookup(rows, self.parts, [self.key]), _salt=dealt).drop("_parts")
+
+    def join(self, salted: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        """Join salted rows to a table, whose rows are copied to every part of their key."""
+        copies = extend(lookup(table, self.parts, [self.key], "inner"), _salt="explode(sequence(0L, _parts - 1))")
+        on = [self.key, "_salt"]
+        return before_fan_out(salted, *on).join(copies.drop("_parts").hint("merge"), on, how).drop("_salt")
+
+
 def _one_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
     columns = frame.columns
     rest = ", ".join(identifier(name) for name in columns if name not in keys)

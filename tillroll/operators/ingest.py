@@ -13,6 +13,8 @@ from tillroll.rules import DEFAULT_RULES, Rules
 
 EMPTY_FILE = "empty_file"
 UNSUPPORTED_TYPE = "unsupported_type"
+# The rule that each reason for a rejection breaks.
+RULE_NAMES = {EMPTY_FILE: "non_empty_file", UNSUPPORTED_TYPE: "supported_receipt_type"}
 
 RECEIPT_ID = "sha2(content, 256)"
 
@@ -53,6 +55,24 @@ def count_rule_outcomes(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     return summarize(files, [], outcomes=f"array({', '.join(outcomes)})").selectExpr("inline(outcomes)")
 
 
+def rule_log_entries(files: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per rule, how many of an update's files passed, failed and were quarantined for it, and how many were ingested.
+
+    ``files`` have the ``reason`` for which they were rejected, if they were.
+    """
+    entries = (
+        struct(
+            rule=literal(RULE_NAMES[reason]),
+            passed_count=f"count_if(NOT ({broken}))",
+            failed_count=f"count_if({broken})",
+            quarantined_count=f"count_if(reason = '{reason}')",
+            ingested_count="count_if(reason IS NULL)",
+        )
+        for reason, broken in _broken_rules(rules).items()
+    )
+    return summarize(files, [], entries=f"array({', '.join(entries)})").selectExpr("inline(entries)")
+
+
 def identify_receipts(files: DataFrame) -> DataFrame:
     """Landed files as bronze rows. The id is the SHA-256 of the bytes, so copies share it whatever their names."""
     return project(

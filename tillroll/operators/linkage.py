@@ -1,5 +1,6 @@
 """Grouping near-equal spellings exactly, without comparing all pairs of a large group."""
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,9 +9,11 @@ from tillroll.functions.sql import struct
 from tillroll.operators.frames import before_fan_out, extend, lookup, project, summarize
 from tillroll.sources.scratch import materialize
 
-# Up to this many spellings of similar length are compared directly; more are matched by signature.
+# A bucket is finished by direct comparison once no more than this many of its members are far from its hub.
 DIRECT_COMPARISON_LIMIT = 16
 
+_IS_ANCHOR = "length(rest) = width"
+
 
 def link_near_spellings(
     nodes: DataFrame, block: Sequence[str], max_edits: int, direct_limit: int = DIRECT_COMPARISON_LIMIT
@@ -18,47 +21,85 @@ def link_near_spellings(
     """Edges ``(node, other)`` that connect exactly the nodes which chains of near-equal spellings connect.
 
     ``nodes`` has an id ``node``, a ``spelling`` and the ``block`` columns. Two nodes are near if they share a block
-    and their spellings are at most ``max_edits`` insertions, deletions or replacements apart. Their lengths then
-    differ by no more than that, so each node is put into that many further length bands and meets all its partners in
-    one of them.
-    """
-    band = [*block, "band"]
-    banded = extend(nodes, band=f"explode(sequence(length(spelling), length(spelling) + {max_edits:d}))")
-    crowds = summarize(banded, band, crowd="count(*)").where("crowd > 1")
-    candidates = materialize(lookup(banded, crowds, band, "inner"), "spellings")
-    few = _link_directly(candidates.where(f"crowd <= {direct_limit:d}"), band, max_edits)
-    crowded = candidates.where(f"crowd > {direct_limit:d}").select(*block, "node", "spelling")
-    return few.union(_link_by_signature(before_fan_out(crowded, "node").distinct(), block, max_edits))
-
-
-def _link_directly(nodes: DataFrame, band: Sequence[str], max_edits: int) -> DataFrame:
-    small_groups = summarize(nodes, band, members="collect_list(struct(node, spelling))")
-    near = f"one.node > peer.node AND levenshtein(one.spelling, peer.spelling, {max_edits:d}) >= 0"
-    each = extend(small_groups, one="explode(members)")
-    return project(each, node="one.node", other=f"explode(filter(members, peer -> {near}).node)")
-
-
-def _link_by_signature(nodes: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
-    """Link through signatures: the pieces of a spelling around ``max_edits`` gaps of at most one character each.
+    and their spellings are at most ``max_edits`` insertions, deletions or replacements apart.
 
-    Two spellings share a signature exactly if they are near. So all nodes with one signature are near each other, and
-    an edge from each to the smallest of them connects as much as all their pairs would.
+    A bucket holds the spellings of one length, its anchors, and the shorter ones that could be near them. Whatever is
+    near its smallest anchor, the hub, is linked to that. If few members are left, each is compared with the others.
+    Otherwise the bucket is refined as in Li et al., "Pass-Join" (2011): of ``max_edits + 1`` segments of an anchor, a
+    near spelling has one unchanged. So a spelling costs a few rows per refinement, however long it is.
     """
-    pieces = project(nodes, *block, "node", done="''", rest="spelling")
-    for _ in range(max_edits):
-        gaps = extend(pieces, gap="explode(sequence(0, 2 * length(rest)))")
-        pieces = project(
-            gaps,
-            *block,
-            "node",
-            done="concat(done, gap DIV 2, ':', left(rest, gap DIV 2))",
-            rest="substr(rest, (gap + 1) DIV 2 + 1)",
-        )
-    bucket = ["signature", *block]
-    signed = project(pieces, *block, "node", signature="concat(done, rest)")
-    hubs = summarize(signed, bucket, other="min(node)", last="max(node)").where("other < last").drop("last")
-    # Spark's size estimates ignore that a spelling has many signatures, so it must not choose a broadcast here.
-    return project(lookup(signed, hubs.hint("merge"), bucket, "inner").where("node > other"), "node", "other")
+    widths = extend(nodes, width=f"explode(sequence(length(spelling), length(spelling) + {max_edits:d}))")
+    rows = project(widths, "node", "spelling", "width", rest="spelling", bucket=_bucket(*block, "width"))
+    edges = []
+    while True:
+        members = materialize(_with_hubs(rows, max_edits), "spellings")
+        strangers = summarize(members.where("NOT near_hub"), ["bucket", "width"], strangers="count(*)")
+        # With no more characters left than edits are allowed, all anchors are near the hub and nothing can be split.
+        crowded = f"strangers > {direct_limit:d} AND width > {max_edits:d}"
+        edges.append(project(members.where("near_hub AND node <> hub"), "node", other="hub"))
+        edges.append(_link_strangers(members, strangers.where(f"NOT ({crowded})").select("bucket"), max_edits))
+        crowds = strangers.where(crowded).select("bucket")
+        if crowds.isEmpty():
+            return functools.reduce(DataFrame.union, edges).distinct()
+        rows = _by_segment(_without_shared_ends(lookup(members, crowds, ["bucket"], "left_semi")), max_edits)
+
+
+def _bucket(*parts: str) -> str:
+    return f"md5(to_json(struct({', '.join(parts)})))"
+
+
+def _near(left: str, right: str, max_edits: int) -> str:
+    return f"levenshtein({left}, {right}, {max_edits:d}) >= 0"
+
+
+def _with_hubs(rows: DataFrame, max_edits: int) -> DataFrame:
+    """The members of the buckets that have an anchor and more than one node, with ``hub`` and ``near_hub``."""
+    anchor = f"min(struct(node, spelling)) FILTER (WHERE {_IS_ANCHOR})"
+    hubs = summarize(rows, ["bucket"], hub=f"IF(min(node) < max(node), {anchor}, NULL)").where("hub IS NOT NULL")
+    # Spark's size estimates ignore that a spelling is in several buckets, so it must not choose a broadcast here.
+    placed = lookup(rows, hubs.hint("merge"), ["bucket"], "inner")
+    return extend(placed, near_hub=_near("spelling", "hub.spelling", max_edits), hub="hub.node")
+
+
+def _link_strangers(members: DataFrame, buckets: DataFrame, max_edits: int) -> DataFrame:
+    """Compare those far from the hub with their bucket. One edge to those near the hub is as good as all of them."""
+    far = lookup(members.where("NOT near_hub"), buckets, ["bucket"], "left_semi")
+    strangers = project(far, "bucket", stranger="node", theirs="spelling", anchors=_IS_ANCHOR)
+    worth_trying = f"(near_hub OR node < stranger) AND (anchors OR {_IS_ANCHOR})"
+    near = f"IF({worth_trying}, {_near('spelling', 'theirs', max_edits)}, false)"
+    pairs = extend(lookup(members, strangers, ["bucket"], "inner", where=near), side="IF(near_hub, hub, node)")
+    return project(summarize(pairs, ["stranger", "side"], other="min(node)"), node="stranger", other="other")
+
+
+def _without_shared_ends(members: DataFrame) -> DataFrame:
+    """Drop what all of a bucket's ``rest`` begin or end with, which changes no edit distance between them."""
+
+    def shared(text: str) -> str:
+        agreeing = f"zip_with(split(min({text}), ''), split(max({text}), ''), (low, high) -> low <=> high)"
+        return f"int(least(array_position(array_append({agreeing}, false), false) - 1, min(length(rest))))"
+
+    head, tail = shared("rest"), shared("reverse(rest)")
+    ends = summarize(members, ["bucket"], head=head, tail=f"least({tail}, min(length(rest)) - {head})")
+    measured = lookup(members, ends, ["bucket"], "inner")
+    return extend(measured, rest="substr(rest, head + 1, length(rest) - head - tail)", width="width - head - tail")
+
+
+def _by_segment(members: DataFrame, max_edits: int) -> DataFrame:
+    """Put each member into a bucket per segment, at every shift that the edits before and after it could cause."""
+    segments = extend(before_fan_out(members, "node"), part=f"explode(sequence(0, {max_edits:d}))")
+    start, end = (f"int({part} * width DIV {max_edits + 1:d})" for part in ("part", "(part + 1)"))
+    shifted = extend(segments, start=start, size=f"{end} - {start}")
+    placed = extend(shifted, at="explode(sequence(start - part, start + part))").where(
+        f"at BETWEEN 0 AND length(rest) - size AND abs(length(rest) - width - (at - start)) <= {max_edits:d} - part"
+    )
+    return project(
+        placed,
+        "node",
+        "spelling",
+        width="width - size",
+        rest="concat(left(rest, at), substr(rest, at + size + 1))",
+        bucket=_bucket("bucket", "part", "substr(rest, at + 1, size)"),
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -12,9 +12,14 @@ from tillroll.operators.records import latest_records
 from tillroll.sources.scratch import materialize
 
 
-def merchant_history_rules(records: DataFrame, min_records: int = 2) -> DataFrame:
-    """Per book and merchant with enough typed records, the account chosen most often and how dominant it is."""
-    choices = latest_records(records, "book_id", "expense_account", merchant_key=MERCHANT_KEY)
+def merchant_history(records: DataFrame) -> DataFrame:
+    """The account that people chose for each typed receipt, with its book and merchant."""
+    return latest_records(records, "book_id", "merchant", "expense_account")
+
+
+def merchant_history_rules(history: DataFrame, min_records: int = 2) -> DataFrame:
+    """Per book and merchant with enough history, the account chosen most often and how dominant it is."""
+    choices = extend(history, merchant_key=MERCHANT_KEY)
     usable = choices.where("book_id IS NOT NULL AND expense_account IS NOT NULL AND merchant_key <> ''")
     return most_common(usable, ["book_id", "merchant_key"], "expense_account").where(f"record_count >= {min_records:d}")
 

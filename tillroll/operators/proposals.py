@@ -167,10 +167,10 @@ def join_recommendations(receipts: DataFrame, recommendations: DataFrame) -> Dat
 
 
 def propose_from_recommendations(
-    receipts: DataFrame, recommendations: DataFrame, accounts: DataFrame, rules: Rules = DEFAULT_RULES
+    receipts: DataFrame, recommendations: DataFrame, accounts: DataFrame, rules: Rules = DEFAULT_RULES, *carried: str
 ) -> DataFrame:
-    """One proposal per row of the recommendations stage, checked against the chart as it is now."""
-    answers = project(recommendations, "source_path", *CONTEXT_COLUMNS, "account_recommendation")
+    """One proposal per recommendation, with its ``carried`` columns, checked against the chart as it is now."""
+    answers = project(recommendations, "source_path", *CONTEXT_COLUMNS, "account_recommendation", *carried)
     resolved = resolve_accounts(recommendation_confidence(unpack_recommendations(answers)), accounts, rules)
     return _finish_proposals(join_recommendations(receipts, check_payment_account(resolved, accounts)), rules)
 

@@ -10,11 +10,15 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 
 from tillroll.functions.sql import NO_TEXT, literal
-from tillroll.operators.frames import compute_once, extend
+from tillroll.operators.frames import KeySet, compute_once, extend
 
 
 class Reader(Protocol):
-    """A parser, extractor or recommender."""
+    """A parser, extractor or recommender.
+
+    A parser that does not look at ``content`` may say so with ``reads_bytes = False``. A recommender whose answers can
+    change while the receipt and book stay the same may have a ``stamp`` method; see ``recommend.recommendation_basis``.
+    """
 
     @property
     def name(self) -> str:
@@ -23,10 +27,16 @@ class Reader(Protocol):
     def answer(self, rows: DataFrame, pending: str, /, *tables: DataFrame) -> DataFrame:
         """Return the same rows with a column ``answer``: JSON text, or null to pass a row on to the next reader.
 
-        Only rows for which the condition ``pending`` holds need an answer. Recommenders also get the accounts table.
+        Only rows for which the condition ``pending`` holds need an answer. The last of ``tables`` is the stage's own
+        input, which is cheaper to read again than ``rows``. Recommenders get the accounts table before it.
         """
 
 
+def replies_about(replies: DataFrame, subjects: DataFrame, key: str) -> DataFrame:
+    """Stored replies, cut down before they are decoded or shuffled if the ``subjects`` have few keys."""
+    return replies if subjects.isStreaming else KeySet.of(subjects.select(key)).narrow(replies)
+
+
 def ask_in_turn(
     rows: DataFrame, readers: Sequence[Reader], *tables: DataFrame, into: str, source: str, where: str = "true"
 ) -> DataFrame:

@@ -96,12 +96,12 @@ def decode_extraction(
 
 
 def unpack_extraction_metadata(extracted: DataFrame) -> DataFrame:
-    """Add the extractor's error, its schema version and its whole metadata as JSON text."""
+    """Add the extractor's error, its schema version and its whole metadata as a variant."""
     return extend(
         decode_extraction(extracted),
         extraction_error="extraction.error_message",
         extraction_schema_version="try_variant_get(extraction.metadata, '$.version', 'STRING')",
-        extraction_metadata="to_json(extraction.metadata)",
+        extraction_metadata="extraction.metadata",
     )
 
 

@@ -7,23 +7,27 @@ from pyspark.sql import DataFrame
 
 from tillroll.functions.accounts import is_expense, lineage
 from tillroll.functions.replies import envelope
-from tillroll.functions.sql import first_label, struct
+from tillroll.functions.sql import first_label, literal, struct
 from tillroll.operators.books import (
     HAS_CONTEXT,
     Books,
     account_catalogs,
     active_accounts,
-    attach_account_catalog,
+    attach_book,
     attach_book_context,
+    render_catalogs,
     render_context,
 )
-from tillroll.operators.frames import compute_once, extend, last_per_key, lookup, project, summarize
+from tillroll.operators.frames import Salting, extend, last_per_key, lookup, project, summarize
 from tillroll.operators.ingest import LINEAGE
 from tillroll.operators.proposals import CONTEXT_COLUMNS, EXISTING, NEW, REPLY_KEY, REPLY_ORDER, UNCERTAIN
-from tillroll.operators.readers import Reader, ask_in_turn
+from tillroll.operators.readers import Reader, ask_in_turn, replies_about
 from tillroll.operators.receipts import HEADERS, PURCHASE_WORDS, reviewable_receipts
 from tillroll.rules import DEFAULT_RULES, Rules
 
+# How many catalog entries one task may write beside its receipts, at some 200 bytes each.
+CATALOG_ENTRIES_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class KeywordRecommender:
@@ -37,35 +41,38 @@ class KeywordRecommender:
     rules: Rules = DEFAULT_RULES
     name: str = "keywords"
 
-    def answer(self, context: DataFrame, pending: str, accounts: DataFrame) -> DataFrame:
-        votes = "array_size(filter(_matches, other -> other = name))"
-        winner = f"array_min(transform(array_distinct(_matches), name -> {struct(rank=f'-{votes}', category='name')}))"
-        ranked = compute_once(self._with_matches(context, pending), "_winner", winner)
-        choice = {"book_id": "book_id", "category": "_winner.category"}
-        placed = extend(lookup(ranked, self._closest_accounts(accounts), choice), _votes="-_winner.rank")
+    def answer(self, context: DataFrame, pending: str, accounts: DataFrame, receipts: DataFrame) -> DataFrame:
+        ranked = context.join(self._winners(receipts), "source_path", "left")
+        placed = lookup(ranked, self._closest_accounts(accounts), {"book_id": "book_id", "category": "_winner"})
 
-        reason = "format_string('%d of %d keyword matches point to %s.', _votes, size(_matches), _winner.category)"
+        reason = "format_string('%d of %d keyword matches point to %s.', _votes, _matches, _winner)"
         values = {
             "decision": first_label({UNCERTAIN: "_winner IS NULL", NEW: "_account IS NULL"}, otherwise=EXISTING),
             "existing_account": "_account",
-            "suggested_new_account": "IF(_account IS NULL, _winner.category, NULL)",
+            "suggested_new_account": "IF(_account IS NULL, _winner, NULL)",
             "rationale": f"IF(_winner IS NULL, 'No keyword appears in the merchant or the items.', {reason})",
         }
-        score = "0.8D + 0.2D * nvl(try_divide(_votes, size(_matches)), 0)"
+        score = "0.8D + 0.2D * nvl(try_divide(_votes, _matches), 0)"
         response = {
             name: struct(value=value, confidence_score=f"IF({value} IS NULL, NULL, {score})")
             for name, value in values.items()
         }
         return extend(placed, answer=envelope(struct(response))).drop("_matches", "_winner", "_votes", "_account")
 
-    def _with_matches(self, context: DataFrame, pending: str) -> DataFrame:
-        """Add the category of every keyword match. Each row travels with its first word, so it is read only once."""
+    def stamp(self, context: DataFrame) -> DataFrame:
+        """Any change to the keywords may change any answer."""
+        digest = self.keywords.select("keyword", "category").distinct().selectExpr("bit_xor(xxhash64(*))").first()[0]
+        return extend(context, stamp=literal(f"{digest} {self.rules}"))
+
+    def _winners(self, receipts: DataFrame) -> DataFrame:
+        """Per file with a keyword, the winning category, its votes and all matches. Only paths and words are moved."""
         vocabulary = project(self.keywords, "category", keyword="lower(keyword)").distinct()
-        each_word = f"posexplode_outer(IF({pending}, {PURCHASE_WORDS}, NULL)) AS (position, keyword)"
-        terms = extend(project(context, "source_path", each_word, row="struct(*)"), row="IF(position > 0, NULL, row)")
-        matched = lookup(terms, vocabulary, ["keyword"]).where("row IS NOT NULL OR category IS NOT NULL")
-        regrouped = summarize(matched, ["source_path"], row="any_value(row, true)", _matches="collect_list(category)")
-        return regrouped.selectExpr("row.*", "_matches")
+        words = project(receipts, "source_path", keyword=f"explode_outer({PURCHASE_WORDS})")
+        matches = lookup(words, vocabulary, ["keyword"], "inner")
+        matched = summarize(matches, ["source_path"], found="collect_list(category)")
+        entry = struct(rank="-array_size(filter(found, other -> other = name))", category="name")
+        best = extend(matched, best=f"array_min(transform(array_distinct(found), name -> {entry}))")
+        return project(best, "source_path", _winner="best.category", _votes="-best.rank", _matches="size(found)")
 
     def _closest_accounts(self, accounts: DataFrame) -> DataFrame:
         """Per book and category, the longest active expense account that is the category or one of its ancestors."""
@@ -83,22 +90,57 @@ class StoredRecommendations:
     replies: DataFrame
     name: str = "reply"
 
-    def answer(self, context: DataFrame, pending: str, accounts: DataFrame) -> DataFrame:
-        latest = last_per_key(self.replies, REPLY_KEY, REPLY_ORDER)
+    def answer(self, context: DataFrame, pending: str, accounts: DataFrame, receipts: DataFrame) -> DataFrame:
+        latest = last_per_key(replies_about(self.replies, receipts, "receipt_id"), REPLY_KEY, REPLY_ORDER)
         answers = project(latest, *REPLY_KEY, answer="string(account_recommendation)")
         return lookup(context, answers, REPLY_KEY, where=pending)
 
+    def stamp(self, context: DataFrame) -> DataFrame:
+        """An answer changes when a later reply arrives. The replies' texts are not read to find that out."""
+        latest = summarize(self.replies, REPLY_KEY, stamp=f"xxhash64(max(struct({', '.join(REPLY_ORDER)})))")
+        return lookup(context, latest, REPLY_KEY)
 
-def recommend_accounts(receipts: DataFrame, books: Books, recommenders: Sequence[Reader]) -> DataFrame:
+
+def recommend_accounts(
+    receipts: DataFrame, books: Books, recommenders: Sequence[Reader], beside: DataFrame | None = None
+) -> DataFrame:
     """One row per ready file: its ``account_recommendation`` with the settings, catalog and text it was made from.
 
-    Files with a ``context_error`` get no recommendation. Catalogs are attached last, so that no shuffle carries them.
+    Files with a ``context_error`` get no recommendation. Answers are found on narrow rows, which then meet their
+    purchases once, so ``receipts`` are read more than once and should be stored. Catalogs are attached last, after a
+    book with many files and a long chart has been dealt over as many tasks as its output calls for. The columns
+    of ``beside``, a narrow table by ``source_path``, are added to the result.
     """
     purchase = (*(header.column for header in HEADERS), "line_items")
-    context = attach_book_context(project(reviewable_receipts(receipts), *LINEAGE, *purchase), books)
-    answered = ask_in_turn(
-        context, recommenders, books.accounts, into="account_recommendation", source="recommender", where=HAS_CONTEXT
-    )
-    rendered = render_context(attach_account_catalog(answered, account_catalogs(books.accounts)))
-    evidence = ("available_accounts", "recommendation_context", "recommender", "account_recommendation")
-    return project(rendered, *LINEAGE, *CONTEXT_COLUMNS, *evidence)
+    ready = project(reviewable_receipts(receipts), *LINEAGE, *purchase)
+    context, answer = attach_book_context(ready, books), {"source": "recommender", "into": "account_recommendation"}
+    answered = ask_in_turn(context, recommenders, books.accounts, ready, **answer, where=HAS_CONTEXT)
+
+    load = summarize(context, ["book_id"], _parts=f"ceil(sum(available_account_count) / {CATALOG_ENTRIES_PER_TASK})")
+    salting = Salting("book_id", load)
+    salted = salting.salt(project(answered, "source_path", *CONTEXT_COLUMNS, *answer.values()), "source_path")
+    if beside is not None:
+        salted = salted.join(beside, "source_path")
+    whole = salting.join(ready.join(salted, "source_path"), render_catalogs(account_catalogs(books.accounts)), "left")
+    leading = (*LINEAGE, *CONTEXT_COLUMNS, "available_accounts", "recommendation_context")
+    return project(render_context(whole), *leading, f"* EXCEPT ({', '.join([*leading, *purchase])})")
+
+
+def recommendation_basis(receipts: DataFrame, books: Books, recommenders: Sequence[Reader]) -> DataFrame:
+    """Per ready file, ``basis``: a hash of all that its recommendation and proposal depend on, from narrow columns.
+
+    That is the receipt's ``revision``, its book with the settings and active chart, the recommenders' names, and the
+    column ``stamp`` that each recommender with a method of that name adds.
+    """
+    entry = "xxhash64(to_json(struct(account_name, account_type, description)))"
+    charts = summarize(active_accounts(books.accounts), ["book_id"], chart=f"bit_xor({entry})")
+    setups = books.settings.join(charts, "book_id", "full")
+    setup = "xxhash64(to_json(struct(account_policy, default_payment_account, chart)))"
+    files = project(reviewable_receipts(receipts), "source_path", "receipt_id", "revision")
+    context = lookup(attach_book(files, books.assignments), project(setups, "book_id", setup=setup), ["book_id"])
+    names = literal(repr([recommender.name for recommender in recommenders]))
+    context = extend(context, basis=f"xxhash64(revision, book_id, setup, {names})")
+    for recommender in recommenders:
+        if hasattr(recommender, "stamp"):
+            context = extend(recommender.stamp(context), basis="xxhash64(basis, stamp)").drop("stamp")
+    return context.select("source_path", "basis")

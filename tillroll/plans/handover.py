@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.sql import literal
-from tillroll.operators.frames import extend
+from tillroll.operators.decisions import decide, history_with_decisions, judge_decisions
+from tillroll.operators.frames import extend, lookup, project
+from tillroll.operators.merchants import merchant_history, merchant_history_rules
+from tillroll.operators.receipts import MERCHANT_KEY
+from tillroll.operators.review import review_queue
 from tillroll.parallel import side_by_side
+from tillroll.rules import DEFAULT_RULES, Rules
+from tillroll.sources.scratch import materialize
 from tillroll.sources.stored import StoredTable
 
 _QUEUE_SCHEMA = (
@@ -16,7 +22,7 @@ _QUEUE_SCHEMA = (
 
 def export_payloads(prepared: DataFrame, key: str, folder: str) -> DataFrame:
     """Replace the JSON export by the rows without an ``error``, set the others aside, and return the export."""
-    spark = prepared.sparkSession
+    spark, prepared = prepared.sparkSession, materialize(prepared, "payloads")
     sound = prepared.where("error IS NULL").select(key, "book_id", "payload")
     refused = prepared.where("error IS NOT NULL").drop("payload")
     exported, _ = side_by_side(
@@ -47,3 +53,42 @@ def read_book_queue(spark: SparkSession, path: str, book_id: str) -> DataFrame:
     book = literal(book_id)
     own = StoredTable(spark, path, _QUEUE_SCHEMA).read().where(f"book_shard = {_shard(book)} AND book_id = {book}")
     return own.drop("book_shard").orderBy("queue_position")
+
+
+def store_decisions(
+    approvable: DataFrame, decisions: DataFrame, records: DataFrame, folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Apply reviewers' decisions, and return each receipt with its status, place in the queue and merchant rule.
+
+    The remaining queue, the decided receipts, the unusable decisions, the merchant history and its rules are stored.
+    All follow from the inputs alone, so applying the same decisions again changes nothing. No chart is touched.
+    """
+    spark = approvable.sparkSession
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        return StoredTable(spark, f"{folder}/{name}").replace(rows)
+
+    queued = materialize(approvable, "queued")
+    judged = judge_decisions(decisions, queued, rules)
+    decided, _ = side_by_side(
+        spark,
+        lambda: keep("decided_receipts", decide(queued, judged.where("reason IS NULL"))),
+        lambda: keep("unusable_decisions", judged.where("reason IS NOT NULL")),
+    )
+    history = history_with_decisions(merchant_history(records), decided)
+    pending = queued.join(decided, "receipt_id", "left_anti")
+    merchant_rules, remaining = side_by_side(
+        spark,
+        lambda: keep("merchant_rules", merchant_history_rules(keep("merchant_history", history))),
+        lambda: store_review_queue(review_queue(pending), f"{folder}/review_queue"),
+    )
+    receipts = decided.unionByName(remaining, allowMissingColumns=True)
+    return project(
+        lookup(receipts, merchant_rules, {"book_id": "book_id", "merchant_key": MERCHANT_KEY}),
+        *("receipt_id", "book_id", "merchant", "amount_cents", "decision_id"),
+        "nvl(verdict, 'pending') AS review_status",
+        "final_account",
+        "queue_position",
+        rule_account="expense_account",
+        rule_support="support",
+    )

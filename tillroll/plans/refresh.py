@@ -1,46 +1,36 @@
 """One update of the six stage tables, from landed files to ledger proposals.
 
-The first three stages handle bytes and model calls. Each streams from the table before it, so a file passes through
-each of them exactly once, ever. The last three depend on rules and books that change, so every update rebuilds them
-from what is stored. An update that stops at any point is completed by running it again.
+Each stage finds its work by comparing a few narrow columns of its table with the table before it, computes only those
+files, and stores them as a patch. A good parse or extraction is settled and never computed again; a missing or failed
+one is offered to the readers at every update. An update with nothing new changes no stage table, and one that stops at
+any point is completed by running it again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.books import Books
-from tillroll.operators.documents import TextLayerParser, parse_documents
+from tillroll.functions.sql import literal
+from tillroll.operators.books import HAS_CONTEXT, Books
+from tillroll.operators.documents import NO_ORIGIN, TextLayerParser, parse_documents
 from tillroll.operators.extraction import PatternExtractor, extract_receipts
-from tillroll.operators.frames import project
-from tillroll.operators.proposals import PROPOSAL_COLUMNS, PROPOSAL_ONLY_COLUMNS, propose_from_recommendations
+from tillroll.operators.frames import KeySet, extend, project
+from tillroll.operators.ingest import rule_log_entries
+from tillroll.operators.proposals import PROPOSAL_COLUMNS, propose_from_recommendations
 from tillroll.operators.readers import Reader
-from tillroll.operators.receipts import RECEIPT_COLUMNS, validate_receipts
-from tillroll.operators.recommend import recommend_accounts
+from tillroll.operators.receipts import RECEIPT_COLUMNS, first_copies, validate_receipts
+from tillroll.operators.recommend import recommend_accounts, recommendation_basis
+from tillroll.operators.results import as_variant, is_good
+from tillroll.plans.rereads import Reread, apply_logged_rereads, reread_files
+from tillroll.plans.stages import FILE_KEY, STAGE_TABLES, StageTables, extracted_rows, parsed_rows
 from tillroll.rules import DEFAULT_RULES, Rules
 from tillroll.sources.landing import Landing
-from tillroll.sources.schemas import FILE_LINEAGE
-from tillroll.sources.stored import StoredTable
-from tillroll.sources.tables import STREAM_OPTIONS, use_all_cores
-from tillroll.streaming.runner import append_to_files
-from tillroll.streaming.uploads import BRONZE_SCHEMA, ingest_incremental
-
-# The stages in order, each with the name of its table.
-STAGE_TABLES = {
-    "files": "bronze_receipt_files",
-    "parsed": "silver_parsed_receipts",
-    "extracted": "silver_extracted_receipts",
-    "receipts": "gold_receipts",
-    "recommendations": "silver_account_recommendations",
-    "proposals": "gold_transaction_proposals",
-}
-
-_STREAMED_SCHEMAS = {
-    "files": BRONZE_SCHEMA,
-    "parsed": f"{FILE_LINEAGE}, origin STRING, parsed_document STRING, parse_error STRING",
-    "extracted": f"{FILE_LINEAGE}, extractor STRING, extracted_receipt STRING",
-}
+from tillroll.sources.scratch import materialize
+from tillroll.sources.tables import use_all_cores
+
+# Reads a stage's table, or just the files that are being worked on.
+Read = Callable[[str], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -50,12 +40,14 @@ class RefreshConfig:
     Attributes:
         landing: Where files arrive.
         books: The settings, accounts and assignments. They are only read.
-        folder: Where the stage tables and their progress are kept.
+        folder: Where the stage tables, the quarantine and the logs are kept.
         recommenders: Tried in turn on each ready receipt with a complete context.
-        parsers: Tried in turn on each new file.
-        extractors: Tried in turn on each new document.
+        parsers: Tried in turn on each file without a settled parse.
+        extractors: Tried in turn on each document without a settled extraction.
+        rereads: Further readings of stored files, made after the extractors have had their turn.
         rules: What is accepted, and what counts as ready.
-        fail_on_empty: Whether an empty file fails the update instead of being left out.
+        fail_on_empty: Whether an empty file fails the update instead of going into quarantine.
+        namespace: A schema of the catalog in which the six tables are published at the end of the update.
     """
 
     landing: Landing
@@ -64,83 +56,123 @@ class RefreshConfig:
     recommenders: Sequence[Reader]
     parsers: Sequence[Reader] = (TextLayerParser(),)
     extractors: Sequence[Reader] = (PatternExtractor(),)
+    rereads: Sequence[Reread] = ()
     rules: Rules = DEFAULT_RULES
     fail_on_empty: bool = False
+    namespace: str | None = None
 
 
-class StageTables:
-    """The six tables under one folder, by the name of their stage."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.paths = {stage: f"{folder}/{name}" for stage, name in STAGE_TABLES.items()}
-        self.rebuilt = {
-            stage: StoredTable(spark, path) for stage, path in self.paths.items() if stage not in _STREAMED_SCHEMAS
-        }
-
-    def read(self, stage: str) -> DataFrame:
-        """A stage's table as it is now."""
-        if stage in self.rebuilt:
-            return self.rebuilt[stage].read()
-        return self.spark.read.schema(_STREAMED_SCHEMAS[stage]).parquet(self.paths[stage])
+def refresh_tables(spark: SparkSession, config: RefreshConfig, last_stage: str = "proposals") -> StageTables:
+    """Bring the stage tables up to date, as far as ``last_stage``. Nothing is posted and no book is changed."""
+    if last_stage not in STAGE_TABLES:
+        raise ValueError(f"last_stage must be one of {list(STAGE_TABLES)}, not {last_stage!r}")
+    tables = StageTables(spark, config.folder)
+    for stage, run in zip(STAGE_TABLES, (_ingest, _parse, _extract, _validate, _recommend, _propose), strict=True):
+        run(tables, config)
+        if stage == last_stage:
+            break
+    if last_stage == "proposals":
+        _finish(tables, config)
+    return tables
 
-    def stream(self, stage: str) -> DataFrame:
-        """The rows of one of the first three tables as they are added."""
-        reader = self.spark.readStream.schema(_STREAMED_SCHEMAS[stage]).options(**STREAM_OPTIONS)
-        return use_all_cores(reader.parquet(self.paths[stage]), "source_path", scan=self.read(stage))
 
-    def next_update_number(self) -> int:
-        """An update is complete once its proposals are stored, so one that is resumed keeps its number."""
-        return self.rebuilt["proposals"].version() + 1
+def _update(
+    tables: StageTables,
+    stage: str,
+    build: Callable[[Read], DataFrame],
+    wanted: DataFrame,
+    stale: str,
+    worth_storing: str | None = None,
+) -> None:
+    """Make a stage's table hold one row for each ``wanted`` file.
 
-    def outcomes(self) -> DataFrame:
-        """Every receipt with its proposal, or with nulls in its place if it is blocked."""
-        proposals = project(self.read("proposals"), "source_path", *PROPOSAL_ONLY_COLUMNS)
-        return self.read("receipts").join(proposals, "source_path", "left")
+    ``build`` makes the rows of the files that are new, and of those whose ``stored`` row is ``stale`` against their
+    ``wanted`` one. With ``worth_storing``, a built row replaces a ``stored`` one only if it differs and meets that.
+    """
+    table = tables.stored[stage]
+    if not table.version():
+        table.replace(build(tables.read))
+        return
+    sides = wanted.alias("wanted").join(table.read().alias("stored"), FILE_KEY, "full")
+    differing = sides.where(f"wanted.source_path IS NULL OR stored.source_path IS NULL OR {stale}")
+    due = materialize(project(differing, *FILE_KEY, gone="wanted.source_path IS NULL", old="stored.revision"), "due")
+    paths = KeySet.of(due.select(*FILE_KEY))
+    if not paths.count:
+        return
+
+    gone, building = due.where("gone"), KeySet(due.where("NOT gone").select(*FILE_KEY), paths.count, paths.is_small)
+    rows = build(lambda source: tables.stored[source].read(building.select))
+    if worth_storing:
+        changed = rows.join(due, FILE_KEY).where(f"old IS NULL OR revision <> old AND {worth_storing}")
+        rows = materialize(changed.select(*rows.columns), "changed")
+        if rows.isEmpty() and gone.isEmpty():
+            return
+    table.patch(rows, FILE_KEY, cleared=gone)
 
 
 def _ingest(tables: StageTables, config: RefreshConfig) -> None:
-    ingest_incremental(
-        tables.spark,
-        config.landing,
-        tables.paths["files"],
-        config.rules,
-        fail_on_empty=config.fail_on_empty,
-        update_number=tables.next_update_number(),
-    )
+    number = tables.next_update_number()
+    tables.intake.ingest_incremental(config.landing, number, config.rules, fail_on_empty=config.fail_on_empty)
 
 
 def _parse(tables: StageTables, config: RefreshConfig) -> None:
-    append_to_files(parse_documents(tables.stream("files"), config.parsers), tables.paths["parsed"])
+    def build(read: Read) -> DataFrame:
+        files = use_all_cores(read("files"), "source_path", scan=tables.read("files"))
+        return parsed_rows(parse_documents(files, config.parsers))
+
+    _update(tables, "parsed", build, tables.read("files"), "NOT stored.settled", f"origin <> '{NO_ORIGIN}'")
 
 
 def _extract(tables: StageTables, config: RefreshConfig) -> None:
-    append_to_files(extract_receipts(tables.stream("parsed"), config.extractors), tables.paths["extracted"])
+    def build(read: Read) -> DataFrame:
+        documents = use_all_cores(read("parsed"), "source_path", scan=tables.read("files"))
+        return extracted_rows(extract_receipts(documents, config.extractors))
+
+    _update(tables, "extracted", build, tables.read("parsed"), "NOT stored.settled", "extractor IS NOT NULL")
+    apply_logged_rereads(tables)
+    for reread in config.rereads:
+        reread_files(tables, reread)
 
 
 def _validate(tables: StageTables, config: RefreshConfig) -> None:
-    receipts = validate_receipts(tables.read("extracted"), config.rules)
-    tables.rebuilt["receipts"].replace(project(receipts, *RECEIPT_COLUMNS, "extractor"))
+    revision = f"xxhash64(revision, {literal(repr(config.rules))})"
+
+    def build(read: Read) -> DataFrame:
+        receipts = validate_receipts(read("extracted"), config.rules)
+        return project(receipts, *RECEIPT_COLUMNS, "extractor", revision=revision)
+
+    files = project(tables.read("extracted"), "source_path", "receipt_id", revision=revision)
+    wanted = first_copies(files) if config.rules.strict else files
+    _update(tables, "receipts", build, wanted, "stored.revision <> wanted.revision")
 
 
 def _recommend(tables: StageTables, config: RefreshConfig) -> None:
-    recommendations = recommend_accounts(tables.read("receipts"), config.books, config.recommenders)
-    tables.rebuilt["recommendations"].replace(recommendations)
+    def build(read: Read) -> DataFrame:
+        asked = (read("receipts"), config.books, config.recommenders)
+        answers = recommend_accounts(*asked, beside=recommendation_basis(*asked))
+        revised = extend(answers, revision="xxhash64(basis, recommender, account_recommendation)")
+        settled = f"NOT ({HAS_CONTEXT}) OR {is_good('account_recommendation', 'error_message')}"
+        return extend(as_variant(revised, "account_recommendation"), settled=settled)
+
+    # A recommender without a stamp cannot tell when it has something new to say, so it is asked again.
+    asks_again = not all(hasattr(recommender, "stamp") for recommender in config.recommenders)
+    wanted = recommendation_basis(tables.read("receipts"), config.books, config.recommenders)
+    stale = f"stored.basis <> wanted.basis OR {asks_again} AND NOT stored.settled"
+    _update(tables, "recommendations", build, wanted, stale, "true" if asks_again else None)
 
 
 def _propose(tables: StageTables, config: RefreshConfig) -> None:
-    stored = (tables.read("receipts"), tables.read("recommendations"))
-    proposals = propose_from_recommendations(*stored, config.books.accounts, config.rules)
-    tables.rebuilt["proposals"].replace(project(proposals, *PROPOSAL_COLUMNS))
+    def build(read: Read) -> DataFrame:
+        stored = (read("receipts").drop("revision"), read("recommendations"))
+        proposals = propose_from_recommendations(*stored, config.books.accounts, config.rules, "revision")
+        return project(proposals, *PROPOSAL_COLUMNS, "revision")
 
+    _update(tables, "proposals", build, tables.read("recommendations"), "stored.revision <> wanted.revision")
 
-def refresh_tables(spark: SparkSession, config: RefreshConfig, last_stage: str = "proposals") -> StageTables:
-    """Bring the stage tables up to date, as far as ``last_stage``. Nothing is posted and no book is changed."""
-    if last_stage not in STAGE_TABLES:
-        raise ValueError(f"last_stage must be one of {list(STAGE_TABLES)}, not {last_stage!r}")
-    tables = StageTables(spark, config.folder)
-    for stage, run in zip(STAGE_TABLES, (_ingest, _parse, _extract, _validate, _recommend, _propose), strict=True):
-        run(tables, config)
-        if stage == last_stage:
-            break
-    return tables
+
+def _finish(tables: StageTables, config: RefreshConfig) -> None:
+    if config.namespace:
+        tables.publish(config.namespace)
+    number = tables.next_update_number()
+    entries = rule_log_entries(tables.intake.seen().where(f"update_number = {number}"), config.rules)
+    tables.rule_log.append(project(entries, f"{number} AS update_number", "*", finished_at="current_timestamp()"))

@@ -1,4 +1,8 @@
-"""Folders of real files: receipt pictures and PDFs, and receipts typed as JSON."""
+"""Folders of real files: receipt pictures and PDFs, and receipts typed as JSON.
+
+Spark's own file source keeps all paths in one process, and skips empty files and names like ``_MG_0042.JPG``. Here
+executors list the tree once and the listing is a table, which can be filtered before any byte is read.
+"""
 
 import re
 from collections.abc import Iterator
@@ -9,25 +13,22 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import overridden
-from tillroll.sources.schemas import LANDED_FILES, TYPED_RECEIPT
+from tillroll.functions.sql import literal, matches
+from tillroll.operators.frames import before_fan_out
+from tillroll.sources.schemas import LANDED_FILES, LISTED_FILES, TYPED_RECEIPT
 from tillroll.sources.scratch import materialize
 from tillroll.sources.storage import Storage
-from tillroll.sources.tables import STREAM_OPTIONS
-
-_BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_AS_LANDED_FILES = ("path AS file_path", "modificationTime AS modified_at", "length AS size_bytes", "content")
 
-# Spark's file sources take names like these for markers or unfinished copies and pass over them.
-_HIDDEN = re.compile(r"/(?:\.|_[^/=]*(?:/|$))|\._COPYING_(?:/|$)")
+_BYTES_PER_BATCH = 32 * 1024**2
+# Markers, checksums and unfinished copies, as Spark and Hadoop name them. A JSON file may have any name.
+_NOT_DATA = r"(?i)/_temporary/|\._COPYING_\z|/[._][^/]*\z(?<!\.json)"
 
 _ENTRY = pa.schema(
     {
         "file_path": pa.string(),
         "modified_at": pa.timestamp("us", "UTC"),
         "size_bytes": pa.int64(),
-        "content": pa.binary(),
-        "subfolder": pa.string(),
+        "is_file": pa.bool_(),
     }
 )
 
@@ -37,63 +38,62 @@ def open_storage(qualified_path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", qualified_path), safe="/:@"))
 
 
-def small_file_settings(spark: SparkSession) -> dict[str, int]:
-    """Settings for very many small files. By default Spark starts a task to list each one, and another for every 32."""
-    return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": 2 * spark.sparkContext.defaultParallelism,
-        "spark.sql.files.openCostInBytes": 64 * 1024,
-    }
-
-
-def scan_receipt_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder as ``file_path``, ``modified_at``, ``size_bytes`` and ``content``; none is left out."""
-    with overridden(spark, small_file_settings(spark)):
-        ordinary = spark.read.load(folder, format="binaryFile", schema=_BINARY_FILES, recursiveFileLookup=True)
-    return ordinary.selectExpr(*_AS_LANDED_FILES).union(overlooked_files(spark, folder))
-
-
-def stream_receipt_files(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The same as a stream, without the ``overlooked_files``. A path is read once, even if it is later overwritten."""
-    reader = spark.readStream.options(**STREAM_OPTIONS | options, recursiveFileLookup=True)
-    return reader.load(folder, format="binaryFile", schema=_BINARY_FILES).selectExpr(*_AS_LANDED_FILES)
-
-
-def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that Spark's own source gives no row for: empty ones and those named like ``_MG_0042.JPG``.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path``, ``modified_at`` and ``size_bytes`` of every file under a folder.
 
     Executors walk the tree one level at a time, each listing a share of the level's folders.
     """
     root = Storage(spark, folder).qualified(folder)
 
-    def list_subfolders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = open_storage(root)
         for batch in batches:
-            for subfolder in batch["subfolder"].to_pylist():
-                for entry in storage.get_file_info(fs.FileSelector(base + subfolder)):
-                    relative = entry.path.removeprefix(base)
-                    if not entry.is_file:
-                        yield pa.RecordBatch.from_pylist([{"subfolder": relative}], _ENTRY)
-                    elif entry.size == 0 or _HIDDEN.search(relative):
-                        with storage.open_input_file(entry.path) as file:
-                            values = (root + relative, entry.mtime, entry.size, file.read())
-                        yield pa.RecordBatch.from_pylist([dict(zip(_ENTRY.names, values))], _ENTRY)
-
-    tasks = spark.sparkContext.defaultParallelism
-    level, found = spark.sql("SELECT '' AS subfolder"), None
+            for path in batch["file_path"].to_pylist():
+                entries = storage.get_file_info(fs.FileSelector(base + path.removeprefix(root)))
+                rows = [(root + one.path.removeprefix(base), one.mtime, one.size, one.is_file) for one in entries]
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_ENTRY)))
+
+    level, found = spark.sql(f"SELECT {literal(root)} AS file_path"), None
     while found is None or not level.isEmpty():
-        shared = level if found is None else level.repartition(tasks, "subfolder")
-        entries = materialize(shared.mapInArrow(list_subfolders, f"{LANDED_FILES}, subfolder STRING"), "listing")
+        shared = level if found is None else before_fan_out(level, "file_path")
+        entries = materialize(shared.mapInArrow(list_folders, f"{LISTED_FILES}, is_file BOOLEAN"), "listing")
         found = entries if found is None else found.union(entries)
-        level = entries.select("subfolder").where("subfolder IS NOT NULL")
-    return found.where("subfolder IS NULL").drop("subfolder")
+        level = entries.where("NOT is_file").select("file_path")
+    return found.where("is_file").drop("is_file")
+
+
+def read_files(listed: DataFrame, folder: str) -> DataFrame:
+    """Add ``content`` to some rows of ``list_files``. The paths are spread over all tasks before any byte is read."""
+    root = Storage(listed.sparkSession, folder).qualified(folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = open_storage(root)
+        for batch in batches:
+            contents, held = [], 0
+            for count, path in enumerate(batch["file_path"].to_pylist(), start=1):
+                with storage.open_input_file(base + path.removeprefix(root)) as file:
+                    contents.append(file.read())
+                held += len(contents[-1])
+                if held >= _BYTES_PER_BATCH or count == len(batch):
+                    yield batch[count - len(contents) : count].append_column("content", pa.array(contents, pa.binary()))
+                    contents, held = [], 0
+
+    return before_fan_out(listed.select(*_ENTRY.names[:3]), "file_path").mapInArrow(read, LANDED_FILES)
+
+
+def scan_receipt_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under a folder as ``file_path``, ``modified_at``, ``size_bytes`` and ``content``; none is left out."""
+    return read_files(list_files(spark, folder), folder)
 
 
 def scan_receipt_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed receipts from JSON files that each hold one object or an array of them, over any number of lines.
+    """Typed receipts from UTF-8 JSON files that each hold one object or an array of them, over any number of lines.
 
     Nothing is converted or checked. The date may be called ``purchase_date`` or ``date``. A file that is not JSON fails
     the read, since it cannot be told how many receipts it held.
     """
-    schema = f"record_id BIGINT, {TYPED_RECEIPT}, date STRING"
-    records = spark.read.json(folder, schema, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
+    listed = list_files(spark, folder).where(f"size_bytes > 0 AND NOT {matches('file_path', _NOT_DATA)}")
+    schema = literal(f"ARRAY<STRUCT<record_id BIGINT, {TYPED_RECEIPT}, date STRING>>")
+    text = f"trim(LEADING {literal('\N{BOM}')} FROM string(content))"
+    records = read_files(listed, folder).selectExpr(f"inline(from_json({text}, {schema}, map('mode', 'FAILFAST')))")
     return records.withColumn("purchase_date", F.expr("nvl(purchase_date, date)")).drop("date")

@@ -1,64 +1,72 @@
 """The two places where receipt files can arrive."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.folders import overlooked_files, small_file_settings, stream_receipt_files
+from tillroll.sources.folders import list_files, read_files
 from tillroll.sources.schemas import LANDED_FILES
-from tillroll.sources.storage import Storage
-from tillroll.sources.tables import stream_parquet
+from tillroll.sources.scratch import materialize
+from tillroll.sources.tables import BYTES_PER_BATCH, stream_parquet
+from tillroll.streaming.runner import for_each_batch
+
+Store = Callable[[DataFrame, int | None], None]
 
 
 class Landing(Protocol):
-    """A source of landed files."""
+    """A source of landed files, each with a ``file_path``, ``modified_at`` and ``size_bytes``."""
+
+    def backlog(self, spark: SparkSession, seen: DataFrame) -> DataFrame:
+        """The files whose ``file_path`` is not among those ``seen``."""
 
-    def stream(self, spark: SparkSession, own_folder: str, fail_on_empty: bool) -> DataFrame:
-        """Every file once, as it arrives. A source may keep notes in ``own_folder`` and fail early on empty files."""
+    def deliver(self, backlog: DataFrame, progress_folder: str, store: Store) -> None:
+        """Hand the backlog to ``store`` in batches. A batch that could be handed over again comes with an id."""
 
-    def settings(self, spark: SparkSession) -> Mapping[str, int]:
-        """The session settings under which the stream should run."""
+    def with_content(self, files: DataFrame) -> DataFrame:
+        """Some files of a batch with their ``content``."""
 
 
 @dataclass(frozen=True)
 class LandingFolder:
     """A folder, with any subfolders, into which the files themselves are uploaded.
 
-    The files that Spark's own source passes over are copied to a small table first, and streamed from there.
+    It is listed once per ingest, and only new files are opened. A path is read once, even if it is later overwritten.
     """
 
     path: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    bytes_per_batch: int = BYTES_PER_BATCH
 
-    def stream(self, spark: SparkSession, own_folder: str, fail_on_empty: bool) -> DataFrame:
-        overlooked = overlooked_files(spark, self.path)
-        # Failing before the file is noted anywhere lets the next update go through once it has been replaced.
-        if fail_on_empty and (empty := overlooked.where("size_bytes = 0").selectExpr("min(file_path)").first()[0]):
-            raise ValueError(f"empty receipt file: {empty}")
-        Storage(spark, own_folder).make_folder(own_folder)
-        copied = spark.read.schema(LANDED_FILES).parquet(own_folder)
-        overlooked.join(copied, "file_path", "left_anti").hint("rebalance").write.parquet(own_folder, mode="append")
-        ordinary = stream_receipt_files(spark, self.path, **self.options)
-        return ordinary.union(stream_parquet(spark, own_folder, LANDED_FILES))
+    def backlog(self, spark: SparkSession, seen: DataFrame) -> DataFrame:
+        return materialize(list_files(spark, self.path).join(seen, "file_path", "left_anti"), "backlog")
 
-    def settings(self, spark: SparkSession) -> Mapping[str, int]:
-        return small_file_settings(spark)
+    def deliver(self, backlog: DataFrame, progress_folder: str, store: Store) -> None:
+        batches = math.ceil(backlog.selectExpr("nvl(sum(size_bytes + 1), 0)").first()[0] / self.bytes_per_batch)
+        for batch in range(batches):
+            store(backlog.where(f"pmod(xxhash64(file_path), {batches}) = {batch}"), None)
+
+    def with_content(self, files: DataFrame) -> DataFrame:
+        return read_files(files, self.path)
 
 
 @dataclass(frozen=True)
 class LandingTable:
     """A Parquet table with one row per file, which spares the storage millions of small objects.
 
-    It may only grow by new Parquet files, and no path may be delivered twice.
+    It is read as a stream, so it may only grow by new Parquet files, and no path may be delivered twice.
     """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def stream(self, spark: SparkSession, own_folder: str, fail_on_empty: bool) -> DataFrame:
-        return stream_parquet(spark, self.path, LANDED_FILES, **self.options)
+    def backlog(self, spark: SparkSession, seen: DataFrame) -> DataFrame:
+        return spark.read.schema(LANDED_FILES).parquet(self.path).join(seen, "file_path", "left_anti")
+
+    def deliver(self, backlog: DataFrame, progress_folder: str, store: Store) -> None:
+        files = stream_parquet(backlog.sparkSession, self.path, LANDED_FILES, **self.options)
+        for_each_batch(files, progress_folder, store)
 
-    def settings(self, spark: SparkSession) -> Mapping[str, int]:
-        return {}
+    def with_content(self, files: DataFrame) -> DataFrame:
+        return files

@@ -1,24 +1,27 @@
 """The text layer of simple PDFs, as tills and web shops print them: plain or deflated pages in Windows-1252."""
 
+import itertools
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 
-# A page that inflates beyond this is a compression bomb. The file is then reported as unreadable, never cut short.
-MAX_PAGE_BYTES = 256 * 1024**2
+CHUNK_BYTES = 1024**2
 
-_OBJECT = re.compile(rb"(?<!\d)(\d++)\s++\d++\s++obj\b(.*?)(\bstream\r?\n|\bendobj\b|\Z)", re.DOTALL)
-_LENGTH = re.compile(rb"/Length\s++(\d++)(?!\s++\d++\s++R)")
+_OBJECT = re.compile(rb"(?<!\d)(\d{1,10}+)\s++\d++\s++obj\b(.*?)(\bstream\r?\n|\bendobj\b|\Z)", re.DOTALL)
+_LENGTH = re.compile(rb"/Length\s++(\d{1,12}+)(?!\s++\d++\s++R)")
 _STREAM_END = re.compile(rb"\s*endstream")
-_POINTER = re.compile(rb"(\d++)\s++\d++\s++R")
+_POINTER = re.compile(rb"(\d{1,10}+)\s++\d++\s++R")
 _POINTER_ENTRY = re.compile(rb"/(Pages|Kids|Contents)\s*(\[[^\]]*\]|\d+\s+\d+\s+R)")
 _PAGE = re.compile(rb"/Type\s*/Page\b")
+_FORM = re.compile(rb"/Subtype\s*/Form\b")
+_OTHER_FILTER = re.compile(rb"/(?!Flate)(\w+Decode)\b")
 _TOKEN = re.compile(
     rb"""
     \( (?P<plain_line> [^()\\]*+ ) \) \s* Tj (?: \s* T\* )?   # by far the most common way to show a line
     | (?P<string> \( )
     | << | % [^\r\n]* | / [^\s/<>\[\]()%]*                    # dictionaries, comments and names are passed over
-    | < (?P<hex> [0-9A-Fa-f\s]* ) >
+    | < (?P<hex> [0-9A-Fa-f\s]*+ ) (?: > | \Z )
     | (?P<operator> [A-Za-z'"] [A-Za-z*]* )
     """,
     re.VERBOSE,
@@ -33,16 +36,25 @@ _SHOW_OPERATORS = {b"Tj", b"TJ", b"'", b'"'}
 Objects = dict[int, tuple[bytes, bytes]]
 
 
+class UnsupportedPdf(Exception):
+    """The file keeps its text in a way that this reader does not follow."""
+
+
 def read_pages(pdf: bytes) -> list[list[str]] | None:
-    """The strings shown on each page in drawing order, or None for a file that is cut off, damaged or without text."""
+    """The strings shown on each page in drawing order, or None for a file that is cut off or shows none.
+
+    A damaged page gives the strings before the damage.
+    """
     if not pdf.startswith(b"%PDF-") or b"%%EOF" not in pdf:
         return None
-    try:
-        objects = _read_objects(pdf)
-        shown = (_shown_strings(_page_content(objects, page)) for page in _pages(objects))
-        pages = [[line.decode("cp1252", "replace") for line in lines] for lines in shown]
-    except (KeyError, ValueError, OverflowError, zlib.error):
-        return None
+    objects, pages = _read_objects(pdf), []
+    for page in _pages(objects):
+        pages.append([])
+        with suppress(KeyError, ValueError, zlib.error):
+            for line in _shown_strings(_page_chunks(objects, page)):
+                pages[-1].append(line.decode("cp1252", "replace"))
+    if not any(pages) and any(_FORM.search(head) for head, _ in objects.values()):
+        raise UnsupportedPdf("text in form XObjects is not read")
     return pages if any(pages) else None
 
 
@@ -54,7 +66,7 @@ def _read_objects(pdf: bytes) -> Objects:
         if ending.startswith(b"stream"):
             length = _LENGTH.search(head)
             declared = length and _STREAM_END.match(pdf, start + int(length[1]))
-            position = declared.start() if declared else pdf.index(b"endstream", start)
+            position = declared.start() if declared else max(pdf.find(b"endstream", start), start)
         objects[int(number)] = (head, pdf[start:position])
     return objects
 
@@ -72,51 +84,73 @@ def _pages(objects: Objects) -> Iterator[bytes]:
         number = waiting.pop()
         if number not in seen:
             seen.add(number)
-            head, _ = objects[number]
+            head, _ = objects.get(number, (b"", b""))
             waiting.extend(reversed(_pointers(head, b"Kids")))
             if _PAGE.search(head):
                 yield head
 
 
-def _page_content(objects: Objects, page: bytes) -> bytes:
-    parts = []
-    for number in _pointers(page, b"Contents"):
+def _page_chunks(objects: Objects, page: bytes) -> Iterator[bytes]:
+    """A page's content, inflated a chunk at a time. ``/Contents`` names streams, or an array object that does."""
+    listed = [(number, objects[number][0].lstrip()) for number in _pointers(page, b"Contents")]
+    streams = (map(int, _POINTER.findall(head)) if head.startswith(b"[") else [number] for number, head in listed)
+    for number in itertools.chain.from_iterable(streams):
         head, data = objects[number]
+        if other := _OTHER_FILTER.search(head):
+            raise UnsupportedPdf(f"pages encoded by {other[1].decode()} are not read")
         if b"/FlateDecode" in head:
-            data = zlib.decompressobj().decompress(data, MAX_PAGE_BYTES + 1)
-        parts.append(data)
-        if sum(map(len, parts)) > MAX_PAGE_BYTES:
-            raise ValueError("page too large")
-    return b"\n".join(parts)
-
-
-def _shown_strings(content: bytes) -> Iterator[bytes]:
-    operands, position = [], 0
-    while token := _TOKEN.search(content, position):
-        position = token.end()
-        match token.lastgroup:
+            inflater = zlib.decompressobj()
+            while not inflater.eof and (chunk := inflater.decompress(data, CHUNK_BYTES)):
+                data = inflater.unconsumed_tail
+                yield chunk
+        else:
+            yield data
+        yield b"\n"
+
+
+def _shown_strings(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    operands = []
+    for kind, text in _tokens(chunks):
+        match kind:
             case "plain_line":
-                yield token["plain_line"]
+                yield text
             case "string":
-                end = _string_end(content, position)
-                operands.append(_ESCAPE.sub(_unescape, content[position:end]))
-                position = end + 1
+                operands.append(_ESCAPE.sub(_unescape, text))
             case "hex":
-                digits = b"".join(token["hex"].split()).decode()
+                digits = b"".join(text.split()).decode()
                 operands.append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
             case "operator":
-                if operands and token["operator"] in _SHOW_OPERATORS:
+                if operands and text in _SHOW_OPERATORS:
                     yield b"".join(operands)
                 operands = []
 
 
-def _string_end(content: bytes, start: int) -> int:
+def _tokens(chunks: Iterable[bytes]) -> Iterator[tuple[str, bytes]]:
+    """Only a token that may go on in the next chunk is held back. It is tried again once twice as much is at hand."""
+    content, unfinished = bytearray(), 0
+    for chunk in itertools.chain(chunks, [b""]):
+        content += chunk
+        if chunk and len(content) < 2 * unfinished:
+            continue
+        position = 0
+        while token := _TOKEN.search(content, position):
+            kind = token.lastgroup
+            position = _string_end(content, token.end()) if kind == "string" else token.end()
+            if position >= len(content):
+                break
+            if kind:
+                yield kind, bytes(content[token.end() : position - 1] if kind == "string" else token[kind])
+        content = content[token.start() :] if token else bytearray()
+        unfinished = len(content)
+
+
+def _string_end(content: bytearray, start: int) -> int:
     open_brackets = 1
     for mark in _STRING_MARK.finditer(content, start):
         open_brackets += (mark[0] == b"(") - (mark[0] == b")")
         if open_brackets == 0:
-            return mark.start()
-    raise ValueError("unterminated string")
+            return mark.end()
+    return len(content)
 
 
 def _unescape(escape: re.Match[bytes]) -> bytes:

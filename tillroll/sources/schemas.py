@@ -2,7 +2,8 @@
 
 FILE_LINEAGE = "receipt_id STRING, source_path STRING, source_size_bytes BIGINT, ingested_at TIMESTAMP"
 
-LANDED_FILES = "file_path STRING, modified_at TIMESTAMP, size_bytes BIGINT, content BINARY"
+LISTED_FILES = "file_path STRING, modified_at TIMESTAMP, size_bytes BIGINT"
+LANDED_FILES = f"{LISTED_FILES}, content BINARY"
 
 # A receipt as a person typed it. Money stays text until it has been checked.
 TYPED_RECEIPT = (
@@ -33,4 +34,11 @@ INPUT_TABLES = {
     "book_account_changes": f"change_id BIGINT, {BOOK_ACCOUNTS}",
     "assignment_changes": f"change_id BIGINT, {RECEIPT_ASSIGNMENTS}",
     "category_keywords": "keyword STRING, category STRING",
+    "review_decisions": (
+        "decision_id BIGINT, receipt_id STRING, book_id STRING, decided_at TIMESTAMP, verdict STRING, "
+        "corrected_account STRING"
+    ),
+    "reread_replies": (
+        "reread_id BIGINT, receipt_id STRING, replied_at TIMESTAMP, parsed_document STRING, extracted_receipt STRING"
+    ),
 }

@@ -24,6 +24,10 @@ class Storage:
         """The size of all files under a path."""
         return self._client.getContentSummary(self._path(path)).getLength()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at a path."""
+        return self._client.exists(self._path(path))
+
     def find_descending(self, pattern: str) -> Iterator[str]:
         """The paths that match a glob pattern, from the greatest down."""
         found = self._client.globStatus(self._path(pattern)) or []

@@ -3,34 +3,53 @@
 Every write goes to a new numbered subfolder and counts only once Spark has marked it with ``_SUCCESS``. So a stop
 midway leaves the table as it was, a job can replace the table it is reading, and nothing is ever overwritten or
 removed. Each table may have one writer at a time.
+
+A write holds the whole table, rows added to it, or a patch: the new rows of some keys. So a small change costs what it
+holds, at any size of table, and every reader sees only the current rows.
 """
 
 import itertools
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll.functions.sql import identifier
 from tillroll.sources.storage import Storage
 
-_WHOLE, _ADDED = "whole", "added"
+# After this many patches the table is written whole again, which keeps reading it cheap.
+MAX_PATCHES = 64
+
+_WHOLE, _ADDED, _PATCH = "whole", "added", "patch"
 _NO_BATCH = -1
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "false"}
+_CURRENT_ROWS = """
+SELECT {columns} FROM {{base}} LEFT ANTI JOIN {{patches}} AS patch USING ({keys})
+UNION ALL
+SELECT {columns} FROM {{patches}}
+LEFT SEMI JOIN (SELECT {keys}, max(_write) AS _write FROM {{patches}} GROUP BY ALL) USING ({keys}, _write)
+WHERE NOT _removed
+"""
 
 
 class Write(NamedTuple):
-    """A finished write: the whole table or rows added to it, and the last stream batch the table then held."""
+    """A finished write, and the last stream batch the table then held."""
 
     path: str
     number: int
     kind: str
     batch_id: int
 
+    @property
+    def keys(self) -> list[str]:
+        """The key columns of a patch, which its folder is named after; none for any other write."""
+        return self.kind.split("-")[1:]
+
 
 class StoredTable:
-    """A table in a folder. Its rows are those of the last ``replace`` and of every ``append`` since."""
+    """A table in a folder. After a ``replace`` it is either appended to or patched, but not both."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str | None = None, file_format: str = "parquet"
@@ -63,35 +82,85 @@ class StoredTable:
         """Whether this batch of the stream that feeds the table is stored already."""
         return batch_id is not None and batch_id <= self._last_write().batch_id
 
-    def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
-        """The table as it is now, or some of its writes. Later writes do not show in the returned frame."""
-        paths = [write.path for write in (self.current_writes() if writes is None else writes)]
-        if not paths and self.schema is None:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return self.spark.read.load(paths, format=self.file_format, schema=self.schema)
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as it is now. Later writes do not show in the returned frame.
+
+        ``only`` may select rows by their keys, and does so before any patch is applied.
+        """
+        writes = self.current_writes()
+        base, patches = only(self._load([write for write in writes if not write.keys])), self._patches(writes)
+        if not patches:
+            return base
+        schema = base.selectExpr("*", "0 AS _write", "false AS _removed").schema
+        changes = only(self.spark.read.load([write.path for write in patches], self.file_format, schema))
+        return self.spark.sql(self._current_rows(base, patches), base=base, patches=changes)
+
+    def publish(self, name: str) -> None:
+        """Make the view ``name`` in the catalog show the table as it is now."""
+        writes = self.current_writes()
+        base, patches = [write for write in writes if not write.keys], self._patches(writes)
+        query = self._current_rows(self._load(base), patches) if patches else "SELECT * FROM {base}"
+        definition = query.format(base=self._in_sql(base), patches=self._in_sql(patches))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {definition}")
 
     def replace(self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back from storage."""
-        return self.read([self._write(rows, _WHOLE, batch_id, partition_by)])
+        self.schema = rows.schema
+        return self._load([self._write(rows, _WHOLE, batch_id, partition_by)])
+
+    def patch(
+        self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None, cleared: DataFrame | None = None
+    ) -> None:
+        """Let ``rows`` take the place of all stored rows with their keys, and drop those of the ``cleared`` keys."""
+        writes = self.current_writes()
+        if not writes:
+            self.replace(rows, batch_id)
+            return
+        changes = rows.selectExpr("*", "false AS _removed")
+        if cleared is not None:
+            changes = changes.unionByName(cleared.selectExpr(*keys, "true AS _removed"), allowMissingColumns=True)
+        self._write(changes.selectExpr("*", f"{writes[-1].number + 1} AS _write"), "-".join([_PATCH, *keys]), batch_id)
+        if len(writes) >= MAX_PATCHES:
+            self.replace(self.read())
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A stream batch that is replayed after a stop is not added again."""
         if not self.has_batch(batch_id):
+            self.schema = rows.schema
             self._write(rows, _ADDED, batch_id)
 
+    def _load(self, writes: Sequence[Write]) -> DataFrame:
+        if not writes and self.schema is None:
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        rows = self.spark.read.load([write.path for write in writes], self.file_format, self.schema)
+        self.schema = self.schema or rows.schema
+        return rows
+
+    def _in_sql(self, writes: Sequence[Write]) -> str:
+        names = ",".join(write.path.rpartition("/")[2] for write in writes)
+        return f"{self.file_format}.{identifier(f'{self.storage.qualified(self.path)}/{{{names}}}')}"
+
+    @staticmethod
+    def _patches(writes: Sequence[Write]) -> list[Write]:
+        return [write for write in writes if write.keys]
+
+    @staticmethod
+    def _current_rows(base: DataFrame, patches: Sequence[Write]) -> str:
+        return _CURRENT_ROWS.format(columns=", ".join(map(identifier, base.columns)), keys=", ".join(patches[0].keys))
+
     def _write(self, rows: DataFrame, kind: str, batch_id: int | None, partition_by: Sequence[str] = ()) -> Write:
         last = self._last_write()
         number, batch_id = last.number + 1, last.batch_id if batch_id is None else batch_id
         path = f"{self.path}/{number:010d}.{kind}.{batch_id}.{uuid.uuid4().hex[:8]}"
         rows.write.save(path, format=self.file_format, partitionBy=list(partition_by) or None, **_WRITE_OPTIONS)
-        self.schema = rows.schema
         return Write(path, number, kind, batch_id)
 
     def _last_write(self) -> Write:
         return next(self._writes_newest_first(), Write(self.path, 0, _WHOLE, _NO_BATCH))
 
     def _writes_newest_first(self) -> Iterator[Write]:
-        for marker in self.storage.find_descending(f"{self.path}/[0-9]*.*.*.*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
-            number, kind, batch_id, _ = path.rpartition("/")[2].split(".")
-            yield Write(path, int(number), kind, int(batch_id))
+        """One listing of the table's folder. A write is looked into only if the caller gets as far back as it."""
+        for path in self.storage.find_descending(f"{self.path}/[0-9]*.*.*.*"):
+            if self.storage.exists(f"{path}/_SUCCESS"):
+                number, kind, batch_id, _ = path.rpartition("/")[2].split(".")
+                yield Write(path, int(number), kind, int(batch_id))

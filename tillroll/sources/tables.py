@@ -5,11 +5,13 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A backlog is worked off in pieces, so that a stop loses one piece of work at most.
+BYTES_PER_BATCH = 512 * 1024**3
+
 STREAM_OPTIONS = {
     # By default Spark passes over files that are a week older than the newest one it has seen.
     "maxFileAge": "36500d",
-    # A backlog is worked off in pieces, so that a stop loses one piece of work at most.
-    "maxBytesPerTrigger": str(512 * 1024**3),
+    "maxBytesPerTrigger": str(BYTES_PER_BATCH),
 }
 
 

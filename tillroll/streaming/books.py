@@ -27,4 +27,4 @@ def sync_table(changes: DataFrame, original: DataFrame, layout: KeyedTable, fold
         table.merge(accepted_changes(batch, layout), batch_id)
 
     for_each_batch(changes, stored.path, store)
-    return table.read().drop("change_id")
+    return stored.read().drop("change_id")

@@ -6,20 +6,17 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from tillroll.operators.frames import last_per_key, lookup
+from tillroll.operators.frames import KeySet, last_per_key
 from tillroll.sources.stored import StoredTable
-
-# A table below this size is rewritten with every batch.
-REWRITE_BELOW_BYTES = 256 * 1024**2
-# A larger one takes this many batches as additions, which readers merge in, before it is rewritten.
-MAX_ADDITIONS = 32
+from tillroll.streaming.runner import cached
 
 
 @dataclass(frozen=True)
 class MergedTable:
     """``combine`` reduces any rows of the table to what they mean together, in whatever order they came.
 
-    Only rows with equal ``keys``, which are never null, may affect each other.
+    Only rows with equal ``keys``, which are never null, may affect each other. What is stored is always combined
+    already, so the table is read like any other, by ``StoredTable.read``.
     """
 
     stored: StoredTable
@@ -31,25 +28,16 @@ class MergedTable:
         """A table with one row per key: the one that sorts last."""
         return cls(stored, keys, lambda rows: last_per_key(rows, keys, order))
 
-    def read(self) -> DataFrame:
-        """The table with every stored batch merged in. Rows that no recent batch touched are passed through."""
-        writes = self.stored.current_writes()
-        base = self.stored.read(writes[:1])
-        if len(writes) <= 1:
-            return base
-        additions = self.stored.read(writes[1:])
-        touched = additions.select(*self.keys).distinct()
-        merged = self.combine(lookup(base, touched, self.keys, "left_semi").unionByName(additions))
-        return lookup(base, touched, self.keys, "left_anti").unionByName(merged)
-
     def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
         """Merge a batch in, unless its id shows it to be a replay of one that the table already holds."""
         if self.stored.has_batch(batch_id):
             return
-        writes = self.stored.current_writes()
-        if not writes or self.stored.storage.size_in_bytes(writes[0].path) < REWRITE_BELOW_BYTES:
-            self.stored.replace(self.combine(self.stored.read(writes).unionByName(batch)), batch_id)
-            return
-        self.stored.append(self.combine(self.stored.read(writes[:1]).limit(0).unionByName(batch)), batch_id)
-        if len(writes) >= MAX_ADDITIONS:
-            self.stored.replace(self.read())
+        with cached(self.combine(batch)) as news:
+            self.stored.patch(self.merged_with(news), self.keys, batch_id)
+
+    def merged_with(self, news: DataFrame) -> DataFrame:
+        """The rows that the keys of ``news`` will have. The stored rows of all other keys stay at the scan."""
+        if not self.stored.version():
+            return news
+        touched = KeySet.of(news.select(*self.keys))
+        return self.combine(self.stored.read(touched.select).unionByName(news))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.books import Books
-from tillroll.operators.frames import project
+from tillroll.operators.frames import KeySet, project
 from tillroll.operators.proposals import (
     CONTEXT_COLUMNS,
     PROPOSAL_COLUMNS,
+    REPLY_KEY,
     REPLY_ORDER,
     apply_recommendations,
     build_proposals,
@@ -15,6 +16,7 @@ from tillroll.operators.proposals import (
 )
 from tillroll.operators.receipts import IS_READY, ITEM_AMOUNT, RECEIPT_COLUMNS, validate_receipts
 from tillroll.rules import DEFAULT_RULES, Rules
+from tillroll.sources.scratch import materialize
 from tillroll.sources.stored import StoredTable
 from tillroll.streaming.merged import MergedTable
 from tillroll.streaming.runner import cached, for_each_batch, for_each_update
@@ -52,7 +54,7 @@ def count_statuses(extracted: DataFrame, path: str, period: str = "1 hour", rule
         .selectExpr("window.start AS window_start", "validation_status", "file_count", "lowest_confidence")
     )
     for_each_update(counts, path, lambda changed, _: table.merge(changed), _COUNT_STATE_PARTITIONS)
-    return table.read()
+    return table.stored.read()
 
 
 def keep_proposals_current(
@@ -60,21 +62,31 @@ def keep_proposals_current(
 ) -> DataFrame:
     """Keep a table with one proposal per ready file, built from the latest reply so far. Returns the table.
 
-    The first call stores every ready file as unanswered. Each batch then rebuilds only the files it has replies for.
+    The latest reply for each receipt and book is kept whether or not a file is there to take it. Each call first adds
+    the ready files that are new, with any reply that came before them. A batch rebuilds only the files it concerns.
     """
     spark = replies.sparkSession
     context = (*RECEIPT_COLUMNS, *CONTEXT_COLUMNS, "payment_account_known")
-    columns = (*PROPOSAL_COLUMNS, "payment_account_known", *REPLY_ORDER)
-    stored = StoredTable(spark, path)
-    proposals = MergedTable.keeping_last(stored, ["source_path"], REPLY_ORDER)
-    if not stored.version():
-        no_replies = current_recommendations(spark.createDataFrame([], replies.schema).limit(0))
-        stored.replace(project(build_proposals(receipts, books, no_replies, rules), *columns))
+    columns, keys = (*PROPOSAL_COLUMNS, "payment_account_known", *REPLY_ORDER), ["receipt_id", "source_path"]
+    proposals = StoredTable(spark, path)
+    latest = MergedTable.keeping_last(StoredTable(spark, f"{path}_replies", replies.schema), REPLY_KEY, REPLY_ORDER)
+
+    ready = project(receipts.where(IS_READY), *RECEIPT_COLUMNS)
+    newcomers = materialize(ready.join(proposals.read(), keys, "left_anti") if proposals.version() else ready, "ready")
+    new_receipts = KeySet.of(newcomers.select("receipt_id"))
+    if new_receipts.count or not proposals.version():
+        early = current_recommendations(latest.stored.read(new_receipts.narrow))
+        proposals.patch(project(build_proposals(newcomers, books, early, rules), *columns), keys)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        files = project(stored.read(stored.current_writes()[:1]), *context)
-        answered = apply_recommendations(files, current_recommendations(batch), books.accounts, rules, "inner")
-        proposals.merge(project(answered, *columns), batch_id)
+        if proposals.has_batch(batch_id):
+            return
+        latest.merge(batch, batch_id)
+        concerned = KeySet.of(batch.select("receipt_id"))
+        files = project(proposals.read(concerned.narrow), *context)
+        current = current_recommendations(latest.stored.read(concerned.select))
+        answered = apply_recommendations(files, current, books.accounts, rules, "inner")
+        proposals.patch(project(answered, *columns), keys, batch_id)
 
     for_each_batch(replies, path, store)
     return proposals.read()

@@ -5,35 +5,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillroll.session import overridden
 
-_POLL_SECONDS = 5
-
 
 def _start(writer: DataStreamWriter, output_path: str) -> StreamingQuery:
     return writer.trigger(availableNow=True).start(checkpointLocation=f"{output_path}/_progress")
 
 
-def _finish(query: StreamingQuery) -> list[StreamingQueryProgress]:
-    """Wait for the end, gathering each batch's report on the way because Spark keeps only the latest."""
-    reports = {}
+def _finish(query: StreamingQuery) -> None:
     try:
-        while True:
-            finished = query.awaitTermination(_POLL_SECONDS)
-            reports |= {report.batchId: report for report in query.recentProgress if report.numInputRows}
-            if finished:
-                return list(reports.values())
+        query.awaitTermination()
     finally:
         query.stop()
 
 
-def append_to_files(rows: DataFrame, path: str) -> list[StreamingQueryProgress]:
-    """Append the new rows of a stream to a Parquet folder exactly once. Returns a report for each batch."""
-    return _finish(_start(rows.writeStream.format("parquet").option("path", path), path))
-
-
 def for_each_batch(rows: DataFrame, output_path: str, store: Callable[[DataFrame, int], None]) -> None:
     """Hand each new batch and its id to ``store``, which after a stop may be given the last batch again."""
     _finish(_start(rows.writeStream.foreachBatch(store), output_path))
@@ -49,10 +35,10 @@ def for_each_update(
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[None]:
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch at hand while it is used more than once. What a lost executor held is read again from the source."""
     batch.persist()
     try:
-        yield
+        yield batch
     finally:
         batch.unpersist()

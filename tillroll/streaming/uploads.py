@@ -1,36 +1,16 @@
-"""Streams of uploaded files: into bronze, into distinct receipts, into bursts, and against their assignments."""
+"""Streams of uploaded files: into distinct receipts, into bursts, and against their assignments."""
 
-import logging
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillroll.functions.dates import time_slot
-from tillroll.operators.frames import broadcast_if_small, extend, lookup, project, summarize
-from tillroll.operators.ingest import (
-    EMPTY_FILE,
-    UNSUPPORTED_TYPE,
-    accepted_files,
-    filter_supported_files,
-    identify_receipts,
-    rejection_reason,
-    require_non_empty_files,
-)
+from tillroll.operators.frames import KeySet, extend, lookup, project, summarize
+from tillroll.operators.ingest import accepted_files
 from tillroll.rules import DEFAULT_RULES, Rules
-from tillroll.session import overridden
-from tillroll.sources.landing import Landing
 from tillroll.sources.scratch import materialize
 from tillroll.sources.stored import StoredTable
 from tillroll.streaming.merged import MergedTable
-from tillroll.streaming.runner import append_to_files, cached, for_each_batch
-
-log = logging.getLogger(__name__)
+from tillroll.streaming.runner import cached, for_each_batch
 
-BRONZE_SCHEMA = (
-    "receipt_id STRING, source_path STRING, source_modified_at TIMESTAMP, source_size_bytes BIGINT, content BINARY, "
-    "ingested_at TIMESTAMP, update_number INT"
-)
 _DISTINCT_SCHEMA = "receipt_id STRING, content_bytes BIGINT, source_path STRING, content BINARY"
 _SESSION_SCHEMA = "upload_book STRING, first_at TIMESTAMP, last_at TIMESTAMP, file_count BIGINT, total_bytes BIGINT"
 _MATCH_SCHEMA = (
@@ -38,41 +18,6 @@ _MATCH_SCHEMA = (
 )
 
 
-class IngestCounts(NamedTuple):
-    """What became of the files that one ingest saw for the first time."""
-
-    accepted: int
-    unsupported: int
-    empty: int
-
-
-def ingest_incremental(
-    spark: SparkSession,
-    landing: Landing,
-    bronze_path: str,
-    rules: Rules = DEFAULT_RULES,
-    *,
-    fail_on_empty: bool = False,
-    update_number: int = 1,
-) -> IngestCounts:
-    """Append the accepted files that have not been seen before to the bronze table, with their bytes.
-
-    Empty files are counted and left out, or with ``fail_on_empty`` fail their batch, of which nothing is then stored.
-    """
-    reasons = {"accepted": None, "unsupported": UNSUPPORTED_TYPE, "empty": EMPTY_FILE}
-    verdict = F.expr(rejection_reason(rules))
-    tallies = (F.count_if(verdict.eqNullSafe(reason)).alias(name) for name, reason in reasons.items())
-    files = landing.stream(spark, f"{bronze_path}_overlooked", fail_on_empty).observe("ingest", *tallies)
-    checked = require_non_empty_files(identify_receipts(files if fail_on_empty else files.where("size_bytes > 0")))
-    bronze = extend(filter_supported_files(checked, rules), update_number=f"{update_number:d}")
-
-    with overridden(spark, landing.settings(spark)):
-        batches = [report.observedMetrics["ingest"] for report in append_to_files(bronze, bronze_path)]
-    counts = IngestCounts(**{name: sum(batch[name] for batch in batches) for name in reasons})
-    log.info("ingest into %s: %s", bronze_path, counts)
-    return counts
-
-
 def keep_distinct_receipts(files: DataFrame, path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Append each content to a table, with its bytes, the first time it is seen. Returns the table.
 
@@ -82,11 +27,13 @@ def keep_distinct_receipts(files: DataFrame, path: str, rules: Rules = DEFAULT_R
     table = StoredTable(files.sparkSession, path, _DISTINCT_SCHEMA)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        firsts = summarize(accepted_files(batch, rules), ["receipt_id"], file_path="min(file_path)")
-        unseen = materialize(firsts.join(table.read().select("receipt_id"), "receipt_id", "left_anti"), "unseen")
-        kept = batch.join(broadcast_if_small(unseen), "file_path").withColumnRenamed("file_path", "source_path")
-        sized = extend(kept, content_bytes="bigint(length(content))")
-        table.append(project(sized, "receipt_id", "content_bytes", "source_path", "content"), batch_id)
+        accepted = accepted_files(batch, rules)
+        with cached(summarize(accepted, ["receipt_id"], file_path="min(file_path)")) as firsts:
+            seen = table.read(KeySet.of(firsts.select("receipt_id")).narrow)
+            unseen = materialize(firsts.join(seen, "receipt_id", "left_anti").select("file_path"), "unseen")
+        kept = KeySet.of(unseen).select(accepted)
+        columns = {"content_bytes": "bigint(length(content))", "source_path": "file_path", "content": "content"}
+        table.append(project(kept, "receipt_id", **columns), batch_id)
 
     for_each_batch(files, path, store)
     return table.read()
@@ -125,7 +72,7 @@ def track_upload_sessions(files: DataFrame, path: str, gap_seconds: int = 600) -
         total_bytes="size_bytes",
     )
     for_each_batch(single_files, path, sessions.merge)
-    return sessions.read()
+    return stored.read()
 
 
 def match_assignments(
@@ -134,25 +81,28 @@ def match_assignments(
     """Keep a table of all accepted uploads, matched if their receipt was assigned close to the upload. Returns it.
 
     An upload is stored as unmatched at once and corrected if a timely assignment arrives later. A stream-to-stream
-    join could do neither without a watermark that drops late rows, so both sides are remembered in tables instead.
+    join could do neither without a watermark that drops late rows, so both sides are remembered in tables instead,
+    and each batch reads of them only what concerns its own receipts.
     """
     spark = files.sparkSession
     upload = ("file_path", "receipt_id", "modified_at")
     known = StoredTable(spark, f"{folder}/assignments", assignments.schema)
     stored = StoredTable(spark, f"{folder}/uploads", _MATCH_SCHEMA)
-    uploads = MergedTable.keeping_last(stored, ["file_path"], ["assigned_at", "book_id"])
+    uploads = MergedTable.keeping_last(stored, ["receipt_id", "file_path"], ["assigned_at", "book_id"])
     timely = f"abs(unix_micros(assigned_at) - unix_micros(modified_at)) <= {within_seconds:d} * 1000000L"
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             new_assignments = batch.where("file_path IS NULL").select(*assignments.columns)
             new_uploads = batch.where("file_path IS NOT NULL").select(*upload)
-            waiting = uploads.read().where("NOT matched").select(*upload)
+            receipts = KeySet.of(batch.select("receipt_id"))
+            waiting = stored.read(receipts.narrow).where("NOT matched").select(*upload)
             known.append(new_assignments, batch_id)
-            fresh = lookup(new_uploads, known.read(), ["receipt_id"], where=timely)
+            fresh = lookup(new_uploads, known.read(receipts.narrow), ["receipt_id"], where=timely)
             corrected = lookup(waiting, new_assignments, ["receipt_id"], "inner", where=timely)
-            uploads.merge(extend(fresh.unionByName(corrected), matched="assigned_at IS NOT NULL"), batch_id)
+            match = ("assigned_at IS NOT NULL AS matched", "book_id", "assigned_at")
+            uploads.merge(project(fresh.unionByName(corrected), *upload, *match), batch_id)
 
     both = accepted_files(files, rules).select(*upload).unionByName(assignments, allowMissingColumns=True)
     for_each_batch(both, folder, store)
-    return uploads.read()
+    return stored.read()
