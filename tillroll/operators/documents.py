@@ -117,7 +117,13 @@ def _turns(parsers: Sequence[Reader]) -> list[list[Reader]]:
 
 
 def parse_documents(bronze: DataFrame, parsers: Sequence[Reader] = (TextLayerParser(),)) -> DataFrame:
-    """One row per file, without its bytes: lineage, ``origin``, ``parsed_document`` and ``parse_error``.
+    """One row per file, without its bytes: lineage, ``origin``, ``parsed_document`` and ``parse_error``."""
+    surfaced = surface_parse_errors(ask_parsers(bronze, parsers))
+    return project(surfaced, *LINEAGE, "origin", "parsed_document", "parse_error")
+
+
+def ask_parsers(bronze: DataFrame, parsers: Sequence[Reader]) -> DataFrame:
+    """Each file's lineage, ``origin`` and ``parsed_document`` as text, from the first parser that answers.
 
     Bytes are never carried from one parser to the next. Before another parser needs them, what is answered so far is
     stored, and the bytes of the files left are read afresh.
@@ -136,5 +142,4 @@ def parse_documents(bronze: DataFrame, parsers: Sequence[Reader] = (TextLayerPar
 
     unread = document(NO_PAGES, error="concat_ws(': ', 'no parser could read this file', complaint)")
     answers = functools.reduce(DataFrame.union, parts)
-    parsed = extend(answers, parsed_document=f"nvl(parsed_document, {unread})", origin=f"nvl(origin, '{NO_ORIGIN}')")
-    return project(surface_parse_errors(parsed), *LINEAGE, "origin", "parsed_document", "parse_error")
+    return extend(answers, parsed_document=f"nvl(parsed_document, {unread})", origin=f"nvl(origin, '{NO_ORIGIN}')")

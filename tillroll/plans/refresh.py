@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.sql import literal
 from tillroll.operators.books import HAS_CONTEXT, Books
-from tillroll.operators.documents import NO_ORIGIN, TextLayerParser, parse_documents
+from tillroll.operators.documents import NO_ORIGIN, TextLayerParser, ask_parsers
 from tillroll.operators.extraction import PatternExtractor, extract_receipts
 from tillroll.operators.frames import KeySet, extend, project
 from tillroll.operators.ingest import rule_log_entries
@@ -118,7 +118,7 @@ def _ingest(tables: StageTables, config: RefreshConfig) -> None:
 def _parse(tables: StageTables, config: RefreshConfig) -> None:
     def build(read: Read) -> DataFrame:
         files = use_all_cores(read("files"), "source_path", scan=tables.read("files"))
-        return parsed_rows(parse_documents(files, config.parsers))
+        return parsed_rows(ask_parsers(files, config.parsers))
 
     _update(tables, "parsed", build, tables.read("files"), "NOT stored.settled", f"origin <> '{NO_ORIGIN}'")
 

@@ -17,6 +17,10 @@ SETTINGS = {
     # A row can hold a picture of several megabytes, so batches are kept far below Spark's defaults.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
+    # The stages read model results whole, so taking them apart into columns would only have to be undone.
+    "spark.sql.variant.writeShredding.enabled": "false",
+    # A refresh generates more classes than Spark keeps by default, and would compile them anew at every update.
+    "spark.sql.codegen.cache.maxEntries": "3000",
 }
 
 
