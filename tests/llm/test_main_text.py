@@ -44,6 +44,11 @@ def test_only_the_article_is_kept():
     assert extract(PAGE).split("\n\n") == ["Flood & ferry", FIRST, SECOND, "Café open, 1 < 2 A map"]
 
 
+@pytest.mark.parametrize("wrapper", ['<div class="page has-sidebar">', '<form><div role="main">', "<nav><main>"])
+def test_a_wrapper_around_the_whole_page_is_not_furniture(wrapper):
+    assert extract(f"{wrapper}<p>{FIRST}</p><p>{SECOND}") == f"{FIRST}\n\n{SECOND}"
+
+
 def test_weights_from_labelled_pages_carry_over_to_unmarked_ones(spark):
     blurb = '<div class="xq"><p>Read our other fine papers and tell all your friends about them today</p></div>'
     labelled = frame(spark, "pages", [(n, None, f"🙂{blurb}<article><p>{FIRST}</p></article>") for n in range(50)])

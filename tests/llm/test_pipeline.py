@@ -45,7 +45,8 @@ def test_each_stage_acts_on_what_was_planted_for_it_and_on_nothing_else(spark, t
     assert {key: row["text"] for key, row in cleaned.items()} == {
         key: "write to <EMAIL> soon" if key == 304 else text for key, text in rows if key in left
     }
-    assert all(row["n_chars"] == len(row["text"] or "") and row["score"] == "extra" for row in cleaned.values())
+    assert {key: row["n_chars"] for key, row in cleaned.items() if row["n_chars"] is not None} == {304: 21}
+    assert {row["score"] for row in cleaned.values()} == {"extra"}
     assert {piece["doc_id"] for piece in rows_of(pack(spark, docs, data_dir))} == left
 
 

@@ -32,6 +32,9 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# A class such as has-sidebar says what an element holds, not what it is.
+_LAYOUT_FLAG = re.compile(r"\b(?:has|no|with|without)[-_][\w-]*", re.IGNORECASE)
+_CONTENT_ROLE = re.compile(r"""\b(?:role|itemprop)\s*=\s*["']?(?:main|article)""", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile("&#(0*+)([0-9]{0,8})[0-9]*")
 
@@ -104,11 +107,11 @@ def tokenize(html: str) -> Iterator[Token]:
 def _enter(outer: _Element, tag: str, attributes: str) -> _Element:
     """An element that inherits what its tag and attributes do not say anew."""
     named = attributes and tag not in ("html", "body") and " ".join(_NAMING.findall(attributes))
-    words = [word.lower() for word in _NAME_PART.findall(named)] if named else []
+    words = [word.lower() for word in _NAME_PART.findall(_LAYOUT_FLAG.sub("", named))] if named else []
     furniture = outer.furniture
     if furniture not in ASIDE_WORDS:
         hints = [word for word in words if word in FURNITURE_WORDS] + [tag] * (tag in FURNITURE_TAGS)
-        if tag in CONTENT_TAGS:
+        if tag in CONTENT_TAGS or _CONTENT_ROLE.search(attributes):
             furniture = next((hint for hint in hints if hint in ASIDE_WORDS), "")
         elif hints and not (outer.in_article and set(hints) == {"header"}):
             furniture = hints[0]

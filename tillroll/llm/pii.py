@@ -214,10 +214,15 @@ def find_pii(docs: DataFrame) -> DataFrame:
     return with_fields(docs, lambda texts: [list(map(find_spans, texts.to_pylist()))], _SPANS)
 
 
-def redact_pii(docs: DataFrame) -> DataFrame:
-    """Replace the identifiers in ``text`` by markers. Only the texts that change come back from Python."""
+def redact_pii(docs: DataFrame, length_column: str | None = None) -> DataFrame:
+    """Replace the identifiers in ``text`` by markers, and correct the ``length_column`` of the rows that change.
+
+    Only the texts that change come back from Python.
+    """
 
     def changed(texts: pa.Array) -> list:
         return [[redact(text, spans) if (spans := find_spans(text)) else None for text in texts.to_pylist()]]
 
-    return docs.withColumn("text", F.coalesce(per_text(changed, _REDACTED)["text"], "text"))
+    redacted = per_text(changed, _REDACTED)["text"]
+    updates = {"text": redacted} | ({length_column: F.length(redacted)} if length_column else {})
+    return docs.withColumns({name: F.coalesce(value, name) for name, value in updates.items()})
