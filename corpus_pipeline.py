@@ -8,7 +8,6 @@ empty texts are copies of each other. Of repeated rows one stays. An empty table
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import read_table, read_texts, training_labels
 from tillroll.llm.decontamination import drop_contaminated, index_benchmark
@@ -37,8 +36,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with markers in the place of personal data and ``n_chars`` counted anew."""
-    return redact_pii(docs).withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
+    """All documents, with markers in the place of personal data and ``n_chars`` counted anew where that happened."""
+    return redact_pii(docs, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
