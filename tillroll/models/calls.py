@@ -99,16 +99,24 @@ def _call_and_log(requests: DataFrame, log: StoredTable, connect: Connect, versi
 
 
 def call_backend(
-    rows: DataFrame, request: str, connect: Connect, version: str, policy: CallPolicy, row_id: str = "source_path"
+    rows: DataFrame,
+    request: str,
+    connect: Connect,
+    version: str,
+    policy: CallPolicy,
+    row_id: str = "source_path",
+    digest: str | None = None,
 ) -> DataFrame:
     """Add ``call``, a struct of the backend's ``reply`` to the expression ``request`` or the ``error`` it raised.
 
     Rows with a null request cause no call, and no two rows may share a ``row_id``. ``connect`` runs once per task and
     returns the function that makes a call. ``version`` names the backend and its instructions, so that a change to
-    either makes logged outcomes stale. The calls are made at once; in a stream, use this for each batch.
+    either makes logged outcomes stale. If the rows hold the SHA-256 of their request, give it as ``digest``, and only
+    the requests that are sent are read. The calls are made at once; in a stream, use this for each batch.
     """
     log = StoredTable(rows.sparkSession, policy.log or new_folder(rows.sparkSession, "calls"), _LOG_SCHEMA)
-    keyed = extend(rows, request_key=f"sha2(concat(sha2({request}, 256), {literal(version)}), 256)")
+    digest = digest or f"sha2({request}, 256)"
+    keyed = extend(rows, request_key=f"sha2(concat({digest}, {literal(version)}), 256)")
     _call_and_log(project(keyed, "request_key", row_id=row_id, request=request), log, connect, version, policy)
     outcomes = project(log.read(), "request_key", "called_at", call="struct(call.reply, call.error)")
     latest = last_per_key(outcomes, ["request_key"], ["called_at"]).drop("called_at")

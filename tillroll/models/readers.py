@@ -95,7 +95,8 @@ class PictureParser:
         return self.recognizer.name
 
     def answer(self, files: DataFrame, pending: str, bronze: DataFrame) -> DataFrame:
-        called = call_backend(files, f"IF({pending}, content, NULL)", self.recognizer.connect, self.name, self.policy)
+        content, digest = (f"IF({pending}, {column}, NULL)" for column in ("content", "receipt_id"))
+        called = call_backend(files, content, self.recognizer.connect, self.name, self.policy, digest=digest)
         lines = f"filter(split(sheet, {literal(r'\R')}), printed -> NOT {is_blank('printed')})"
         pages = f"nvl(transform(split(call.reply, {literal(r'\f')}), sheet -> {lines}), {NO_PAGES})"
         error = f"IF({is_blank('call.reply')}, 'no text was recognized', call.error)"

@@ -73,6 +73,7 @@ class TextLayerParser:
     """Reads PDFs that carry their text, whatever they are named. Why it passed one on is noted as its ``complaint``."""
 
     name: str = TEXT_LAYER
+    repeatable = True
 
     def answer(self, files: DataFrame, pending: str, bronze: DataFrame) -> DataFrame:
         answer = f"IF(_layer.pages IS NULL, NULL, {document('_layer.pages')})"

@@ -16,8 +16,9 @@ from tillroll.operators.frames import KeySet, compute_once, extend
 class Reader(Protocol):
     """A parser, extractor or recommender.
 
-    A parser that does not look at ``content`` may say so with ``reads_bytes = False``. A recommender whose answers can
-    change while the receipt and book stay the same may have a ``stamp`` method; see ``recommend.recommendation_basis``.
+    Three optional members save a refresh work. A parser that does not look at ``content`` has ``reads_bytes = False``,
+    and one whose answer depends on the bytes alone has ``repeatable = True``. A recommender that can tell when its
+    answers change has a ``stamp`` method; see ``recommend.recommendation_basis``.
     """
 
     @property

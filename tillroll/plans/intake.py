@@ -15,7 +15,7 @@ from tillroll.operators.ingest import (
 )
 from tillroll.parallel import side_by_side
 from tillroll.rules import DEFAULT_RULES, Rules
-from tillroll.sources.landing import Landing
+from tillroll.sources.landing import Landing, Receiver
 from tillroll.sources.schemas import LANDED_FILES
 from tillroll.sources.stored import StoredTable
 
@@ -59,9 +59,6 @@ class Intake:
             ValueError: With ``fail_on_empty``, if any new file is empty. The whole backlog is checked before anything
                 is stored, so the next update goes through once that file has been replaced.
         """
-        backlog = landing.backlog(self.spark, self.seen().select("file_path"))
-        if fail_on_empty and (empty := backlog.where("size_bytes <= 0").selectExpr("min(file_path)").first()[0]):
-            raise ValueError(f"empty receipt file: {empty}")
 
         def store(batch: DataFrame, batch_id: int | None) -> None:
             good, bad = (batch.where(f"{rejection_reason(rules)} {test}") for test in ("IS NULL", "IS NOT NULL"))
@@ -73,7 +70,8 @@ class Intake:
                 lambda: self.quarantine.append(extend(rejected, update_number=f"{update_number:d}"), batch_id),
             )
 
-        landing.deliver(backlog, self.bronze.path, store)
+        inspect = _refuse_empty_files if fail_on_empty else None
+        landing.deliver(self.spark, Receiver(self.seen().select("file_path"), self.bronze.path, store, inspect))
         if not self.bronze.version():
             self.bronze.replace(self.bronze.read())
 
@@ -81,3 +79,8 @@ class Intake:
         """Count an update's files as they are stored, so that an update that was resumed counts none twice."""
         tallies = (f"count_if(reason {test})" for test in ("IS NULL", f"= '{UNSUPPORTED_TYPE}'", f"= '{EMPTY_FILE}'"))
         return IngestCounts(*self.seen().where(f"update_number = {update_number:d}").selectExpr(*tallies).first())
+
+
+def _refuse_empty_files(backlog: DataFrame) -> None:
+    if empty := backlog.where("size_bytes <= 0").selectExpr("min(file_path)").first()[0]:
+        raise ValueError(f"empty receipt file: {empty}")

@@ -116,9 +116,14 @@ def _ingest(tables: StageTables, config: RefreshConfig) -> None:
 
 
 def _parse(tables: StageTables, config: RefreshConfig) -> None:
+    """Old files skip the parsers that would only say the same again, so that their bytes need not be read."""
+    number = tables.next_update_number()
+
     def build(read: Read) -> DataFrame:
-        files = use_all_cores(read("files"), "source_path", scan=tables.read("files"))
-        return parsed_rows(ask_parsers(files, config.parsers))
+        new, old = (read("files").where(f"update_number {test} {number}") for test in "=<")
+        parsed = ask_parsers(use_all_cores(new, "source_path", scan=tables.read("files")), config.parsers)
+        hopeful = [parser for parser in config.parsers if not getattr(parser, "repeatable", False)]
+        return parsed_rows(parsed.union(ask_parsers(old, hopeful)) if number > 1 else parsed)
 
     _update(tables, "parsed", build, tables.read("files"), "NOT stored.settled", f"origin <> '{NO_ORIGIN}'")
 

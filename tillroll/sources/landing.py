@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,17 +13,28 @@ from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import BYTES_PER_BATCH, stream_parquet
 from tillroll.streaming.runner import for_each_batch
 
-Store = Callable[[DataFrame, int | None], None]
+
+class Receiver(NamedTuple):
+    """Whoever takes landed files.
+
+    Attributes:
+        seen: The ``file_path`` of every file that it has taken so far.
+        progress_folder: Where a landing may keep notes for it.
+        store: Takes a batch of new files. One that could be handed over again after a stop comes with an id.
+        inspect: If given, it is shown all new files before the first batch, and may refuse them by raising.
+    """
+
+    seen: DataFrame
+    progress_folder: str
+    store: Callable[[DataFrame, int | None], None]
+    inspect: Callable[[DataFrame], None] | None = None
 
 
 class Landing(Protocol):
     """A source of landed files, each with a ``file_path``, ``modified_at`` and ``size_bytes``."""
 
-    def backlog(self, spark: SparkSession, seen: DataFrame) -> DataFrame:
-        """The files whose ``file_path`` is not among those ``seen``."""
-
-    def deliver(self, backlog: DataFrame, progress_folder: str, store: Store) -> None:
-        """Hand the backlog to ``store`` in batches. A batch that could be handed over again comes with an id."""
+    def deliver(self, spark: SparkSession, receiver: Receiver) -> None:
+        """Hand over, in batches, the files that the receiver has not seen."""
 
     def with_content(self, files: DataFrame) -> DataFrame:
         """Some files of a batch with their ``content``."""
@@ -39,13 +50,13 @@ class LandingFolder:
     path: str
     bytes_per_batch: int = BYTES_PER_BATCH
 
-    def backlog(self, spark: SparkSession, seen: DataFrame) -> DataFrame:
-        return materialize(list_files(spark, self.path).join(seen, "file_path", "left_anti"), "backlog")
-
-    def deliver(self, backlog: DataFrame, progress_folder: str, store: Store) -> None:
+    def deliver(self, spark: SparkSession, receiver: Receiver) -> None:
+        backlog = materialize(list_files(spark, self.path).join(receiver.seen, "file_path", "left_anti"), "backlog")
+        if receiver.inspect:
+            receiver.inspect(backlog)
         batches = math.ceil(backlog.selectExpr("nvl(sum(size_bytes + 1), 0)").first()[0] / self.bytes_per_batch)
         for batch in range(batches):
-            store(backlog.where(f"pmod(xxhash64(file_path), {batches}) = {batch}"), None)
+            receiver.store(backlog.where(f"pmod(xxhash64(file_path), {batches}) = {batch}"), None)
 
     def with_content(self, files: DataFrame) -> DataFrame:
         return read_files(files, self.path)
@@ -61,12 +72,12 @@ class LandingTable:
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def backlog(self, spark: SparkSession, seen: DataFrame) -> DataFrame:
-        return spark.read.schema(LANDED_FILES).parquet(self.path).join(seen, "file_path", "left_anti")
-
-    def deliver(self, backlog: DataFrame, progress_folder: str, store: Store) -> None:
-        files = stream_parquet(backlog.sparkSession, self.path, LANDED_FILES, **self.options)
-        for_each_batch(files, progress_folder, store)
+    def deliver(self, spark: SparkSession, receiver: Receiver) -> None:
+        if receiver.inspect:
+            landed = spark.read.schema(LANDED_FILES).parquet(self.path)
+            receiver.inspect(landed.join(receiver.seen, "file_path", "left_anti"))
+        files = stream_parquet(spark, self.path, LANDED_FILES, **self.options)
+        for_each_batch(files, receiver.progress_folder, receiver.store)
 
     def with_content(self, files: DataFrame) -> DataFrame:
         return files
