@@ -1,13 +1,11 @@
 """Reading stored files again. The receipts and replies are made up."""
 
-import re
-from collections import Counter, defaultdict
 from dataclasses import replace
-from typing import NamedTuple
 
 import pytest
 
 from tests import brute_force
+from tests.plain_rereads import REQUIRED, after_rereads, reached_versions, stated_version
 from tests.support import (
     assert_same_rows,
     at,
@@ -18,15 +16,12 @@ from tests.support import (
     parser_row,
     pdf,
     printed_receipt,
-    read_table,
     receipt_id_of,
     reread_row,
     running,
-    sql_rows,
     write_tables,
 )
 from tillroll.jobs.inputs import Inputs
-from tillroll.jobs.quality import profile_model_results
 from tillroll.jobs.refresh import with_stored_replies
 from tillroll.operators.documents import TextLayerParser
 from tillroll.operators.extraction import PatternExtractor
@@ -35,60 +30,6 @@ from tillroll.plans.refresh import refresh_tables
 from tillroll.plans.rereads import RETRY, ReadAgain, StoredRereads, latest_rereads, retry_unsettled, upgrade
 from tillroll.sources.stored import StoredTable
 
-ERROR_FIELDS = {"parsed_document": "error_status", "extracted_receipt": "error_message"}
-REQUIRED = {"parsed_document": [2, 0], "extracted_receipt": [2, 1]}
-
-
-class Reread(NamedTuple):
-    old: dict
-    new: dict
-    attempts: int | None
-    old_status: str
-    outcome: dict
-
-
-def failed_results(results):
-    return [name for name, error in ERROR_FIELDS.items() if not brute_force.is_good(results[name], error)]
-
-
-def stated_version(reply):
-    metadata = brute_force.json_object(reply, {}).get("metadata")
-    return metadata.get("version") if isinstance(metadata, dict) else None
-
-
-def reached_versions(results):
-    """For each result, whether its version is high enough; None if it does not compare."""
-    found = {name: re.fullmatch(r"([0-9]+)\.([0-9]+)", str(stated_version(results[name]))) for name in REQUIRED}
-    return [numbers and list(map(int, numbers.groups())) >= REQUIRED[name] for name, numbers in found.items()]
-
-
-def after_rereads(data_dir, columns, to_replace, usable):
-    """Every accepted file once the results that ``to_replace`` names are taken from its first usable attempt."""
-    stored = {
-        "parsed_document": by_key(read_table(data_dir, "parser_replies"), "source_path", "parsed_document"),
-        "extracted_receipt": by_key(read_table(data_dir, "extraction_replies"), "source_path", "extracted_receipt"),
-    }
-    attempts, text_pdfs = defaultdict(dict), by_key(brute_force.text_pdf_extractions(data_dir), "source_path")
-    for row in read_table(data_dir, "reread_replies"):
-        attempts[row["receipt_id"]][row["replied_at"], row["reread_id"]] = row
-    before, after, files = brute_force.all_extractions(data_dir), [], {}
-    for row in before:
-        path, tried = row["source_path"], None
-        new = old = reread_row(0, "") if path in text_pdfs else {name: stored[name].get(path) for name in stored}
-        if names := to_replace(old):
-            tried = 0
-            for tried, (_, attempt) in enumerate(sorted(attempts[row["receipt_id"]].items()), start=1):
-                if not failed_results(attempt) and usable(attempt):
-                    new, row = (results | {name: attempt[name] for name in names} for results in (old, row))
-                    break
-        files[path] = (old, new, tried)
-        after.append(row)
-    statuses = by_key(sql_rows(data_dir, "validate_receipts", extraction_replies=before), "source_path")
-    return [
-        Reread(*files[outcome["source_path"]], statuses[outcome["source_path"]]["validation_status"], outcome)
-        for outcome in brute_force.outcomes(data_dir, columns, extraction_replies=after)
-    ]
-
 
 @running("reparse_changed_documents")
 def test_an_upgrade_equals_brute_force(run):
@@ -153,48 +94,3 @@ def test_an_upgrade_from_the_stored_bytes_survives_a_stop_between_its_two_tables
     tables = refresh_tables(spark, config, "extracted")
 
     assert (tables.read("parsed").first().origin, tables.read("extracted").first().version) == ("upgrade", "2.10")
-
-
-def shapes_of(value, path="$"):
-    kinds = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
-    yield path, kinds.get(type(value), "number")
-    if isinstance(value, dict):
-        for name, member in value.items():
-            yield from shapes_of(member, f"{path}.{name}")
-    elif isinstance(value, list):
-        for element in value:
-            yield from shapes_of(element, f"{path}[]")
-
-
-def plain_profile(data_dir):
-    stages = {
-        "parse": ("parser_replies", "source_path", "parsed_document"),
-        "extract": ("extraction_replies", "source_path", "extracted_receipt"),
-        "recommend": ("recommendation_replies", "reply_id", "account_recommendation"),
-    }
-    values, results = Counter(), Counter()
-    for stage, (table, key, column) in stages.items():
-        for text in {row[key]: row[column] for row in read_table(data_dir, table)}.values():
-            try:
-                shapes = list(shapes_of(brute_force.json_value(text)))
-            except ValueError:
-                shapes = [("$", "missing" if text is None else "invalid")]
-            version = stated_version(text) if isinstance(stated_version(text), str) else "unknown"
-            values.update((stage, version, *shape) for shape in shapes)
-            results.update((stage, version, *shape) for shape in set(shapes))
-    return sorted((*key, count, results[key]) for key, count in values.items())
-
-
-@running("profile_model_results")
-def test_the_profile_of_results_equals_brute_force(run):
-    assert sorted(tuple(row.values()) for row in run.rows) == plain_profile(run.data_dir)
-
-
-def test_deep_and_strange_results_are_profiled_whole(spark, tmp_path):
-    texts = ["[" * 17 + "null,1e3" + "]" * 17, '{"a.b":1,"a":{"b":2},"":{"x y":"1"}}', '{"a":1,"a":2}', '"hi"', "true"]
-    documents = [parser_row(str(number), []) | {"parsed_document": text} for number, text in enumerate(texts)]
-    data = write_tables(tmp_path, parser_replies=documents)
-
-    assert sorted(profile_model_results(spark, data, data).collect()) == plain_profile(data)
-    kept = StoredTable(spark, f"{data}/parse_results").read().where("parsed_document IS NULL")
-    assert by_key(kept, "source_path", "invalid_text") == {"2": texts[2]}
