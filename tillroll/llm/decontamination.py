@@ -7,9 +7,10 @@ each weighted by its rarity among the items, so that wording which many items sh
 Item lengths are rounded down to a ladder of window sizes, and an item is indexed by all its windows of that size. So
 few sizes are slid over the documents, and a verbatim copy always has a window at distance zero.
 
-A null or empty text is clean. Texts are read whole and each row by itself, so repeated rows and null ids keep their
-rows. Items that are null or shorter than one shingle identify nothing and are ignored, and repeated items count once.
-Of equally similar passages the first is reported.
+A null or empty text is clean, as is every text if the benchmark is empty. Texts are read whole and each row by itself,
+so repeated rows and null ids keep their rows, and an empty table stays empty. Items that are null or shorter than one
+shingle identify nothing and are ignored, and repeated items count once. Of equally similar passages the first is
+reported. Other columns pass through unless a result has their name.
 """
 
 import math
@@ -139,7 +140,8 @@ def index_benchmark(
     """Weigh the shingles of a benchmark (``item_id``, ``text``) and deal its items into blocks of ``block_words``.
 
     The blocks are sent to every task, at 24 bytes a word. So a benchmark of more than ``max_words`` is refused; search
-    for its parts one after another.
+    for its parts one after another. The work per window grows with the benchmark and steeply with the radius, so give
+    a benchmark of many thousand items a radius of 7 or 3.
     """
 
     def hashed(texts: pa.Array) -> tuple[list, list]:

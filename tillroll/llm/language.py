@@ -5,7 +5,8 @@ character 4-grams, or failing these its 3-grams, and so on down to single letter
 
 A null text or one without a letter is ``und`` with score 0, as is every text if no language was learned. A tie goes to
 the language with the most training words, then to the first by name. Texts are read whole and each row by itself, so
-repeated rows and null ids keep their rows.
+repeated rows and null ids keep their rows, and an empty table stays empty. Other columns pass through unless a result
+has their name.
 """
 
 from collections.abc import Iterator

@@ -5,9 +5,9 @@ indexed with their positions. Where a text has one of them, the posting says whe
 template's other postings are intersected with the text at their positions from there, and a place that holds enough of
 their weight is a match if it also holds every key phrase. All this happens within the row, so no text is shuffled.
 
-A null text counts as empty. Texts are read whole and each row by itself, so repeated rows and null ids keep their
-rows. Of equally rare words the earlier is indexed. Only ``doc_id`` and ``text`` are read, so other columns cannot
-clash.
+A null or empty text has no words and no matches. Texts are read whole and each row by itself, so repeated rows and null
+ids keep their rows, and an empty table stays empty. Of equally rare words the earlier is indexed. Only ``doc_id`` and
+``text`` are read, so other columns cannot clash.
 """
 
 import json

@@ -5,8 +5,8 @@ that probability, which is positive, and a tag its logarithm, which is negative.
 tokens with the highest sum. Page furniture within that run, such as an advert between two paragraphs, is left out.
 
 A null or empty page, or one of furniture only, has the empty text. Pages are read whole and each row by itself, so
-repeated rows and null ids keep their rows. Of equally good runs the first is taken. Without labelled pages, the prior
-probabilities apply.
+repeated rows and null ids keep their rows, and an empty table stays empty. Of equally good runs the first is taken.
+Without labelled pages, the prior probabilities apply. Other columns pass through unless they are called ``text``.
 """
 
 import math

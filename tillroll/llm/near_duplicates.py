@@ -4,8 +4,9 @@ Copies collapse to one fingerprint first. The top of the trees is grown on a sam
 fingerprint into overlapping shards. Each shard continues its tree in a task and returns a spanning forest of its near
 pairs, and these links are joined into components by Spark.
 
-A null or wordless text has fingerprint zero and is linked like any other. Texts are read whole. Repeated rows keep
-their rows in ``near_duplicate_groups``. A null id is never the smallest of a group that has another.
+A null or wordless text has fingerprint zero and is linked like any other. Texts are read whole, and a tied bit is 0.
+Repeated rows keep their rows in ``near_duplicate_groups``, and an empty table stays empty. A null id is never the
+smallest of a group that has another. Only ``doc_id`` and ``text`` are read, so other columns cannot clash.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from tillroll.sources.scratch import materialize
 SHINGLE_WORDS, MAX_DISTANCE, HASH_SEED = 4, 4, 42
 MAX_BROADCAST_IDS = 2_000_000
 
+_HASHES_AT_ONCE = 1 << 16
 _MIN_SHARD_ROWS, _SAMPLE_PER_SHARD = 1024, 64
 _FINGERPRINT = pa.schema({"fingerprint": pa.int64()})
 
@@ -40,7 +42,9 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(words[start:] for start in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.uint32)
+    for at in range(0, len(hashes), _HASHES_AT_ONCE):
+        votes += np.unpackbits(hashes[at : at + _HASHES_AT_ONCE].view(np.uint8)).reshape(-1, 64).sum(0, np.uint32)
     return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
 
 

@@ -4,9 +4,10 @@ A document fills as many whole sequences as it can. The remainders are counted b
 that histogram which lengths share a sequence, and each remainder finds its place by its number among those of its
 length. Texts are tokenized once, and only the remainders are shuffled.
 
-A null or empty text is one piece that holds the end id. Texts of any length are packed whole. Repeated rows and null
-ids are packed like any other row, and pieces of equal length are placed in the order of their ids. Only ``doc_id`` and
-``text`` are read, so other columns cannot clash.
+A null or empty text is one piece that holds the end id, and an empty table gives no piece. Texts of any length are
+packed whole, and repeated rows and null ids like any other row. Which of two equally long pieces goes where is open,
+but fixed once the pieces are stored, so a retried task decides alike. Only ``doc_id`` and ``text`` are read, so other
+columns cannot clash.
 """
 
 from collections.abc import Iterator

@@ -4,8 +4,10 @@ A chain of transducers undoes homoglyphs, spelled digits and at/dot disguises. E
 read and what it wrote, so identifiers detected in the normalised text are mapped back to source characters. Those that
 stand in plain form are always reported as they are.
 
-A null text has no spans and stays null when redacted. Texts are read whole, in time linear in their length, and each
-row by itself, so repeated rows and null ids keep their rows. Spans of different kinds may overlap.
+A null or empty text has no spans and stays as it is when redacted. Texts are read whole, in time linear in their
+length, and each row by itself, so repeated rows and null ids keep their rows, and an empty table stays empty. Spans may
+overlap, and those with one start are in the order of ``KINDS``. Other columns pass through unless a result has their
+name.
 """
 
 import re

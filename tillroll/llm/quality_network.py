@@ -4,8 +4,9 @@ A text is cut into overlapping chunks that cover all of it. Learned filters slid
 are max-pooled, a hidden layer describes the chunk, and the mean and maximum of these descriptions over all chunks are
 combined into one probability.
 
-A null text counts as empty, which is one chunk of padding. Each row is scored by its text alone, so repeated rows and
-null ids keep their rows. Without labelled examples every score is one half.
+A null text counts as empty, which is one chunk of padding. Each row is scored by its whole text alone, so repeated rows
+and null ids keep their rows, equal texts get equal scores, and an empty table stays empty. Without labelled examples
+every score is one half. Other columns pass through unless they are called ``score``.
 """
 
 from typing import NamedTuple

@@ -4,9 +4,10 @@ A rule is a conjunction of thresholds on text statistics that rejects a document
 labelled documents, pruned on the rest, and emitted in order as one Spark ``CASE`` expression. Only Spark SQL touches
 the rows: each step of learning is an aggregate over all of them, of which a small histogram comes back.
 
-A null text has no words and fails the base checks. Texts are measured whole and each row by itself, so repeated rows
-and null ids keep their rows. Equally good conditions are taken in the order of ``FEATURES``. Without labels of both
-kinds no rule is learned, and only the base checks reject.
+A null or empty text has no words and fails the base checks. Texts are measured whole and each row by itself, so
+repeated rows and null ids keep their rows, and an empty table stays empty. Equally good conditions are taken in the
+order of ``FEATURES``. Without labels of both kinds no rule is learned, and only the base checks reject. Only ``doc_id``
+and ``text`` are read, so other columns cannot clash.
 """
 
 import math

@@ -1,8 +1,9 @@
 """Toxicity scores that disguises do not fool: texts are restored first, then scored by a learned lexicon.
 
-A null text counts as empty, and an empty one gets the score of a text without any listed term. Texts of any length
-are read whole. Each row is scored by its text alone, so repeated rows and null ids keep their rows. Without labels of
-both kinds no term is learned, and without any label every score stays below one half.
+A null text counts as empty, and an empty one gets the score of a text without any listed term. Texts of any length are
+read whole. Each row is scored by its text alone, so repeated rows and null ids keep their rows, and an empty table
+stays empty. Equally telling terms are taken in alphabetical order. Without labels of both kinds no term is learned, and
+without any label every score stays below one half. Other columns pass through unless a result has their name.
 """
 
 from collections.abc import Iterator
