@@ -13,7 +13,6 @@ from tests.support import (
     extraction,
     extraction_row,
     file_row,
-    parser_row,
     pdf,
     printed_receipt,
     receipt_id_of,
