@@ -44,6 +44,13 @@ def test_only_the_article_is_kept():
     assert extract(PAGE).split("\n\n") == ["Flood & ferry", FIRST, SECOND, "Café open, 1 < 2 A map"]
 
 
+def test_a_table_layout_without_any_hint():
+    links = "".join(f'<a href="/{number}">Section {number}</a><br>' for number in range(9))
+    page = f"<table><tr><td>{links}</td><td>{FIRST}<br> <br>{SECOND}</td></tr><tr><td>Imprint</td></tr></table>"
+
+    assert extract(page) == f"{FIRST}\n\n{SECOND}"
+
+
 @pytest.mark.parametrize("wrapper", ['<div class="page has-sidebar">', '<form><div role="main">', "<nav><main>"])
 def test_a_wrapper_around_the_whole_page_is_not_furniture(wrapper):
     assert extract(f"{wrapper}<p>{FIRST}</p><p>{SECOND}") == f"{FIRST}\n\n{SECOND}"

@@ -77,6 +77,12 @@ def test_overlapping_spans_share_a_marker_and_the_next_word_stays():
     assert redact(text, find_spans(text)) == "call <PHONE> un ami, <EMAIL>"
 
 
+def test_neighbouring_numbers_do_not_hide_each_other():
+    text = "+1 (555) 010-2345 4111111111111111 4111111111111111 192.0.2.17"
+
+    assert redact(text, find_spans(text)) == "<PHONE> <CARD> <CARD> <IP>"
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "1.", "+1 ", "a@", "one ", " at a", "(", " "])
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()

@@ -148,12 +148,15 @@ def _to_whole_blocks(run: slice, tokens: list[Token]) -> slice:
 
 
 def _render(tokens: Iterable[Token]) -> str:
-    blocks = [[]]
+    """One line break is white space within a block, and a second one in a row ends the block."""
+    blocks, after_break = [[]], False
     for _, feature, text in tokens:
-        if feature.kind in (TEXT, LINK):
+        if text:
             blocks[-1].append(text)
-        elif feature.element in BLOCK_TAGS:
+            after_break &= text.isspace()
+        elif feature.element in BLOCK_TAGS or feature.element == "br" and after_break:
             blocks.append([])
         elif feature.element == "br":
             blocks[-1].append(" ")
+            after_break = True
     return "\n\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))

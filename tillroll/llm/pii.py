@@ -128,6 +128,8 @@ def _bracketed(names: str) -> str:
 # A bare "at" is an ordinary word, unless a disguised domain follows it or it joins an account name to a domain.
 _DISGUISED_DOMAIN = rf"[a-z0-9.-]{{1,253}}+(?: (?:dot|punkt) | ?{_bracketed(DOT_NAMES + r'|\.')})[a-z]"
 _BARE_AT = rf" (?:(?:{AT_NAMES}) (?={_DISGUISED_DOMAIN})|(?:(?<=[0-9_] )at|@) (?=[a-z0-9-]{{1,63}}+\.[a-z]))"
+# The space between two numbers that would otherwise be read as one, and fail as both.
+_BETWEEN_NUMBERS = r" (?=[0-9])(?:(?<=[0-9]{12} )|(?<=[0-9] )(?=[0-9]{12}|(?:[0-9]{1,3}\.){3}[0-9]++(?!\.[0-9])))"
 
 TRANSDUCERS = (
     Transducer(re.compile(f"[{INVISIBLE}][{INVISIBLE}]*"), lambda match: ""),
@@ -140,6 +142,7 @@ TRANSDUCERS = (
     Transducer(re.compile(_bracketed(DOT_NAMES + r"|\.")), lambda match: "."),
     Transducer(re.compile(rf" (?<=[a-z0-9] )(?:{DOT_NAMES}|\.) (?=[a-z0-9])"), lambda match: "."),
     Transducer(re.compile(r" (?=[@.][a-z0-9])"), lambda match: ""),
+    Transducer(re.compile(_BETWEEN_NUMBERS), lambda match: ","),
 )
 
 _LOCAL_PART = frozenset(string.ascii_letters + string.digits + "._%+-")
