@@ -101,7 +101,13 @@ def _update(
         return
 
     gone, building = due.where("gone"), KeySet(due.where("NOT gone").select(*FILE_KEY), paths.count, paths.is_small)
-    rows = build(lambda source: tables.stored[source].read(building.select))
+
+    def read_due(source: str) -> DataFrame:
+        """Stages read their input more than once, so it is cut out first. File bytes are not worth copying."""
+        selected = tables.stored[source].read(building.select)
+        return selected if source == "files" else materialize(selected, source)
+
+    rows = build(read_due)
     if worth_storing:
         changed = rows.join(due, FILE_KEY).where(f"old IS NULL OR revision <> old AND {worth_storing}")
         rows = materialize(changed.select(*rows.columns), "changed")
