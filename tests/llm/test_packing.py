@@ -39,7 +39,7 @@ def sequence_sizes(pieces):
     return sorted(sizes.values())
 
 
-PIECES = [*"ab1 .,\n\té字🙂\xa0\x85\x1c", "  ", "'s", "'ll", "...", "\N{EM SPACE}", "<|endoftext|>"]
+PIECES = [*"ab1 .,!#\n\téàíя字🙂\xa0\x85\x1c", "  ", "'s", "'ll", "...", "\N{EM SPACE}", "<|endoftext|>"]
 
 
 @settings(database=None, deadline=None, max_examples=300)

@@ -3,11 +3,13 @@
 import os
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched, pairwise
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -18,10 +20,32 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _WORDS_AT_ONCE, _MAX_REMEMBERED_BYTES = 256, 16 * 1024**2
 _IDS = pa.list_(pa.uint32())
 
+_WORD_ENDERS = '\n!"#$%&)*,.:;?'
 _ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 # The bytes that begin a character which cannot be white space: C2 and E1 to E3 begin the Unicode spaces.
 _BEGINS_WORD = _ALPHANUMERIC | np.array([byte > 0xC2 and not 0xE1 <= byte <= 0xE3 for byte in range(256)])
 
+# A word that is certainly a single pre-token: Latin, Greek or Cyrillic letters after at most one space.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-џ]+\z"
+# Byte-level vocabularies spell the unprintable bytes, in order, with the characters from 256 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte <= 0x20 or 0x7F <= byte <= 0xA0 or byte == 0xAD]
+_BYTE_SPELLING = np.arange(256, dtype="<u2")
+_BYTE_SPELLING[_UNPRINTABLE] = 256 + np.arange(len(_UNPRINTABLE))
+
+
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places at which a byte-level pre-token ends whatever stands around them, and the ends of the texts.
+
+    They lie before a space that begins a word, between a word and its punctuation, and after a lone line break.
+    """
+    begins_word, cuts = _BEGINS_WORD.take(data), np.zeros(len(data) + 1, bool)
+    cuts[:-2] = (data[:-1] == ord(" ")) & begins_word[1:]
+    enders = np.flatnonzero(np.isin(data[1:], list(_WORD_ENDERS.encode()), kind="sort"))
+    cuts[1 + enders[_ALPHANUMERIC[data[enders]]]] = True
+    cuts[2:-1] |= (data[:-2] > 0x20) & (data[:-2] < 0x7F) & (data[1:-1] == ord("\n")) & begins_word[2:]
+    cuts[offsets] = True
+    return np.flatnonzero(cuts)
+
 
 @dataclass
 class TextEncoder:
@@ -43,11 +67,7 @@ class TextEncoder:
             whole = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
             return pa.array([encoded.ids for encoded in whole], _IDS)
         data, offsets = utf8(texts)
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[:-2] = (data[:-1] == ord(" ")) & _BEGINS_WORD.take(data[1:])
-        cuts[1:-1] |= _ALPHANUMERIC.take(data[:-1]) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
-        cuts[offsets] = True
-        bounds = np.flatnonzero(cuts)
+        bounds = _word_bounds(data, offsets)
         words = strings(data, bounds).dictionary_encode()
         ids = self._recall(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(bounds.searchsorted(offsets)), ids.values)
@@ -69,8 +89,8 @@ class TextEncoder:
             and not splitter.add_prefix_space
             and self._tokenizer.normalizer is None
             and all(self._tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
-            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-            and all(token.content.isascii() and set(token.content).isdisjoint(" .,") for token in added)
+            and not any(token.lstrip or token.rstrip or token.single_word or token.content.isalpha() for token in added)
+            and all(token.content.isascii() and set(token.content).isdisjoint(f" {_WORD_ENDERS}") for token in added)
         )
 
     @cached_property
@@ -83,19 +103,29 @@ class TextEncoder:
         asked = find_strings(words, self._words)
         places = np.full(len(words), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-
-        listed = new.to_numpy(zero_copy_only=False).tolist()
-        ids = [np.empty(0, np.uint32)]
-        for at in range(0, len(listed), _WORDS_AT_ONCE):
-            some = [listed[at : at + _WORDS_AT_ONCE]]
-            (encoded,) = self._tokenizer.encode_batch_fast(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-        ids = np.concatenate(ids)
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain_at, mixed_at = np.flatnonzero((places < 0) & plain), np.flatnonzero((places < 0) & ~plain)
+        new_at = np.concatenate([plain_at, mixed_at])
+        places[new_at] = len(self._words) + np.arange(len(new_at))
+
+        new = words.take(new_at)
+        ids = np.array(self._merge(new[: len(plain_at)]) + self._split_and_merge(new[len(plain_at) :]), np.uint32)
         starts = offsets_of(self._token_bytes[ids]).searchsorted(utf8(new)[1])
         known = pa.concat_arrays([self._words, new])
         known_ids = pa.concat_arrays([self._ids, pa.ListArray.from_arrays(starts, ids)])
         if known.nbytes + known_ids.nbytes <= _MAX_REMEMBERED_BYTES:
             self._words, self._ids = known, known_ids
         return known_ids.take(places)
+
+    def _merge(self, words: pa.Array) -> list[int]:
+        """The ids of plain words end to end. They go straight to the model, which is less than half the work."""
+        data, offsets = utf8(words)
+        spelled, tokenize = _BYTE_SPELLING.take(data).tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        return [token.id for start, end in pairwise(offsets.tolist()) for token in tokenize(spelled[start:end])]
+
+    def _split_and_merge(self, words: pa.Array) -> list[int]:
+        """The ids of any words end to end, by the whole tokenizer."""
+        ids = []
+        for some in batched(words.to_pylist(), _WORDS_AT_ONCE):
+            ids += self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).ids
+        return ids
