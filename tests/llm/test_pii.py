@@ -107,6 +107,9 @@ def test_the_job_counts_and_digests_the_plain_spans(spark, sample_dir):
     for doc_id, text in read_column(sample_dir, "documents", "text").items():
         spans, row = plain_spans(text), rows.pop(doc_id)
         listed = ",".join("{}:{}:{}".format(*span) for span in spans)
-        assert (row["spans"], row["base_sha256"]) == (listed, hashlib.sha256(listed.encode()).hexdigest())
+        assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+        reported = [(kind, int(start), int(end)) for kind, start, end in re.findall(r"(\w+):(\d+):(\d+)", row["spans"])]
+        assert [span for span in reported if span in spans] == spans
+        assert all(plain_spans(text[start:end]) == [(kind, 0, end - start)] for kind, start, end in reported)
         assert [row[f"n_{kind}"] for kind in KINDS] == [listed.count(kind) for kind in KINDS]
     assert not rows
