@@ -11,6 +11,7 @@ import pytest
 from tests.llm.support import documents, insulting_corpus, labels, odd_documents, odd_rows, prose, read_column
 from tests.support import by_key, rows_of
 from tillroll.llm import jobs
+from tillroll.llm.corpus import read_texts, training_labels
 from tillroll.llm.deobfuscation import Lattice, decode, restore
 from tillroll.llm.ngrams import code_points, word_grams
 from tillroll.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
@@ -32,6 +33,9 @@ def model(spark):
         ("stuuuupid looser", "stupid loser"),
         ("l 0 0 0 s 3 r", "loser"),
         ("id\N{ZERO WIDTH SPACE}iot", "idiot"),
+        ("lloosseerr", "loser"),
+        ("m - o - r - o - n", "moron"),
+        ("ＩＤＩＯＴ m\N{CYRILLIC SMALL LETTER O}ron", "idiot moron"),
         ("kane 2024 rito!!", "kane 2024 rito!!"),
     ],
 )
@@ -39,6 +43,33 @@ def test_disguises_are_undone(model, disguised, plain):
     assert restore(pa.array([disguised]), model.characters).to_pylist() == [plain]
 
 
+LEET = str.maketrans("oieast", "013457")
+DISGUISES = {
+    "none": str,
+    "digits": lambda word: word.translate(LEET),
+    "signs": lambda word: word.translate(str.maketrans("ias", "!@$")),
+    "spaces": " ".join,
+    "dots": ".".join,
+    "doubles": lambda word: "".join(2 * letter for letter in word),
+    "spaced digits": lambda word: " ".join(word.translate(LEET)),
+}
+
+
+@pytest.fixture(scope="module")
+def mixed_language_model(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    return fit_toxicity(read_texts(spark, data_dir), training_labels(spark, data_dir, "toxic"))
+
+
+@pytest.mark.parametrize("disguise", DISGUISES.values(), ids=DISGUISES)
+def test_insults_are_restored_though_their_parts_are_common_words(mixed_language_model, disguise):
+    insults = "idiot loser stupid moron trash pathetic worthless disgusting scum clown".split()
+
+    restored = restore(pa.array([f"is a {disguise(word)} in" for word in insults]), mixed_language_model.characters)
+
+    assert restored.to_pylist() == [f"is a {word} in" for word in insults]
+
+
 def cheapest_readings(stretch, characters):
     """Try every path through the lattice."""
     codes = code_points(pa.array([stretch]), after="\n")

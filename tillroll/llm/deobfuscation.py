@@ -5,8 +5,10 @@ nothing. The channel prices the arcs, a character language model prices the lett
 algorithm finds the cheapest path. All costs are negative natural logarithms of probabilities.
 """
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +26,27 @@ from tillroll.llm.ngrams import (
     count_grams,
     symbols_of,
     with_endings,
+    word_grams,
 )
 
-# The letters that a digit or sign may stand for.
+# The letters that a digit, a sign or a Cyrillic letter may stand for.
 LEETSPEAK = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "li", "+": "t", "(": "c", "<": "c", "#": "h", "€": "e", "£": "l",
+    "а": "a", "е": "e", "і": "i", "к": "k", "м": "m", "о": "o", "р": "p", "с": "c", "ѕ": "s", "т": "t", "у": "y",
 }
 # What is put between the letters of a word to break it up: visible signs, soft hyphen and zero-width characters.
 SPACERS = " .-_*/~\xad\N{ZERO WIDTH SPACE}\N{ZWNJ}\N{ZWJ}\N{WORD JOINER}\N{BOM}"
+RARE_IN_WORDS = "0123456789$"
 SENTENCE_PUNCTUATION = ".,;:?\"'"
 
 LEET_COST = 2.0
-DIGIT_IN_WORD_COST = 3.0
+SIGN_IN_WORD_COST = 3.0
 SPACER_COST = 2.5
-DOUBLED_COST = 5.0
+# Between two lone characters it is the other way round: a spacer is expected, and the end of a word is not.
+SPELLED_OUT_SPACER_COST = 0.1
+SPELLED_OUT_BREAK_COST = 3.0
+DOUBLED_COST = 8.0
 STRETCHED_COST = 0.3
 BACKOFF_COST = 2.5
 UNKNOWN_LETTER_COST = 12.0
@@ -55,8 +63,24 @@ class CharacterModel:
     """The cost of a symbol after the three before it, backing off to shorter histories. ``grams`` is sorted."""
 
     grams: np.ndarray
+    uses: np.ndarray
     costs: np.ndarray
 
+    @classmethod
+    def of(cls, grams: np.ndarray, uses: np.ndarray) -> Self:
+        """Build from counts of grams of every size. The counts of a gram that is listed several times add up."""
+        grams, listed = np.unique(grams, return_inverse=True)
+        uses = np.bincount(listed, uses)
+        _, history = np.unique(grams >> SYMBOL_BITS, return_inverse=True)
+        return cls(grams, uses, -np.log(uses / (np.bincount(history, uses)[history] + 1)).astype(np.float32))
+
+    def favouring(self, words: pa.Array, shares: np.ndarray) -> Self:
+        """The model that results if each of ``words`` is added to the corpus, as that share of its word count."""
+        word, grams = word_grams(words)
+        uses = (shares * self.uses[self.grams == BOUNDARY].sum())[word]
+        endings = [grams & mask for mask in ENDING_MASKS.values()]
+        return self.of(np.concatenate([self.grams, *endings]), np.concatenate([self.uses, np.tile(uses, ORDER)]))
+
     def cost(self, grams: np.ndarray) -> np.ndarray:
         """The cost of each gram's last symbol."""
         result = np.full(len(grams), UNKNOWN_LETTER_COST + (ORDER - 1) * BACKOFF_COST, np.float32)
@@ -72,10 +96,8 @@ class CharacterModel:
 def fit_character_model(docs: DataFrame, max_grams: int = 1_000_000) -> CharacterModel:
     """Count the character grams of the undisguised words in every ``text``, and keep the ``max_grams`` commonest."""
     partial = docs.select(whole_text("text").alias("text")).mapInArrow(_plain_grams, "gram BIGINT, uses BIGINT")
-    counts = with_endings(partial).orderBy(F.desc("uses"), "gram").limit(max_grams).toArrow().sort_by("gram")
-    grams, uses = counts["gram"].to_numpy(), counts["uses"].to_numpy()
-    _, history = np.unique(grams >> SYMBOL_BITS, return_inverse=True)
-    return CharacterModel(grams, -np.log(uses / (np.bincount(history, uses)[history] + 1)).astype(np.float32))
+    counts = with_endings(partial).orderBy(F.desc("uses"), "gram").limit(max_grams).toArrow()
+    return CharacterModel.of(counts["gram"].to_numpy(), counts["uses"].to_numpy())
 
 
 def _plain_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,11 +118,18 @@ def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
     row = pc.list_parent_indices(lists).to_numpy()
     starts = _stretch_starts(pc.utf8_length(tokens).to_numpy() <= _FRAGMENT_CHARS, row)
     stretches = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(row)), tokens), " ").dictionary_encode()
-    decoded = decode(stretches.dictionary, model).take(stretches.indices)
+    decoded = decode(_unstyled(stretches.dictionary), model).take(stretches.indices)
     per_row = offsets_of(np.bincount(row[starts], minlength=len(texts)))
     return pc.binary_join(pa.ListArray.from_arrays(per_row, decoded), " ")
 
 
+def _unstyled(stretches: pa.Array) -> pa.Array:
+    """Wide, circled, bold and other styled letters as plain ones."""
+    styled = pc.match_substring_regex(stretches, r"[^\x00-\x{1FFF}]")
+    plain = [unicodedata.normalize("NFKC", stretch).lower() for stretch in stretches.filter(styled).to_pylist()]
+    return pc.replace_with_mask(stretches, styled, pa.array(plain, pa.string()))
+
+
 def _stretch_starts(short: np.ndarray, row: np.ndarray) -> np.ndarray:
     """The tokens that begin a lattice. A run of short tokens may be one spaced-out word, so it shares a lattice."""
     continues = np.zeros(len(row), bool)
@@ -115,7 +144,7 @@ class Lattice:
     def __init__(self, codes: np.ndarray):
         self.letter = np.strings.isalpha(codes.view("U1"))
         self.literal = np.where(self.letter, symbols_of(codes), BOUNDARY)
-        self.literal_cost = np.float32(DIGIT_IN_WORD_COST) * ((codes >= ord("0")) & (codes <= ord("9")))
+        self.literal_cost = np.float32(SIGN_IN_WORD_COST) * np.isin(codes, list(map(ord, RARE_IN_WORDS)))
 
         self.readings = np.zeros((max(map(ord, LEETSPEAK)) + 2, 2), np.int64)
         for sign, letters in LEETSPEAK.items():
@@ -123,11 +152,18 @@ class Lattice:
         self.sign = np.minimum(codes, len(self.readings) - 1)
         leet = (self.readings[:, 0] > 0)[self.sign]
 
-        self.drop_cost = np.where(np.isin(codes, list(map(ord, SPACERS))), np.float32(SPACER_COST), np.inf)
-        solid = np.flatnonzero(np.isinf(self.drop_cost))
+        spacer = np.isin(codes, list(map(ord, SPACERS)))
+        self.drop_cost = np.where(spacer, np.float32(SPACER_COST), np.inf)
+        spelled_out, inner = _between_lone_characters(spacer, codes == ord("\n"))
+        self.drop_cost[spelled_out], self.literal_cost[inner] = SPELLED_OUT_SPACER_COST, SPELLED_OUT_BREAK_COST
+
+        solid = np.flatnonzero(~spacer)
         repeated = (np.diff(codes[solid], prepend=0) == 0) & (self.letter | leet)[solid]
         self.drop_cost[solid[repeated]] = DOUBLED_COST
-        self.drop_cost[solid[repeated & (np.roll(repeated, 1) | np.roll(repeated, -1))]] = STRETCHED_COST
+        tripled = repeated & np.roll(repeated, 1)
+        doubles = repeated & np.roll(repeated, 2) & np.roll(repeated, -2)
+        stretched = tripled | np.roll(tripled, -1) | doubles | np.roll(doubles, 2) | np.roll(doubles, -2)
+        self.drop_cost[solid[stretched]] = STRETCHED_COST
         self.forks = leet | np.isfinite(self.drop_cost)
 
     def arcs(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,6 +174,19 @@ class Lattice:
         return symbols, np.column_stack([self.literal_cost[places], self.drop_cost[places], leet_costs])
 
 
+def _between_lone_characters(spacer: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
+    """The places of the spacers between lone characters, as in ``i.d.i.o.t``, and of the inner ones among them.
+
+    The first and last spacer of a run are not inner ones, since they may set off a word of one letter.
+    """
+    gap = np.concatenate([[True], spacer | end, [True]])
+    solid = np.flatnonzero(~spacer)
+    lone = (gap[:-2] & gap[2:] & ~end)[solid]
+    pairs = np.flatnonzero(lone[:-1] & lone[1:])
+    inner = pairs[1:-1][pairs[2:] - pairs[:-2] == 2]
+    return [ranges(solid[left] + 1, solid[left + 1] - solid[left] - 1)[1] for left in (pairs, inner)]
+
+
 def decode(stretches: pa.Array, model: CharacterModel) -> pa.Array:
     """The cheapest reading of each stretch of characters. One without a letter, such as a number, stays as it is.
 

@@ -24,6 +24,8 @@ from tillroll.sources.scratch import materialize
 # A term is a whole word, or the first so many letters of a word and a star, which also covers its inflections.
 STEM_LENGTHS = (5, 6, 7)
 
+# People disguise insults far more often than other words, so the decoder expects one for every four words it counted.
+_INSULT_SHARE = 0.25
 _MIN_LIFT, _MIN_EVIDENCE = 4.0, 10.0
 _SPARSITY, _PRIOR_LOGIT, _STEPS = 8.0, -2.0, 600
 
@@ -55,7 +57,8 @@ def fit_toxicity(
     """Fit the character model on all ``docs``, and the lexicon on at most ``max_examples`` labelled ones.
 
     ``labels`` has ``doc_id`` and ``label``, 1 for toxic. Spark ranks all terms of the restored examples, and only the
-    examples' mentions of the best ``max_terms`` are collected to weigh them against each other.
+    examples' mentions of the best ``max_terms`` are collected to weigh them against each other. The character model
+    then learns to favour the words that got a weight.
     """
     characters = fit_character_model(docs)
     restored = restore_texts(labelled_sample(docs, labels, max_examples), characters)
@@ -70,8 +73,14 @@ def fit_toxicity(
         return *lists, sizes
 
     mentions = with_fields(examples, listed, _MENTIONS, "restored").drop("restored").toArrow().sort_by("doc_id")
-    weights, bias, size_weight = _fit_weights(mentions, _SPARSITY / candidates["evidence"].to_numpy())
-    return ToxicityModel(characters, terms.filter(weights > 0), weights[weights > 0], bias, size_weight)
+    evidence = candidates["evidence"].to_numpy()
+    weights, bias, size_weight = _fit_weights(mentions, _SPARSITY / evidence)
+    lexicon = terms.filter(weights > 0)
+
+    whole_words = np.flatnonzero(~pc.ends_with(terms, "*").to_numpy(zero_copy_only=False))
+    insults = np.intersect1d(whole_words, _mentions(terms, lexicon)[0])
+    wary = characters.favouring(terms.take(insults), _INSULT_SHARE * evidence[insults] / evidence[insults].sum())
+    return ToxicityModel(wary, lexicon, weights[weights > 0], bias, size_weight)
 
 
 def restore_texts(docs: DataFrame, characters: CharacterModel) -> DataFrame:
