@@ -1,7 +1,9 @@
 """The benchmark items here are made up for the tests."""
 
+import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -39,8 +41,8 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     assert found == {(query, entry) for query, entry in pairs if (queries[query] ^ stored[entry]).bit_count() <= radius}
 
 
-@pytest.mark.parametrize("block_words", [10**6, 900], ids=["one block", "several blocks"])
-def test_items_of_every_length_are_found_wherever_they_stand(spark, block_words):
+@pytest.mark.parametrize("sizes", [{}, {"block_words": 900}, {"block_words": 400, "pass_words": 900}], ids=str)
+def test_items_of_every_length_are_found_wherever_they_stand(spark, sizes):
     rng = random.Random(0)
     items = [prose(rng, length) for length in [*range(5, 60), 400]]
     starts = [rng.choice([0, 3, 8185]) for _ in items]
@@ -48,9 +50,9 @@ def test_items_of_every_length_are_found_wherever_they_stand(spark, block_words)
         " ".join([*prose(rng, start), ",\n".join(item).upper(), *prose(rng, rng.choice([0, 20]))])
         for item, start in zip(items, starts)
     ]
-    blocks = index_benchmark(frame(spark, "benchmark", enumerate(map(" ".join, items))), block_words=block_words)
+    index = index_benchmark(frame(spark, "benchmark", enumerate(map(" ".join, items))), **sizes)
 
-    leaks = by_key(find_leaks(documents(spark, texts), blocks), "doc_id", "leaks")
+    leaks = by_key(find_leaks(documents(spark, texts), index), "doc_id", "leaks")
 
     assert leaks == {at: [{"item_id": at, "start_word": start, "similarity": 1}] for at, start in enumerate(starts)}
 
@@ -60,25 +62,46 @@ def test_an_edited_item_leaks_but_shared_wording_and_halves_do_not(spark):
     preamble, story = prose(rng, 50), prose(rng, 80)
     items = [story, *(preamble + prose(rng, 6) for _ in range(30))]
     texts = [[*story[:70], "changed", *story[71:]], story[:40], story[40:], preamble + prose(rng, 6), items[5]]
-    blocks = index_benchmark(frame(spark, "benchmark", enumerate(map(" ".join, items))))
+    index = index_benchmark(frame(spark, "benchmark", enumerate(map(" ".join, items))))
 
-    leaks = by_key(find_leaks(documents(spark, map(" ".join, texts)), blocks), "doc_id", "leaks")
+    leaks = by_key(find_leaks(documents(spark, map(" ".join, texts)), index), "doc_id", "leaks")
 
     assert {at: [leak["item_id"] for leak in found] for at, found in leaks.items() if found} == {0: [0], 4: [5]}
     assert leaks[0][0]["similarity"] == pytest.approx(71 / 76)
 
 
-def test_odd_items_and_odd_rows(spark):
+@pytest.mark.parametrize("margin", [0, 30], ids=["standing alone", "within a text"])
+def test_recall_of_edited_and_shortened_items_against_brute_force(spark, margin):
+    def shingles(words):
+        return set(zip(*(words[start:] for start in range(5))))
+
+    rng = random.Random(2)
+    items, texts = [prose(rng, rng.randint(15, 90)) for _ in range(150)], []
+    for item in items:
+        at, cut = rng.randrange(len(item)), len(item) // 8
+        edited = [[*item[:at], *middle, *item[at + 1 :]] for middle in ([], ["changed"], ["added", item[at]])]
+        texts += [prose(rng, margin) + words + prose(rng, margin) for words in (*edited, item[cut:], item[:-cut])]
+    index = index_benchmark(frame(spark, "benchmark", enumerate(map(" ".join, items))))
+
+    leaks = by_key(find_leaks(documents(spark, map(" ".join, texts)), index), "doc_id", "leaks")
+
+    pairs = itertools.product(enumerate(map(shingles, texts)), enumerate(map(shingles, items)))
+    expected = {(text, item) for (text, held), (item, own) in pairs if 5 * len(held & own) >= 4 * len(own)}
+    found = {(text, leak["item_id"]) for text in leaks for leak in leaks[text]}
+    assert found <= expected and len(found) >= 0.97 * len(expected) > 500
+
+
+@pytest.mark.parametrize("pass_words", [1000, 5], ids=["one pass", "more passes than items"])
+def test_odd_items_and_odd_rows(spark, pass_words):
     item = "what is the capital of the moon"
     benchmark = frame(spark, "benchmark", [(0, None), (1, ""), (2, "word"), (3, item), (3, item), (None, item)])
-    docs, blocks = odd_documents(spark, [item]), index_benchmark(benchmark)
+    docs, index = odd_documents(spark, [item]), index_benchmark(benchmark, pass_words=pass_words)
 
-    (leaks,) = find_leaks(docs, blocks).where("size(leaks) > 0").select("leaks.item_id").collect()
+    (leaks,) = find_leaks(docs, index).where("size(leaks) > 0").select("leaks.item_id").collect()
 
     assert leaks.item_id == [None, 3]
-    assert drop_contaminated(docs, blocks).select("doc_id", "text").collect() == odd_rows()
-    with pytest.raises(ValueError, match="max_words"):
-        index_benchmark(benchmark, max_words=10)
+    kept = drop_contaminated(docs, index).select("doc_id", "text").collect()
+    assert Counter(map(tuple, kept)) == Counter(odd_rows())
 
 
 def test_the_job_flags_the_documents_that_hold_an_item(spark, sample_dir):

@@ -5,7 +5,8 @@ a Hamming radius, and each such candidate is verified exactly: the passage must
 each weighted by its rarity among the items, so that wording which many items share proves little.
 
 Item lengths are rounded down to a ladder of window sizes, and an item is indexed by all its windows of that size. So
-few sizes are slid over the documents, and a verbatim copy always has a window at distance zero.
+few sizes are slid over the documents, and a verbatim copy always has a window at distance zero. A text that is shorter
+than a window is compared whole, so a shortened item is found even where nothing stands around it.
 
 A null or empty text is clean, as is every text if the benchmark is empty. Texts are read whole and each row by itself,
 so repeated rows and null ids keep their rows, and an empty table stays empty. Items that are null or shorter than one
@@ -15,6 +16,7 @@ reported. Other columns pass through unless a result has their name.
 
 import math
 from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -110,7 +112,12 @@ class BenchmarkBlock:
         widest = max(self.indexes)
         features = hash_shingles(words[first : first + _WINDOWS_AT_ONCE + widest], _FEATURE_WORDS)
         sliding, found = SlidingSimHash(features, widest), set()
+        rows = np.arange(*offsets[:-1].searchsorted([first, first + _WINDOWS_AT_ONCE]))
+        lengths = offsets[rows + 1] - offsets[rows]
         for size, (index, origins) in self.indexes.items():
+            if len(short := np.flatnonzero((lengths < size) & (2 * lengths > size))):
+                whole = sliding.fingerprints_at(offsets[rows[short]] - first, lengths[short] - _FEATURE_WORDS + 1)
+                found.update((int(rows[short[text]]), 0, origins[entry][0]) for text, entry in index.search(whole))
             for position, entry in index.search(sliding.fingerprints(size - _FEATURE_WORDS + 1)[:_WINDOWS_AT_ONCE]):
                 row = int(offsets.searchsorted(first + position, "right")) - 1
                 item, offset = origins[entry]
@@ -134,14 +141,31 @@ class BenchmarkBlock:
         return self.items[column][item].values.to_numpy()
 
 
+@dataclass(frozen=True)
+class BenchmarkIndex:
+    """The weighted ``items`` of a benchmark, which is searched for in so many ``passes`` over the documents."""
+
+    items: DataFrame
+    rules: LeakRules
+    passes: int
+    blocks_per_pass: int
+
+    def parts(self) -> Iterator[list[BenchmarkBlock]]:
+        """The blocks of each pass, fetched only when it is their turn."""
+        for part in range(self.passes):
+            table = self.items.where(f"pmod(xxhash64(item_id, words), {self.passes}) = {part}").toArrow()
+            blocks = np.array_split(np.arange(len(table)), self.blocks_per_pass)
+            yield [BenchmarkBlock(table.take(block), self.rules) for block in blocks]
+
+
 def index_benchmark(
-    benchmark: DataFrame, rules: LeakRules = LeakRules(), block_words: int = 250_000, max_words: int = 20_000_000
-) -> list[BenchmarkBlock]:
+    benchmark: DataFrame, rules: LeakRules = LeakRules(), block_words: int = 250_000, pass_words: int = 4_000_000
+) -> BenchmarkIndex:
     """Weigh the shingles of a benchmark (``item_id``, ``text``) and deal its items into blocks of ``block_words``.
 
-    The blocks are sent to every task, at 24 bytes a word. So a benchmark of more than ``max_words`` is refused; search
-    for its parts one after another. The work per window grows with the benchmark and steeply with the radius, so give
-    a benchmark of many thousand items a radius of 7 or 3.
+    The blocks are sent to every task, at 24 bytes a word. So the benchmark is measured, and one of more than
+    ``pass_words`` is searched for in parts of about that size, with the same result. The work per window grows with
+    the benchmark and steeply with the radius, so give a benchmark of many thousand items a radius of 7 or 3.
     """
 
     def hashed(texts: pa.Array) -> tuple[list, list]:
@@ -153,27 +177,35 @@ def index_benchmark(
     usable = with_fields(benchmark.select("item_id", "text"), hashed, _ITEM).drop("text").distinct()
     items = materialize(usable.withColumn("item", F.monotonically_increasing_id()), "items").where("size(shingles) > 0")
     count, words = items.selectExpr("count(*)", "nvl(sum(size(words)), 0)").first()
-    if words > max_words:
-        raise ValueError(f"the benchmark has {words} words, more than max_words={max_words}")
 
     postings = project(items, "item", shingle="explode(shingles)")
     rarity = summarize(postings, ["shingle"], weight=f"ln(1 + {count} / count(*))")
     weighted = lookup(postings, rarity, ["shingle"])
     lists = summarize(weighted, ["item"], pairs="sort_array(collect_list(struct(shingle, weight)))")
     rows = project(items.join(lists, "item"), "item_id", "words", shingles="pairs.shingle", weights="pairs.weight")
-    table = rows.toArrow().sort_by("item_id")
-    parts = np.array_split(np.arange(count), max(math.ceil(words / block_words), 1))
-    return [BenchmarkBlock(table.take(part), rules) for part in parts]
+    passes = max(math.ceil(words / pass_words), 1)
+    return BenchmarkIndex(rows, rules, passes, max(math.ceil(words / passes / block_words), 1))
 
 
-def find_leaks(docs: DataFrame, blocks: list[BenchmarkBlock]) -> DataFrame:
+def find_leaks(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
     """Add ``leaks``, in the place of any column of that name: ``(item_id, start_word, similarity)`` by item."""
-    return docs.withColumn("leaks", _leaks(blocks))
 
+    def add(rows: DataFrame, leaks: Column) -> DataFrame:
+        return rows.withColumn("leaks", F.sort_array(F.concat("leaks", leaks)))
 
-def drop_contaminated(docs: DataFrame, blocks: list[BenchmarkBlock]) -> DataFrame:
+    return _in_passes(docs.withColumn("leaks", F.array()), index, add)
+
+
+def drop_contaminated(docs: DataFrame, index: BenchmarkIndex) -> DataFrame:
     """The rows that leak no item, with all their columns unchanged. Nothing is shuffled."""
-    return docs.where(F.size(_leaks(blocks)) == 0)
+    return _in_passes(docs, index, lambda rows, leaks: rows.where(F.size(leaks) == 0))
+
+
+def _in_passes(docs: DataFrame, index: BenchmarkIndex, apply: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
+    """Apply the leaks of each part in turn. The rows are stored between passes, so a task holds one part at a time."""
+    for done, blocks in enumerate(index.parts()):
+        docs = apply(materialize(docs, "searched") if done else docs, _leaks(blocks))
+    return docs
 
 
 def _leaks(blocks: list[BenchmarkBlock]) -> Column:
@@ -186,4 +218,4 @@ def _leaks(blocks: list[BenchmarkBlock]) -> Column:
                 known += more
         return [leaks]
 
-    return F.sort_array(per_text(search, _LEAKS)["leaks"])
+    return per_text(search, _LEAKS)["leaks"]

@@ -28,6 +28,11 @@ class SlidingSimHash:
         votes = (self.sums[span:] - self.sums[: max(len(self.sums) - span, 0)]).view(self.counter)
         return np.packbits(votes > span // 2).view(np.uint64)
 
+    def fingerprints_at(self, starts: np.ndarray, spans: np.ndarray) -> np.ndarray:
+        """The fingerprints of single runs, each of its own span."""
+        votes = (self.sums[starts + spans] - self.sums[starts]).view(self.counter)
+        return np.packbits(votes > spans[:, None] // 2).view(np.uint64)
+
 
 class HammingIndex:
     """Finds every stored fingerprint within ``radius`` bits of a query.
