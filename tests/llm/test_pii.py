@@ -53,10 +53,20 @@ def test_plain_spans_equal_the_simple_patterns(pieces):
         ("email", "jane(at)example.org"),
         ("email", "jane07 at example.org"),
         ("email", "j\N{CYRILLIC SMALL LETTER A}ne＠ex\N{ZERO WIDTH SPACE}ample．org"),
+        ("email", "jane.doe at example.org"),
+        ("email", "jane @ example . org"),
+        ("email", "j a n e @ e x a m p l e . o r g"),
+        ("email", "jane -at- example -dot- org"),
+        ("email", "jane  [at]   example  [dot]  org"),
+        ("email", "&#106;ane&commat;example&#x2E;org"),
+        ("email", "jane%40example.org"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot seven"),
         ("card", "four one one one 1111 1111 １１１１"),
         ("card", "٤١١١ ١١١١ ١١١١ ١١١١"),
+        ("card", "4l11 1111 1I11 1111"),
+        ("card", "four triple one, double one double one 1111 1111"),
+        ("phone", "+1 555 oh one oh 23O5"),
         ("phone", "plus one (five five five) 010-zwei drei vier fünf"),
     ],
 )
@@ -66,7 +76,17 @@ def test_disguises_are_mapped_back_to_their_own_characters(kind, disguised):
     assert [(span.kind, text[span.start : span.end]) for span in find_spans(text)] == [(kind, disguised)]
 
 
-@pytest.mark.parametrize("text", ["Look at example.org at noon.", "one or two at the dot", "un point de vue", "v1.2.3"])
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Look at example.org at noon.",
+        "one or two at the dot",
+        "un point de vue",
+        "v1.2.3",
+        "see stay-at-home.example",
+        "oh, double the oil by 40% &amp; stir a b c d e f",
+    ],
+)
 def test_ordinary_words_are_left_alone(text):
     assert find_spans(text) == []
 
@@ -83,7 +103,7 @@ def test_neighbouring_numbers_do_not_hide_each_other():
     assert redact(text, find_spans(text)) == "<PHONE> <CARD> <CARD> <IP>"
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "+1 ", "a@", "one ", " at a", "(", " "])
+@pytest.mark.parametrize("unit", ["a", "1", "1.", "+1 ", "a@", "one ", " at a", "(", " ", "a ", "l", "a at a.", "&#1"])
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
 

@@ -15,7 +15,9 @@ import string
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from html import unescape
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,6 +40,9 @@ DIGIT_NAMES = (
     "zéro un deux trois quatre cinq six sept huit neuf",
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
+REPEAT_NAMES = {"double": 2, "triple": 3}
+# Lower-case letters that pass for digits within a number.
+DIGIT_LOOKALIKES = str.maketrans("oil", "011")
 AT_NAMES = "at|arobase|arroba"
 DOT_NAMES = "dot|punkt|point|punto"
 
@@ -106,38 +111,56 @@ def _homoglyphs() -> dict[int, int]:
 
 
 _HOMOGLYPHS = _homoglyphs()
-_DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())}
-_DIGIT = rf"(?:{'|'.join(_DIGITS)})\b"
+_DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
+_DIGIT = rf"(?:({'|'.join(REPEAT_NAMES)})[ -])?({'|'.join(_DIGITS)})\b"
 _NUMBER_GOES_ON = re.compile(rf"[ ()\[-]{{0,3}}(?:[0-9]|\.\w|{_DIGIT}|(?:{DOT_NAMES})\b)")
 _AFTER_DOT = re.compile(rf"(?:\w\.|(?:{DOT_NAMES})[ )\]]{{1,2}})\Z")
+_ACCOUNT_NAME = re.compile(r"(?:[0-9_]|[a-z][._][a-z]{2,30})\Z")
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def _spelled_digits(match: re.Match) -> str:
     """A run of digit names as digits. A lone name is an ordinary word unless it stands inside a number."""
-    names, text, start = re.findall(r"\w+", match[0]), match.string, match.start()
+    names, text, start = re.findall(_DIGIT, match[0]), match.string, match.start()
     if len(names) > 1 or _NUMBER_GOES_ON.match(text, match.end()) or _AFTER_DOT.search(text, max(start - 8, 0), start):
-        return "".join(map(_DIGITS.get, names))
+        return "".join(_DIGITS[name] * REPEAT_NAMES.get(repeat, 1) for repeat, name in names)
     return match[0]
 
 
+def _spaced_address(match: re.Match) -> str:
+    """A run of lone characters without its spaces, if it could be an address."""
+    return match[0].replace(" ", "") if "@" in match[0] else match[0]
+
+
+def _at_after_account(match: re.Match) -> str:
+    """An "at" before a plain domain as a sign, if what stands before it is no ordinary word."""
+    return "@" if _ACCOUNT_NAME.search(match.string, max(match.start() - 32, 0), match.start()) else match[0]
+
+
 def _bracketed(names: str) -> str:
-    return rf"[\[({{<_] ?(?:{names}) ?[\])}}>_] ?"
+    """One of the names in brackets, or between dashes that do not belong to a compound such as stay-at-home."""
+    return rf"[\[({{<_-](?<!\w-) ?(?:{names}) ?[\])}}>_-] ?"
 
 
-# A bare "at" is an ordinary word, unless a disguised domain follows it or it joins an account name to a domain.
+# A bare "at" is an ordinary word, unless a disguised domain follows it.
 _DISGUISED_DOMAIN = rf"[a-z0-9.-]{{1,253}}+(?: (?:dot|punkt) | ?{_bracketed(DOT_NAMES + r'|\.')})[a-z]"
-_BARE_AT = rf" (?:(?:{AT_NAMES}) (?={_DISGUISED_DOMAIN})|(?:(?<=[0-9_] )at|@) (?=[a-z0-9-]{{1,63}}+\.[a-z]))"
+_BARE_AT = rf" (?:(?:{AT_NAMES}) (?={_DISGUISED_DOMAIN})|@ (?=[a-z0-9-]{{1,63}}+(?:\.| \. | dot )[a-z]))"
+_ESCAPED = r"[&%](?:(?<=&)(?:#[0-9]{2,3}|#[xX][0-9a-fA-F]{2}|commat|period);|(?<=%)(?:40|2[eE]))"
 # The space between two numbers that would otherwise be read as one, and fail as both.
 _BETWEEN_NUMBERS = r" (?=[0-9])(?:(?<=[0-9]{12} )|(?<=[0-9] )(?=[0-9]{12}|(?:[0-9]{1,3}\.){3}[0-9]++(?!\.[0-9])))"
 
 TRANSDUCERS = (
+    Transducer(re.compile(_ESCAPED), lambda match: unescape(unquote(match[0]))),
     Transducer(re.compile(f"[{INVISIBLE}][{INVISIBLE}]*"), lambda match: ""),
     Transducer(re.compile(r"[^\x00-\x9f\xa1-\xff][^\x00-\xff]*"), lambda match: match[0].translate(_HOMOGLYPHS)),
     Transducer(re.compile("[A-Z][\x00-\x7f]*"), lambda match: match[0].translate(_ASCII_LOWER)),
-    Transducer(re.compile(rf"\b{_DIGIT}(?:[ -]{_DIGIT})*+"), _spelled_digits),
+    Transducer(re.compile(r"  (?<!   )(?:(?<=[\])}>@]  ) *+| *+(?=[\[({<@]))"), lambda match: " "),
+    Transducer(re.compile(r" (?<=\w )(?<!\w\w )(?:\S (?=\S(?!\w))){4,}+"), _spaced_address),
+    Transducer(re.compile(r"\b[oil]*+[0-9][0-9oil]*+\b"), lambda match: match[0].translate(DIGIT_LOOKALIKES)),
+    Transducer(re.compile(rf"\b{_DIGIT}(?:(?:,? |-){_DIGIT})*+"), _spelled_digits),
     Transducer(re.compile(r"plus(?<!\wplus) ?(?=[0-9])"), lambda match: "+"),
     Transducer(re.compile(_BARE_AT), lambda match: "@"),
+    Transducer(re.compile(r" at (?=[a-z0-9-]{1,63}+\.[a-z])"), _at_after_account),
     Transducer(re.compile(_bracketed(AT_NAMES + "|@")), lambda match: "@"),
     Transducer(re.compile(_bracketed(DOT_NAMES + r"|\.")), lambda match: "."),
     Transducer(re.compile(rf" (?<=[a-z0-9] )(?:{DOT_NAMES}|\.) (?=[a-z0-9])"), lambda match: "."),
