@@ -51,11 +51,49 @@ def test_a_table_layout_without_any_hint():
     assert extract(page) == f"{FIRST}\n\n{SECOND}"
 
 
-@pytest.mark.parametrize("wrapper", ['<div class="page has-sidebar">', '<form><div role="main">', "<nav><main>"])
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        '<div class="page has-sidebar">',
+        '<div class="content-sidebar-wrap">',
+        '<article class="post tag-social comments-open">',
+        '<form><div role="main">',
+        '<title>Flood</title><form id="page"><nav>Home</nav>',
+        "<nav><main>",
+        '<body hidden><div class="not hidden here">',
+    ],
+)
 def test_a_wrapper_around_the_whole_page_is_not_furniture(wrapper):
     assert extract(f"{wrapper}<p>{FIRST}</p><p>{SECOND}") == f"{FIRST}\n\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "inset",
+    [
+        "<aside><ul>" + '<li><a href="/">Other news</a></li>' * 20 + "</ul></aside>",
+        '<div class="ad"><div><a href="/"><img src="boots.png"></a></div><div>Buy boots</div></div>',
+        "<form><p>Tell us what you think of this story</p></form>",
+        "<div hidden><p>Shown only after a click</p></div>",
+        '<p style="color: red; display: none">Never shown</p>',
+        '<div class="reply"><p>I was there and it was not so bad</p></div>',
+    ],
+    ids=["aside", "advert", "form", "hidden", "not displayed", "reply"],
+)
+def test_an_inset_is_left_out_and_does_not_end_the_article(inset):
+    assert extract(f"<article><p>{FIRST}</p>{inset}<p>{SECOND}</p></article>") == f"{FIRST}\n\n{SECOND}"
+
+
+def test_short_items_and_cells_at_the_end_of_an_article_stay():
+    ending = "<ul><li>boots<li>rope</ul><table><tr><td>7</td><td>9</td></tr></table>"
+    page = f"<article><p>{FIRST}</p>{ending}</article><div>Imprint</div>"
+
+    assert extract(page).split("\n\n") == [FIRST, "boots", "rope", "7", "9"]
+
+
+def test_a_short_title_stays_though_layout_tags_set_it_apart():
+    assert extract(f"<div><h1>Flood</h1></div><div><div>{FIRST}</div></div>") == f"Flood\n\n{FIRST}"
+
+
 def test_weights_from_labelled_pages_carry_over_to_unmarked_ones(spark):
     blurb = '<div class="xq"><p>Read our other fine papers and tell all your friends about them today</p></div>'
     labelled = frame(spark, "pages", [(n, None, f"🙂{blurb}<article><p>{FIRST}</p></article>") for n in range(50)])
@@ -67,7 +105,9 @@ def test_weights_from_labelled_pages_carry_over_to_unmarked_ones(spark):
     assert list(model.extract([unmarked])) == [f"{FIRST}\n\n{SECOND}"]
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", '<a b="', "<!--", "<div>", "</i><b>", "<script>", "&#1", "1", "<p><b>"])
+@pytest.mark.parametrize(
+    "unit", ["<", "<a ", '<a b="', "<!--", "<div>", "</i><b>", "<script>", "&#1", "1", "<p><b>", "<form>"]
+)
 def test_hostile_markup_takes_linear_time(unit):
     started = time.process_time()
 

@@ -17,7 +17,7 @@ UNSHOWN_TAGS = "script|style|title|textarea|noscript|template|iframe"
 CONTENT_TAGS = frozenset(["article", "main"])
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg".split())
 # Words in a class, id or role that mark page furniture. An article inside one of the first kind is furniture too.
-ASIDE_WORDS = frozenset("aside comment comments related replies teaser".split())
+ASIDE_WORDS = frozenset("aside comment comments related replies reply respond teaser".split())
 FURNITURE_WORDS = ASIDE_WORDS | frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer"
     " header masthead menu modal nav navbar navigation newsletter notice pagination popup promo share sidebar social"
@@ -32,8 +32,12 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-# A class such as has-sidebar says what an element holds, not what it is.
-_LAYOUT_FLAG = re.compile(r"\b(?:has|no|with|without)[-_][\w-]*", re.IGNORECASE)
+# A class such as has-sidebar or tag-social says what an element holds or is about, not what it is.
+_LAYOUT_FLAG = re.compile(
+    r"\b(?:(?:has|no|with|without|tag|category)[-_]|content-sidebar|comments-(?:open|closed))[\w-]*", re.IGNORECASE
+)
+_HIDDEN = re.compile(r"""\A(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-])|display\s*+:\s*+none""", re.IGNORECASE)
+_FORM = re.compile(r"<form(?![^\s>]).*?(?:</form\s*>|\Z)", re.IGNORECASE | re.DOTALL)
 _CONTENT_ROLE = re.compile(r"""\b(?:role|itemprop)\s*=\s*["']?(?:main|article)""", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile("&#(0*+)([0-9]{0,8})[0-9]*")
@@ -51,11 +55,15 @@ class Feature(NamedTuple):
 
 
 class Token(NamedTuple):
-    """A tag, or the decoded text up to the next tag, at ``position`` in the page."""
+    """A tag, or the decoded text up to the next tag, at ``position`` in the page.
+
+    A tag is ``enclosed`` if an ``article`` element is open both before and after it.
+    """
 
     position: int
     feature: Feature
     text: str = ""
+    enclosed: bool = False
 
 
 class _Element(NamedTuple):
@@ -69,6 +77,7 @@ class _Element(NamedTuple):
 def tokenize(html: str) -> Iterator[Token]:
     """The tags and texts of a page, without comments, declarations, scripts, styles and the like."""
     stack, open_tags, reached = [_Element("", "body", "", "", False)], Counter(), 0
+    page_form = _form_around_page(html)
 
     def text_up_to(end: int) -> Token:
         inner, text = stack[-1], html[reached:end]
@@ -87,9 +96,9 @@ def tokenize(html: str) -> Iterator[Token]:
             yield text_up_to(match.start())
         reached = match.end()
         _, closing, tag, attributes = match.groups()
-        if not tag:
+        if not tag or match.start() == page_form:
             continue
-        tag = tag.lower()
+        tag, was_in_article = tag.lower(), stack[-1].in_article
         if closing:
             element = close(tag) if open_tags[tag] else stack[-1]
         else:
@@ -99,14 +108,22 @@ def tokenize(html: str) -> Iterator[Token]:
             if tag not in VOID_TAGS and (tag in BLOCK_TAGS or not attributes.endswith("/")):
                 stack.append(element)
                 open_tags[tag] += 1
-        yield Token(match.start(), Feature(CLOSE if closing else OPEN, tag, element.furniture, element.name))
+        feature = Feature(CLOSE if closing else OPEN, tag, element.furniture, element.name)
+        yield Token(match.start(), feature, "", was_in_article and stack[-1].in_article)
     if reached < len(html):
         yield text_up_to(len(html))
 
 
+def _form_around_page(html: str) -> int | None:
+    """Where a form opens that holds all the text of the page, as some frameworks write it. It is not furniture."""
+    form = _FORM.search(html)
+    return form.start() if form and not _MARKUP.sub("", html[: form.start()] + html[form.end() :]).strip() else None
+
+
 def _enter(outer: _Element, tag: str, attributes: str) -> _Element:
     """An element that inherits what its tag and attributes do not say anew."""
-    named = attributes and tag not in ("html", "body") and " ".join(_NAMING.findall(attributes))
+    described = attributes and tag not in ("html", "body")
+    named = described and " ".join(_NAMING.findall(attributes))
     words = [word.lower() for word in _NAME_PART.findall(_LAYOUT_FLAG.sub("", named))] if named else []
     furniture = outer.furniture
     if furniture not in ASIDE_WORDS:
@@ -115,6 +132,8 @@ def _enter(outer: _Element, tag: str, attributes: str) -> _Element:
             furniture = next((hint for hint in hints if hint in ASIDE_WORDS), "")
         elif hints and not (outer.in_article and set(hints) == {"header"}):
             furniture = hints[0]
+        elif described and _HIDDEN.search(attributes):
+            furniture = "hidden"
     name = "-".join(words[:3]) or ("" if tag in CONTENT_TAGS else outer.name)
     block = tag if tag in BLOCK_TAGS else outer.block
     return _Element(tag, block, furniture, name, outer.in_article or tag == "article")

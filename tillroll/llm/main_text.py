@@ -3,6 +3,7 @@
 From labelled pages the model learns how likely each kind of tag and text is to belong to the article. A word scores
 that probability, which is positive, and a tag its logarithm, which is negative. One linear scan then finds the run of
 tokens with the highest sum. Page furniture within that run, such as an advert between two paragraphs, is left out.
+Tags that an article element encloses cost little, so that a table or an inset does not end the run.
 
 A null or empty page, or one of furniture only, has the empty text. Pages are read whole and each row by itself, so
 repeated rows and null ids keep their rows, and an empty table stays empty. Of equally good runs the first is taken.
@@ -28,6 +29,9 @@ from tillroll.operators.frames import extend, summarize
 LAYOUT_TAGS = frozenset("a body div head html input li section table td tr ul".split())
 
 _PRIOR_STRENGTH = 5
+_ENCLOSED_TAG_WEIGHT = 0.01
+# A title is short and often set apart by layout tags, so it counts as at least this many words.
+_TITLE_WORDS = 8
 _COUNTS = pa.schema(dict.fromkeys(Feature._fields, pa.string()) | {"inside": pa.int64(), "seen": pa.int64()})
 _MAIN_TEXT = pa.schema({"text": pa.string()})
 
@@ -51,11 +55,10 @@ class ContentModel:
         probabilities = {}
         for html in pages:
             tokens, scores = list(tokenize(html)), []
-            for _, feature, text in tokens:
-                if feature not in probabilities:
-                    probabilities[feature] = self.probability(feature)
-                chance = probabilities[feature]
-                scores.append(chance * _word_count(text) if feature.kind in (TEXT, LINK) else math.log(chance))
+            for token in tokens:
+                if token.feature not in probabilities:
+                    probabilities[token.feature] = self.probability(token.feature)
+                scores.append(_score(token, probabilities[token.feature]))
             region = tokens[_to_whole_blocks(best_run(scores), tokens)]
             yield _render(token for token in region if not (token.text and token.feature.furniture))
 
@@ -109,6 +112,13 @@ def _prior(feature: Feature) -> float:
     return 0.2 if feature.furniture or feature.element in LAYOUT_TAGS else 0.9
 
 
+def _score(token: Token, chance: float) -> float:
+    if token.feature.kind not in (TEXT, LINK):
+        return math.log(chance) * (_ENCLOSED_TAG_WEIGHT if token.enclosed else 1)
+    words = _word_count(token.text)
+    return chance * (max(words, _TITLE_WORDS) if words and token.feature.element == "h1" else words)
+
+
 def _word_count(text: str) -> int:
     """The number of words, estimated from the length for scripts that are written without spaces."""
     words = text.split()
@@ -122,9 +132,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             for html, start, end in zip(*(column[rows].to_pylist() for column in batch.columns)):
                 tokens = [token for token in tokenize(html) if not token.text.isspace()]
                 seen.update(token.feature for token in tokens)
-                inside.update(
-                    feature for at, feature, text in tokens if start <= at < end and not (text and feature.furniture)
-                )
+                article = (token for token in tokens if start <= token.position < end)
+                inside.update(token.feature for token in article if not (token.text and token.feature.furniture))
         for counts in (inside, seen):
             for feature, count in list(counts.items()):
                 if feature.name:
@@ -150,7 +159,7 @@ def _to_whole_blocks(run: slice, tokens: list[Token]) -> slice:
 def _render(tokens: Iterable[Token]) -> str:
     """One line break is white space within a block, and a second one in a row ends the block."""
     blocks, after_break = [[]], False
-    for _, feature, text in tokens:
+    for _, feature, text, _ in tokens:
         if text:
             blocks[-1].append(text)
             after_break &= text.isspace()
