@@ -55,13 +55,16 @@ def as_if_large(configure):
 def test_every_join_on_the_way_to_proposals_splits_a_hot_receipt_and_its_book(spark, lopsided, as_if_large):
     files = project(lopsided, receipt_id="book_id", source_path="sha2(string(id), 512)")
     receipts = extend(files, total="11.00", validation_status="'ready_for_review'")
-    assignments = project(files, "receipt_id", book_id="receipt_id").distinct()
+    once_each = project(lopsided.where("id = 0 OR book_id <> 'hot'"), "id", receipt_id="book_id")
+    assignments = project(once_each, "receipt_id", book_id="IF(id % 3 = 1, receipt_id, 'hot')")
     books = books_of(spark, [settings_row("hot")], [account_row("hot", "Assets:Bank")])
     current = current_recommendations(frame(spark, "recommendation_replies", [reply_row(0, "hot", None, "hot")]))
 
     proposals = build_proposals(receipts, books._replace(assignments=assignments), current)
 
-    assert final_plan(proposals.select("source_path", "proposal_status")).count("Join(skew=true)") == 3
+    # Replies meet the assignments, where no receipt is repeated, so that join has no hot key to split.
+    plan = final_plan(proposals.select("source_path", "proposal_status"))
+    assert re.findall(r"Join\(skew=true\) \[concat\((\w+)#", plan) == ["receipt_id", "book_id"]
 
 
 @pytest.mark.parametrize(("max_bytes", "join"), [(10**7, "BroadcastHashJoin"), (10**5, "SortMergeJoin")])
@@ -90,6 +93,12 @@ def test_purchases_cross_two_shuffles_on_the_way_to_recommendations(spark, datas
     assert sum("line_items" in columns for columns in shuffled_columns(recommended)) == 2
 
 
+def test_purchases_cross_one_shuffle_on_the_way_to_proposals(spark, datasets, as_if_large):
+    proposals = Inputs(spark, datasets["awkward"]).proposals(items=True, rationale=True)
+
+    assert sum("line_items" in columns for columns in shuffled_columns(proposals)) == 1
+
+
 def test_the_catalogs_of_a_hot_book_are_attached_in_many_tasks(spark, datasets, monkeypatch):
     monkeypatch.setattr(recommend, "CATALOG_ENTRIES_PER_TASK", 20)
     inputs = Inputs(spark, datasets["awkward"])

@@ -72,14 +72,18 @@ def classify_context(context: DataFrame) -> DataFrame:
     return extend(context, context_error=first_label(gaps))
 
 
+def book_profiles(books: Books) -> DataFrame:
+    """The settings of each book that has any or an active account, with its ``available_account_count``."""
+    chart_sizes = summarize(active_accounts(books.accounts), ["book_id"], available_account_count="int(count(*))")
+    return books.settings.join(chart_sizes, "book_id", "full")
+
+
 def attach_book_context(receipts: DataFrame, books: Books) -> DataFrame:
     """Add the book, its settings, the size of its active chart and ``context_error``. No row is dropped or repeated.
 
     Settings and chart sizes are joined to each other first, so that the receipts meet the books only once.
     """
-    chart_sizes = summarize(active_accounts(books.accounts), ["book_id"], available_account_count="int(count(*))")
-    per_book = books.settings.join(chart_sizes, "book_id", "full")
-    return classify_context(attach_book_settings(attach_book(receipts, books.assignments), per_book))
+    return classify_context(attach_book_settings(attach_book(receipts, books.assignments), book_profiles(books)))
 
 
 def render_context(context: DataFrame) -> DataFrame:

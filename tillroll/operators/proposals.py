@@ -10,7 +10,15 @@ from tillroll.functions.accounts import is_expense, is_well_formed_expense
 from tillroll.functions.money import double_entry, is_balanced, to_cents
 from tillroll.functions.replies import lowest_confidence, read_confidence
 from tillroll.functions.sql import first_label, literal, one_of
-from tillroll.operators.books import HAS_CONTEXT, Books, attach_book_context, check_payment_account, flag_active_account
+from tillroll.operators.books import (
+    HAS_CONTEXT,
+    Books,
+    attach_book_settings,
+    book_profiles,
+    check_payment_account,
+    classify_context,
+    flag_active_account,
+)
 from tillroll.operators.frames import decode_json, extend, last_per_key, lookup, project
 from tillroll.operators.receipts import IS_READY, RECEIPT_COLUMNS, reviewable_receipts
 from tillroll.rules import DEFAULT_RULES, READY, Rules
@@ -175,27 +183,31 @@ def propose_from_recommendations(
     return _finish_proposals(join_recommendations(receipts, check_payment_account(resolved, accounts)), rules)
 
 
-def attach_posting_context(receipts: DataFrame, books: Books) -> DataFrame:
-    """``attach_book_context`` with ``payment_account_known``, which is checked once per book."""
-    return attach_book_context(receipts, books._replace(settings=check_payment_account(books.settings, books.accounts)))
+def _propose(receipts: DataFrame, books: Books, current: DataFrame, rules: Rules) -> DataFrame:
+    """A file takes the answer for its receipt in its assigned book, and none if its context is incomplete.
+
+    All this is settled on the narrow assignments, so the files and their line items cross a single shuffle.
+    """
+    profiles = book_profiles(books._replace(settings=check_payment_account(books.settings, books.accounts)))
+    assigned = classify_context(attach_book_settings(project(books.assignments, *REPLY_KEY), profiles))
+    answered = lookup(assigned, resolve_accounts(current, books.accounts, rules), REPLY_KEY, where=HAS_CONTEXT)
+    return _finish_proposals(classify_context(lookup(receipts, answered, ["receipt_id"])), rules)
 
 
 def apply_recommendations(
-    context: DataFrame, current: DataFrame, accounts: DataFrame, rules: Rules = DEFAULT_RULES, how: str = "left"
+    context: DataFrame, current: DataFrame, accounts: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Turn rows of ``attach_posting_context`` into proposals, given the rows of ``current_recommendations``.
+    """New proposals for the files that one of the ``current`` answers concerns.
 
-    A file takes the answer for its receipt in its assigned book, and none if its context is incomplete. With
-    ``how="inner"`` only the files that take one are returned.
+    ``context`` has the files with the ``CONTEXT_COLUMNS`` and ``payment_account_known`` of their earlier proposals.
     """
     resolved = resolve_accounts(current, accounts, rules)
-    return _finish_proposals(lookup(context, resolved, REPLY_KEY, how, where=HAS_CONTEXT), rules)
+    return _finish_proposals(lookup(context, resolved, REPLY_KEY, "inner", where=HAS_CONTEXT), rules)
 
 
 def build_proposals(receipts: DataFrame, books: Books, current: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One proposal per ready file, given the rows of ``current_recommendations``."""
-    context = attach_posting_context(reviewable_receipts(receipts), books)
-    return apply_recommendations(context, current, books.accounts, rules)
+    return _propose(reviewable_receipts(receipts), books, current, rules)
 
 
 def receipt_outcomes(receipts: DataFrame, books: Books, current: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -203,6 +215,6 @@ def receipt_outcomes(receipts: DataFrame, books: Books, current: DataFrame, rule
 
     Blocked files travel along with the others, so the receipts are decoded once and never joined to themselves.
     """
-    proposed = apply_recommendations(attach_posting_context(receipts, books), current, books.accounts, rules)
+    proposed = _propose(receipts, books, current, rules)
     masked = {name: f"IF({IS_READY}, {name}, NULL)" for name in proposed.columns if name in PROPOSAL_ONLY_COLUMNS}
     return extend(proposed, assigned_book="book_id", **masked)

@@ -76,7 +76,8 @@ def keep_proposals_current(
     new_receipts = KeySet.of(newcomers.select("receipt_id"))
     if new_receipts.count or not proposals.version():
         early = current_recommendations(latest.stored.read(new_receipts.narrow))
-        proposals.patch(project(build_proposals(newcomers, books, early, rules), *columns), keys)
+        their_books = books._replace(assignments=new_receipts.narrow(books.assignments))
+        proposals.patch(project(build_proposals(newcomers, their_books, early, rules), *columns), keys)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         if proposals.has_batch(batch_id):
@@ -85,7 +86,7 @@ def keep_proposals_current(
         concerned = KeySet.of(batch.select("receipt_id"))
         files = project(proposals.read(concerned.narrow), *context)
         current = current_recommendations(latest.stored.read(concerned.select))
-        answered = apply_recommendations(files, current, books.accounts, rules, "inner")
+        answered = apply_recommendations(files, current, books.accounts, rules)
         proposals.patch(project(answered, *columns), keys, batch_id)
 
     for_each_batch(replies, path, store)
