@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 import zlib
 
 import numpy as np
@@ -36,6 +37,9 @@ def model(spark):
         ("lloosseerr", "loser"),
         ("m - o - r - o - n", "moron"),
         ("ＩＤＩＯＴ m\N{CYRILLIC SMALL LETTER O}ron", "idiot moron"),
+        ("st*p*d", "stupid"),
+        ("m•o•r•o•n", "moron"),
+        ("kane 1,000 * 2", "kane 1,000 * 2"),
         ("kane 2024 rito!!", "kane 2024 rito!!"),
     ],
 )
@@ -50,6 +54,9 @@ DISGUISES = {
     "signs": lambda word: word.translate(str.maketrans("ias", "!@$")),
     "spaces": " ".join,
     "dots": ".".join,
+    "commas": ",".join,
+    "stars": "*".join,
+    "masked vowel": lambda word: re.sub(r"\B[aeiou]", "*", word, count=1),
     "doubles": lambda word: "".join(2 * letter for letter in word),
     "spaced digits": lambda word: " ".join(word.translate(LEET)),
 }
@@ -86,7 +93,7 @@ def cheapest_readings(stretch, characters):
 
 def test_the_decoder_finds_the_cheapest_of_all_paths(model):
     rng = random.Random(0)
-    stretches = [rng.choice("kmsl") + "".join(rng.choices("otta105$!. ", k=rng.randint(0, 6))) for _ in range(80)]
+    stretches = [rng.choice("kmsl") + "".join(rng.choices("otta105$!.,* ", k=rng.randint(0, 6))) for _ in range(80)]
 
     decoded = decode(pa.array(stretches), model.characters).to_pylist()
 

@@ -1,4 +1,4 @@
-"""Noisy-channel restoration of disguised words: ``1d10t``, ``i d i o t`` and ``idiooot`` all become ``idiot``.
+"""Noisy-channel restoration of disguised words: ``1d10t``, ``id*ot``, ``i d i o t`` and ``idiooot`` become ``idiot``.
 
 Each observed character opens a few arcs of a lattice: it stands for itself, for a letter that it resembles, or for
 nothing. The channel prices the arcs, a character language model prices the letters they spell, and the Viterbi
@@ -29,14 +29,15 @@ from tillroll.llm.ngrams import (
     word_grams,
 )
 
-# The letters that a digit, a sign or a Cyrillic letter may stand for.
+# The letters that a digit, a sign or a Cyrillic letter may stand for. A star masks any vowel.
 LEETSPEAK = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "li", "+": "t", "(": "c", "<": "c", "#": "h", "€": "e", "£": "l",
+    "*": "aeiou",
     "а": "a", "е": "e", "і": "i", "к": "k", "м": "m", "о": "o", "р": "p", "с": "c", "ѕ": "s", "т": "t", "у": "y",
 }
 # What is put between the letters of a word to break it up: visible signs, soft hyphen and zero-width characters.
-SPACERS = " .-_*/~\xad\N{ZERO WIDTH SPACE}\N{ZWNJ}\N{ZWJ}\N{WORD JOINER}\N{BOM}"
+SPACERS = " .,-_*/~·•\xad\N{ZERO WIDTH SPACE}\N{ZWNJ}\N{ZWJ}\N{WORD JOINER}\N{BOM}"
 RARE_IN_WORDS = "0123456789$"
 SENTENCE_PUNCTUATION = ".,;:?\"'"
 
@@ -54,6 +55,7 @@ UNKNOWN_LETTER_COST = 12.0
 _FRAGMENT_CHARS, _MIN_FRAGMENTS = 2, 3
 _SEGMENT_CHARS, _SEGMENTS_AT_ONCE = 96, 8192
 _LITERAL, _DROPPED = 0, 1
+_MAX_READINGS = max(map(len, LEETSPEAK.values()))
 _HISTORY = ENDING_MASKS[ORDER - 1]
 _WORD_START = sum(BOUNDARY << SYMBOL_BITS * place for place in range(ORDER - 1))
 
@@ -139,14 +141,14 @@ def _stretch_starts(short: np.ndarray, row: np.ndarray) -> np.ndarray:
 
 
 class Lattice:
-    """The arcs of a run of characters: each is read as itself, dropped, or read as one of two letters."""
+    """The arcs of a run of characters: each is read as itself, dropped, or read as a letter it may stand for."""
 
     def __init__(self, codes: np.ndarray):
         self.letter = np.strings.isalpha(codes.view("U1"))
         self.literal = np.where(self.letter, symbols_of(codes), BOUNDARY)
         self.literal_cost = np.float32(SIGN_IN_WORD_COST) * np.isin(codes, list(map(ord, RARE_IN_WORDS)))
 
-        self.readings = np.zeros((max(map(ord, LEETSPEAK)) + 2, 2), np.int64)
+        self.readings = np.zeros((max(map(ord, LEETSPEAK)) + 2, _MAX_READINGS), np.int64)
         for sign, letters in LEETSPEAK.items():
             self.readings[ord(sign), : len(letters)] = list(map(ord, letters))
         self.sign = np.minimum(codes, len(self.readings) - 1)
