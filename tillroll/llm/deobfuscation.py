@@ -29,7 +29,7 @@ from tillroll.llm.ngrams import (
     word_grams,
 )
 
-# The letters that a digit, a sign or a Cyrillic letter may stand for. A star masks any vowel.
+# The letters that a digit, a sign or a Cyrillic letter may stand for. A star between two letters masks any vowel.
 LEETSPEAK = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "li", "+": "t", "(": "c", "<": "c", "#": "h", "€": "e", "£": "l",
@@ -152,6 +152,7 @@ class Lattice:
         for sign, letters in LEETSPEAK.items():
             self.readings[ord(sign), : len(letters)] = list(map(ord, letters))
         self.sign = np.minimum(codes, len(self.readings) - 1)
+        self.sign[(codes == ord("*")) & ~(np.roll(self.letter, 1) & np.roll(self.letter, -1))] = 0
         leet = (self.readings[:, 0] > 0)[self.sign]
 
         spacer = np.isin(codes, list(map(ord, SPACERS)))
@@ -217,6 +218,16 @@ def decode(stretches: pa.Array, model: CharacterModel) -> pa.Array:
     return pc.split_pattern(pa.array([joined[:-1]]), "\n").flatten()
 
 
+def _continuations(lattice: Lattice, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Path, arc, symbol and cost of every way on from the sorted ``places``. Paths at one place share its lookup."""
+    new = np.diff(places, prepend=-1) != 0
+    symbols, costs = lattice.arcs(places[new])
+    place, arc = np.nonzero(np.isfinite(costs))
+    counts, own = np.bincount(place), np.cumsum(new) - 1
+    path, taken = ranges(offsets_of(counts)[own], counts[own])
+    return path, arc[taken], symbols[place, arc][taken], costs[place, arc][taken]
+
+
 def _viterbi(
     lattice: Lattice, model: CharacterModel, starts: np.ndarray, lengths: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -228,10 +239,8 @@ def _viterbi(
     history, cost = np.full(len(starts), _WORD_START), np.zeros(len(starts))
     trail = []
     for step in range(lengths.max()):
-        symbols, arc_costs = lattice.arcs(starts[segment] + step)
-        path, arc = np.nonzero(np.isfinite(arc_costs))
-        symbol, segment, history = symbols[path, arc], segment[path], history[path]
-        cost = cost[path] + arc_costs[path, arc]
+        path, arc, symbol, arc_cost = _continuations(lattice, starts[segment] + step)
+        segment, history, cost = segment[path], history[path], cost[path] + arc_cost
 
         spelled = (arc != _DROPPED) & ((symbol != BOUNDARY) | (history != _WORD_START))
         grams = history[spelled] << SYMBOL_BITS | symbol[spelled]
