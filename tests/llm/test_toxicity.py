@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import documents, insulting_corpus, labels, odd_documents, odd_rows, prose, read_column
+from tests.llm.support import INSULTS, documents, insulting_corpus, labels, odd_documents, odd_rows, prose, read_column
 from tests.support import by_key, rows_of
 from tillroll.llm import jobs
 from tillroll.llm.corpus import read_texts, training_labels
@@ -110,6 +110,31 @@ def test_disguised_insults_score_like_plain_ones_wherever_they_stand(spark, mode
     assert scores[0] < 0.1 and scores[1] == scores[2] > 0.5
 
 
+@pytest.mark.parametrize("ending", ["", " copy{}"], ids=["exact copies", "near copies"])
+def test_a_much_copied_toxic_text_does_not_crowd_out_the_insults(spark, ending):
+    texts, toxic = insulting_corpus(400)
+    rng = random.Random(3)
+    ordinary = " ".join("".join(rng.choices("bcfhjqxyz", k=9)) for _ in range(425))
+    copies = [f"{ordinary} idiot{ending.format(number)}" for number in range(200)]
+
+    fitted = fit_toxicity(documents(spark, texts + copies), labels(spark, toxic + [1] * 200))
+
+    unseen, expected = insulting_corpus(100, seed=1)
+    assert (fitted.score(pa.array([*unseen, ordinary])) >= 0.5).tolist() == [*expected, 0]
+    assert {term[:5] for term in fitted.terms.to_pylist()} == {insult[:5] for insult in INSULTS}
+
+
+def test_every_telling_term_is_fitted_however_many_there_are(spark):
+    rng = random.Random(4)
+    insults = ["".join(rng.sample("bcfhjqxyz", 9)) for _ in range(300)]
+    texts = [" ".join([*prose(rng, 8), insult]) for insult in insults * 12 + [""] * 9000]
+
+    fitted = fit_toxicity(documents(spark, texts), labels(spark, [1] * 3600 + [0] * 9000))
+
+    scores = fitted.score(pa.array([" ".join([insult, *prose(rng, 8)]) for insult in insults]))
+    assert np.count_nonzero(scores >= 0.5) == len(insults)
+
+
 def test_odd_rows_are_kept_with_their_columns(spark, model):
     docs = odd_documents(spark, ["idiot moron loser"])
 

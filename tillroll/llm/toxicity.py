@@ -2,7 +2,7 @@
 
 A null text counts as empty, and an empty one gets the score of a text without any listed term. Texts of any length are
 read whole. Each row is scored by its text alone, so repeated rows and null ids keep their rows, and an empty table
-stays empty. Equally telling terms are taken in alphabetical order. Without labels of both kinds no term is learned, and
+stays empty. Copies of a labelled text count as one example. Without labels of both kinds no term is learned, and
 without any label every score stays below one half. Other columns pass through unless a result has their name.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import find_strings, per_text, slices, split_words, with_fields
 from tillroll.llm.deobfuscation import CharacterModel, fit_character_model, restore
+from tillroll.llm.near_duplicates import near_duplicate_groups
 from tillroll.llm.training import Adam, labelled_sample, sigmoid
 from tillroll.operators.frames import extend, project, summarize
 from tillroll.sources.scratch import materialize
@@ -51,19 +52,17 @@ class ToxicityModel:
         return sigmoid(self.bias + self.size_weight * sizes + evidence)
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 1000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000) -> ToxicityModel:
     """Fit the character model on all ``docs``, and the lexicon on at most ``max_examples`` labelled ones.
 
-    ``labels`` has ``doc_id`` and ``label``, 1 for toxic. Spark ranks all terms of the restored examples, and only the
-    examples' mentions of the best ``max_terms`` are collected to weigh them against each other. The character model
+    ``labels`` has ``doc_id`` and ``label``, 1 for toxic. Spark tests all terms of the restored examples, and the
+    examples' mentions of every telling one are collected to weigh them against each other. The character model
     then learns to favour the words that got a weight.
     """
     characters = fit_character_model(docs)
     restored = restore_texts(labelled_sample(docs, labels, max_examples), characters)
-    examples = materialize(restored.select("doc_id", "label", "restored"), "toxicity-examples")
-    candidates = _telling_terms(examples, max_terms)
+    examples = _weigh_copies(materialize(restored.select("doc_id", "label", "restored"), "toxicity-examples"))
+    candidates = _telling_terms(examples)
     terms = candidates["term"].combine_chunks().cast(pa.string())
 
     def listed(texts: pa.Array) -> tuple:
@@ -111,23 +110,36 @@ def _mentions(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, ...]:
     return row, term, np.sqrt(counts), np.log1p(np.bincount(words.row, minlength=len(texts)) / 100)
 
 
+def _weigh_copies(examples: DataFrame) -> DataFrame:
+    """Add ``portion``, which sums to 1 over the exact and near copies of a text that have the same label.
+
+    The examples are bounded in number, so their ids are safe to broadcast.
+    """
+    groups = near_duplicate_groups(project(examples, "doc_id", text="restored")).select("doc_id", "component_id")
+    members = materialize(groups.join(F.broadcast(examples.select("doc_id", "label")), "doc_id"), "toxicity-copies")
+    portions = summarize(members, ["component_id", "label"], portion="1 / count(*)")
+    by_id = members.join(F.broadcast(portions), ["component_id", "label"]).select("doc_id", "portion")
+    return examples.join(F.broadcast(by_id), "doc_id")
+
+
 def _count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["restored"]):
             words = split_words(batch["restored"][rows].cast(pa.string()))
             size = len(words.distinct)
             row, word = np.divmod(pc.unique(words.row * size + words.index).to_numpy(), max(size, 1))
-            toxic = batch["label"][rows].to_numpy()[row] == 1
-            counts = [np.bincount(word[side], minlength=size) for side in (toxic, ~toxic)]
+            toxic, portion = batch["label"][rows].to_numpy()[row] == 1, batch["portion"][rows].to_numpy()[row]
+            counts = [np.bincount(word[side], portion[side], size).astype(np.float64) for side in (toxic, ~toxic)]
             yield pa.record_batch([words.distinct, *counts], ["word", "toxic", "clean"])
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
-    """The terms that toxic examples use far more than clean ones, with the G-statistic as their ``evidence``."""
-    partial = examples.mapInArrow(_count_by_label, "word STRING, toxic BIGINT, clean BIGINT")
-    sums = {"toxic": "sum(toxic)", "clean": "sum(clean)"}
+def _telling_terms(examples: DataFrame) -> pa.Table:
+    """All terms that toxic examples use far more than clean ones, with the G-statistic as their ``evidence``."""
+    partial = examples.mapInArrow(_count_by_label, "word STRING, toxic DOUBLE, clean DOUBLE")
+    # Rounded, so that the order in which the portions are added does not show in the model.
+    sums = {"toxic": "round(sum(toxic), 7)", "clean": "round(sum(clean), 7)"}
     words = materialize(summarize(partial, ["word"], **sums), "toxicity-words")
-    share = words.selectExpr("(nvl(sum(toxic), 0) + 1) / (nvl(sum(toxic + clean), 0) + 2)").first()[0]
+    share = words.selectExpr("round(nvl(sum(toxic), 0) + 1, 3) / round(nvl(sum(toxic + clean), 0) + 2, 3)").first()[0]
 
     stems = ", ".join(f"IF(length(word) >= {size}, concat(left(word, {size}), '*'), NULL)" for size in STEM_LENGTHS)
     forms = project(words, "toxic", "clean", term=f"explode(array(word, {stems}))").where("term IS NOT NULL")
@@ -137,24 +149,25 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
         for side, expected in (("toxic", share), ("clean", 1 - share))
     )
     telling = extend(lifted, evidence=f"2 * ({' + '.join(parts)})").where(f"evidence >= {_MIN_EVIDENCE}")
-    return telling.orderBy(F.desc("evidence"), "term").limit(max_terms).select("term", "evidence").toArrow()
+    return telling.select("term", "evidence").toArrow().sort_by("term")
 
 
 def _fit_weights(mentions: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float, float]:
     """Logistic regression with non-negative term weights under an adaptive lasso.
 
-    A weak term is penalised most, so a word that merely stands in a much-copied toxic text gets no weight.
+    A weak term is penalised most, so a word that merely stands beside insults gets no weight.
     """
     lists = mentions["terms"].combine_chunks()
     row, term = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
     strength = mentions["strengths"].combine_chunks().flatten().to_numpy()
-    sizes, labels = mentions["size"].to_numpy(), mentions["label"].to_numpy()
+    sizes, labels, portions = (mentions[name].to_numpy() for name in ("size", "label", "portion"))
 
     prior = np.array([_PRIOR_LOGIT, 0.0])
     weights, line = np.zeros(len(penalties)), prior.copy()
     optimiser = Adam([weights, line], rate=0.2, steps=_STEPS)
     for _ in range(_STEPS):
         errors = sigmoid(line[0] + line[1] * sizes + np.bincount(row, strength * weights[term], len(labels))) - labels
+        errors *= portions
         by_term = np.bincount(term, strength * errors[row], len(weights)) + penalties * (1 + 0.2 * weights)
         optimiser.step([by_term, np.array([errors.sum(), errors @ sizes]) + line - prior])
         np.maximum(weights, 0, out=weights)
