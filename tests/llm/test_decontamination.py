@@ -91,6 +91,36 @@ def test_recall_of_edited_and_shortened_items_against_brute_force(spark, margin)
     assert found <= expected and len(found) >= 0.97 * len(expected) > 500
 
 
+@pytest.mark.parametrize("margin", [0, 30], ids=["standing alone", "within a text"])
+def test_every_item_shortened_down_to_the_threshold_is_found_and_none_below_it(spark, margin):
+    rng = random.Random(3)
+    lengths = [*range(9, 91), *[15, 20, 26, 34, 45, 59] * 10]
+    items, texts, expected = [[f"w{rng.getrandbits(40)}" for _ in range(length)] for length in lengths], [], set()
+    for number, item in enumerate(items):
+        most = (len(item) - 4) // 5
+        for cut in (most, most + 1):
+            for front in (0, cut // 2, cut):
+                expected |= {(len(texts), number)} if cut == most else set()
+                texts.append(prose(rng, margin) + item[front : len(item) - cut + front] + prose(rng, margin))
+    index = index_benchmark(frame(spark, "benchmark", enumerate(map(" ".join, items))))
+
+    leaks = by_key(find_leaks(documents(spark, map(" ".join, texts)), index), "doc_id", "leaks")
+
+    found = {(text, leak["item_id"]) for text in leaks for leak in leaks[text]}
+    assert len(found) == len(expected) and found == expected
+
+
+def test_an_item_is_found_without_the_long_preamble_that_all_items_share(spark):
+    rng = random.Random(4)
+    preamble, questions = prose(rng, 30), [prose(rng, 40) for _ in range(200)]
+    index = index_benchmark(frame(spark, "benchmark", enumerate(" ".join(preamble + own) for own in questions)))
+    texts = [" ".join(prose(rng, 30) + own + prose(rng, 30)) for own in questions[:20]]
+
+    leaks = by_key(find_leaks(documents(spark, texts), index), "doc_id", "leaks")
+
+    assert {at: [leak["item_id"] for leak in found] for at, found in leaks.items()} == {at: [at] for at in range(20)}
+
+
 @pytest.mark.parametrize("pass_words", [1000, 5], ids=["one pass", "more passes than items"])
 def test_odd_items_and_odd_rows(spark, pass_words):
     item = "what is the capital of the moon"

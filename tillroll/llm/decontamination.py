@@ -4,9 +4,9 @@ Every item-sized window of a document gets a SimHash of its word pairs. A multi-
 a Hamming radius, and each such candidate is verified exactly: the passage must hold enough of the item's word shingles,
 each weighted by its rarity among the items, so that wording which many items share proves little.
 
-Item lengths are rounded down to a ladder of window sizes, and an item is indexed by all its windows of that size. So
-few sizes are slid over the documents, and a verbatim copy always has a window at distance zero. A text that is shorter
-than a window is compared whole, so a shortened item is found even where nothing stands around it.
+The length of an item, and that of its shortest part that still counts as a leak, are rounded down to a ladder of window
+sizes, and the item is indexed by all its windows of both. So few sizes are slid over the documents, and a verbatim
+copy, whole or shortened, always has a window at distance zero. A text that is shorter than a window is compared whole.
 
 A null or empty text is clean, as is every text if the benchmark is empty. Texts are read whole and each row by itself,
 so repeated rows and null ids keep their rows, and an empty table stays empty. Items that are null or shorter than one
@@ -86,10 +86,11 @@ class BenchmarkBlock:
         fingerprints, origins = defaultdict(list), defaultdict(list)
         for item in range(len(self.items)):
             words = self._values("words", item).view(np.uint64)
-            size = window_size(len(words))
-            prints = SlidingSimHash(hash_shingles(words, _FEATURE_WORDS), size).fingerprints(size - _FEATURE_WORDS + 1)
-            fingerprints[size].append(prints)
-            origins[size] += [(item, offset) for offset in range(len(prints))]
+            sliding = SlidingSimHash(hash_shingles(words, _FEATURE_WORDS), len(words))
+            for size in {window_size(len(words)), window_size(self._shortest_leak(item))}:
+                prints = sliding.fingerprints(size - _FEATURE_WORDS + 1)
+                fingerprints[size].append(prints)
+                origins[size] += [(item, offset) for offset in range(len(prints))]
         radius = self.rules.radius
         return {size: (HammingIndex(np.concatenate(fingerprints[size]), radius), origins[size]) for size in origins}
 
@@ -107,6 +108,16 @@ class BenchmarkBlock:
                     best[row][item] = (self.items["item_id"][item].as_py(), begins, similarity)
         return [list(leaks.values()) for leaks in best]
 
+    def _shortest_leak(self, item: int) -> int:
+        """The fewest consecutive words of an item that can hold ``min_similarity`` of its shingles' weight."""
+        in_order = hash_shingles(self._values("words", item).view(np.uint64), self.rules.shingle_words).view(np.int64)
+        weights = self._values("weights", item)
+        held = np.append(0, np.cumsum(weights[find_sorted(self._values("shingles", item), in_order)]))
+        # A similarity is rounded to nine places before it is compared.
+        ends = held.searchsorted(held + (self.rules.min_similarity - 1e-9) * weights.sum())
+        runs = (ends - np.arange(len(held)))[ends < len(held)]
+        return max(int(runs.min(initial=len(in_order))), 1) + self.rules.shingle_words - 1
+
     def _candidates(self, words: np.ndarray, offsets: np.ndarray, first: int) -> set[tuple[int, int, int]]:
         """``(row, start, item)`` for the near windows in one run of positions; the item would begin at ``start``."""
         widest = max(self.indexes)
