@@ -10,7 +10,7 @@ has their name.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -18,11 +18,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.llm.batches import (
     find_sorted,
     find_strings,
     offsets_of,
+    per_text,
     ranges,
     slices,
     split_words,
@@ -30,7 +32,7 @@ from tillroll.llm.batches import (
     with_fields,
 )
 from tillroll.llm.ngrams import ENDING_MASKS, ORDER, count_grams, with_endings, word_grams
-from tillroll.operators.frames import summarize
+from tillroll.operators.frames import lookup, summarize
 from tillroll.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -38,6 +40,12 @@ UNDETERMINED = "und"
 # How much less likely an unlisted feature is than the rarest listed one, as a natural logarithm.
 _UNLISTED_PENALTY = 1.5
 _PREDICTION = pa.schema({"lang_pred": pa.string(), "score": pa.float64()})
+_SUMS = pa.schema({"totals": pa.list_(pa.float64()), "size": pa.int64(), "lettered": pa.bool_()})
+_UNLISTED = pa.schema({"words": pa.list_(pa.struct({"feature": pa.string(), "uses": pa.int64()}))})
+
+
+def _gains(frequencies: np.ndarray, rarest: float) -> np.ndarray:
+    return (np.log(frequencies) - np.log(rarest) + _UNLISTED_PENALTY).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -48,15 +56,16 @@ class FrequencyTable:
     offsets: np.ndarray
     language: np.ndarray
     gain: np.ndarray
+    rarest: float
 
     @classmethod
-    def of(cls, rows: pa.Table) -> Self:
-        """Build from rows ``(feature, language, frequency)``."""
+    def of(cls, rows: pa.Table, rarest: float = 1.0) -> Self:
+        """Build from rows ``(feature, language, frequency)``, and the ``rarest`` frequency of those kept elsewhere."""
         rows = rows.sort_by([("feature", "ascending"), ("language", "ascending")])
         runs = pc.value_counts(rows["feature"])
-        logs = np.log(rows["frequency"].to_numpy())
-        gain = (logs - logs.min(initial=0) + _UNLISTED_PENALTY).astype(np.float32)
-        return cls(runs.field("values"), offsets_of(runs.field("counts").to_numpy()), rows["language"].to_numpy(), gain)
+        frequencies, offsets = rows["frequency"].to_numpy(), offsets_of(runs.field("counts").to_numpy())
+        rarest = frequencies.min(initial=rarest)
+        return cls(runs.field("values"), offsets, rows["language"].to_numpy(), _gains(frequencies, rarest), rarest)
 
     def mean_gains(self, word: np.ndarray, feature: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
         """A matrix of words by languages: the mean gain of the features listed for each word."""
@@ -67,11 +76,15 @@ class FrequencyTable:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, commonest first, with their words and character grams."""
+    """The languages, commonest first, with their common words and all their character grams.
+
+    Any further words are stored in ``rare_words``: each ``feature`` with its ``entries`` of language and frequency.
+    """
 
     languages: list[str]
     words: FrequencyTable
     grams: FrequencyTable
+    rare_words: DataFrame | None = None
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
         """A matrix of words by languages, each word scored by the longest kind of feature that is known for it."""
@@ -92,13 +105,41 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Each text's language and its share of the likelihood, tempered since words are not independent."""
+        if self.rare_words is not None:
+            raise ValueError("some words of this model are stored, so it must be applied with identify_languages")
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        return self.decide(*self.sums(texts))
+
+    def sums(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """The summed word scores as languages by texts, each text's number of words, and whether it has a letter."""
         words = split_words(texts, digits=False)
         by_language = np.ascontiguousarray(self.word_scores(words.distinct).T)
         totals = np.array([np.bincount(words.row, scores[words.index], len(texts)) for scores in by_language])
-        tempered = (totals - totals.max(axis=0)) / np.sqrt(np.maximum(np.bincount(words.row, minlength=len(texts)), 1))
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        return totals.astype(np.float64), np.bincount(words.row, minlength=len(texts)), lettered
+
+    def unlisted_words(self, texts: pa.Array) -> pa.Array:
+        """For each text, its words that are not among the common ones and how often it uses each."""
+        words = split_words(texts, digits=False)
+        unlisted, size = (find_strings(self.words.features, words.distinct) < 0)[words.index], len(words.distinct)
+        cells, uses = np.unique(words.row[unlisted] * size + words.index[unlisted], return_counts=True)
+        row, word = np.divmod(cells, max(size, 1))
+        pairs = pa.StructArray.from_arrays([words.distinct.take(word), pa.array(uses)], ["feature", "uses"])
+        return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(texts) + 1)), pairs)
+
+    def corrections(self, rare: pa.Array) -> np.ndarray:
+        """What is added to the ``sums`` when each text's ``rare`` words count by their entries and not their grams."""
+        row, words = pc.list_parent_indices(rare).to_numpy(), rare.flatten()
+        word, entries = pc.list_parent_indices(words.field("entries")).to_numpy(), words.field("entries").flatten()
+        language, frequency = (entries.field(name).to_numpy() for name in ("language", "frequency"))
+        changes = -self.word_scores(words.field("feature").cast(pa.string()))
+        changes[word, language] += _gains(frequency, self.words.rarest)
+        return np.array([np.bincount(row, change * words.field("uses").to_numpy(), len(rare)) for change in changes.T])
+
+    def decide(self, totals: np.ndarray, sizes: np.ndarray, lettered: np.ndarray) -> tuple[list[str], np.ndarray]:
+        """The language and score of each text from its ``sums``."""
+        tempered = (totals - totals.max(axis=0)) / np.sqrt(np.maximum(sizes, 1))
         winners = zip(totals.argmax(axis=0), lettered)
         names = [self.languages[best] if has_letter else UNDETERMINED for best, has_letter in winners]
         return names, lettered / np.exp(tempered).sum(axis=0)
@@ -107,9 +148,9 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, max_features: int = 4_000_000, max_languages: int = 1000) -> LanguageModel:
     """Count the words and character grams of every ``text`` whose ``lang`` is not null.
 
-    The languages share ``max_features`` words evenly, and as many grams of each size: a feature is listed if its
-    frequency in a language is at least one in that language's share. This bounds the model whatever the corpus, and
-    rarer words are still scored through their grams. More than ``max_languages`` values of ``lang`` are an error.
+    Every word and gram is kept. At most ``max_features`` words are sent to the tasks: those whose frequency in some
+    language is at least one in that language's even share of them. Rarer words are stored and scored by a join, with
+    the same result. More than ``max_languages`` values of ``lang`` are an error.
     """
     labelled = docs.where("lang IS NOT NULL").select("lang", whole_text("text").alias("text"))
     partial = labelled.mapInArrow(_count_words, "lang STRING, word STRING, uses BIGINT")
@@ -122,18 +163,52 @@ def fit_languages(docs: DataFrame, max_features: int = 4_000_000, max_languages:
     numbered = [(number, *row) for number, row in enumerate(ranked)]
     totals = docs.sparkSession.createDataFrame(numbered, "language SMALLINT, lang STRING, words BIGINT, grams BIGINT")
 
-    def table(counts: DataFrame, feature: str, total: str) -> FrequencyTable:
+    def frequencies(counts: DataFrame, feature: str, total: str) -> DataFrame:
         shares = counts.join(F.broadcast(totals), "lang").withColumn("frequency", F.col("uses") / F.col(total))
-        listed = shares.where(F.col("frequency") >= len(ranked) / max_features)
-        return FrequencyTable.of(listed.select(F.col(feature).alias("feature"), "language", "frequency").toArrow())
+        return shares.select(F.col(feature).alias("feature"), "language", "frequency")
+
+    entries = "sort_array(collect_list(struct(language, frequency)))"
+    vocabulary = materialize(summarize(frequencies(words, "word", "words"), ["feature"], entries=entries), "vocabulary")
+    is_common = F.array_max("entries.frequency") >= len(ranked) / max_features
+    common, rare = vocabulary.where(is_common).selectExpr("feature", "inline(entries)"), vocabulary.where(~is_common)
+    rarest = rare.selectExpr("min(array_min(entries.frequency))").first()[0]
 
     grams = with_endings(words.mapInArrow(_count_grams, "gram BIGINT, uses BIGINT, lang STRING"), ["lang"])
-    return LanguageModel([row.lang for row in ranked], table(words, "word", "words"), table(grams, "gram", "grams"))
+    return LanguageModel(
+        languages=[row.lang for row in ranked],
+        words=FrequencyTable.of(common.toArrow(), rarest or 1.0),
+        grams=FrequencyTable.of(frequencies(grams, "gram", "grams").toArrow()),
+        rare_words=rare if rarest else None,
+    )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1), in the place of any columns of these names. Nothing is shuffled."""
-    return with_fields(docs, model.predict, _PREDICTION)
+    """Add ``lang_pred`` and ``score`` (0 to 1), in the place of any columns of these names.
+
+    Nothing is shuffled unless the model has stored words. These reach the rows by a hash of the text, after the text
+    was read, so it is shuffled only if the caller keeps it.
+    """
+    if model.rare_words is None:
+        return with_fields(docs, model.predict, _PREDICTION)
+    common = replace(model, rare_words=None)
+
+    def summed(texts: pa.Array) -> tuple:
+        totals, sizes, lettered = common.sums(texts)
+        return totals.T.tolist(), sizes, lettered
+
+    def corrected(sums: pa.Array, rare: pa.Array) -> pa.Array:
+        totals = sums.field("totals").flatten().to_numpy().reshape(-1, len(common.languages)).T
+        sizes, lettered = (sums.field(name).to_numpy(zero_copy_only=False) for name in ("size", "lettered"))
+        names, scores = common.decide(totals + common.corrections(rare), sizes, lettered)
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], fields=list(_PREDICTION))
+
+    keyed = docs.withColumn("_digest", F.unhex(F.sha2(whole_text("text"), 256).substr(1, 32)))
+    unlisted = per_text(lambda texts: [common.unlisted_words(texts)], _UNLISTED)["words"]
+    known = lookup(keyed.select("_digest", F.inline(unlisted)), model.rare_words, ["feature"], "inner")
+    by_text = summarize(known, ["_digest"], _rare="sort_array(collect_set(struct(feature, uses, entries)))")
+    rows = lookup(keyed.withColumn("_sums", per_text(summed, _SUMS)), by_text, ["_digest"])
+    result = F.arrow_udf(corrected, from_arrow_schema(_PREDICTION))("_sums", "_rare")
+    return rows.withColumns({name: result[name] for name in _PREDICTION.names}).drop("_digest", "_sums", "_rare")
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
