@@ -1,8 +1,10 @@
+from random import Random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.support import labels, odd_documents, odd_rows, read_column
+from tests.llm.support import documents, labels, odd_documents, odd_rows, prose, read_column
 from tests.support import rows_of
 from tillroll.llm import jobs
 from tillroll.llm.quality_network import (
@@ -53,6 +55,17 @@ def test_odd_rows_get_a_score(spark, known):
     assert (set(scores) == {0.5}) == (not known)
 
 
+def test_long_texts_that_are_bad_in_one_place_are_learned(spark):
+    # The junk is made up for the test.
+    rng, good = Random(0), [number % 2 for number in range(120)]
+    texts = [" ".join(prose(rng, 1200))[:6000] for _ in good]
+    texts = [text if label else text[:200] + "#$%&" * 30 + text[320:] for text, label in zip(texts, good)]
+
+    network = fit_quality_network(documents(spark, texts[:80]), labels(spark, good[:80]), steps=60)
+
+    assert np.count_nonzero((network.score(pa.array(texts[80:])) >= 0.5) == good[80:]) == 40
+
+
 def test_held_out_accuracy(spark, sample_dir):
     quality, rows = read_column(sample_dir, "labels", "quality"), rows_of(jobs.quality_scores(spark, sample_dir))
 

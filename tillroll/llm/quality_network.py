@@ -25,7 +25,6 @@ PADDING = 256
 
 _CHUNKS_AT_ONCE = 32
 _SCORE = pa.schema({"score": pa.float64()})
-_CHUNKS = pa.schema({"chunks": pa.list_(pa.int16())})
 
 
 class Chunks(NamedTuple):
@@ -35,11 +34,11 @@ class Chunks(NamedTuple):
     offsets: np.ndarray
 
 
-def cut_chunks(texts: pa.Array, max_chunks: int | None = None) -> Chunks:
-    """Evenly spaced chunks from a text's first byte to its last. They overlap, unless ``max_chunks`` thins them."""
+def cut_chunks(texts: pa.Array) -> Chunks:
+    """Evenly spaced, overlapping chunks from a text's first byte to its last."""
     data, bounds = utf8(texts)
     slack = np.maximum(np.diff(bounds) - CHUNK_BYTES, 0).astype(np.int64)
-    counts = np.clip(1 - (-slack // CHUNK_STRIDE), 1, max_chunks)
+    counts = 1 - (-slack // CHUNK_STRIDE)
     row, number = ranges(np.zeros_like(counts), counts)
     starts = bounds[row] + number * slack[row] // np.maximum(counts[row] - 1, 1)
     values = sliding_window_view(np.pad(data, (0, CHUNK_BYTES)), CHUNK_BYTES)[starts].astype(np.int16)
@@ -135,34 +134,25 @@ def fit_quality_network(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 4000,
-    max_chunks: int = 16,
     steps: int = 500,
     batch_size: int = 32,
     seed: int = 0,
 ) -> QualityNetwork:
     """Train on ``labels`` (``doc_id``, and ``label`` 1 for good) by mini-batch gradient descent.
 
-    The sample is at most ``max_examples`` documents, each given by at most ``max_chunks`` chunks spread over its whole
-    length: 16 MB by default. Scoring has no such bound.
+    The sample is at most ``max_examples`` documents, each read whole, as in scoring. Their texts are collected, and
+    only those of one batch are cut into chunks at a time.
     """
-
-    def spread(texts: pa.Array) -> list:
-        chunks = cut_chunks(texts, max_chunks)
-        return [pa.ListArray.from_arrays(chunks.offsets * CHUNK_BYTES, chunks.values.ravel())]
-
-    sample = with_fields(labelled_sample(docs, labels, max_examples), spread, _CHUNKS).drop("text")
-    examples = sample.toArrow().sort_by("doc_id")
+    examples = labelled_sample(docs, labels, max_examples).toArrow().sort_by("doc_id")
     random = np.random.default_rng(seed)
     network = untrained_network(random)
     if not len(examples):
         return network
 
-    lists, targets = examples["chunks"].combine_chunks(), examples["label"].to_numpy()
-    values, offsets = lists.values.to_numpy().reshape(-1, CHUNK_BYTES), lists.offsets.to_numpy() // CHUNK_BYTES
+    texts, targets = examples["text"].combine_chunks(), examples["label"].to_numpy()
     optimiser = Adam(list(network), rate=0.02, steps=steps)
     for batch in random.integers(len(examples), size=(steps, batch_size)):
-        counts = offsets[batch + 1] - offsets[batch]
-        chunks = Chunks(values[ranges(offsets[batch], counts)[1]], offsets_of(counts))
+        chunks = cut_chunks(texts.take(batch).cast(pa.string()))
         optimiser.step(list(network.gradients(chunks, targets[batch])))
     return network
 
