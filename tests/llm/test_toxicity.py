@@ -11,7 +11,7 @@ import pytest
 
 from tests.llm.support import INSULTS, documents, insulting_corpus, labels, odd_documents, odd_rows, prose, read_column
 from tests.support import by_key, rows_of
-from tillroll.llm import jobs
+from tillroll.llm import deobfuscation, jobs
 from tillroll.llm.corpus import read_texts, training_labels
 from tillroll.llm.deobfuscation import Lattice, decode, restore
 from tillroll.llm.ngrams import code_points, word_grams
@@ -77,6 +77,45 @@ def test_insults_are_restored_though_their_parts_are_common_words(mixed_language
     assert restored.to_pylist() == [f"is a {word} in" for word in insults]
 
 
+def test_insults_that_are_split_into_longer_pieces_are_joined(mixed_language_model):
+    insults = "idiot loser stupid moron trash pathetic worthless disgusting scum clown".split()
+    split = {f"{word[:at]} {word[at:]}": word for word in insults for at in range(1, len(word))}
+    split |= {"s t u pid": "stupid", "$tu p1d": "stupid", "stuuu - pid": "stupid", "dis gus ting": "disgusting"}
+
+    restored = restore(pa.array([f"that {pieces} again" for pieces in split]), mixed_language_model.characters)
+
+    wrong = [text for text, word in zip(restored.to_pylist(), split.values()) if text != f"that {word} again"]
+    assert not wrong, f"{len(wrong)} of {len(split)}"
+
+
+def test_ordinary_neighbours_and_neighbouring_texts_stay_apart(mixed_language_model):
+    texts = ["that stu", "pid again", "", "los errores", "tras haber", "the path exists", "close range", "valid iota"]
+
+    restored = restore(pa.array(texts), mixed_language_model.characters).to_pylist()
+
+    assert [len(text.split()) for text in restored] == [len(text.split()) for text in texts]
+    assert restored == restore(pa.array(texts), mixed_language_model.characters.seeking([])).to_pylist()
+
+
+@pytest.mark.parametrize(("filler", "disguised"), [("% ", "1 d 1 0 t"), ("%", "1d10t")])
+def test_a_word_is_restored_at_every_place_of_a_long_stretch(model, filler, disguised):
+    texts = [filler * count + disguised for count in range(200)]
+
+    restored = restore(pa.array(texts), model.characters).to_pylist()
+
+    assert sum(re.findall(r"\w+", text) == ["idiot"] for text in restored) == len(texts)
+
+
+def test_segments_give_the_same_reading_as_one_piece(model, monkeypatch):
+    rng = random.Random(6)
+    stretches = pa.array([" ".join("".join(prose(rng, 30)).translate(LEET)) for _ in range(30)])
+    segmented = decode(stretches, model.characters)
+
+    monkeypatch.setattr(deobfuscation, "_SEGMENT_CHARS", 10_000)
+
+    assert decode(stretches, model.characters) == segmented
+
+
 def cheapest_readings(stretch, characters):
     """Try every path through the lattice."""
     codes = code_points(pa.array([stretch]), after="\n")

@@ -7,7 +7,7 @@ algorithm finds the cheapest path. All costs are negative natural logarithms of
 
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import find_sorted, offsets_of, ranges, slices, split_words, whole_text
+from tillroll.llm.batches import find_sorted, offsets_of, ranges, slices, split_words, utf8, whole_text
 from tillroll.llm.ngrams import (
     BOUNDARY,
     ENDING_MASKS,
@@ -54,6 +54,7 @@ UNKNOWN_LETTER_COST = 12.0
 
 _FRAGMENT_CHARS, _MIN_FRAGMENTS = 2, 3
 _SEGMENT_CHARS, _SEGMENTS_AT_ONCE = 96, 8192
+_TERMS_AT_ONCE, _GUESSING_PASSES = 64, 3
 _LITERAL, _DROPPED = 0, 1
 _MAX_READINGS = max(map(len, LEETSPEAK.values()))
 _HISTORY = ENDING_MASKS[ORDER - 1]
@@ -62,11 +63,15 @@ _WORD_START = sum(BOUNDARY << SYMBOL_BITS * place for place in range(ORDER - 1))
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """The cost of a symbol after the three before it, backing off to shorter histories. ``grams`` is sorted."""
+    """The cost of a symbol after the three before it, backing off to shorter histories. ``grams`` is sorted.
+
+    The ``sought`` words, or beginnings of words with a star after them, are looked for across spaces too.
+    """
 
     grams: np.ndarray
     uses: np.ndarray
     costs: np.ndarray
+    sought: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, grams: np.ndarray, uses: np.ndarray) -> Self:
@@ -83,6 +88,10 @@ class CharacterModel:
         endings = [grams & mask for mask in ENDING_MASKS.values()]
         return self.of(np.concatenate([self.grams, *endings]), np.concatenate([self.uses, np.tile(uses, ORDER)]))
 
+    def seeking(self, terms: list[str]) -> Self:
+        """The model with ``terms`` as its sought ones, the longest first so that none hides behind its beginning."""
+        return replace(self, sought=tuple(sorted(set(terms), key=lambda term: (-len(term.rstrip("*")), term))))
+
     def cost(self, grams: np.ndarray) -> np.ndarray:
         """The cost of each gram's last symbol."""
         result = np.full(len(grams), UNKNOWN_LETTER_COST + (ORDER - 1) * BACKOFF_COST, np.float32)
@@ -119,6 +128,7 @@ def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
     tokens = pc.ascii_trim(lists.flatten(), SENTENCE_PUNCTUATION)
     row = pc.list_parent_indices(lists).to_numpy()
     starts = _stretch_starts(pc.utf8_length(tokens).to_numpy() <= _FRAGMENT_CHARS, row)
+    starts = starts[~_within_terms(pa.ListArray.from_arrays(lists.offsets, tokens), model.sought)[starts]]
     stretches = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(row)), tokens), " ").dictionary_encode()
     decoded = decode(_unstyled(stretches.dictionary), model).take(stretches.indices)
     per_row = offsets_of(np.bincount(row[starts], minlength=len(texts)))
@@ -140,6 +150,37 @@ def _stretch_starts(short: np.ndarray, row: np.ndarray) -> np.ndarray:
     return np.flatnonzero(~continues | (np.bincount(run)[run] < _MIN_FRAGMENTS))
 
 
+def _within_terms(tokens: pa.ListArray, terms: tuple[str, ...]) -> np.ndarray:
+    """Whether each token of each text goes on with a spelling of one of the ``terms`` that an earlier token began.
+
+    No token holds white space. So a tab can mark the start of each, and carriage returns can enclose the spellings.
+    """
+    within = np.zeros(len(tokens.values), bool)
+    if not terms:
+        return within
+    texts = _unstyled(pc.binary_join_element_wise("\t", pc.binary_join(tokens, " \t "), "", " "))
+    for at in range(0, len(terms), _TERMS_AT_ONCE):
+        spellings = "|".join(map(_spellings, terms[at : at + _TERMS_AT_ONCE]))
+        data, _ = utf8(pc.replace_substring_regex(texts, rf"[^\pL\t](?:{spellings})", "\r\\0\r"))
+        tabs, marks = (np.flatnonzero(data == ord(sign)) for sign in "\t\r")
+        within |= marks.searchsorted(tabs) % 2 == 1
+    return within
+
+
+def _spellings(term: str) -> str:
+    """A pattern for a term in which each letter may be disguised, repeated and set apart from the next."""
+
+    def escaped(signs: str) -> str:
+        return "".join(rf"\x{{{ord(sign):x}}}" for sign in signs)
+
+    *leading, last = (
+        escaped(letter + "".join(sign for sign, letters in LEETSPEAK.items() if letter in letters))
+        for letter in term.rstrip("*")
+    )
+    ending = "" if term.endswith("*") else r"[^\pL\t]"
+    return "".join(rf"[{signs}][{signs}{escaped(SPACERS)}\t]*" for signs in leading) + f"[{last}]+{ending}"
+
+
 class Lattice:
     """The arcs of a run of characters: each is read as itself, dropped, or read as a letter it may stand for."""
 
@@ -193,7 +234,7 @@ def _between_lone_characters(spacer: np.ndarray, end: np.ndarray) -> list[np.nda
 def decode(stretches: pa.Array, model: CharacterModel) -> pa.Array:
     """The cheapest reading of each stretch of characters. One without a letter, such as a number, stays as it is.
 
-    A stretch far longer than any word is decoded in consecutive segments, which bounds the number of steps.
+    A long stretch is decoded in segments side by side, with the same result as in one piece.
     """
     if not len(stretches) or not len(model.grams):
         return stretches
@@ -205,11 +246,13 @@ def decode(stretches: pa.Array, model: CharacterModel) -> pa.Array:
     stretch, part = ranges(np.zeros_like(first), -((first - end) // _SEGMENT_CHARS))
     starts = first[stretch] + part * _SEGMENT_CHARS
     lengths = np.minimum(end[stretch] - starts, _SEGMENT_CHARS)
+    before = _histories_at_cuts(lattice, model, stretch, starts, lengths)
+    after = np.roll(before, -1)
 
     chosen = np.full(len(codes), _LITERAL, np.int8)
     for at in range(0, len(starts), _SEGMENTS_AT_ONCE):
         group = slice(at, at + _SEGMENTS_AT_ONCE)
-        for places, arcs in _viterbi(lattice, model, starts[group], lengths[group]):
+        for places, arcs in _viterbi(lattice, model, starts[group], lengths[group], before[group], after[group]):
             chosen[places] = arcs
     replaced = np.flatnonzero(chosen > _DROPPED)
     plain = codes.copy()
@@ -228,33 +271,96 @@ def _continuations(lattice: Lattice, places: np.ndarray) -> tuple[np.ndarray, ..
     return path, arc[taken], symbols[place, arc][taken], costs[place, arc][taken]
 
 
-def _viterbi(
-    lattice: Lattice, model: CharacterModel, starts: np.ndarray, lengths: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Decode many segments in step, and yield places with the arcs that the best paths take there.
+def _advance(
+    lattice: Lattice, model: CharacterModel, places: np.ndarray, history: np.ndarray, cost: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Extend the paths at the sorted ``places`` by one character: parent path, arc, history and cost of the new ones.
 
     Of the paths that reach the same place with the same history, only the cheapest lives on.
     """
+    path, arc, symbol, arc_cost = _continuations(lattice, places)
+    history, cost = history[path], cost[path] + arc_cost
+
+    spelled = (arc != _DROPPED) & ((symbol != BOUNDARY) | (history != _WORD_START))
+    grams = history[spelled] << SYMBOL_BITS | symbol[spelled]
+    cost[spelled] += model.cost(grams)
+    history[spelled] = grams & _HISTORY
+    history[symbol == BOUNDARY] = _WORD_START
+
+    state = np.cumsum(np.diff(places, prepend=-1) != 0)[path] << SYMBOL_BITS * (ORDER - 1) | history
+    order = np.lexsort((cost, state))
+    best = order[np.diff(state[order], prepend=-1) != 0]
+    return path[best], arc[best], history[best], cost[best]
+
+
+def _histories_at_cuts(
+    lattice: Lattice, model: CharacterModel, stretch: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """The history with which the cheapest path through a whole stretch enters each of its segments.
+
+    Every segment starts from a guess, and is searched again until it starts from the states in which the one before
+    ends. Paths soon forget how they began, so two passes nearly always do. What is then left is searched in order.
+    """
+    continued = np.diff(stretch, append=-1) == 0
+    stale = continued | np.roll(continued, 1)
+    entries, origins = dict.fromkeys(np.flatnonzero(stale).tolist(), {_WORD_START: 0.0}), {}
+    passes = 0
+    while len(due := np.flatnonzero(stale)):
+        if (passes := passes + 1) > _GUESSING_PASSES:
+            due = due[np.diff(stretch[due], prepend=-1) != 0]
+        for group in np.split(due, range(_SEGMENTS_AT_ONCE, len(due), _SEGMENTS_AT_ONCE)):
+            stale[group] = False
+            exits = _exits(lattice, model, starts[group], lengths[group], [entries[number] for number in group])
+            for number, (costs, entered) in zip(group.tolist(), exits):
+                origins[number] = entered
+                if continued[number] and costs != entries[number + 1]:
+                    entries[number + 1], stale[number + 1] = costs, True
+
+    histories = np.full(len(starts) + 1, _WORD_START)
+    for number in reversed(origins):
+        histories[number] = origins[number][histories[number + 1]]
+    return histories[:-1]
+
+
+def _exits(
+    lattice: Lattice, model: CharacterModel, starts: np.ndarray, lengths: np.ndarray, entries: list[dict[int, float]]
+) -> list[tuple[dict[int, float], dict[int, int]]]:
+    """Per segment and history at its end: the cost above the cheapest, and which of the ``entries`` leads there."""
+    segment = np.repeat(np.arange(len(starts)), list(map(len, entries)))
+    history = origin = np.array([history for states in entries for history in states])
+    cost = np.array([cost for states in entries for cost in states.values()])
+    exits, least = [({}, {}) for _ in entries], np.full(len(starts), np.inf)
+    for step in range(lengths.max()):
+        path, _, history, cost = _advance(lattice, model, starts[segment] + step, history, cost)
+        segment, origin = segment[path], origin[path]
+        if (ended := lengths[segment] == step + 1).any():
+            np.minimum.at(least, segment[ended], cost[ended])
+            states = (values[ended].tolist() for values in (segment, history, (cost - least[segment]).round(6), origin))
+            for number, last, extra, entered in zip(*states):
+                exits[number][0][last], exits[number][1][last] = extra, entered
+            segment, history, cost, origin = (values[~ended] for values in (segment, history, cost, origin))
+    return exits
+
+
+def _viterbi(
+    lattice: Lattice,
+    model: CharacterModel,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    before: np.ndarray,
+    after: np.ndarray,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Decode many segments in step, each between two given histories, and yield places with the best paths' arcs."""
     segment = survivor = np.arange(len(starts))
-    history, cost = np.full(len(starts), _WORD_START), np.zeros(len(starts))
+    history, cost = before, np.zeros(len(starts))
     trail = []
     for step in range(lengths.max()):
-        path, arc, symbol, arc_cost = _continuations(lattice, starts[segment] + step)
-        segment, history, cost = segment[path], history[path], cost[path] + arc_cost
-
-        spelled = (arc != _DROPPED) & ((symbol != BOUNDARY) | (history != _WORD_START))
-        grams = history[spelled] << SYMBOL_BITS | symbol[spelled]
-        cost[spelled] += model.cost(grams)
-        history[spelled] = grams & _HISTORY
+        path, arc, history, cost = _advance(lattice, model, starts[segment] + step, history, cost)
+        segment = segment[path]
         ended = lengths[segment] == step + 1
-        history[ended | (symbol == BOUNDARY)] = _WORD_START
-
-        state = segment << SYMBOL_BITS * (ORDER - 1) | history
-        order = np.lexsort((cost, state))
-        best = order[np.diff(state[order], prepend=-1) != 0]
-        trail.append((starts[segment[best]] + step, arc[best], survivor[path[best]], np.flatnonzero(ended[best])))
-        survivor = np.flatnonzero(~ended[best])
-        segment, history, cost = (values[best[survivor]] for values in (segment, history, cost))
+        trail.append((starts[segment] + step, arc, survivor[path], np.flatnonzero(ended & (history == after[segment]))))
+        survivor = np.flatnonzero(~ended)
+        segment, history, cost = (values[survivor] for values in (segment, history, cost))
 
     on_path = np.empty(0, np.int64)
     for places, arcs, parents, finished in reversed(trail):

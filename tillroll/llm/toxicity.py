@@ -57,7 +57,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000)
 
     ``labels`` has ``doc_id`` and ``label``, 1 for toxic. Spark tests all terms of the restored examples, and the
     examples' mentions of every telling one are collected to weigh them against each other. The character model
-    then learns to favour the words that got a weight.
+    then learns to favour the words that got a weight, and to look for them across spaces.
     """
     characters = fit_character_model(docs)
     restored = restore_texts(labelled_sample(docs, labels, max_examples), characters)
@@ -79,7 +79,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 30_000)
     whole_words = np.flatnonzero(~pc.ends_with(terms, "*").to_numpy(zero_copy_only=False))
     insults = np.intersect1d(whole_words, _mentions(terms, lexicon)[0])
     wary = characters.favouring(terms.take(insults), _INSULT_SHARE * evidence[insults] / evidence[insults].sum())
-    return ToxicityModel(wary, lexicon, weights[weights > 0], bias, size_weight)
+    sought = lexicon.to_pylist() + terms.take(insults).to_pylist()
+    return ToxicityModel(wary.seeking(sought), lexicon, weights[weights > 0], bias, size_weight)
 
 
 def restore_texts(docs: DataFrame, characters: CharacterModel) -> DataFrame:
