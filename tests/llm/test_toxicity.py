@@ -13,7 +13,7 @@ from tests.llm.support import INSULTS, documents, insulting_corpus, labels, odd_
 from tests.support import by_key, rows_of
 from tillroll.llm import deobfuscation, jobs
 from tillroll.llm.corpus import read_texts, training_labels
-from tillroll.llm.deobfuscation import Lattice, decode, restore
+from tillroll.llm.deobfuscation import Lattice, decode, fit_character_model, restore
 from tillroll.llm.ngrams import code_points, word_grams
 from tillroll.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 
@@ -193,6 +193,16 @@ def test_the_sample_bound_holds_and_no_label_means_nothing_is_toxic(spark):
     assert not len(untaught.terms) and drop_toxic(docs, untaught).count() == 50
 
 
+def test_the_character_model_keeps_every_gram_of_a_large_script(spark):
+    rng, letters = random.Random(5), list(map(chr, range(0x4E00, 0x9FA0)))
+    words = ["".join(rng.sample(letters, 20)) for _ in range(18_000)]
+
+    characters = fit_character_model(documents(spark, [" ".join(words)]))
+
+    assert len(characters.grams) > 1_000_000
+    assert np.isin(word_grams(pa.array(words))[1], characters.grams).all()
+
+
 def test_held_out_accuracy(spark, sample_dir):
     toxic, rows = read_column(sample_dir, "labels", "toxic"), rows_of(jobs.toxicity_scores(spark, sample_dir))
 

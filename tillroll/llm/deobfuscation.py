@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.llm.batches import find_sorted, offsets_of, ranges, slices, split_words, utf8, whole_text
 from tillroll.llm.ngrams import (
@@ -104,10 +103,10 @@ class CharacterModel:
         return result
 
 
-def fit_character_model(docs: DataFrame, max_grams: int = 1_000_000) -> CharacterModel:
-    """Count the character grams of the undisguised words in every ``text``, and keep the ``max_grams`` commonest."""
+def fit_character_model(docs: DataFrame) -> CharacterModel:
+    """Count the character grams of the undisguised words in every ``text``, and keep them all."""
     partial = docs.select(whole_text("text").alias("text")).mapInArrow(_plain_grams, "gram BIGINT, uses BIGINT")
-    counts = with_endings(partial).orderBy(F.desc("uses"), "gram").limit(max_grams).toArrow()
+    counts = with_endings(partial).select("gram", "uses").toArrow()
     return CharacterModel.of(counts["gram"].to_numpy(), counts["uses"].to_numpy())
 
 
