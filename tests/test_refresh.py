@@ -34,7 +34,7 @@ from tillroll.jobs.inputs import Inputs
 from tillroll.operators.documents import TextLayerParser
 from tillroll.operators.extraction import PatternExtractor
 from tillroll.operators.frames import extend
-from tillroll.operators.recommend import KeywordRecommender
+from tillroll.operators.recommend import KeywordRecommender, recommend_accounts
 from tillroll.plans.refresh import RefreshConfig, refresh_tables
 from tillroll.plans.stages import STAGE_TABLES, StageTables
 from tillroll.rules import Rules
@@ -204,6 +204,25 @@ def test_one_changed_book_rebuilds_only_its_files_and_shows_under_the_same_names
     assert by_key(tables.intake.quarantine.read(), "file_path", "content") == by_key(rejects, "file_path", "content")
 
 
+def test_a_long_chart_is_stored_once_and_still_read_with_every_recommendation(spark, tmp_path):
+    files = [file_row(f"{number}.pdf", GROCERIES) for number in range(200)]
+    files += [file_row("other.pdf", SOFTWARE), file_row("unassigned.pdf", pdf(printed_receipt("Lost Shop")))]
+    chart = [account_row("home", f"Expenses:{receipt_id_of(b'%d' % number)}") for number in range(1500)]
+    data = write_tables(tmp_path, receipt_files=files, category_keywords=KEYWORDS, **BOOKS)
+    for accounts in (chart, [account_row("home", "Expenses:Food:Grain")]):
+        write_tables(data, book_accounts=accounts)
+        config = replace(jobs.without_models(Inputs(spark, data), f"{data}/store"), namespace="long_chart")
+        tables = refresh_tables(spark, config)
+
+    stored, published = tables.stored["recommendations"], spark.table("long_chart.silver_account_recommendations")
+    assert stored.storage.size_in_bytes(stored.path) < 4 * 1024**2
+    shown = ("source_path", "md5(to_json(available_accounts)) AS catalog", "md5(recommendation_context) AS text")
+    whole = rows_of(recommend_accounts(tables.read("receipts"), config.books, config.recommenders).selectExpr(*shown))
+    for rows in (tables.read("recommendations"), published):
+        assert_same_rows(rows.selectExpr(*shown), whole)
+        assert not any("/endings/" in path for path in rows.select("source_path", "recommender").inputFiles())
+
+
 def test_three_receipts_from_the_command_line(spark, tmp_path, capsys, configure):
     configure({"spark.sql.session.timeZone": "UTC"})
     data, store = write_tables(tmp_path / "data", **BOOKS, category_keywords=KEYWORDS), tmp_path / "store"

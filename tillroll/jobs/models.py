@@ -20,6 +20,7 @@ from tillroll.operators.proposals import recommendation_confidence, resolve_acco
 from tillroll.operators.receipts import HEADERS, validate_receipts
 from tillroll.operators.recommend import recommend_accounts
 from tillroll.operators.specification import RECEIPT, Specification
+from tillroll.sources.stored import StoredTable
 
 # The tables in which the three jobs store their answers.
 RECOGNIZED_DOCUMENTS = "recognized_documents"
@@ -96,11 +97,11 @@ def recommend_with_language_model(
     books = inputs.books()
     receipts = unanswered_receipts(inputs.receipts(items=True), books, inputs.scan("recommendation_replies"))
     recommender = LanguageModelRecommender(model, CallPolicy(f"{folder}/recommendation_calls", retry_failed))
-    answers = recommend_accounts(receipts, books, [recommender])
-    dated = extend(answers, replied_at="current_timestamp()", reply_id="xxhash64(source_path)")
-    stored = store(dated, folder, MODEL_RECOMMENDATIONS)
+    table = StoredTable(spark, f"{folder}/{MODEL_RECOMMENDATIONS}")
+    answers = recommend_accounts(receipts, books, [recommender], for_table=table)
+    table.replace(extend(answers, replied_at="current_timestamp()", reply_id="xxhash64(source_path)"))
     return project(
-        resolve_accounts(recommendation_confidence(unpack_recommendations(stored)), books.accounts),
+        resolve_accounts(recommendation_confidence(unpack_recommendations(table.read())), books.accounts),
         "source_path",
         "receipt_id",
         "book_id",

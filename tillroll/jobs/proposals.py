@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.jobs.inputs import Inputs, store
+from tillroll.jobs.inputs import Inputs, output_folder, store
 from tillroll.operators import books, proposals, recommend
 from tillroll.operators.frames import project
 from tillroll.operators.readers import Reader
@@ -12,6 +12,7 @@ from tillroll.operators.receipts import RECEIPT_COLUMNS, reviewable_receipts
 from tillroll.operators.reports import flag_changed_outcomes
 from tillroll.rules import DEFAULT_RULES, Rules
 from tillroll.sources.scratch import materialize
+from tillroll.sources.stored import StoredTable
 
 
 def attach_book_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +38,10 @@ def recommend_accounts(
     inputs = Inputs(spark, data_dir)
     recommenders = recommenders or [recommend.KeywordRecommender(inputs.table("category_keywords"))]
     ready = materialize(project(reviewable_receipts(inputs.receipts(items=True)), *RECEIPT_COLUMNS), "ready")
-    recommended = recommend.recommend_accounts(ready, inputs.books(), recommenders)
-    stored = store(recommended, output_dir, "account_recommendations")
+    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/account_recommendations")
+    table.replace(recommend.recommend_accounts(ready, inputs.books(), recommenders, for_table=table))
     return project(
-        proposals.recommendation_confidence(proposals.unpack_recommendations(stored)),
+        proposals.recommendation_confidence(proposals.unpack_recommendations(table.read())),
         "source_path",
         "receipt_id",
         "book_id",

@@ -24,6 +24,8 @@ from tillroll.operators.proposals import CONTEXT_COLUMNS, EXISTING, NEW, REPLY_K
 from tillroll.operators.readers import Reader, ask_in_turn, replies_about
 from tillroll.operators.receipts import HEADERS, PURCHASE_WORDS, reviewable_receipts
 from tillroll.rules import DEFAULT_RULES, Rules
+from tillroll.sources.scratch import materialize
+from tillroll.sources.stored import ENDING, StoredTable
 
 # How many catalog entries one task may write beside its receipts, at some 200 bytes each.
 CATALOG_ENTRIES_PER_TASK = 250_000
@@ -102,7 +104,11 @@ class StoredRecommendations:
 
 
 def recommend_accounts(
-    receipts: DataFrame, books: Books, recommenders: Sequence[Reader], beside: DataFrame | None = None
+    receipts: DataFrame,
+    books: Books,
+    recommenders: Sequence[Reader],
+    beside: DataFrame | None = None,
+    for_table: StoredTable | None = None,
 ) -> DataFrame:
     """One row per ready file: its ``account_recommendation`` with the settings, catalog and text it was made from.
 
@@ -110,22 +116,44 @@ def recommend_accounts(
     purchases once, so ``receipts`` are read more than once and should be stored. Catalogs are attached last, after a
     book with many files and a long chart has been dealt over as many tasks as its output calls for. The columns
     of ``beside``, a narrow table by ``source_path``, are added to the result.
+
+    A catalog in every row takes the room of a book's files times its accounts. So rows that are meant ``for_table``
+    only refer to their catalog, which is kept there once. They are whole when they are read from that table.
     """
     purchase = (*(header.column for header in HEADERS), "line_items")
     ready = project(reviewable_receipts(receipts), *LINEAGE, *purchase)
+    catalogs = render_catalogs(account_catalogs(books.accounts))
+    if for_table is not None:
+        books = books._replace(settings=books.settings.join(_keep_catalogs(catalogs, for_table), "book_id", "full"))
     context, answer = attach_book_context(ready, books), {"source": "recommender", "into": "account_recommendation"}
     answered = ask_in_turn(context, recommenders, books.accounts, ready, **answer, where=HAS_CONTEXT)
 
-    load = summarize(context, ["book_id"], _parts=f"ceil(sum(available_account_count) / {CATALOG_ENTRIES_PER_TASK})")
-    salting = Salting("book_id", load)
-    salted = salting.salt(project(answered, "source_path", *CONTEXT_COLUMNS, *answer.values()), "source_path")
-    if beside is not None:
-        salted = salted.join(beside, "source_path")
-    whole = salting.join(ready.join(salted, "source_path"), render_catalogs(account_catalogs(books.accounts)), "left")
+    def with_purchases(narrow: DataFrame) -> DataFrame:
+        return ready.join(narrow if beside is None else narrow.join(beside, "source_path"), "source_path")
+
+    kept = ("source_path", *CONTEXT_COLUMNS, *answer.values())
+    if for_table is None:
+        parts = f"ceil(sum(available_account_count) / {CATALOG_ENTRIES_PER_TASK})"
+        salting = Salting("book_id", summarize(context, ["book_id"], _parts=parts))
+        whole = salting.join(with_purchases(salting.salt(project(answered, *kept), "source_path")), catalogs, "left")
+    else:
+        no_accounts = f"CAST(array() AS {dict(catalogs.dtypes)['available_accounts']})"
+        whole = extend(
+            with_purchases(project(answered, *kept, ENDING)),
+            available_accounts=f"nvl2({ENDING}, {no_accounts}, NULL)",
+            catalog_json=f"nvl2({ENDING}, '', NULL)",
+        )
     leading = (*LINEAGE, *CONTEXT_COLUMNS, "available_accounts", "recommendation_context")
     return project(render_context(whole), *leading, f"* EXCEPT ({', '.join([*leading, *purchase])})")
 
 
+def _keep_catalogs(catalogs: DataFrame, table: StoredTable) -> DataFrame:
+    """Store rendered catalogs under a hash of their content, and return that reference for each book."""
+    keyed = materialize(extend(catalogs, **{ENDING: "unhex(left(sha2(catalog_json, 256), 32))"}), "catalogs")
+    table.keep_endings(project(keyed, ENDING, "available_accounts", recommendation_context="catalog_json"))
+    return keyed.select("book_id", ENDING)
+
+
 def recommendation_basis(receipts: DataFrame, books: Books, recommenders: Sequence[Reader]) -> DataFrame:
     """Per ready file, ``basis``: a hash of all that its recommendation and proposal depend on, from narrow columns.
 

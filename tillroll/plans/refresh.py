@@ -103,9 +103,9 @@ def _update(
     gone, building = due.where("gone"), KeySet(due.where("NOT gone").select(*FILE_KEY), paths.count, paths.is_small)
 
     def read_due(source: str) -> DataFrame:
-        """Stages read their input more than once, so it is cut out first. File bytes are not worth copying."""
+        """Stages read their input more than once, so it is cut out first. Bytes and catalogs are not copied."""
         selected = tables.stored[source].read(building.select)
-        return selected if source == "files" else materialize(selected, source)
+        return selected if source in ("files", "recommendations") else materialize(selected, source)
 
     rows = build(read_due)
     if worth_storing:
@@ -160,7 +160,8 @@ def _validate(tables: StageTables, config: RefreshConfig) -> None:
 def _recommend(tables: StageTables, config: RefreshConfig) -> None:
     def build(read: Read) -> DataFrame:
         asked = (read("receipts"), config.books, config.recommenders)
-        answers = recommend_accounts(*asked, beside=recommendation_basis(*asked))
+        stored = tables.stored["recommendations"]
+        answers = recommend_accounts(*asked, beside=recommendation_basis(*asked), for_table=stored)
         revised = extend(answers, revision="xxhash64(basis, recommender, account_recommendation)")
         settled = f"NOT ({HAS_CONTEXT}) OR {is_good('account_recommendation', 'error_message')}"
         return extend(as_variant(revised, "account_recommendation"), settled=settled)

@@ -6,8 +6,11 @@ removed. Each table may have one writer at a time.
 
 A write holds the whole table, rows added to it, or a patch: the new rows of some keys. So a small change costs what it
 holds, at any size of table, and every reader sees only the current rows.
+
+Long endings of texts or arrays that many rows share can be kept once, in a second table that readers join back in.
 """
 
+import functools
 import itertools
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -22,6 +25,9 @@ from tillroll.sources.storage import Storage
 # After this many patches the table is written whole again, which keeps reading it cheap.
 MAX_PATCHES = 64
 
+# The column by which a stored row names its shared endings; null if the row is complete without any.
+ENDING = "_ending"
+
 _WHOLE, _ADDED, _PATCH = "whole", "added", "patch"
 _NO_BATCH = -1
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "false"}
@@ -32,6 +38,13 @@ SELECT {columns} FROM {{patches}}
 LEFT SEMI JOIN (SELECT {keys}, max(_write) AS _write FROM {{patches}} GROUP BY ALL) USING ({keys}, _write)
 WHERE NOT _removed
 """
+# Grouping proves the key unique, so Spark drops the join from a query that reads no ending. Rebalancing gives the join
+# a shuffle of its own, in which a very common ending can be split over tasks.
+_WITH_ENDINGS = """
+SELECT {columns} FROM {{own}} AS own
+LEFT JOIN (SELECT /*+ REBALANCE */ {key}, first(struct(*)) AS rest FROM {{endings}} GROUP BY {key}) AS shared
+ON own.{key} = shared.{key}
+"""
 
 
 class Write(NamedTuple):
@@ -87,22 +100,31 @@ class StoredTable:
 
         ``only`` may select rows by their keys, and does so before any patch is applied.
         """
-        writes = self.current_writes()
-        base, patches = only(self._load([write for write in writes if not write.keys])), self._patches(writes)
-        if not patches:
-            return base
-        schema = base.selectExpr("*", "0 AS _write", "false AS _removed").schema
-        changes = only(self.spark.read.load([write.path for write in patches], self.file_format, schema))
-        return self.spark.sql(self._current_rows(base, patches), base=base, patches=changes)
+        rows = self._own_rows(only)
+        if ENDING not in rows.columns:
+            return rows
+        endings = self._endings._own_rows()
+        return self.spark.sql(self._with_endings(rows, endings), own=rows, endings=endings)
 
     def publish(self, name: str) -> None:
         """Make the view ``name`` in the catalog show the table as it is now."""
-        writes = self.current_writes()
-        base, patches = [write for write in writes if not write.keys], self._patches(writes)
-        query = self._current_rows(self._load(base), patches) if patches else "SELECT * FROM {base}"
-        definition = query.format(base=self._in_sql(base), patches=self._in_sql(patches))
+        definition, rows = self._own_rows_in_sql(), self._load(self.current_writes()[:1])
+        if ENDING in rows.columns:
+            query = self._with_endings(rows, self._endings._own_rows())
+            definition = query.format(own=f"({definition})", endings=f"({self._endings._own_rows_in_sql()})")
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {definition}")
 
+    def keep_endings(self, endings: DataFrame) -> None:
+        """Store those of the ``endings`` that are new, before any row that names them is written.
+
+        Beside the key ``ENDING`` they have some of the table's columns, which are read as following a row's own value.
+        """
+        if self.version() and ENDING not in self._load(self.current_writes()[:1]).columns:
+            self.replace(self.read().unionByName(endings.select(ENDING).limit(0), allowMissingColumns=True))
+        if self._endings.version():
+            endings = endings.join(self._endings._own_rows(), ENDING, "left_anti")
+        self._endings.append(endings.dropDuplicates([ENDING]))
+
     def replace(self, rows: DataFrame, batch_id: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back from storage."""
         self.schema = rows.schema
@@ -129,6 +151,32 @@ class StoredTable:
             self.schema = rows.schema
             self._write(rows, _ADDED, batch_id)
 
+    @functools.cached_property
+    def _endings(self) -> "StoredTable":
+        return StoredTable(self.spark, f"{self.path}/endings")
+
+    def _own_rows(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        writes = self.current_writes()
+        base, patches = only(self._load([write for write in writes if not write.keys])), self._patches(writes)
+        if not patches:
+            return base
+        schema = base.selectExpr("*", "0 AS _write", "false AS _removed").schema
+        changes = only(self.spark.read.load([write.path for write in patches], self.file_format, schema))
+        return self.spark.sql(self._current_rows(base, patches), base=base, patches=changes)
+
+    def _own_rows_in_sql(self) -> str:
+        writes = self.current_writes()
+        base, patches = [write for write in writes if not write.keys], self._patches(writes)
+        query = self._current_rows(self._load(base), patches) if patches else "SELECT * FROM {base}"
+        return query.format(base=self._in_sql(base), patches=self._in_sql(patches))
+
+    @staticmethod
+    def _with_endings(rows: DataFrame, endings: DataFrame) -> str:
+        columns = {name: f"own.{name}" for name in map(identifier, rows.drop(ENDING).columns)}
+        for name in map(identifier, endings.drop(ENDING).columns):
+            columns[name] = f"IF(own.{ENDING} IS NULL, own.{name}, concat(own.{name}, shared.rest.{name})) AS {name}"
+        return _WITH_ENDINGS.format(columns=", ".join(columns.values()), key=ENDING)
+
     def _load(self, writes: Sequence[Write]) -> DataFrame:
         if not writes and self.schema is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
