@@ -223,6 +223,19 @@ def test_a_long_chart_is_stored_once_and_still_read_with_every_recommendation(sp
         assert not any("/endings/" in path for path in rows.select("source_path", "recommender").inputFiles())
 
 
+def test_changed_proposals_are_built_without_a_copy_of_their_input(spark, tmp_path, written):
+    data = write_tables(tmp_path, receipt_files=[file_row("a.pdf", SOFTWARE)], category_keywords=KEYWORDS, **BOOKS)
+    refresh_tables(spark, jobs.without_models(Inputs(spark, data), data))
+    write_tables(data, book_accounts=[account_row("narrow", "Expenses:Software")])
+    written.clear()
+
+    tables = refresh_tables(spark, jobs.without_models(Inputs(spark, data), data))
+
+    # Purchases are written once for the recommenders and once in the proposals.
+    assert ["proposal_status" in rows.columns for rows in written if "line_items" in rows.columns] == [False, True]
+    assert tables.read("proposals").first().account_action == "reuse"
+
+
 def test_three_receipts_from_the_command_line(spark, tmp_path, capsys, configure):
     configure({"spark.sql.session.timeZone": "UTC"})
     data, store = write_tables(tmp_path / "data", **BOOKS, category_keywords=KEYWORDS), tmp_path / "store"

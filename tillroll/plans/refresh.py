@@ -26,11 +26,12 @@ from tillroll.plans.rereads import Reread, apply_logged_rereads, reread_files
 from tillroll.plans.stages import FILE_KEY, STAGE_TABLES, StageTables, extracted_rows, parsed_rows
 from tillroll.rules import DEFAULT_RULES, Rules
 from tillroll.sources.landing import Landing
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import COMPACT, materialize
 from tillroll.sources.tables import use_all_cores
 
 # Reads a stage's table, or just the files that are being worked on.
 Read = Callable[[str], DataFrame]
+_WANTED = "wanted"
 
 
 @dataclass(frozen=True)
@@ -83,19 +84,24 @@ def _update(
     wanted: DataFrame,
     stale: str,
     worth_storing: str | None = None,
+    copy_input: bool = True,
+    kept: Sequence[str] = (),
 ) -> None:
     """Make a stage's table hold one row for each ``wanted`` file.
 
     ``build`` makes the rows of the files that are new, and of those whose ``stored`` row is ``stale`` against their
     ``wanted`` one. With ``worth_storing``, a built row replaces a ``stored`` one only if it differs and meets that.
+    With ``copy_input``, the input rows of those files are cut out first, which pays if ``build`` reads them often.
+    ``build`` can read the ``kept`` columns of the wanted rows as ``_WANTED``, and need not compute them again.
     """
     table = tables.stored[stage]
     if not table.version():
-        table.replace(build(tables.read))
+        table.replace(build(lambda source: wanted if source == _WANTED else tables.read(source)))
         return
     sides = wanted.alias("wanted").join(table.read().alias("stored"), FILE_KEY, "full")
     differing = sides.where(f"wanted.source_path IS NULL OR stored.source_path IS NULL OR {stale}")
-    due = materialize(project(differing, *FILE_KEY, gone="wanted.source_path IS NULL", old="stored.revision"), "due")
+    marks = {"gone": "wanted.source_path IS NULL", "old": "stored.revision"} | {name: f"wanted.{name}" for name in kept}
+    due = materialize(project(differing, *FILE_KEY, **marks), "due", **COMPACT)
     paths = KeySet.of(due.select(*FILE_KEY))
     if not paths.count:
         return
@@ -103,14 +109,15 @@ def _update(
     gone, building = due.where("gone"), KeySet(due.where("NOT gone").select(*FILE_KEY), paths.count, paths.is_small)
 
     def read_due(source: str) -> DataFrame:
-        """Stages read their input more than once, so it is cut out first. Bytes and catalogs are not copied."""
+        if source == _WANTED:
+            return due.where("NOT gone").select(*FILE_KEY, *kept)
         selected = tables.stored[source].read(building.select)
-        return selected if source in ("files", "recommendations") else materialize(selected, source)
+        return materialize(selected, source, **COMPACT) if copy_input else selected
 
     rows = build(read_due)
     if worth_storing:
         changed = rows.join(due, FILE_KEY).where(f"old IS NULL OR revision <> old AND {worth_storing}")
-        rows = materialize(changed.select(*rows.columns), "changed")
+        rows = materialize(changed.select(*rows.columns), "changed", **COMPACT)
         if rows.isEmpty() and gone.isEmpty():
             return
     table.patch(rows, FILE_KEY, cleared=gone)
@@ -131,7 +138,8 @@ def _parse(tables: StageTables, config: RefreshConfig) -> None:
         hopeful = [parser for parser in config.parsers if not getattr(parser, "repeatable", False)]
         return parsed_rows(parsed.union(ask_parsers(old, hopeful)) if number > 1 else parsed)
 
-    _update(tables, "parsed", build, tables.read("files"), "NOT stored.settled", f"origin <> '{NO_ORIGIN}'")
+    answered = f"origin <> '{NO_ORIGIN}'"
+    _update(tables, "parsed", build, tables.read("files"), "NOT stored.settled", answered, copy_input=False)
 
 
 def _extract(tables: StageTables, config: RefreshConfig) -> None:
@@ -160,8 +168,7 @@ def _validate(tables: StageTables, config: RefreshConfig) -> None:
 def _recommend(tables: StageTables, config: RefreshConfig) -> None:
     def build(read: Read) -> DataFrame:
         asked = (read("receipts"), config.books, config.recommenders)
-        stored = tables.stored["recommendations"]
-        answers = recommend_accounts(*asked, beside=recommendation_basis(*asked), for_table=stored)
+        answers = recommend_accounts(*asked, beside=read(_WANTED), for_table=tables.stored["recommendations"])
         revised = extend(answers, revision="xxhash64(basis, recommender, account_recommendation)")
         settled = f"NOT ({HAS_CONTEXT}) OR {is_good('account_recommendation', 'error_message')}"
         return extend(as_variant(revised, "account_recommendation"), settled=settled)
@@ -170,7 +177,7 @@ def _recommend(tables: StageTables, config: RefreshConfig) -> None:
     asks_again = not all(hasattr(recommender, "stamp") for recommender in config.recommenders)
     wanted = recommendation_basis(tables.read("receipts"), config.books, config.recommenders)
     stale = f"stored.basis <> wanted.basis OR {asks_again} AND NOT stored.settled"
-    _update(tables, "recommendations", build, wanted, stale, "true" if asks_again else None)
+    _update(tables, "recommendations", build, wanted, stale, "true" if asks_again else None, kept=["basis"])
 
 
 def _propose(tables: StageTables, config: RefreshConfig) -> None:
@@ -179,7 +186,8 @@ def _propose(tables: StageTables, config: RefreshConfig) -> None:
         proposals = propose_from_recommendations(*stored, config.books.accounts, config.rules, "revision")
         return project(proposals, *PROPOSAL_COLUMNS, "revision")
 
-    _update(tables, "proposals", build, tables.read("recommendations"), "stored.revision <> wanted.revision")
+    wanted = tables.read("recommendations")
+    _update(tables, "proposals", build, wanted, "stored.revision <> wanted.revision", copy_input=False)
 
 
 def _finish(tables: StageTables, config: RefreshConfig) -> None:

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Hashes and JSON take far less room in Zstandard than in Snappy, even at its fastest level.
+COMPACT = {"parquet.compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:

@@ -23,10 +23,10 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str)
 
 
 def use_all_cores(frame: DataFrame, unique_key: str, scan: DataFrame | None = None) -> DataFrame:
-    """Spread rows that are costly to decode if their scan has fewer splits than there are cores.
+    """Spread rows that are costly to decode if their scan would leave over a third of the cores idle.
 
     A large table has splits to spare and is not shuffled. For a stream, pass a batch ``scan`` of the same files.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     splits = (frame if scan is None else scan).rdd.getNumPartitions()
-    return frame.repartition(cores, F.xxhash64(unique_key)) if splits < cores else frame
+    return frame.repartition(cores, F.xxhash64(unique_key)) if 3 * splits < 2 * cores else frame
