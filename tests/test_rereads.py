@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
@@ -27,6 +28,7 @@ from tillroll.operators.extraction import PatternExtractor
 from tillroll.operators.specification import RECEIPT
 from tillroll.plans.refresh import refresh_tables
 from tillroll.plans.rereads import RETRY, ReadAgain, StoredRereads, latest_rereads, retry_unsettled, upgrade
+from tillroll.sources.scratch import materialize
 from tillroll.sources.stored import StoredTable
 
 
@@ -77,6 +79,16 @@ def test_a_retry_replaces_only_what_failed_and_logs_nothing_twice(spark, tmp_pat
     assert (tables.reread_log.version(), tables.stored["parsed"].version()) == (1, 2)
 
 
+def test_results_are_stored_whole_in_a_session_that_would_take_them_apart(spark, tmp_path, configure):
+    configure({"spark.sql.variant.writeShredding.enabled": "true", "spark.sql.variant.inferShreddingSchema": "true"})
+    results = spark.range(20, numPartitions=1).selectExpr("to_variant_object(named_struct('total', id)) AS result")
+
+    for stored in (StoredTable(spark, str(tmp_path)).replace(results), materialize(results, "results")):
+        (path,) = stored.inputFiles()
+        assert {field.name for field in pq.read_schema(path).field("result").type} == {"metadata", "value"}
+        assert stored.selectExpr("sum(variant_get(result, '$.total', 'INT'))").first()[0] == 190
+
+
 def test_an_upgrade_from_the_stored_bytes_survives_a_stop_between_its_two_tables(spark, tmp_path, monkeypatch):
     data = write_tables(tmp_path, receipt_files=[file_row("a.pdf", pdf(printed_receipt()))])
     newer = ReadAgain([TextLayerParser()], [PatternExtractor(replace(RECEIPT, version="2.10"))])

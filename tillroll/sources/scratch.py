@@ -11,6 +11,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Hashes and JSON take far less room in Zstandard than in Snappy, even at its fastest level.
 COMPACT = {"parquet.compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
+# Model results are read whole, so taking them apart into Parquet columns would only have to be undone. As an option
+# of each write, this also holds in a session that the caller has set up.
+WHOLE_VARIANTS = {"spark.sql.variant.inferShreddingSchema": "false"}
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -36,5 +40,5 @@ def materialize(frame: DataFrame, purpose: str, **write_options: str) -> DataFra
     """Compute the rows once and read them back from shared storage, which cuts their lineage."""
     spark = frame.sparkSession
     path = new_folder(spark, purpose)
-    frame.write.options(**write_options).parquet(path)
+    frame.write.options(**WHOLE_VARIANTS | write_options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.functions.sql import identifier
-from tillroll.sources.scratch import COMPACT
+from tillroll.sources.scratch import COMPACT, WHOLE_VARIANTS
 from tillroll.sources.storage import Storage
 
 # After this many patches the table is written whole again, which keeps reading it cheap.
@@ -31,7 +31,12 @@ ENDING = "_ending"
 
 _WHOLE, _ADDED, _PATCH = "whole", "added", "patch"
 _NO_BATCH = -1
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "ignoreNullFields": "false", **COMPACT}
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "ignoreNullFields": "false",
+    **COMPACT,
+    **WHOLE_VARIANTS,
+}
 _CURRENT_ROWS = """
 SELECT {columns} FROM {{base}} LEFT ANTI JOIN {{patches}} AS patch USING ({keys})
 UNION ALL
