@@ -26,6 +26,7 @@ from tillroll.operators import recommend
 from tillroll.operators.frames import KeySet, extend, last_per_key, lookup, project, summarize, top_per_key
 from tillroll.operators.ordered import OrderedGroups, exact_medians
 from tillroll.operators.proposals import build_proposals, current_recommendations
+from tillroll.operators.readers import replies_about
 from tillroll.operators.receipts import RECEIPT_COLUMNS
 from tillroll.sources.scratch import materialize
 
@@ -75,6 +76,11 @@ def test_keys_are_broadcast_only_below_their_measured_size(lopsided, max_bytes,
     assert "SortMergeJoin" not in final_plan(keys.narrow(lopsided))
 
 
+def test_replies_are_cut_down_by_a_broadcast_only_if_that_can_drop_many(lopsided):
+    assert "Broadcast" not in final_plan(replies_about(lopsided, lopsided, "id"))
+    assert replies_about(lopsided, lopsided.where("id < 55000"), "id").count() == 55_000
+
+
 def test_a_lookup_splits_its_hot_key_even_between_aggregates_on_that_key(lopsided, as_if_large):
     rows = lopsided.selectExpr("*", "sha2(string(id), 512) AS payload")
     sized = lookup(rows, summarize(lopsided, ["book_id"], size="count(*)"), ["book_id"])

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from tillroll.functions.sql import NO_TEXT, literal
 from tillroll.operators.frames import KeySet, compute_once, extend
 
+# Up to so many keys cost less to broadcast than the replies cost to count.
+FEW_KEYS = 50_000
+
 
 class Reader(Protocol):
     """A parser, extractor or recommender.
@@ -34,8 +37,14 @@ class Reader(Protocol):
 
 
 def replies_about(replies: DataFrame, subjects: DataFrame, key: str) -> DataFrame:
-    """Stored replies, cut down before they are decoded or shuffled if the ``subjects`` have few keys."""
-    return replies if subjects.isStreaming else KeySet.of(subjects.select(key)).narrow(replies)
+    """Stored replies, cut down before they are decoded or shuffled if the ``subjects`` have few keys.
+
+    With as many subjects as replies, as in a first update, sending their keys to every task would save next to nothing.
+    """
+    if subjects.isStreaming:
+        return replies
+    keys = KeySet.of(subjects.select(key))
+    return replies if keys.count > FEW_KEYS and keys.count >= replies.count() else keys.narrow(replies)
 
 
 def ask_in_turn(
