@@ -89,6 +89,19 @@ def test_results_are_stored_whole_in_a_session_that_would_take_them_apart(spark,
         assert stored.selectExpr("sum(variant_get(result, '$.total', 'INT'))").first()[0] == 190
 
 
+def test_upgraded_files_are_validated_straight_from_the_stored_extractions(spark, tmp_path, written):
+    data = write_tables(tmp_path, receipt_files=[file_row("a.pdf", pdf(printed_receipt()))])
+    newer = ReadAgain([TextLayerParser()], [PatternExtractor(replace(RECEIPT, version="2.10"))])
+    config = with_stored_replies(Inputs(spark, data), data)
+    refresh_tables(spark, config, "receipts")
+    written.clear()
+
+    tables = refresh_tables(spark, replace(config, rereads=[upgrade(newer, extraction_version="2.9")]), "receipts")
+
+    assert sum({"extracted_receipt", "revision"} <= set(rows.columns) for rows in written) == 1
+    assert tables.read("receipts").first().extraction_schema_version == "2.10"
+
+
 def test_an_upgrade_from_the_stored_bytes_survives_a_stop_between_its_two_tables(spark, tmp_path, monkeypatch):
     data = write_tables(tmp_path, receipt_files=[file_row("a.pdf", pdf(printed_receipt()))])
     newer = ReadAgain([TextLayerParser()], [PatternExtractor(replace(RECEIPT, version="2.10"))])

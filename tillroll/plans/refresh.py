@@ -162,7 +162,7 @@ def _validate(tables: StageTables, config: RefreshConfig) -> None:
 
     files = project(tables.read("extracted"), "source_path", "receipt_id", revision=revision)
     wanted = first_copies(files) if config.rules.strict else files
-    _update(tables, "receipts", build, wanted, "stored.revision <> wanted.revision")
+    _update(tables, "receipts", build, wanted, "stored.revision <> wanted.revision", copy_input=False)
 
 
 def _recommend(tables: StageTables, config: RefreshConfig) -> None:
