@@ -32,7 +32,7 @@ from tillroll.llm.batches import (
     with_fields,
 )
 from tillroll.llm.ngrams import ENDING_MASKS, ORDER, count_grams, with_endings, word_grams
-from tillroll.operators.frames import lookup, summarize
+from tillroll.operators.frames import lookup, project, summarize
 from tillroll.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -129,13 +129,18 @@ class LanguageModel:
         return pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(texts) + 1)), pairs)
 
     def corrections(self, rare: pa.Array) -> np.ndarray:
-        """What is added to the ``sums`` when each text's ``rare`` words count by their entries and not their grams."""
-        row, words = pc.list_parent_indices(rare).to_numpy(), rare.flatten()
-        word, entries = pc.list_parent_indices(words.field("entries")).to_numpy(), words.field("entries").flatten()
-        language, frequency = (entries.field(name).to_numpy() for name in ("language", "frequency"))
-        changes = -self.word_scores(words.field("feature").cast(pa.string()))
-        changes[word, language] += _gains(frequency, self.words.rarest)
-        return np.array([np.bincount(row, change * words.field("uses").to_numpy(), len(rare)) for change in changes.T])
+        """What is added to the ``sums`` when each text's ``rare`` words count by their entries and not their grams.
+
+        Each is one line, as that takes far less room in a shuffle than nested rows: the word, its uses in the text,
+        and the language and frequency of each entry, all set apart by spaces.
+        """
+        row, lines = pc.list_parent_indices(rare).to_numpy(), pc.split_pattern(rare.flatten().cast(pa.string()), " ")
+        uses, entries = pc.list_element(lines, 1).cast(pa.int64()).to_numpy(), pc.list_slice(lines, 2)
+        word = pc.list_parent_indices(entries).to_numpy()[::2]
+        language, frequency = entries.flatten().cast(pa.float64()).to_numpy().reshape(-1, 2).T
+        changes = -self.word_scores(pc.list_element(lines, 0))
+        changes[word, language.astype(np.int64)] += _gains(frequency, self.words.rarest)
+        return np.array([np.bincount(row, change * uses, len(rare)) for change in changes.T])
 
     def decide(self, totals: np.ndarray, sizes: np.ndarray, lettered: np.ndarray) -> tuple[list[str], np.ndarray]:
         """The language and score of each text from its ``sums``."""
@@ -196,19 +201,29 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         totals, sizes, lettered = common.sums(texts)
         return totals.T.tolist(), sizes, lettered
 
-    def corrected(sums: pa.Array, rare: pa.Array) -> pa.Array:
-        totals = sums.field("totals").flatten().to_numpy().reshape(-1, len(common.languages)).T
+    def corrections(rare: pa.Array) -> pa.Array:
+        return pa.array(common.corrections(rare).T.tolist(), _SUMS.field("totals").type)
+
+    def corrected(sums: pa.Array, changes: pa.Array) -> pa.Array:
+        totals, added = (
+            lists.flatten().to_numpy().reshape(-1, len(common.languages)) for lists in (sums.field("totals"), changes)
+        )
+        totals = totals.copy()
+        totals[changes.is_valid().to_numpy(zero_copy_only=False)] += added
         sizes, lettered = (sums.field(name).to_numpy(zero_copy_only=False) for name in ("size", "lettered"))
-        names, scores = common.decide(totals + common.corrections(rare), sizes, lettered)
+        names, scores = common.decide(totals.T, sizes, lettered)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], fields=list(_PREDICTION))
 
     keyed = docs.withColumn("_digest", F.unhex(F.sha2(whole_text("text"), 256).substr(1, 32)))
     unlisted = per_text(lambda texts: [common.unlisted_words(texts)], _UNLISTED)["words"]
-    known = lookup(keyed.select("_digest", F.inline(unlisted)), model.rare_words, ["feature"], "inner")
-    by_text = summarize(known, ["_digest"], _rare="sort_array(collect_set(struct(feature, uses, entries)))")
-    rows = lookup(keyed.withColumn("_sums", per_text(summed, _SUMS)), by_text, ["_digest"])
-    result = F.arrow_udf(corrected, from_arrow_schema(_PREDICTION))("_sums", "_rare")
-    return rows.withColumns({name: result[name] for name in _PREDICTION.names}).drop("_digest", "_sums", "_rare")
+    entries = "array_join(transform(entries, entry -> concat(entry.language, ' ', entry.frequency)), ' ')"
+    stored = project(model.rare_words, "feature", entries=entries)
+    known = lookup(keyed.select("_digest", F.inline(unlisted)), stored, ["feature"], "inner")
+    by_text = summarize(known, ["_digest"], rare="sort_array(collect_set(concat(feature, ' ', uses, ' ', entries)))")
+    changed = by_text.select("_digest", F.arrow_udf(corrections, "ARRAY<DOUBLE>")("rare").alias("_changes"))
+    rows = lookup(keyed.withColumn("_sums", per_text(summed, _SUMS)), changed, ["_digest"])
+    result = F.arrow_udf(corrected, from_arrow_schema(_PREDICTION))("_sums", "_changes")
+    return rows.withColumns({name: result[name] for name in _PREDICTION.names}).drop("_digest", "_sums", "_changes")
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
