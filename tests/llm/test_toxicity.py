@@ -116,6 +116,31 @@ def test_segments_give_the_same_reading_as_one_piece(model, monkeypatch):
     assert decode(stretches, model.characters) == segmented
 
 
+def test_grams_that_were_priced_lately_are_not_searched_for_again(model, monkeypatch):
+    stretches = pa.array([word.translate(LEET) for word in prose(random.Random(7), 2000)])
+    characters, searched, find = model.characters.seeking([]), [], deobfuscation.find_sorted
+
+    def counting(table, keys):
+        searched[-1] += len(keys)
+        return find(table, keys)
+
+    monkeypatch.setattr(deobfuscation, "find_sorted", counting)
+    readings = []
+    for _ in range(2):
+        searched.append(0)
+        readings.append(decode(stretches, characters))
+
+    assert readings[0] == readings[1] and searched[1] < searched[0] / 4
+
+
+def test_grams_that_share_a_slot_keep_their_own_costs():
+    grams = np.random.default_rng(0).integers(-(2**63), 2**63, 600_000)
+    characters = deobfuscation.CharacterModel.of(grams, np.arange(len(grams)) % 97 + 1)
+
+    for _ in range(2):
+        assert (characters.cost(characters.grams) == characters.costs).all()
+
+
 def cheapest_readings(stretch, characters):
     """Try every path through the lattice."""
     codes = code_points(pa.array([stretch]), after="\n")

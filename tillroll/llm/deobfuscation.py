@@ -5,8 +5,10 @@ nothing. The channel prices the arcs, a character language model prices the lett
 algorithm finds the cheapest path. All costs are negative natural logarithms of probabilities.
 """
 
+import functools
+import itertools
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -52,9 +54,10 @@ BACKOFF_COST = 2.5
 UNKNOWN_LETTER_COST = 12.0
 
 _FRAGMENT_CHARS, _MIN_FRAGMENTS = 2, 3
-_SEGMENT_CHARS, _SEGMENTS_AT_ONCE = 96, 8192
-_TERMS_AT_ONCE, _GUESSING_PASSES = 64, 3
+_SEGMENT_CHARS, _SEGMENTS_AT_ONCE, _FORKS_AT_ONCE = 96, 8192, 16_384
+_TERMS_AT_ONCE, _OPENING_LETTERS, _GUESSING_PASSES = 64, 5, 3
 _LITERAL, _DROPPED = 0, 1
+_SLOT_BITS, _SLOT_FACTOR = 18, 0x61C8_8646_80B5_83EB
 _MAX_READINGS = max(map(len, LEETSPEAK.values()))
 _HISTORY = ENDING_MASKS[ORDER - 1]
 _WORD_START = sum(BOUNDARY << SYMBOL_BITS * place for place in range(ORDER - 1))
@@ -92,7 +95,24 @@ class CharacterModel:
         return replace(self, sought=tuple(sorted(set(terms), key=lambda term: (-len(term.rstrip("*")), term))))
 
     def cost(self, grams: np.ndarray) -> np.ndarray:
-        """The cost of each gram's last symbol."""
+        """The cost of each gram's last symbol. A gram that was priced lately is not searched for again."""
+        priced, costs = self._lately_priced
+        slots = grams * _SLOT_FACTOR >> 64 - _SLOT_BITS
+        result, missed = costs[slots], np.flatnonzero(priced[slots] != grams)
+        if len(missed):
+            grams, slots = grams[missed], slots[missed]
+            result[missed], priced[slots] = self._searched_cost(grams), grams
+            kept = priced[slots] == grams
+            costs[slots[kept]] = result[missed[kept]]
+        return result
+
+    @functools.cached_property
+    def _lately_priced(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each slot that grams are hashed to, the last such gram and its cost."""
+        grams = np.zeros(1 << _SLOT_BITS, np.int64)
+        return grams, self._searched_cost(grams[:1]).repeat(len(grams))
+
+    def _searched_cost(self, grams: np.ndarray) -> np.ndarray:
         result = np.full(len(grams), UNKNOWN_LETTER_COST + (ORDER - 1) * BACKOFF_COST, np.float32)
         unpriced = np.arange(len(grams))
         for size in range(ORDER, 0, -1):
@@ -153,31 +173,45 @@ def _within_terms(tokens: pa.ListArray, terms: tuple[str, ...]) -> np.ndarray:
     """Whether each token of each text goes on with a spelling of one of the ``terms`` that an earlier token began.
 
     No token holds white space. So a tab can mark the start of each, and carriage returns can enclose the spellings.
+    A far cheaper search for the terms' first few letters tells beforehand which texts cannot hold any spelling.
     """
     within = np.zeros(len(tokens.values), bool)
     if not terms:
         return within
     texts = _unstyled(pc.binary_join_element_wise("\t", pc.binary_join(tokens, " \t "), "", " "))
-    for at in range(0, len(terms), _TERMS_AT_ONCE):
-        spellings = "|".join(map(_spellings, terms[at : at + _TERMS_AT_ONCE]))
-        data, _ = utf8(pc.replace_substring_regex(texts, rf"[^\pL\t](?:{spellings})", "\r\\0\r"))
+    row = pc.list_parent_indices(tokens).to_numpy()
+    for some in itertools.batched(terms, _TERMS_AT_ONCE):
+        openings = sorted({_spellings(term.rstrip("*")[:_OPENING_LETTERS]) for term in some})
+        possible = pc.match_substring_regex(texts, "|".join(openings)).to_numpy(zero_copy_only=False)
+        if not possible.any():
+            continue
+        searched = texts.filter(possible)
+        edge = _word_edge(searched)
+        spellings = "|".join(_spellings(term.rstrip("*")) + ("" if term.endswith("*") else edge) for term in some)
+        data, _ = utf8(pc.replace_substring_regex(searched, f"{edge}(?:{spellings})", "\r\\0\r"))
         tabs, marks = (np.flatnonzero(data == ord(sign)) for sign in "\t\r")
-        within |= marks.searchsorted(tabs) % 2 == 1
+        within[possible[row]] |= marks.searchsorted(tabs) % 2 == 1
     return within
 
 
-def _spellings(term: str) -> str:
-    """A pattern for a term in which each letter may be disguised, repeated and set apart from the next."""
+def _escaped(signs: Iterable[str]) -> str:
+    return "".join(rf"\x{{{ord(sign):x}}}" for sign in signs)
+
+
+def _word_edge(texts: pa.Array) -> str:
+    """A pattern for any character of these texts but letters and tabs. One for all of Unicode is slow to build."""
+    present = pa.array(map(chr, pc.unique(code_points(texts)).to_pylist()), pa.string())
+    signs = present.filter(pc.match_substring_regex(present, r"[^\pL\t]"))
+    return f"[{_escaped(signs.to_pylist())}]"
 
-    def escaped(signs: str) -> str:
-        return "".join(rf"\x{{{ord(sign):x}}}" for sign in signs)
 
+def _spellings(word: str) -> str:
+    """A pattern for a word in which each letter may be disguised, repeated and set apart from the next."""
     *leading, last = (
-        escaped(letter + "".join(sign for sign, letters in LEETSPEAK.items() if letter in letters))
-        for letter in term.rstrip("*")
+        _escaped(letter + "".join(sign for sign, letters in LEETSPEAK.items() if letter in letters))
+        for letter in word
     )
-    ending = "" if term.endswith("*") else r"[^\pL\t]"
-    return "".join(rf"[{signs}][{signs}{escaped(SPACERS)}\t]*" for signs in leading) + f"[{last}]+{ending}"
+    return "".join(rf"[{signs}][{signs}{_escaped(SPACERS)}\t]*" for signs in leading) + f"[{last}]+"
 
 
 class Lattice:
@@ -216,6 +250,20 @@ class Lattice:
         leet_costs = np.where(readings > 0, LEET_COST, np.inf)
         return symbols, np.column_stack([self.literal_cost[places], self.drop_cost[places], leet_costs])
 
+    @functools.cached_property
+    def open_arcs(self) -> tuple[np.ndarray, ...]:
+        """Where each place's arcs start and how many it has, then the number, symbol and cost of all existing arcs."""
+        forks, size = np.flatnonzero(self.forks), len(self.forks)
+        starts, counts = np.arange(size), np.ones(size, np.int8)
+        parts = [(np.full(size, _LITERAL, np.int8), self.literal.astype(np.int32), self.literal_cost)]
+        for places in np.split(forks, range(_FORKS_AT_ONCE, len(forks), _FORKS_AT_ONCE)):
+            symbols, costs = self.arcs(places)
+            place, arc = found = np.nonzero(np.isfinite(costs))
+            counts[places] = np.bincount(place)
+            parts.append((arc.astype(np.int8), symbols[found].astype(np.int32), costs[found].astype(np.float32)))
+        starts[forks] = size + offsets_of(counts[forks])[:-1]
+        return starts, counts, *map(np.concatenate, zip(*parts))
+
 
 def _between_lone_characters(spacer: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
     """The places of the spacers between lone characters, as in ``i.d.i.o.t``, and of the inner ones among them.
@@ -261,13 +309,28 @@ def decode(stretches: pa.Array, model: CharacterModel) -> pa.Array:
 
 
 def _continuations(lattice: Lattice, places: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Path, arc, symbol and cost of every way on from the sorted ``places``. Paths at one place share its lookup."""
-    new = np.diff(places, prepend=-1) != 0
-    symbols, costs = lattice.arcs(places[new])
-    place, arc = np.nonzero(np.isfinite(costs))
-    counts, own = np.bincount(place), np.cumsum(new) - 1
-    path, taken = ranges(offsets_of(counts)[own], counts[own])
-    return path, arc[taken], symbols[place, arc][taken], costs[place, arc][taken]
+    """Path, arc, symbol and cost of every way on from the ``places``."""
+    starts, counts, arc, symbol, cost = lattice.open_arcs
+    path, taken = ranges(starts[places], counts[places])
+    return path, arc[taken], symbol[taken], cost[taken]
+
+
+def _begins_run(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    begins = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=begins[1:])
+    return begins
+
+
+def _cheapest(state: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """For each state in order, the first of the cheapest paths that reach it."""
+    order = state.argsort(kind="stable")
+    begins, cost = _begins_run(state[order]), cost[order]
+    run = begins.cumsum() - 1
+    least = cost[begins]
+    np.minimum.at(least, run, cost)
+    ties = np.flatnonzero(cost == least[run])
+    return order[ties[_begins_run(run[ties])]]
 
 
 def _advance(
@@ -286,9 +349,7 @@ def _advance(
     history[spelled] = grams & _HISTORY
     history[symbol == BOUNDARY] = _WORD_START
 
-    state = np.cumsum(np.diff(places, prepend=-1) != 0)[path] << SYMBOL_BITS * (ORDER - 1) | history
-    order = np.lexsort((cost, state))
-    best = order[np.diff(state[order], prepend=-1) != 0]
+    best = _cheapest(_begins_run(places).cumsum()[path] << SYMBOL_BITS * (ORDER - 1) | history, cost)
     return path[best], arc[best], history[best], cost[best]
 
 
