@@ -116,7 +116,8 @@ def _update(
 
     rows = build(read_due)
     if worth_storing:
-        changed = rows.join(due, FILE_KEY).where(f"old IS NULL OR revision <> old AND {worth_storing}")
+        compared = rows.join(due.drop(*kept), FILE_KEY)
+        changed = compared.where(f"old IS NULL OR revision <> old AND {worth_storing}")
         rows = materialize(changed.select(*rows.columns), "changed", **COMPACT)
         if rows.isEmpty() and gone.isEmpty():
             return
