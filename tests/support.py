@@ -31,6 +31,21 @@ def at(**offset):
     return START + timedelta(**offset)
 
 
+def scanned_folders(*frames):
+    """For each scan of files in the plans of the frames, the folders that it reads."""
+    folders = []
+    for rows in frames:
+        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName() == "LogicalRelation":
+                folders += {path.rpartition("/")[0] for path in leaf.relation().inputFiles()}
+    return folders
+
+
+def scans_of(name, *frames):
+    return sum(name in folder for folder in scanned_folders(*frames))
+
+
 def receipt_id_of(content):
     return hashlib.sha256(content).hexdigest()
 

@@ -2,9 +2,20 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tests.support import account_row, assert_same_rows, assignment_row, books_of, by_key, frame, rows_of, settings_row
+from tests.support import (
+    account_row,
+    assert_same_rows,
+    assignment_row,
+    books_of,
+    by_key,
+    frame,
+    rows_of,
+    scans_of,
+    settings_row,
+)
 from tillroll.operators.merge import ACCOUNTS, BOOK_TABLES, SETTINGS, upsert
 from tillroll.plans.book_store import BookStore
+from tillroll.sources.scratch import materialize
 
 SEEDS = ([settings_row("home")], [account_row("home", "Assets:Bank")] * 2, [assignment_row("a")])
 
@@ -38,6 +49,15 @@ def test_one_bad_seed_leaves_all_tables_unchanged(spark, tmp_path, assignments,
     assert [store.table(layout).version() for layout in BOOK_TABLES] == [0, 0, 0]
 
 
+def test_rows_for_an_empty_table_are_read_once(spark, tmp_path):
+    seed = materialize(frame(spark, SETTINGS.name, SEEDS[0]), "seed")
+
+    merged = upsert(BookStore(spark, str(tmp_path)).read().settings, seed, SETTINGS)
+
+    assert scans_of("/seed-", merged) == 1
+    assert_same_rows(merged, SEEDS[0])
+
+
 def test_rows_without_a_time_are_stamped(spark):
     stored = frame(spark, SETTINGS.name, [settings_row("home"), settings_row("other")])
     edited = frame(spark, SETTINGS.name, [settings_row("home", policy="off")]).drop("updated_at")

@@ -24,6 +24,7 @@ from tests.support import (
     reply_row,
     rows_of,
     running,
+    scans_of,
     settings_row,
     sql_rows,
     write_tables,
@@ -236,6 +237,19 @@ def test_changed_proposals_are_built_without_a_copy_of_their_input(spark, tmp_pa
     assert tables.read("proposals").first().account_action == "reuse"
 
 
+def test_new_files_are_validated_without_a_scan_of_the_older_extractions(spark, tmp_path, written):
+    data = write_tables(tmp_path, receipt_files=[file_row("old.pdf", GROCERIES)])
+    config = jobs.without_models(Inputs(spark, data), data)
+    refresh_tables(spark, config, "receipts")
+    write_tables(data, receipt_files=[file_row("new.pdf", WRONG_SUM)])
+
+    tables = refresh_tables(spark, config, "receipts")
+
+    assert scans_of(STAGE_TABLES["extracted"], written[-1]) == 1
+    statuses = by_key(tables.read("receipts"), "source_path", "validation_status")
+    assert statuses == {"old.pdf": "ready_for_review", "new.pdf": "arithmetic_mismatch"}
+
+
 def test_three_receipts_from_the_command_line(spark, tmp_path, capsys, configure):
     configure({"spark.sql.session.timeZone": "UTC"})
     data, store = write_tables(tmp_path / "data", **BOOKS, category_keywords=KEYWORDS), tmp_path / "store"

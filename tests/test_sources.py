@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import by_key, file_row, rows_of, write_tables
+from tests.support import by_key, file_row, rows_of, scans_of, write_tables
 from tillroll.jobs import intake as jobs
 from tillroll.plans.intake import Intake
 from tillroll.sources import stored
@@ -157,6 +157,35 @@ def test_patches_replace_and_clear_keys_for_every_reader(spark, tmp_path, monkey
     assert len(table.current_writes()) == 1
 
 
+def test_patches_keep_repeated_keys_and_never_touch_null_keys(spark, tmp_path):
+    steps = [
+        ([(None, 1), ("a", 2), ("b", 3)], [1, 2, 3]),
+        ([(None, 4), ("a", 5), ("a", 5), ("c", 6)], [1, 3, 5, 5, 6]),
+        ([], [1, 3, 5, 5, 6]),
+        ([(None, 7), ("c", 8), ("c", 8)], [1, 3, 5, 5, 8, 8]),
+    ]
+    table = StoredTable(spark, str(tmp_path))
+    for news, expected in steps:
+        table.patch(spark.createDataFrame(news, "key STRING, id INT"), ["key"])
+        table.publish("odd_keys")
+
+        assert ids(table.read()) == ids(spark.table("odd_keys")) == expected
+
+
+def test_a_patch_is_not_compared_with_itself_and_can_be_read_without_older_writes(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for start in (0, 1):
+        table.patch(spark.range(start, 3), ["id"])
+    table.publish("patched_once")
+    assert scans_of(".patch-", table.read()) == scans_of(".patch-", spark.table("patched_once")) == 2
+
+    table.patch(spark.range(2, 3), ["id"])
+
+    assert by_key(table.read(numbered=True), "id", stored.WRITE) == {0: 0, 1: 2, 2: 3}
+    assert [ids(table.read(since=number)) for number in (0, 2, 3, 4)] == [[0, 1, 2], [1, 2], [2], []]
+    assert scans_of(str(tmp_path), table.read(since=3)) == 1
+
+
 def test_a_write_that_stopped_before_its_end_does_not_count(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.append(spark.range(2), batch_id=0)

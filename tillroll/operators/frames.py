@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
@@ -105,9 +105,18 @@ class KeySet:
     @classmethod
     def of(cls, keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> Self:
         """Measure a table that has only key columns. It is read again at every use, so it should be stored."""
-        texts = ", ".join(f"string({identifier(name)})" for name in keys.columns)
-        count, size = keys.selectExpr("count(*)", f"nvl(sum(octet_length(concat_ws('', {texts}))), 0)").first()
-        return cls(keys, count, size + count * _ROW_OVERHEAD_BYTES <= max_bytes)
+        return cls.with_totals(keys, keys.columns, max_bytes)[0]
+
+    @classmethod
+    def with_totals(
+        cls, rows: DataFrame, columns: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES, **aggregates: str
+    ) -> tuple[Self, Row]:
+        """Like ``of`` for some ``columns`` of a table, with named ``aggregates`` of it from the same pass."""
+        texts = ", ".join(f"string({identifier(name)})" for name in columns)
+        measures = {"key_count": "count(*)", "key_bytes": f"nvl(sum(octet_length(concat_ws('', {texts}))), 0)"}
+        totals = project(rows, **measures, **aggregates).first()
+        is_small = totals.key_bytes + totals.key_count * _ROW_OVERHEAD_BYTES <= max_bytes
+        return cls(rows.select(*map(identifier, columns)), totals.key_count, is_small), totals
 
     def select(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys. They are shuffled only if the keys are too many to broadcast."""

@@ -154,21 +154,21 @@ def _keep_catalogs(catalogs: DataFrame, table: StoredTable) -> DataFrame:
     return keyed.select("book_id", ENDING)
 
 
-def recommendation_basis(receipts: DataFrame, books: Books, recommenders: Sequence[Reader]) -> DataFrame:
+def recommendation_basis(receipts: DataFrame, books: Books, recommenders: Sequence[Reader], *carried: str) -> DataFrame:
     """Per ready file, ``basis``: a hash of all that its recommendation and proposal depend on, from narrow columns.
 
     That is the receipt's ``revision``, its book with the settings and active chart, the recommenders' names, and the
-    column ``stamp`` that each recommender with a method of that name adds.
+    column ``stamp`` that each recommender with a method of that name adds. The receipts' ``carried`` columns are kept.
     """
     entry = "xxhash64(to_json(struct(account_name, account_type, description)))"
     charts = summarize(active_accounts(books.accounts), ["book_id"], chart=f"bit_xor({entry})")
     setups = books.settings.join(charts, "book_id", "full")
     setup = "xxhash64(to_json(struct(account_policy, default_payment_account, chart)))"
-    files = project(reviewable_receipts(receipts), "source_path", "receipt_id", "revision")
+    files = project(reviewable_receipts(receipts), "source_path", "receipt_id", "revision", *carried)
     context = lookup(attach_book(files, books.assignments), project(setups, "book_id", setup=setup), ["book_id"])
     names = literal(repr([recommender.name for recommender in recommenders]))
     context = extend(context, basis=f"xxhash64(revision, book_id, setup, {names})")
     for recommender in recommenders:
         if hasattr(recommender, "stamp"):
             context = extend(recommender.stamp(context), basis="xxhash64(basis, stamp)").drop("stamp")
-    return context.select("source_path", "basis")
+    return context.select("source_path", "basis", *carried)

@@ -6,6 +6,7 @@ one is offered to the readers at every update. An update with nothing new change
 any point is completed by running it again.
 """
 
+import itertools
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -27,11 +28,13 @@ from tillroll.plans.stages import FILE_KEY, STAGE_TABLES, StageTables, extracted
 from tillroll.rules import DEFAULT_RULES, Rules
 from tillroll.sources.landing import Landing
 from tillroll.sources.scratch import COMPACT, materialize
+from tillroll.sources.stored import WRITE
 from tillroll.sources.tables import use_all_cores
 
 # Reads a stage's table, or just the files that are being worked on.
 Read = Callable[[str], DataFrame]
 _WANTED = "wanted"
+_STAGE_BEFORE = {stage: before for before, stage in itertools.pairwise(STAGE_TABLES)}
 
 
 @dataclass(frozen=True)
@@ -77,6 +80,11 @@ def refresh_tables(spark: SparkSession, config: RefreshConfig, last_stage: str =
     return tables
 
 
+def _input_of(tables: StageTables, stage: str) -> DataFrame:
+    """The table before a stage, each row with the ``WRITE`` that holds it."""
+    return tables.stored[_STAGE_BEFORE[stage]].read(numbered=True)
+
+
 def _update(
     tables: StageTables,
     stage: str,
@@ -93,16 +101,18 @@ def _update(
     ``wanted`` one. With ``worth_storing``, a built row replaces a ``stored`` one only if it differs and meets that.
     With ``copy_input``, the input rows of those files are cut out first, which pays if ``build`` reads them often.
     ``build`` can read the ``kept`` columns of the wanted rows as ``_WANTED``, and need not compute them again.
+    The wanted rows keep the ``WRITE`` of their input rows, so that ``build`` can skip the writes before the first due.
     """
     table = tables.stored[stage]
     if not table.version():
-        table.replace(build(lambda source: wanted if source == _WANTED else tables.read(source)))
+        everything = wanted.select(*FILE_KEY, *kept)
+        table.replace(build(lambda source: everything if source == _WANTED else tables.read(source)))
         return
     sides = wanted.alias("wanted").join(table.read().alias("stored"), FILE_KEY, "full")
     differing = sides.where(f"wanted.source_path IS NULL OR stored.source_path IS NULL OR {stale}")
     marks = {"gone": "wanted.source_path IS NULL", "old": "stored.revision"} | {name: f"wanted.{name}" for name in kept}
-    due = materialize(project(differing, *FILE_KEY, **marks), "due", **COMPACT)
-    paths = KeySet.of(due.select(*FILE_KEY))
+    due = materialize(project(differing, *FILE_KEY, WRITE, **marks), "due", **COMPACT)
+    paths, totals = KeySet.with_totals(due, FILE_KEY, first_write=f"nvl(min({WRITE}), 0)")
     if not paths.count:
         return
 
@@ -111,7 +121,8 @@ def _update(
     def read_due(source: str) -> DataFrame:
         if source == _WANTED:
             return due.where("NOT gone").select(*FILE_KEY, *kept)
-        selected = tables.stored[source].read(building.select)
+        since = totals.first_write if source == _STAGE_BEFORE[stage] else 0
+        selected = tables.stored[source].read(building.select, since=since)
         return materialize(selected, source, **COMPACT) if copy_input else selected
 
     rows = build(read_due)
@@ -140,7 +151,7 @@ def _parse(tables: StageTables, config: RefreshConfig) -> None:
         return parsed_rows(parsed.union(ask_parsers(old, hopeful)) if number > 1 else parsed)
 
     answered = f"origin <> '{NO_ORIGIN}'"
-    _update(tables, "parsed", build, tables.read("files"), "NOT stored.settled", answered, copy_input=False)
+    _update(tables, "parsed", build, _input_of(tables, "parsed"), "NOT stored.settled", answered, copy_input=False)
 
 
 def _extract(tables: StageTables, config: RefreshConfig) -> None:
@@ -148,7 +159,7 @@ def _extract(tables: StageTables, config: RefreshConfig) -> None:
         documents = use_all_cores(read("parsed"), "source_path", scan=tables.read("files"))
         return extracted_rows(extract_receipts(documents, config.extractors))
 
-    _update(tables, "extracted", build, tables.read("parsed"), "NOT stored.settled", "extractor IS NOT NULL")
+    _update(tables, "extracted", build, _input_of(tables, "extracted"), "NOT stored.settled", "extractor IS NOT NULL")
     apply_logged_rereads(tables)
     for reread in config.rereads:
         reread_files(tables, reread)
@@ -161,7 +172,7 @@ def _validate(tables: StageTables, config: RefreshConfig) -> None:
         receipts = validate_receipts(read("extracted"), config.rules)
         return project(receipts, *RECEIPT_COLUMNS, "extractor", revision=revision)
 
-    files = project(tables.read("extracted"), "source_path", "receipt_id", revision=revision)
+    files = project(_input_of(tables, "receipts"), "source_path", "receipt_id", WRITE, revision=revision)
     wanted = first_copies(files) if config.rules.strict else files
     _update(tables, "receipts", build, wanted, "stored.revision <> wanted.revision", copy_input=False)
 
@@ -176,7 +187,7 @@ def _recommend(tables: StageTables, config: RefreshConfig) -> None:
 
     # A recommender without a stamp cannot tell when it has something new to say, so it is asked again.
     asks_again = not all(hasattr(recommender, "stamp") for recommender in config.recommenders)
-    wanted = recommendation_basis(tables.read("receipts"), config.books, config.recommenders)
+    wanted = recommendation_basis(_input_of(tables, "recommendations"), config.books, config.recommenders, WRITE)
     stale = f"stored.basis <> wanted.basis OR {asks_again} AND NOT stored.settled"
     _update(tables, "recommendations", build, wanted, stale, "true" if asks_again else None, kept=["basis"])
 
@@ -187,7 +198,7 @@ def _propose(tables: StageTables, config: RefreshConfig) -> None:
         proposals = propose_from_recommendations(*stored, config.books.accounts, config.rules, "revision")
         return project(proposals, *PROPOSAL_COLUMNS, "revision")
 
-    wanted = tables.read("recommendations")
+    wanted = _input_of(tables, "proposals")
     _update(tables, "proposals", build, wanted, "stored.revision <> wanted.revision", copy_input=False)
 
 

@@ -28,6 +28,8 @@ MAX_PATCHES = 64
 
 # The column by which a stored row names its shared endings; null if the row is complete without any.
 ENDING = "_ending"
+# The column with the number of the patch that holds a row; 0 for a row that no patch has touched.
+WRITE = "_write"
 
 _WHOLE, _ADDED, _PATCH = "whole", "added", "patch"
 _NO_BATCH = -1
@@ -40,9 +42,13 @@ _WRITE_OPTIONS = {
 _CURRENT_ROWS = """
 SELECT {columns} FROM {{base}} LEFT ANTI JOIN {{patches}} AS patch USING ({keys})
 UNION ALL
-SELECT {columns} FROM {{patches}}
-LEFT SEMI JOIN (SELECT {keys}, max(_write) AS _write FROM {{patches}} GROUP BY ALL) USING ({keys}, _write)
-WHERE NOT _removed
+SELECT {columns} FROM {{patches}} AS patch {unless_replaced}
+WHERE NOT _removed AND {has_key}
+"""
+# The first patch replaces no row of another, so its keys are not looked up, and on its own it needs no such join.
+_UNLESS_REPLACED = """
+LEFT ANTI JOIN (SELECT DISTINCT {keys}, _write FROM {{patches}} WHERE _write > {first}) AS later
+ON {same_key} AND later._write > patch._write
 """
 # Grouping proves the key unique, so Spark drops the join from a query that reads no ending. Rebalancing gives the join
 # a shuffle of its own, in which a very common ending can be split over tasks.
@@ -101,12 +107,15 @@ class StoredTable:
         """Whether this batch of the stream that feeds the table is stored already."""
         return batch_id is not None and batch_id <= self._last_write().batch_id
 
-    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(
+        self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows, *, since: int = 0, numbered: bool = False
+    ) -> DataFrame:
         """The table as it is now. Later writes do not show in the returned frame.
 
-        ``only`` may select rows by their keys, and does so before any patch is applied.
+        ``only`` may select rows by their keys, and does so before any patch is applied. If ``numbered``, rows come
+        with their ``WRITE``. Those whose number is below ``since`` are left out, and their files are not scanned.
         """
-        rows = self._own_rows(only)
+        rows = self._own_rows(only, since, numbered)
         if ENDING not in rows.columns:
             return rows
         endings = self._endings._own_rows()
@@ -161,12 +170,18 @@ class StoredTable:
     def _endings(self) -> "StoredTable":
         return StoredTable(self.spark, f"{self.path}/endings")
 
-    def _own_rows(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def _own_rows(
+        self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows, since: int = 0, numbered: bool = False
+    ) -> DataFrame:
         writes = self.current_writes()
-        base, patches = only(self._load([write for write in writes if not write.keys])), self._patches(writes)
+        stored = only(self._load([write for write in writes if not write.keys]))
+        base = stored.limit(0) if since else stored
+        if numbered:
+            base = base.selectExpr("*", "0 AS _write")
+        patches = [write for write in self._patches(writes) if write.number >= since]
         if not patches:
             return base
-        schema = base.selectExpr("*", "0 AS _write", "false AS _removed").schema
+        schema = stored.selectExpr("*", "0 AS _write", "false AS _removed").schema
         changes = only(self.spark.read.load([write.path for write in patches], self.file_format, schema))
         return self.spark.sql(self._current_rows(base, patches), base=base, patches=changes)
 
@@ -188,7 +203,8 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
         rows = self.spark.read.load([write.path for write in writes], self.file_format, self.schema)
         self.schema = self.schema or rows.schema
-        return rows
+        # Spark does not see that a scan of no files is empty, and would read and shuffle whatever is joined to it.
+        return rows if writes else rows.limit(0)
 
     def _in_sql(self, writes: Sequence[Write]) -> str:
         names = ",".join(write.path.rpartition("/")[2] for write in writes)
@@ -200,7 +216,14 @@ class StoredTable:
 
     @staticmethod
     def _current_rows(base: DataFrame, patches: Sequence[Write]) -> str:
-        return _CURRENT_ROWS.format(columns=", ".join(map(identifier, base.columns)), keys=", ".join(patches[0].keys))
+        first, *later = patches
+        keys, same_key = ", ".join(first.keys), " AND ".join(f"later.{key} = patch.{key}" for key in first.keys)
+        return _CURRENT_ROWS.format(
+            columns=", ".join(map(identifier, base.columns)),
+            keys=keys,
+            unless_replaced=_UNLESS_REPLACED.format(keys=keys, first=first.number, same_key=same_key) if later else "",
+            has_key=" AND ".join(f"{key} IS NOT NULL" for key in first.keys),
+        )
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int | None, partition_by: Sequence[str] = ()) -> Write:
         last = self._last_write()
