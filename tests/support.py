@@ -31,21 +31,6 @@ def at(**offset):
     return START + timedelta(**offset)
 
 
-def scanned_folders(*frames):
-    """For each scan of files in the plans of the frames, the folders that it reads."""
-    folders = []
-    for rows in frames:
-        leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-        for leaf in map(leaves.apply, range(leaves.size())):
-            if leaf.nodeName() == "LogicalRelation":
-                folders += {path.rpartition("/")[0] for path in leaf.relation().inputFiles()}
-    return folders
-
-
-def scans_of(name, *frames):
-    return sum(name in folder for folder in scanned_folders(*frames))
-
-
 def receipt_id_of(content):
     return hashlib.sha256(content).hexdigest()
 
@@ -211,6 +196,14 @@ def rows_of(result):
     return result.withColumns(as_json).toArrow().to_pylist()
 
 
+def scans_of(name, *frames):
+    """How many scans in the plans of the frames read a file with this name in its path."""
+    plans = [rows._jdf.queryExecution().optimizedPlan().collectLeaves() for rows in frames]
+    leaves = [plan.apply(position) for plan in plans for position in range(plan.size())]
+    scanned = [leaf.relation().inputFiles() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+    return sum(any(name in path for path in paths) for paths in scanned)
+
+
 def shuffled_columns(result):
     """For each shuffle in the plan of a DataFrame, the names of the columns that it carries."""
 

@@ -250,6 +250,23 @@ def test_new_files_are_validated_without_a_scan_of_the_older_extractions(spark,
     assert statuses == {"old.pdf": "ready_for_review", "new.pdf": "arithmetic_mismatch"}
 
 
+def test_old_and_new_files_are_each_scanned_once_for_their_replies(spark, tmp_path, written):
+    data = write_tables(tmp_path, receipt_files=[file_row("late.png"), file_row("blank.png")])
+    refresh_tables(spark, jobs.with_stored_replies(Inputs(spark, data), data))
+    replies = [parser_row(path, ["Inn"]) for path in ("late.png", "new.png", None)]
+    replies.append(parser_row("blank.png", []) | {"parsed_document": None})
+    write_tables(data, receipt_files=[file_row("new.png")], parser_replies=replies)
+    written.clear()
+
+    tables = refresh_tables(spark, jobs.with_stored_replies(Inputs(spark, data), data), "parsed")
+
+    (patch,) = (rows for rows in written if "parsed_document" in rows.columns)
+    assert scans_of(STAGE_TABLES["files"], patch) == 2
+    assert last_patched(tables, "parsed") == ["late.png", "new.png"]
+    origins = by_key(tables.read("parsed"), "source_path", "origin")
+    assert origins == {"late.png": "reply", "new.png": "reply", "blank.png": "none"}
+
+
 def test_three_receipts_from_the_command_line(spark, tmp_path, capsys, configure):
     configure({"spark.sql.session.timeZone": "UTC"})
     data, store = write_tables(tmp_path / "data", **BOOKS, category_keywords=KEYWORDS), tmp_path / "store"

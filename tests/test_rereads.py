@@ -19,6 +19,7 @@ from tests.support import (
     receipt_id_of,
     reread_row,
     running,
+    scans_of,
     write_tables,
 )
 from tillroll.jobs.inputs import Inputs
@@ -27,7 +28,16 @@ from tillroll.operators.documents import TextLayerParser
 from tillroll.operators.extraction import PatternExtractor
 from tillroll.operators.specification import RECEIPT
 from tillroll.plans.refresh import refresh_tables
-from tillroll.plans.rereads import RETRY, ReadAgain, StoredRereads, latest_rereads, retry_unsettled, upgrade
+from tillroll.plans.rereads import (
+    RETRY,
+    ReadAgain,
+    StoredRereads,
+    latest_rereads,
+    reread_files,
+    retry_unsettled,
+    upgrade,
+)
+from tillroll.plans.stages import STAGE_TABLES
 from tillroll.sources.scratch import materialize
 from tillroll.sources.stored import StoredTable
 
@@ -79,6 +89,23 @@ def test_a_retry_replaces_only_what_failed_and_logs_nothing_twice(spark, tmp_pat
     assert (tables.reread_log.version(), tables.stored["parsed"].version()) == (1, 2)
 
 
+def test_a_retry_from_stored_answers_scans_the_stage_tables_only_to_find_its_files(spark, tmp_path, written):
+    answer, blank = reread_row(1, receipt_id_of(b"x")), reread_row(2, receipt_id_of(b"?")) | {"parsed_document": None}
+    files = [file_row("a.png"), file_row("copy.png"), file_row("other.png", b"?")]
+    data = write_tables(tmp_path, receipt_files=files, reread_replies=[answer, answer, blank, reread_row(3, None)])
+    inputs = Inputs(spark, data)
+    tables = refresh_tables(spark, with_stored_replies(inputs, data), "extracted")
+    written.clear()
+
+    reread_files(tables, retry_unsettled(StoredRereads(inputs.scan("reread_replies"))))
+
+    assert [scans_of(STAGE_TABLES[stage], *written) for stage in ("files", "parsed", "extracted")] == [0, 1, 1]
+    attempts = by_key(latest_rereads(tables, RETRY), "source_path", "attempts")
+    assert attempts == {"a.png": 1, "copy.png": 1, "other.png": 1}
+    for stage in ("parsed", "extracted"):
+        assert set(by_key(tables.read(stage).where("settled"), "source_path")) == {"a.png", "copy.png"}
+
+
 def test_results_are_stored_whole_in_a_session_that_would_take_them_apart(spark, tmp_path, configure):
     configure({"spark.sql.variant.writeShredding.enabled": "true", "spark.sql.variant.inferShreddingSchema": "true"})
     results = spark.range(20, numPartitions=1).selectExpr("to_variant_object(named_struct('total', id)) AS result")

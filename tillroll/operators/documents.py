retry_unsettled_documents: work from the stored list of due files

Symptom: After an update had listed its unsettled files, it scanned the whole files, parsed and extracted tables again and again for facts that the list could give.
Evidence: On 166,000 files the query read 16,301,363 rows in 284 scans, with 85 broadcasts; storing the results of one retry took four passes of 232,000 rows.
Fix: The list of due files now picks the stored replies and rereads, gives the revisions that replacements are compared with, and tells when a patch is certain and needs no scratch copy. Readers that need more than keys get the same input as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2960 -> 2606 s, shuffle 8.24 -> 7.56 GB, spill 0.00 -> 0.00 GB, read 8.67 -> 6.92 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 621 -> 579 MB; at 6 GB of input CPU 10868 -> 7398 s, shuffle 62.43 -> 56.15 GB, spill 0.00 -> 0.00 GB, read 50.69 -> 40.44 GB, longest task 51 -> 35 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 3317 -> 1862 s, shuffle 8.17 -> 7.49 GB, spill 0.00 -> 0.00 GB, read 8.65 -> 6.91 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 621 -> 579 MB.

@@ -87,6 +87,7 @@ class StoredParses:
     replies: DataFrame
     name: str = "reply"
     reads_bytes = False
+    keys_only = True
 
     def answer(self, files: DataFrame, pending: str, bronze: DataFrame) -> DataFrame:
         readable = surface_parse_errors(replies_about(self.replies, bronze, "source_path")).where("readable")
@@ -123,23 +124,25 @@ def parse_documents(bronze: DataFrame, parsers: Sequence[Reader] = (TextLayerPar
     return project(surfaced, *LINEAGE, "origin", "parsed_document", "parse_error")
 
 
-def ask_parsers(bronze: DataFrame, parsers: Sequence[Reader]) -> DataFrame:
+def ask_parsers(bronze: DataFrame, parsers: Sequence[Reader], paths: DataFrame | None = None) -> DataFrame:
     """Each file's lineage, ``origin`` and ``parsed_document`` as text, from the first parser that answers.
 
     Bytes are never carried from one parser to the next. Before another parser needs them, what is answered so far is
-    stored, and the bytes of the files left are read afresh.
+    stored, and the bytes of the files left are read afresh. ``paths`` is a cheap list of at least these files, from
+    which stored replies are picked without another scan of ``bronze``.
     """
 
-    def ask(files: DataFrame, turn: Sequence[Reader]) -> DataFrame:
-        asked = ask_in_turn(extend(files, complaint=NO_TEXT), turn, files, into="parsed_document", source="origin")
+    def ask(files: DataFrame, turn: Sequence[Reader], keys: DataFrame | None) -> DataFrame:
+        rows = extend(files, complaint=NO_TEXT)
+        asked = ask_in_turn(rows, turn, files, into="parsed_document", source="origin", keys=keys)
         return project(asked, *LINEAGE, "origin", "parsed_document", "complaint")
 
     first, *later = _turns(parsers)
-    parts = [ask(bronze, first)]
+    parts = [ask(bronze, first, paths)]
     for turn in later:
         so_far = materialize(parts.pop(), "parsed")
         left = KeySet.of(so_far.where("origin IS NULL").select("source_path"))
-        parts += [so_far.where("origin IS NOT NULL"), ask(left.select(bronze), turn)]
+        parts += [so_far.where("origin IS NOT NULL"), ask(left.select(bronze), turn, left.keys)]
 
     unread = document(NO_PAGES, error="concat_ws(': ', 'no parser could read this file', complaint)")
     answers = functools.reduce(DataFrame.union, parts)

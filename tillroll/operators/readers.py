@@ -19,9 +19,10 @@ FEW_KEYS = 50_000
 class Reader(Protocol):
     """A parser, extractor or recommender.
 
-    Three optional members save a refresh work. A parser that does not look at ``content`` has ``reads_bytes = False``,
+    Four optional members save a refresh work. A parser that does not look at ``content`` has ``reads_bytes = False``,
     and one whose answer depends on the bytes alone has ``repeatable = True``. A recommender that can tell when its
-    answers change has a ``stamp`` method; see ``recommend.recommendation_basis``.
+    answers change has a ``stamp`` method; see ``recommend.recommendation_basis``. A reader of stored answers, which
+    needs nothing but the keys that they are stored under, has ``keys_only = True``.
     """
 
     @property
@@ -36,6 +37,11 @@ class Reader(Protocol):
         """
 
 
+def needs_keys_only(reader: object) -> bool:
+    """Whether a list of the keys that are asked about serves this reader as well as the stage's input does."""
+    return getattr(reader, "keys_only", False)
+
+
 def replies_about(replies: DataFrame, subjects: DataFrame, key: str) -> DataFrame:
     """Stored replies, cut down before they are decoded or shuffled if the ``subjects`` have few keys.
 
@@ -48,13 +54,23 @@ def replies_about(replies: DataFrame, subjects: DataFrame, key: str) -> DataFram
 
 
 def ask_in_turn(
-    rows: DataFrame, readers: Sequence[Reader], *tables: DataFrame, into: str, source: str, where: str = "true"
+    rows: DataFrame,
+    readers: Sequence[Reader],
+    *tables: DataFrame,
+    into: str,
+    source: str,
+    where: str = "true",
+    keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the first answer for each row that meets ``where`` as ``into``, and its reader's name as ``source``."""
+    """Add the first answer for each row that meets ``where`` as ``into``, and its reader's name as ``source``.
+
+    ``keys`` lists at least the keys of the rows. Readers that need no more get it in place of the stage's input.
+    """
     rows = extend(rows, **{into: NO_TEXT, source: NO_TEXT})
     pending = f"({into} IS NULL AND {where})"
     for reader in readers:
-        asked = compute_once(reader.answer(rows, pending, *tables), "answer", f"IF({pending}, answer, NULL)")
+        given = (*tables[:-1], keys) if keys is not None and needs_keys_only(reader) else tables
+        asked = compute_once(reader.answer(rows, pending, *given), "answer", f"IF({pending}, answer, NULL)")
         taken = {into: f"nvl({into}, answer)", source: f"nvl2(answer, {literal(reader.name)}, {source})"}
         rows = extend(asked, **taken).drop("answer")
     return rows

@@ -112,7 +112,8 @@ def _update(
     differing = sides.where(f"wanted.source_path IS NULL OR stored.source_path IS NULL OR {stale}")
     marks = {"gone": "wanted.source_path IS NULL", "old": "stored.revision"} | {name: f"wanted.{name}" for name in kept}
     due = materialize(project(differing, *FILE_KEY, WRITE, **marks), "due", **COMPACT)
-    paths, totals = KeySet.with_totals(due, FILE_KEY, first_write=f"nvl(min({WRITE}), 0)")
+    measures = {"first_write": f"nvl(min({WRITE}), 0)", "new_or_gone": "count_if(old IS NULL OR gone)"}
+    paths, totals = KeySet.with_totals(due, FILE_KEY, **measures)
     if not paths.count:
         return
 
@@ -128,10 +129,12 @@ def _update(
     rows = build(read_due)
     if worth_storing:
         compared = rows.join(due.drop(*kept), FILE_KEY)
-        changed = compared.where(f"old IS NULL OR revision <> old AND {worth_storing}")
-        rows = materialize(changed.select(*rows.columns), "changed", **COMPACT)
-        if rows.isEmpty() and gone.isEmpty():
-            return
+        rows = compared.where(f"old IS NULL OR revision <> old AND {worth_storing}").select(*rows.columns)
+        # Unless a file is new or gone, only the built rows can tell whether there is anything to store.
+        if not totals.new_or_gone:
+            rows = materialize(rows, "changed", **COMPACT)
+            if rows.isEmpty():
+                return
     table.patch(rows, FILE_KEY, cleared=gone)
 
 
@@ -146,9 +149,10 @@ def _parse(tables: StageTables, config: RefreshConfig) -> None:
 
     def build(read: Read) -> DataFrame:
         new, old = (read("files").where(f"update_number {test} {number}") for test in "=<")
-        parsed = ask_parsers(use_all_cores(new, "source_path", scan=tables.read("files")), config.parsers)
+        paths = read(_WANTED)
+        parsed = ask_parsers(use_all_cores(new, "source_path", scan=tables.read("files")), config.parsers, paths)
         hopeful = [parser for parser in config.parsers if not getattr(parser, "repeatable", False)]
-        return parsed_rows(parsed.union(ask_parsers(old, hopeful)) if number > 1 else parsed)
+        return parsed_rows(parsed.union(ask_parsers(old, hopeful, paths)) if number > 1 else parsed)
 
     answered = f"origin <> '{NO_ORIGIN}'"
     _update(tables, "parsed", build, _input_of(tables, "parsed"), "NOT stored.settled", answered, copy_input=False)

@@ -24,7 +24,7 @@ from tillroll.operators.frames import (
     summarize,
 )
 from tillroll.operators.ingest import LINEAGE
-from tillroll.operators.readers import Reader, replies_about
+from tillroll.operators.readers import Reader, needs_keys_only, replies_about
 from tillroll.operators.results import is_good, reaches_version, version_of
 from tillroll.plans.stages import FILE_KEY, StageTables, extracted_rows, parsed_rows
 from tillroll.sources.scratch import materialize
@@ -37,7 +37,7 @@ _RESULTS = {"parse": ("parsed_document", "error_status"), "extraction": ("extrac
 
 
 class Rereader(Protocol):
-    """A source of fresh results for stored files."""
+    """A source of fresh results for stored files. One that needs only their ``receipt_id`` has ``keys_only = True``."""
 
     def attempts(self, files: DataFrame) -> DataFrame:
         """Any number of answers for bronze rows, of which there is one per receipt.
@@ -51,6 +51,7 @@ class StoredRereads:
     """The answers that hosted models gave when they were asked again."""
 
     replies: DataFrame
+    keys_only = True
 
     def attempts(self, files: DataFrame) -> DataFrame:
         return replies_about(self.replies, files, "receipt_id").dropDuplicates(["reread_id"])
@@ -100,14 +101,16 @@ def upgrade(rereader: Rereader, parse_version: str = "2.0", extraction_version:
 
 def reread_files(tables: StageTables, reread: Reread) -> None:
     """Ask once per receipt about the files that are due, log how each ended, and store the replacements."""
-    state = "struct(settled, version)"
+    state = "struct(settled, version, revision)"
     parses = project(tables.read("parsed"), *LINEAGE, parse=state)
     files = parses.join(project(tables.read("extracted"), "source_path", extraction=state), "source_path")
     due = materialize(_with_old_status(files.where(reread.due), tables), "due-for-reread")
-    asked = KeySet.of(summarize(due, ["receipt_id"], source_path="min(source_path)").select("source_path"))
+    receipts = summarize(due, ["receipt_id"], source_path="min(source_path)")
+    asked = KeySet.of(receipts.select("source_path"))
     if not asked.count:
         return
-    attempts = reread.rereader.attempts(asked.select(tables.read("files")))
+    subjects = receipts if needs_keys_only(reread.rereader) else asked.select(tables.read("files"))
+    attempts = reread.rereader.attempts(subjects)
     entries = project(
         lookup(due, _first_usable(attempts, reread), ["receipt_id"]),
         *LINEAGE,
@@ -128,11 +131,14 @@ def reread_files(tables: StageTables, reread: Reread) -> None:
     entries = materialize(entries, "rereads")
     if not entries.isEmpty():
         tables.reread_log.append(entries)
-        apply_logged_rereads(tables)
+        apply_logged_rereads(tables, due)
 
 
-def apply_logged_rereads(tables: StageTables) -> None:
-    """Store the replacements of the log's last entry, if the current update made it and they are not stored yet."""
+def apply_logged_rereads(tables: StageTables, due: DataFrame | None = None) -> None:
+    """Store the replacements of the log's last entry, if the current update made it and they are not stored yet.
+
+    ``due`` has the entry's files with their stored ``parse`` and ``extraction``, and spares reading both tables again.
+    """
     if not (last := tables.reread_log.version()):
         return
     entries = tables.reread_log.read().where(f"entry_number = {last} AND update_number = {tables.next_update_number()}")
@@ -141,8 +147,10 @@ def apply_logged_rereads(tables: StageTables) -> None:
         "extracted": extracted_rows(extend(entries.where("extracted_receipt IS NOT NULL"), extractor="purpose")),
     }
     concerned = KeySet.of(entries.where("replaced").select(*FILE_KEY))
+    revisions = {"parsed": "parse.revision", "extracted": "extraction.revision"}
     for stage, rows in replacements.items() if concerned.count else ():
-        missing = rows.join(tables.stored[stage].read(concerned.narrow), [*FILE_KEY, "revision"], "left_anti")
+        stored = tables.stored[stage].read(concerned.narrow) if due is None else due.select(*FILE_KEY, revisions[stage])
+        missing = rows.join(stored, [*FILE_KEY, "revision"], "left_anti")
         if not missing.isEmpty():
             tables.stored[stage].patch(missing, FILE_KEY)
 
