@@ -267,6 +267,30 @@ def test_old_and_new_files_are_each_scanned_once_for_their_replies(spark, tmp_pa
     assert origins == {"late.png": "reply", "new.png": "reply", "blank.png": "none"}
 
 
+def test_stored_recommendations_take_each_book_from_the_list_of_due_files(spark, tmp_path, written):
+    unassigned, reply = pdf(printed_receipt("Lost Shop")), reply_row(1, GROCERY_ID, recommendation())
+    contents = {"a.pdf": GROCERIES, "copy.pdf": GROCERIES, "blank.pdf": SOFTWARE, "unassigned.pdf": unassigned}
+    replies = [reply, reply, reply_row(2, receipt_id_of(SOFTWARE), None, "narrow")]
+    replies.append(reply_row(3, receipt_id_of(unassigned), recommendation(), None))
+    data = write_tables(tmp_path, recommendation_replies=replies, **BOOKS)
+    config = jobs.with_stored_replies(Inputs(spark, data), data)
+    refresh_tables(spark, config, "recommendations")
+    write_tables(data, receipt_files=[file_row(*file) for file in contents.items()])
+    written.clear()
+
+    tables = refresh_tables(spark, config, "recommendations")
+
+    assert scans_of("receipt_assignments", *written) == 1
+    assert scans_of(STAGE_TABLES["receipts"], written[-1]) == 1
+    answers = tables.read("recommendations").select("source_path", "book_id", "recommender", "context_error")
+    assert sorted(answers.collect()) == [
+        ("a.pdf", "home", "reply", None),
+        ("blank.pdf", "narrow", None, None),
+        ("copy.pdf", "home", "reply", None),
+        ("unassigned.pdf", None, None, "missing_receipt_assignment"),
+    ]
+
+
 def test_three_receipts_from_the_command_line(spark, tmp_path, capsys, configure):
     configure({"spark.sql.session.timeZone": "UTC"})
     data, store = write_tables(tmp_path / "data", **BOOKS, category_keywords=KEYWORDS), tmp_path / "store"

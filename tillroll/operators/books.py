@@ -78,12 +78,14 @@ def book_profiles(books: Books) -> DataFrame:
     return books.settings.join(chart_sizes, "book_id", "full")
 
 
-def attach_book_context(receipts: DataFrame, books: Books) -> DataFrame:
+def attach_book_context(receipts: DataFrame, books: Books, *, has_book: bool = False) -> DataFrame:
     """Add the book, its settings, the size of its active chart and ``context_error``. No row is dropped or repeated.
 
-    Settings and chart sizes are joined to each other first, so that the receipts meet the books only once.
+    Settings and chart sizes are joined to each other first, so that the receipts meet the books only once. With
+    ``has_book``, they have been through ``attach_book`` already.
     """
-    return classify_context(attach_book_settings(attach_book(receipts, books.assignments), book_profiles(books)))
+    assigned = receipts if has_book else attach_book(receipts, books.assignments)
+    return classify_context(attach_book_settings(assigned, book_profiles(books)))
 
 
 def render_context(context: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from tillroll.operators.books import (
 from tillroll.operators.frames import Salting, extend, last_per_key, lookup, project, summarize
 from tillroll.operators.ingest import LINEAGE
 from tillroll.operators.proposals import CONTEXT_COLUMNS, EXISTING, NEW, REPLY_KEY, REPLY_ORDER, UNCERTAIN
-from tillroll.operators.readers import Reader, ask_in_turn, replies_about
+from tillroll.operators.readers import Reader, ask_in_turn, needs_keys_only, replies_about
 from tillroll.operators.receipts import HEADERS, PURCHASE_WORDS, reviewable_receipts
 from tillroll.rules import DEFAULT_RULES, Rules
 from tillroll.sources.scratch import materialize
@@ -91,6 +91,7 @@ class StoredRecommendations:
 
     replies: DataFrame
     name: str = "reply"
+    keys_only = True
 
     def answer(self, context: DataFrame, pending: str, accounts: DataFrame, receipts: DataFrame) -> DataFrame:
         latest = last_per_key(replies_about(self.replies, receipts, "receipt_id"), REPLY_KEY, REPLY_ORDER)
@@ -109,13 +110,17 @@ def recommend_accounts(
     recommenders: Sequence[Reader],
     beside: DataFrame | None = None,
     for_table: StoredTable | None = None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """One row per ready file: its ``account_recommendation`` with the settings, catalog and text it was made from.
 
     Files with a ``context_error`` get no recommendation. Answers are found on narrow rows, which then meet their
     purchases once, so ``receipts`` are read more than once and should be stored. Catalogs are attached last, after a
-    book with many files and a long chart has been dealt over as many tasks as its output calls for. The columns
-    of ``beside``, a narrow table by ``source_path``, are added to the result.
+    book with many files and a long chart has been dealt over as many tasks as its output calls for.
+
+    ``beside`` has the ready files as ``recommendation_basis`` gives them. Their books are not looked up again, and
+    their further columns are added to the result. Recommenders that need only keys are asked about these rows, and
+    given the stored list ``keys`` of their ``receipt_id`` if there is one, so that ``receipts`` are read just once.
 
     A catalog in every row takes the room of a book's files times its accounts. So rows that are meant ``for_table``
     only refer to their catalog, which is kept there once. They are whole when they are read from that table.
@@ -125,13 +130,19 @@ def recommend_accounts(
     catalogs = render_catalogs(account_catalogs(books.accounts))
     if for_table is not None:
         books = books._replace(settings=books.settings.join(_keep_catalogs(catalogs, for_table), "book_id", "full"))
-    context, answer = attach_book_context(ready, books), {"source": "recommender", "into": "account_recommendation"}
-    answered = ask_in_turn(context, recommenders, books.accounts, ready, **answer, where=HAS_CONTEXT)
 
     def with_purchases(narrow: DataFrame) -> DataFrame:
-        return ready.join(narrow if beside is None else narrow.join(beside, "source_path"), "source_path")
+        return ready.join(narrow, "source_path")
+
+    files, further = ready, []
+    if beside is not None:
+        files = beside if all(map(needs_keys_only, recommenders)) else with_purchases(beside.drop("receipt_id"))
+        further = beside.drop("source_path", *REPLY_KEY).columns
+    context = attach_book_context(files, books, has_book=beside is not None)
+    answer = {"source": "recommender", "into": "account_recommendation"}
+    answered = ask_in_turn(context, recommenders, books.accounts, ready, **answer, where=HAS_CONTEXT, keys=keys)
 
-    kept = ("source_path", *CONTEXT_COLUMNS, *answer.values())
+    kept = ("source_path", *CONTEXT_COLUMNS, *answer.values(), *further)
     if for_table is None:
         parts = f"ceil(sum(available_account_count) / {CATALOG_ENTRIES_PER_TASK})"
         salting = Salting("book_id", summarize(context, ["book_id"], _parts=parts))
@@ -155,7 +166,7 @@ def _keep_catalogs(catalogs: DataFrame, table: StoredTable) -> DataFrame:
 
 
 def recommendation_basis(receipts: DataFrame, books: Books, recommenders: Sequence[Reader], *carried: str) -> DataFrame:
-    """Per ready file, ``basis``: a hash of all that its recommendation and proposal depend on, from narrow columns.
+    """Per ready file, its receipt, its book and ``basis``: a hash of all its recommendation and proposal depend on.
 
     That is the receipt's ``revision``, its book with the settings and active chart, the recommenders' names, and the
     column ``stamp`` that each recommender with a method of that name adds. The receipts' ``carried`` columns are kept.
@@ -171,4 +182,4 @@ def recommendation_basis(receipts: DataFrame, books: Books, recommenders: Sequen
     for recommender in recommenders:
         if hasattr(recommender, "stamp"):
             context = extend(recommender.stamp(context), basis="xxhash64(basis, stamp)").drop("stamp")
-    return context.select("source_path", "basis", *carried)
+    return context.select("source_path", *REPLY_KEY, "basis", *carried)

@@ -18,8 +18,8 @@ from tillroll.operators.documents import NO_ORIGIN, TextLayerParser, ask_parsers
 from tillroll.operators.extraction import PatternExtractor, extract_receipts
 from tillroll.operators.frames import KeySet, extend, project
 from tillroll.operators.ingest import rule_log_entries
-from tillroll.operators.proposals import PROPOSAL_COLUMNS, propose_from_recommendations
-from tillroll.operators.readers import Reader
+from tillroll.operators.proposals import PROPOSAL_COLUMNS, REPLY_KEY, propose_from_recommendations
+from tillroll.operators.readers import Reader, needs_keys_only
 from tillroll.operators.receipts import RECEIPT_COLUMNS, first_copies, validate_receipts
 from tillroll.operators.recommend import recommend_accounts, recommendation_basis
 from tillroll.operators.results import as_variant, is_good
@@ -184,7 +184,9 @@ def _validate(tables: StageTables, config: RefreshConfig) -> None:
 def _recommend(tables: StageTables, config: RefreshConfig) -> None:
     def build(read: Read) -> DataFrame:
         asked = (read("receipts"), config.books, config.recommenders)
-        answers = recommend_accounts(*asked, beside=read(_WANTED), for_table=tables.stored["recommendations"])
+        table, files = tables.stored["recommendations"], read(_WANTED)
+        # A first update does not store its list of files, so there the receipts are the cheaper source of keys.
+        answers = recommend_accounts(*asked, beside=files, for_table=table, keys=files if table.version() else None)
         revised = extend(answers, revision="xxhash64(basis, recommender, account_recommendation)")
         settled = f"NOT ({HAS_CONTEXT}) OR {is_good('account_recommendation', 'error_message')}"
         return extend(as_variant(revised, "account_recommendation"), settled=settled)
@@ -193,7 +195,8 @@ def _recommend(tables: StageTables, config: RefreshConfig) -> None:
     asks_again = not all(hasattr(recommender, "stamp") for recommender in config.recommenders)
     wanted = recommendation_basis(_input_of(tables, "recommendations"), config.books, config.recommenders, WRITE)
     stale = f"stored.basis <> wanted.basis OR {asks_again} AND NOT stored.settled"
-    _update(tables, "recommendations", build, wanted, stale, "true" if asks_again else None, kept=["basis"])
+    worth_storing, copy_input = "true" if asks_again else None, not all(map(needs_keys_only, config.recommenders))
+    _update(tables, "recommendations", build, wanted, stale, worth_storing, copy_input, kept=[*REPLY_KEY, "basis"])
 
 
 def _propose(tables: StageTables, config: RefreshConfig) -> None:
